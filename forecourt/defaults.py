@@ -16,3 +16,4 @@ CUTOVER = datetime(2026, 1, 1)
 SALES_CUTOFF = date(2025, 7, 1)
 LAPSE_CUTOFF = date(2025, 3, 28)
 FORECAST_CUTOFF = date(2026, 2, 28)
+COMPANY_CUTOFF = date(2025, 1, 1)

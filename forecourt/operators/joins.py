@@ -6,6 +6,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.columns import text_columns, union_all
+from forecourt.session import materialize
+
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a materialized table of plain columns measures no more than `BROADCAST_BYTES`."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name in text_columns(frame)]
+    row_bytes = sum(texts, F.lit(16 * len(frame.columns)).cast("bigint"))
+    (size,) = frame.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return size <= BROADCAST_BYTES
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute a table once, and mark it for broadcast if it turns out small; else it is shuffled.
+
+    Spark cannot estimate a computed table, and by the time it has seen the real size it has
+    already shuffled the large table on the other side of the join.
+    """
+    computed = materialize(frame)
+    return F.broadcast(computed) if fits_broadcast(computed) else computed
+
+
+def batch_keys(batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A batch's distinct keys, for picking its rows out of large tables."""
+    return broadcast_if_small(batch.select(*on).distinct())
 
 
 def lookup(

@@ -62,7 +62,7 @@ def running_totals(
         for name, amount in totals.items()
     }
     shifted = lookup(ranged, F.broadcast(carry), piece, match_nulls=True)
-    return shifted.withColumns(sums).drop(*carried.values())
+    return shifted.withColumns(sums).drop("_range", *carried.values())
 
 
 def lower_median(frame: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import ascending
@@ -15,6 +15,7 @@ from forecourt.functions.parsing import (
     parse_status,
     plausible_date,
 )
+from forecourt.functions.text import upper_trim
 from forecourt.operators.columns import stamp, union_all
 from forecourt.operators.duplicates import flag_duplicates, keep_first
 from forecourt.operators.joins import flag_exists
@@ -26,6 +27,7 @@ from forecourt.schemas import (
     SALES_CLEAN,
     SALES_RAW,
 )
+from forecourt.session import run_together
 from forecourt.sources import Source, Store
 
 log = logging.getLogger(__name__)
@@ -79,6 +81,11 @@ def counted_sales(sales: DataFrame) -> DataFrame:
     return price_sales(sales).select(*SALE_KEY).where(F.isnotnull("price_clean")).distinct()
 
 
+def standard_sales(sales: DataFrame) -> DataFrame:
+    """The `counted_sales` with each model in its standard spelling, as the analyses use them."""
+    return counted_sales(sales).withColumn("model", upper_trim("model"))
+
+
 def original_sales(sales: DataFrame) -> DataFrame:
     """The whole rows that `flag_sales` leaves unflagged, unpriced ones too, by one aggregate."""
     return keep_first(price_sales(sales), SALE_KEY, [ascending(name) for name in ENTRY_ORDER])
@@ -117,18 +124,16 @@ def refresh_clean_tables(
 ) -> dict[str, Mapping[str, int]]:
     """Replace the clean tables in `store`; if any cleaning fails, all stay as they were.
 
-    Returns and logs each table's counts, which are taken while it is written. `flagged` counts
-    customers without a usable birth date, duplicate sales, and visits with an unknown VIN.
+    Returns and logs each table's counts as written. `flagged` counts customers without a usable
+    birth date, duplicate sales, and visits with an unknown VIN.
     """
-    observations = {table: Observation() for table in tables}
+    store.replace_all({table: clean_rows(source, table, run_time) for table in tables})
 
-    def observed(table: str) -> DataFrame:
+    def count(table: str) -> dict[str, int]:
         counts = [F.count_if(test).alias(name) for name, test in _counters(table).items()]
-        rows = clean_rows(source, table, run_time)
-        return rows.observe(observations[table], F.count("*").alias("rows"), *counts)
+        return store.read(table).agg(F.count("*").alias("rows"), *counts).first().asDict()
 
-    store.replace_all({table: observed(table) for table in tables})
-    report = {table: observation.get for table, observation in observations.items()}
+    report = dict(zip(tables, run_together(store.spark, count, tables)))
     for table, counts in report.items():
         log.info("Wrote %s: %s", table, counts)
     return report

@@ -77,7 +77,7 @@ def sales_summary(
 ) -> DataFrame:
     """Write the revenue per month, price class and model, before any check of the mart's key."""
     rows = marts.sales_mart(cleaning.counted_sales(Extract(spark, data_dir).sales), run_time)
-    return Warehouse(spark, warehouse_dir).save("sales_summary", rows)
+    return Warehouse(spark, warehouse_dir).save(schemas.SALES_SUMMARY, rows)
 
 
 def aftersales_summary(
@@ -90,7 +90,7 @@ def aftersales_summary(
     """Write the visits and priority per year and vehicle, before any check of the mart's key."""
     groups = marts.service_groups(marts.ServiceTables.of(Extract(spark, data_dir)))
     rows = marts.service_mart(groups, run_time)
-    return Warehouse(spark, warehouse_dir).save("aftersales_summary", rows)
+    return Warehouse(spark, warehouse_dir).save(schemas.SERVICE_SUMMARY, rows)
 
 
 def refresh_marts(

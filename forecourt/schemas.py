@@ -76,3 +76,7 @@ INPUT_TABLES = (*SOURCE_TABLES, ADDRESS_UPDATES)
 CUSTOMERS_CLEAN = "customers_clean"
 SALES_CLEAN = "sales_clean"
 AFTER_SALES_CLEAN = "after_sales_clean"
+
+# The marts' rows before any check of their keys, so with null and repeated keys.
+SALES_SUMMARY = "sales_summary"
+SERVICE_SUMMARY = "aftersales_summary"

@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Source(Protocol):
     """Anything that holds tables by name."""
 
+    spark: SparkSession
+
     def read(self, name: str) -> DataFrame:
         """Every row and column of a table."""
 

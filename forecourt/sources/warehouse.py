@@ -67,13 +67,23 @@ class Table:
         if published := files.list_folder(spark, f"{path}/versions", "*.json"):
             self.version = Version(**json.loads(files.first_line(spark, published[-1].path)))
 
+    @property
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self.version.number > 0
+
     @property
     def schema(self) -> StructType:
         """The table's columns; raises FileNotFoundError if it was never written."""
-        if not self.version.number:
+        if not self.exists:
             raise FileNotFoundError(f"No such table: {self.path}")
         return StructType.fromJson(self.version.schema)
 
+    @property
+    def partitions(self) -> set[str | None]:
+        """The values, as text, of a partitioned table's partitions."""
+        return set(map(_partition_of, self.version.folders))
+
     def has_applied(self, batch: Batch) -> bool:
         """Whether the table has already taken in this batch."""
         return self.version.batches.get(batch.name, -1) >= batch.sequence
@@ -90,7 +100,7 @@ class Table:
 
     def ensure(self, ddl: str) -> "Table":
         """Create the table empty if it does not exist."""
-        if not self.version.number:
+        if not self.exists:
             self.recreate(ddl)
         return self
 
