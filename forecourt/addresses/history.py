@@ -10,25 +10,23 @@ from pyspark.sql import functions as F
 from forecourt.addresses.merging import FEED_ORDER, latest_updates
 from forecourt.functions.text import strip
 from forecourt.operators.columns import strip_strings, union_all
-from forecourt.operators.joins import as_of, lookup
+from forecourt.operators.joins import as_of
 from forecourt.schemas import ADDRESS_PARTS
 
 
-def _daily_updates(updates: DataFrame) -> DataFrame:
+def _known_addresses(updates: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each customer's last row of every drop, and their stored row without a `drop_date`."""
     per_drop = ["customer_id", "drop_date"]
-    return latest_updates(updates, per_drop).select(*per_drop, *ADDRESS_PARTS)
-
-
-def _stored(addresses: DataFrame) -> DataFrame:
-    return strip_strings(addresses.select("customer_id", *ADDRESS_PARTS))
+    daily = latest_updates(updates, per_drop).select(*per_drop, *ADDRESS_PARTS)
+    return union_all([daily, strip_strings(addresses.select("customer_id", *ADDRESS_PARTS))])
 
 
 def _reports(updates: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each customer's stored row and daily updates, and whether each is the `first` or `changed`."""
+    """The known addresses, and whether each is its customer's `first` or has `changed`."""
     in_turn = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("drop_date"))
     texts = F.struct(*ADDRESS_PARTS)
     return (
-        union_all([_daily_updates(updates), _stored(addresses)])
+        _known_addresses(updates, addresses)
         .withColumn("previous", F.lag(texts).over(in_turn))
         .withColumn("first", F.isnull("previous"))
         .withColumn("changed", ~F.col("first") & ~texts.eqNullSafe(F.col("previous")))
@@ -61,15 +59,12 @@ def visit_addresses(visits: DataFrame, updates: DataFrame, addresses: DataFrame)
     `origin` is DROP for the latest update until then, else STORED, else NONE.
     """
     visit = ["service_ticket", "vin", "customer_id", "service_date"]
-    texts = F.struct(*ADDRESS_PARTS)
-    dropped = _daily_updates(updates).select("customer_id", "drop_date", texts.alias("dropped"))
-    stored = _stored(addresses).select("customer_id", texts.alias("stored"))
-    dated = as_of(visits.select(*visit), dropped, "customer_id", "service_date", "drop_date")
-    origin = F.when(F.isnotnull("dropped"), "DROP").when(F.isnotnull("stored"), "STORED")
+    origin = F.when(F.isnull("drop_date"), "STORED").otherwise("DROP")
+    known = _known_addresses(updates, addresses).withColumn("origin", origin)
     return (
-        lookup(dated, stored, ["customer_id"])
-        .withColumn("chosen", F.coalesce("dropped", "stored"))
-        .select(*visit, origin.otherwise("NONE").alias("origin"), "drop_date", "chosen.*")
+        as_of(visits.select(*visit), known, "customer_id", "service_date", "drop_date")
+        .fillna({"origin": "NONE"})
+        .select(*visit, "origin", "drop_date", *ADDRESS_PARTS)
     )
 
 

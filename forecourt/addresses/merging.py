@@ -10,7 +10,7 @@ from forecourt.operators.duplicates import keep_first, keep_last
 from forecourt.operators.upsert import new_rows, upsert
 from forecourt.schemas import ADDRESS_PARTS, CUSTOMER_ADDRESSES
 from forecourt.session import materialize
-from forecourt.sources.warehouse import Table, Warehouse
+from forecourt.sources.warehouse import Batch, Table, Warehouse
 
 # A row's place in the address feed. It decides which row is newer; the row's own times do not.
 FEED_ORDER = ("drop_date", "line_no")
@@ -34,14 +34,16 @@ def latest_updates(updates: DataFrame, per: Sequence[str] = ("customer_id",)) ->
     return strip_strings(keep_last(_keyed(updates), per, FEED_ORDER), ADDRESS_PARTS)
 
 
-def merge_updates(table: Table, updates: DataFrame, run_time: datetime) -> DataFrame:
+def merge_updates(
+    table: Table, updates: DataFrame, run_time: datetime, batches: Sequence[Batch] = ()
+) -> DataFrame:
     """Merge staged rows into the address table; return its rows with the `action` taken on each.
 
     Merging the same rows again changes nothing, and a failure leaves the table as it was.
     """
     batch = stamp(latest_updates(updates).drop(*FEED_ORDER), "ingested_at", run_time)
     merged = materialize(upsert(table.read(), batch, "customer_id"))
-    table.replace(merged.drop("action"))
+    table.replace(merged.drop("action"), batches)
     return merged
 
 

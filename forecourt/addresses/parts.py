@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import MART_COLLATION, null_if_empty, squeeze
-from forecourt.operators.grouping import group_spellings
+from forecourt.functions.text import fold_spelling, null_if_empty, squeeze
 from forecourt.operators.joins import lookup
+from forecourt.session import materialize
 
 # The kinds of street, each with its customary abbreviations.
 STREET_TYPES = {
@@ -21,7 +21,7 @@ STREET_TYPES = {
 _NUMBER = r"\b(?:nomor|no)\b\.? ?0*(\d+[a-z]?)\b"
 _BLOCK = r"\b(?:blok|blk)\b\.? ?([a-z]{1,2}\d*|\d+)(?: ?[/-] ?0*(\d+[a-z]?))?\b"
 _NEIGHBOURHOOD = r"\brt\.? ?0*(\d+) ?[/,]? ?rw\.? ?0*(\d+)\b"
-_STREET = rf'^(.*?)(?=[,;"(\\]|{_NUMBER}|{_BLOCK}|{_NEIGHBOURHOOD}|$)'
+_STREET = rf'^(.*?)(?=[,;"(\\]|(?:^| )(?:{_NUMBER}|{_BLOCK}|{_NEIGHBOURHOOD})|$)'
 
 # Equal values of these, ignoring case and accents, mean the same front door.
 DOOR = ("city", "street_type", "street_name", "house_number", "block")
@@ -36,9 +36,9 @@ def _pair(text: str, pattern: str) -> Column:
 
 
 def _street_type(word: Column) -> Column:
-    folded = F.collate(word, MART_COLLATION)
-    kinds = [F.when(folded.isin(kind, *short), kind) for kind, short in STREET_TYPES.items()]
-    return F.coalesce(*kinds)
+    kinds = {form.lower(): kind for kind, short in STREET_TYPES.items() for form in (kind, *short)}
+    by_form = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+    return F.try_element_at(by_form, fold_spelling(word))
 
 
 def split_addresses(addresses: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def split_addresses(addresses: DataFrame) -> DataFrame:
         addresses.withColumn("_text", squeeze("address"))
         .withColumn("_street", _find("_text", _STREET))
         .withColumn("_rest", F.substr("_text", F.zeroifnull(F.length("_street")) + 1))
-        .withColumn("street_type", _street_type(_find("_street", "^([^ .]+)")))
+        .withColumn("street_type", _find("_street", "^([^ .]+)"))
+        .withColumn("street_type", _street_type(F.col("street_type")))
         .withColumn("street_name", null_if_empty(F.initcap(name)))
         .withColumn("house_number", F.upper(_find("_rest", _NUMBER)))
         .withColumn("block", _pair("_rest", _BLOCK))
@@ -75,11 +76,11 @@ def households(addresses: DataFrame) -> DataFrame:
     doors = split_addresses(addresses).withColumn("city", squeeze("city"))
     exact_spot = F.isnotnull("house_number") | F.isnotnull("block")
     complete = F.isnotnull("city") & F.isnotnull("street_name") & exact_spot
-    door = F.when(complete, F.to_json(F.array(*DOOR)))
-    residents = doors.select("customer_id", door.alias("door"))
+    door = F.when(complete, F.array(*[fold_spelling(F.col(name)) for name in DOOR]))
+    residents = materialize(doors.select("customer_id", door.alias("door")))
     totals = [F.min("customer_id").alias("household_id"), F.count("*").alias("members")]
-    shared = group_spellings(residents, [], ["door"], totals).where(F.col("members") > 1)
-    return lookup(residents, shared, ["door"], collation=MART_COLLATION).select(
+    shared = residents.groupBy("door").agg(*totals).where(F.col("members") > 1)
+    return lookup(residents, shared, ["door"]).select(
         "customer_id",
         F.coalesce("household_id", "customer_id").alias("household_id"),
         F.coalesce("members", F.lit(1)).alias("members"),

@@ -1,11 +1,12 @@
 """The dealership's categories: customer type, price class and service priority."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import words
+from forecourt.functions.text import SPACE_CLASS
 
 # Legal forms that mark a name as a company's.
 COMPANY_KEYWORDS = ("PT", "CV", "UD", "KOPERASI", "YAYASAN", "FIRMA", "LTD", "LLC")
@@ -19,7 +20,9 @@ SERVICE_PRIORITIES = {"MED": 5, "HIGH": 11}
 
 def customer_type(name: Column, keywords: Sequence[str] = COMPANY_KEYWORDS) -> Column:
     """CORPORATE if a whole word of the name is a keyword, UNKNOWN for null, else INDIVIDUAL."""
-    is_company = F.arrays_overlap(words(name), F.lit(list(keywords)))
+    any_keyword = "|".join(map(re.escape, keywords))
+    padded = F.concat(F.lit(" "), F.upper(name), F.lit(" "))
+    is_company = padded.rlike(f"[{SPACE_CLASS}](?:{any_keyword})[{SPACE_CLASS}]")
     return F.when(name.isNull(), "UNKNOWN").when(is_company, "CORPORATE").otherwise("INDIVIDUAL")
 
 

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import strip
+from forecourt.functions.text import SPACE_CLASS
 
 # The layouts in which birth dates are typed. A layout that starts with the day never means
 # month first.
@@ -21,13 +21,15 @@ DATE_LAYOUTS = ("yyyy-M-d", "yyyy/M/d", "d/M/yyyy", "d-M-yyyy")
 # Earlier birth dates are placeholders, such as 1900-01-01.
 EARLIEST_BIRTH = date(1921, 1, 1)
 
-_FIELD_PATTERNS = {"yyyy": "[0-9]{4}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
+_FIELD_PATTERNS = {"yyyy": r"(?<year>\d{4})", "M": r"(?<month>\d\d?)", "d": r"(?<day>\d\d?)"}
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,3})?\z"
 
 
-def _layout_pattern(layout: str) -> str:
+def _date_in_layout(text: Column, layout: str) -> Column:
     fields = re.sub("yyyy|M|d", lambda field: _FIELD_PATTERNS[field[0]], re.escape(layout))
-    return rf"\A{fields}\z"
+    pattern = rf"\A[{SPACE_CLASS}]*+{fields}[{SPACE_CLASS}]*+\z"
+    in_iso_order = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    return F.when(text.rlike(pattern), in_iso_order)
 
 
 def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
@@ -35,12 +37,7 @@ def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
 
     A layout is made of `yyyy`, `M`, `d` and separators.
     """
-    text = strip(text)
-    attempts = [
-        F.when(text.rlike(_layout_pattern(layout)), F.try_to_date(text, layout))
-        for layout in layouts
-    ]
-    return F.coalesce(*attempts)
+    return F.coalesce(*[_date_in_layout(text, layout).try_cast("date") for layout in layouts])
 
 
 def plausible_date(day: Column, latest: date, earliest: date = EARLIEST_BIRTH) -> Column:

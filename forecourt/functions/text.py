@@ -1,18 +1,32 @@
 """Tidying, comparing and joining text."""
 
 import string
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every Unicode white space character; U+3000 is the last one.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-WHITESPACE_RUN = f"[{WHITESPACE}]+"
 
-# The marts ignore case and accents, while spaces count. UNICODE_CI_AI_RTRIM also ignores
-# trailing spaces, and UTF8_BINARY ignores nothing.
-MART_COLLATION = "UNICODE_CI_AI"
+# The same characters, for use inside the brackets of a pattern.
+SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
+
+# Turns text into the form in which it is compared.
+Fold = Callable[[Column], Column]
+
+
+def _unaccented(letter: str) -> str:
+    base, *accents = unicodedata.normalize("NFD", letter)
+    return base if accents and letter.islower() else letter
+
+
+# The plain letter for each accented lower-case letter of the Latin, Greek and Cyrillic scripts.
+# Unicode does not decompose letters with a stroke, or the final sigma.
+_PLAIN_LETTERS = {
+    letter: plain for letter in map(chr, range(0x2000)) if (plain := _unaccented(letter)) != letter
+} | {"đ": "d", "ħ": "h", "ł": "l", "ø": "o", "ς": "σ"}
 
 
 def strip(text: Column | str) -> Column:
@@ -27,7 +41,7 @@ def null_if_empty(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Turn each run of white space into one space and strip the ends; blank text becomes null."""
-    return null_if_empty(F.trim(F.regexp_replace(text, WHITESPACE_RUN, " ")))
+    return null_if_empty(F.trim(F.regexp_replace(text, f"[{SPACE_CLASS}]+", " ")))
 
 
 def match_key(text: Column | str) -> Column:
@@ -40,9 +54,28 @@ def upper_trim(text: Column | str) -> Column:
     return F.upper(F.trim(text))
 
 
+def fold_spelling(text: Column) -> Column:
+    """The form in which the marts compare text: without case and accents, while spaces count.
+
+    This does the work of the collation UNICODE_CI_AI with a plain key that is computed once per
+    row. Grouping or joining on collated text calls ICU for every hash and every comparison of a
+    sort, which is many times slower.
+    """
+    lowered = F.lower(text)
+    plain = F.translate(lowered, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    bare = F.replace(F.regexp_replace(plain, r"[\u0300-\u036f]", ""), F.lit("ß"), F.lit("ss"))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, lowered).otherwise(bare)
+
+
+def collated(collation: str) -> Fold:
+    """Compares text under a Spark collation, such as UNICODE_CI_AI_RTRIM or UTF8_BINARY."""
+    return lambda text: F.collate(text, collation)
+
+
 def words(text: Column | str) -> Column:
     """The upper-cased words of a text, split at white space; punctuation stays on its word."""
-    return F.array_remove(F.split(F.upper(text), WHITESPACE_RUN), "")
+    return F.regexp_extract_all(F.upper(text), F.lit(f"[^{SPACE_CLASS}]+"), 0)
 
 
 def join_nonblank(parts: Sequence[Column | str], separator: str = ", ") -> Column:

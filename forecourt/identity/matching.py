@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import match_key
-from forecourt.operators.edits import cut_gap, with_gaps
+from forecourt.operators.edits import cut_gap, possibly_near, with_gaps
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import running_totals
 from forecourt.session import materialize
@@ -28,9 +28,11 @@ def _buckets(people: DataFrame) -> DataFrame:
     the name that has none, so any two of its names are one edit apart.
     """
     names = people.groupBy(*_PERSON).agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
+    suspects = materialize(possibly_near(names, "name", "dob_clean"))
     rests = F.explode(F.array(cut_gap("name"), F.col("name")))
-    near = with_gaps(names, "name").withColumn("rest", rests).dropna(subset="rest")
-    members = near.unionByName(names.withColumns({"gap": F.lit(_EXACT), "rest": F.col("name")}))
+    near = with_gaps(suspects, "name").withColumn("rest", rests).dropna(subset="rest")
+    twins = names.where(F.col("size") > 1)
+    members = near.unionByName(twins.withColumns({"gap": F.lit(_EXACT), "rest": F.col("name")}))
     shared = (
         members.groupBy(*_BUCKET)
         .agg(F.min("first_id").alias("lowest_id"), F.sum("size").alias("size"))
@@ -46,7 +48,8 @@ def repeated_registrations(customers: DataFrame) -> DataFrame:
     `n_matches` counts those lower ids, and `match_id` is the lowest of those with the fewest
     `edits`, 0 or 1.
     """
-    people = materialize(customers.select("id", "dob_clean", match_key("name").alias("name"))).dropna()
+    keyed = customers.select("id", "dob_clean", match_key("name").alias("name"))
+    people = materialize(keyed).dropna()
     gap, one = F.col("gap"), F.lit(1)
     exact, short = gap == _EXACT, F.col("name") == F.col("rest")
     # Deleting either "n" of "anna" gives "ana", so the two names share two buckets. Such a pair

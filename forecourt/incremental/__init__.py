@@ -1,5 +1,5 @@
 """Bringing stored clean tables and marts up to date from a batch, without a full rebuild.
 
 Each update is one all-or-nothing change that also records the batch, so a batch that is
-delivered again is skipped, and the update then returns None.
+delivered again changes nothing, and the update then reports no changes.
 """

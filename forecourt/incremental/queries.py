@@ -3,7 +3,7 @@
 Rows entered before `cutover` are history; the others, undated ones too, are the batch. A table
 that the warehouse lacks is first built from history, and then the batch is applied to it. The
 warehouse is `warehouse_dir`, by default a new folder in the session's shared storage. Running a
-job again with the same warehouse and cutover changes nothing and returns None.
+job again with the same warehouse and cutover changes nothing.
 """
 
 from datetime import datetime
@@ -39,7 +39,7 @@ def incremental_clean_sales(
     warehouse_dir: str | None = None,
     cutover: datetime = CUTOVER,
     run_time: datetime = RUN_TIME,
-) -> DataFrame | None:
+) -> DataFrame:
     """Append the batch's sales to the clean table, flagging duplicates against history."""
     history, new = _split(Extract(spark, data_dir).sales, cutover)
     table = Warehouse(spark, warehouse_dir).table(SALES_CLEAN)
@@ -55,7 +55,7 @@ def incremental_clean_after_sales(
     warehouse_dir: str | None = None,
     cutover: datetime = CUTOVER,
     run_time: datetime = RUN_TIME,
-) -> DataFrame | None:
+) -> DataFrame:
     """Add the batch's visits to the clean table, and correct flags that its sales overturn."""
     extract = Extract(spark, data_dir)
     history, new = _split(extract.visits, cutover)
@@ -64,8 +64,7 @@ def incremental_clean_after_sales(
         old_sales, _ = _split(extract.sales, cutover)
         flagged = stamp(cleaning.flag_visits(history, old_sales), "cleaned_at", cutover)
         table.replace(flagged, partition_by="vin_in_sales")
-    updated = update_visits(table, new, extract.sales, _batch(cutover), run_time)
-    return None if updated is None else updated.drop("cleaned_at")
+    return update_visits(table, new, extract.sales, _batch(cutover), run_time).drop("cleaned_at")
 
 
 def incremental_sales_summary(
@@ -75,7 +74,7 @@ def incremental_sales_summary(
     warehouse_dir: str | None = None,
     cutover: datetime = CUTOVER,
     run_time: datetime = RUN_TIME,
-) -> DataFrame | None:
+) -> DataFrame:
     """Update the stored sales mart, and show the totals that moved and the months restated."""
     history, new = _split(Extract(spark, data_dir).sales, cutover)
     mart = Warehouse(spark, warehouse_dir).table(SALES_SUMMARY)
@@ -84,7 +83,7 @@ def incremental_sales_summary(
         mart.replace(rows, partition_by="periode")
     moved = update_sales_mart(mart, cleaning.price_sales(history), new, _batch(cutover), run_time)
     closed = F.coalesce(F.col("periode") < f"{cutover:%Y-%m}", F.lit(False))
-    return None if moved is None else moved.withColumn("restated", closed)
+    return moved.withColumn("restated", closed)
 
 
 def incremental_aftersales_summary(
@@ -94,7 +93,7 @@ def incremental_aftersales_summary(
     warehouse_dir: str | None = None,
     cutover: datetime = CUTOVER,
     run_time: datetime = RUN_TIME,
-) -> DataFrame | None:
+) -> DataFrame:
     """Update the stored after-sales mart from new visits, sales and addresses; list the changes."""
     extract = Extract(spark, data_dir)
     old_visits, new_visits = _split(extract.visits, cutover)
@@ -102,8 +101,6 @@ def incremental_aftersales_summary(
     raw = marts.ServiceTables.of(extract)
     warehouse = Warehouse(spark, warehouse_dir)
     mart = warehouse.table(SERVICE_SUMMARY)
-    if mart.has_applied(_batch(cutover)):
-        return None
     if not mart.exists:
         groups = marts.service_groups(raw._replace(visits=old_visits, sales=old_sales))
         mart.replace(marts.service_mart(groups, cutover), partition_by="periode")

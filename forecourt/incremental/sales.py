@@ -25,14 +25,14 @@ def _on_same_days(history: DataFrame, new_sales: DataFrame) -> DataFrame:
 
 def append_sales(
     table: Table, new_sales: DataFrame, batch: Batch, run_time: datetime
-) -> DataFrame | None:
+) -> DataFrame:
     """Clean sales that were entered after all stored ones, and append them to the clean table.
 
     Returns the appended rows with `seen_in_history`: whether they repeat a stored sale. Stored
     rows came first, so their flags cannot change and they are not rewritten.
     """
     if table.has_applied(batch):
-        return None
+        new_sales = new_sales.limit(0)
     history = _on_same_days(table.read(), new_sales)
     appended = materialize(
         flag_exists(flag_sales(new_sales), history, SALE_KEY, "seen_in_history").withColumn(
@@ -45,15 +45,16 @@ def append_sales(
 
 def update_sales_mart(
     mart: Table, history: DataFrame, new_sales: DataFrame, batch: Batch, run_time: datetime
-) -> DataFrame | None:
+) -> DataFrame:
     """Add new sales to the stored mart, rewriting only the months that they fall in.
 
     `history` is the earlier sales with their `price_clean`; a new row that repeats one of them
     adds nothing. Returns the mart rows whose total moved, with `old_total` and `new_total`.
     """
     if mart.has_applied(batch):
-        return None
-    checked = flag_exists(counted_sales(new_sales), _on_same_days(history, new_sales), SALE_KEY, "seen")
+        new_sales = new_sales.limit(0)
+    history = _on_same_days(history, new_sales)
+    checked = flag_exists(counted_sales(new_sales), history, SALE_KEY, "seen")
     added = materialize(monthly_revenue(checked.where(~F.col("seen"))))
     months = mart.partitioned_by("periode").partitions_of(added)
     stored = mart.read(months).withColumns({"old_total": F.col("total"), "old_rows": F.lit(1)})

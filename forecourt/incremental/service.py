@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import year_period
-from forecourt.functions.text import MART_COLLATION
+from forecourt.functions.text import fold_spelling
 from forecourt.operators.columns import stamp, union_all
 from forecourt.operators.duplicates import row_changes
 from forecourt.operators.joins import batch_keys, lookup
@@ -15,10 +15,12 @@ from forecourt.plans.marts import ServiceTables, service_groups, service_mart
 from forecourt.session import materialize
 from forecourt.sources.warehouse import Batch, Table
 
+_MART_KEY = ("vin", "periode")
+
 
 def update_visits(
     table: Table, new_visits: DataFrame, sales: DataFrame, batch: Batch, run_time: datetime
-) -> DataFrame | None:
+) -> DataFrame:
     """Add new visits to the clean table, and correct old ones whose vehicle's sale came late.
 
     `sales` is all sales so far. A known VIN stays known, so the table is kept in two partitions
@@ -27,7 +29,7 @@ def update_visits(
     Returns the updated table with `change`: NEW, CORRECTED or SAME.
     """
     if table.has_applied(batch):
-        return None
+        return table.read().withColumn("change", F.lit("SAME"))
     table.partitioned_by("vin_in_sales")
     settled = table.read(["true"]).withColumn("change", F.lit("SAME"))
     orphans = table.read(["false"]).drop("vin_in_sales")
@@ -42,15 +44,18 @@ def update_visits(
     return settled.unionByName(checked)
 
 
+def _with_year(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("periode", year_period("service_date"))
+
+
 def _affected_vehicle_years(
     visits: DataFrame, new_visits: DataFrame, new_sales: DataFrame, changed_customers: DataFrame
 ) -> DataFrame:
     """The mart keys that a new visit, a newly sold VIN or a changed customer can alter."""
-    newly_sold = lookup(visits, batch_keys(new_sales, ["vin"]), ["vin"], "left_semi", match_nulls=True)
-    changed = batch_keys(changed_customers, ["customer_id"])
+    sold, changed = batch_keys(new_sales, ["vin"]), batch_keys(changed_customers, ["customer_id"])
+    newly_sold = lookup(visits, sold, ["vin"], "left_semi", match_nulls=True)
     moved = lookup(visits, changed, ["customer_id"], "left_semi")
-    touched = union_all([new_visits, newly_sold, moved])
-    return batch_keys(touched.withColumn("periode", year_period("service_date")), ["periode", "vin"])
+    return batch_keys(_with_year(union_all([new_visits, newly_sold, moved])), _MART_KEY)
 
 
 def update_service_mart(
@@ -62,7 +67,7 @@ def update_service_mart(
     new_visits: DataFrame,
     new_sales: DataFrame,
     changed_customers: DataFrame,
-) -> DataFrame | None:
+) -> DataFrame:
     """Work out again the stored mart's rows for the vehicle-years that a batch can alter.
 
     `current` is the raw tables with the batch in them, and `changed_customers` has the
@@ -70,14 +75,14 @@ def update_service_mart(
     from or ADDED to the mart; an altered row is both.
     """
     if mart.has_applied(batch):
-        return None
+        nothing = mart.read().drop("updated_at").limit(0)
+        return row_changes(nothing, nothing)
     affected = _affected_vehicle_years(current.visits, new_visits, new_sales, changed_customers)
 
     def matching(rows: DataFrame, how: str) -> DataFrame:
-        key = ["periode", "vin"]
-        return lookup(rows, affected, key, how, match_nulls=True, collation=MART_COLLATION)
+        return lookup(rows, affected, _MART_KEY, how, match_nulls=True, fold=fold_spelling)
 
-    visits = matching(current.visits.withColumn("periode", year_period("service_date")), "left_semi")
+    visits = matching(_with_year(current.visits), "left_semi")
     rebuilt = materialize(service_mart(service_groups(current._replace(visits=visits)), run_time))
     years = mart.partitioned_by("periode").partitions_of(affected)
     stored = mart.read(years)

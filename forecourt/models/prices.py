@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import MART_COLLATION, upper_trim
+from forecourt.functions.text import fold_spelling, upper_trim
 from forecourt.operators.grouping import group_spellings
 from forecourt.operators.joins import broadcast_if_small, lookup
 from forecourt.session import materialize
@@ -65,7 +65,7 @@ def estimate_prices(sales: DataFrame, model: PriceModel) -> DataFrame:
     log_price = F.least(level + model.drift * _years_since(model.cutoff, day), F.lit(math.log(2**62)))
     lined = sales.withColumn("line", upper_trim("model"))
     return (
-        lookup(lined, model.levels, ["line"], collation=MART_COLLATION)
+        lookup(lined, model.levels, ["line"], fold=fold_spelling)
         .withColumn("estimated_price", F.ceil(F.exp(log_price)))
         .drop("line", "level")
     )

@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import MART_COLLATION
+from forecourt.functions.text import Fold, fold_spelling
 from forecourt.operators.columns import text_columns, union_all
-from forecourt.operators.grouping import group_spellings
 from forecourt.operators.joins import lookup
 from forecourt.schemas import TableSpec
 
@@ -57,21 +56,20 @@ def count_violations(frame: DataFrame, spec: TableSpec) -> DataFrame:
     return union_all([report(frame, in_one_scan), *map(uniqueness, spec.keys)])
 
 
-def label_violations(
-    frame: DataFrame, spec: TableSpec, collation: str = MART_COLLATION
-) -> DataFrame:
+def label_violations(frame: DataFrame, spec: TableSpec, fold: Fold = fold_spelling) -> DataFrame:
     """Add `reason`: the first of NULL_KEY, REPEATED_KEY and TOO_LONG that applies, else null.
 
-    The table has one key, whose texts compare under the collation.
+    The table has one key, whose texts are compared in folded form.
     """
     (key,) = spec.keys
-    texts = [name for name in text_columns(frame) if name in key]
-    others = [name for name in key if name not in texts]
-    copies = group_spellings(frame, others, texts, [F.count("*").alias("_copies")], collation)
+    texts = text_columns(frame)
+    compared = {f"_{name}": fold(F.col(name)) if name in texts else F.col(name) for name in key}
+    keyed = frame.withColumns(compared)
+    copies = keyed.groupBy(*compared).agg(F.count("*").alias("_copies"))
     reason = (
         F.when(_has_null(key), "NULL_KEY")
         .when(F.isnotnull("_copies"), "REPEATED_KEY")
         .when(too_long(spec), "TOO_LONG")
     )
-    marked = lookup(frame, copies.where(F.col("_copies") > 1), key, collation=collation)
-    return marked.withColumn("reason", reason).drop("_copies")
+    marked = lookup(keyed, copies.where(F.col("_copies") > 1), list(compared))
+    return marked.withColumn("reason", reason).drop("_copies", *compared)

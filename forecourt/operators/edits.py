@@ -21,6 +21,24 @@ def cut_gap(text: str) -> Column:
     return F.when(F.col("gap") <= F.length(text), F.overlay(text, F.lit(""), "gap", 1))
 
 
+def possibly_near(frame: DataFrame, text: str, block: str) -> DataFrame:
+    """Of rows with distinct `block` and `text`, drop most that are one edit from no other.
+
+    One edit leaves the first or the second half of the shorter text untouched. Looking for a
+    shared half takes four keys per text, where looking for a shared gap takes two per character.
+    """
+
+    def halves(length: Column) -> list[Column]:
+        middle = (length / 2).cast("int")
+        pieces = [F.left(text, middle), F.right(text, length - middle)]
+        return [F.xxhash64(block, length, F.lit(side), piece) for side, piece in enumerate(pieces)]
+
+    keys = F.array(*halves(F.length(text)), *halves(F.length(text) - 1))
+    keyed = frame.withColumn("_half", F.explode(keys))
+    shared = keyed.groupBy("_half").count().where(F.col("count") > 1)
+    return lookup(keyed, shared, ["_half"], "left_semi").drop("_half").distinct()
+
+
 def one_edit_pairs(typed: DataFrame, known: DataFrame, text: str, match: str) -> DataFrame:
     """Pair each `typed` text with the `known` ones, as `match`, that are one edit away.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import MART_COLLATION
+from forecourt.functions.text import Fold, fold_spelling
 
 
 def group_spellings(
@@ -13,15 +13,15 @@ def group_spellings(
     keys: Sequence[str],
     texts: Sequence[str],
     aggregates: Sequence[Column],
-    collation: str = MART_COLLATION,
+    fold: Fold = fold_spelling,
 ) -> DataFrame:
-    """Aggregate by `keys` exactly and by `texts` under the collation.
+    """Aggregate by `keys` exactly and by `texts` in folded form.
 
     Each text comes out in its group's least spelling by code point, so the result does not depend
-    on row order and can be grouped again with further rows. Collated comparisons are costly:
-    aggregate on the exact spellings first.
+    on row order and can be grouped again with further rows. Keeping the least text makes Spark
+    sort, so aggregate on the exact spellings first, and name the most varied text first.
     """
-    folded = [F.collate(name, collation).alias(f"_folded_{name}") for name in texts]
+    folded = [fold(F.col(name)).alias(f"_folded_{name}") for name in texts]
     spellings = [F.min(name).alias(name) for name in texts]
-    grouped = frame.groupBy(*keys, *folded).agg(*spellings, *aggregates)
+    grouped = frame.groupBy(*folded, *keys).agg(*spellings, *aggregates)
     return grouped.drop(*[f"_folded_{name}" for name in texts])

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.columns import text_columns, union_all
+from forecourt.functions.text import Fold
+from forecourt.operators.columns import text_columns
 from forecourt.session import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# The most versions that `as_of` compares an event with.
+_STRETCH_DAYS = 32
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a materialized table of plain columns measures no more than `BROADCAST_BYTES`."""
@@ -41,7 +45,8 @@ def lookup(
     how: str = "left",
     *,
     match_nulls: bool = False,
-    collation: str | None = None,
+    fold: Fold | None = None,
+    provided: Sequence[Column] = (),
 ) -> DataFrame:
     """Equi-join on equally named columns so that Spark can split a hot key over many tasks.
 
@@ -54,19 +59,20 @@ def lookup(
     Two lookups in a row on the same key would share their partitioning; join the two tables
     first instead. Spark broadcasts `table` by itself when it finds it small enough.
 
-    `how` is left, inner, left_semi or left_anti. Text keys compare under `collation`, if given.
+    `how` is left, inner, left_semi or left_anti. Text keys are compared after `fold`, if given.
+    `provided` holds further conditions for a match.
     """
     if not match_nulls:
         table = table.dropna(subset=list(on))
         if how in ("inner", "left_semi"):
             facts = facts.dropna(subset=list(on))
-    collated = text_columns(table) if collation else []
-    keys = [F.collate(name, collation) if name in collated else F.col(name) for name in on]
+    folded = text_columns(table) if fold else []
+    keys = [fold(F.col(name)) if name in folded else F.col(name) for name in on]
     ours = [f"_fact_{name}" for name in on]
     theirs = [f"_table_{name}" for name in on]
     joined = facts.withColumns(dict(zip(ours, keys))).join(
         table.withColumns(dict(zip(theirs, keys))).drop(*on),
-        [F.equal_null(left, right) for left, right in zip(ours, theirs)],
+        [*map(F.equal_null, ours, theirs), *provided],
         how,
     )
     return joined.drop(*ours, *theirs)
@@ -84,26 +90,36 @@ def as_of(
 ) -> DataFrame:
     """Add to each event the columns of its key's latest version on or before the event's day.
 
-    `versions` has at most one row per key and day. Events without such a version get nulls.
+    `versions` has at most one row per key and day. A null day is earlier than all others, so an
+    undated version holds until the first dated one. Events without a version get nulls.
 
-    The version in force is worked out once per distinct key and day, then looked up. So a key's
-    timeline has at most two rows per calendar day, however many events it has, and no event is
-    ever paired with more than one version.
+    Joining on the key alone would compare each event of a busy key with all its versions. So the
+    timeline of a key with many versions is cut into stretches, and an event meets only the
+    versions that hold during its own stretch.
     """
-    payload = [name for name in versions.columns if name != key]
-    changes = versions.dropna(subset=[key, version_day]).select(
-        key, F.col(version_day).alias(event_day), F.struct(*payload).alias("_version")
-    )
-    questions = events.select(key, event_day).dropna().distinct().withColumn("_asks", F.lit(True))
-    so_far = (
-        Window.partitionBy(key)
-        .orderBy(event_day, F.asc_nulls_first("_asks"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def day_number(name: str) -> Column:
+        return F.coalesce(F.unix_date(name), F.lit(-(2**31)))
+
+    def stretch(day: Column) -> Column:
+        within = F.greatest("_busy.first", F.least(day, "_busy.last"))
+        return F.when(F.isnull("_busy"), 0).otherwise(F.floor(within / _STRETCH_DAYS))
+
+    timeline, dated = Window.partitionBy(key), F.unix_date(version_day)
+    ends = F.struct(
+        F.min(dated).over(timeline).alias("first"), F.max(dated).over(timeline).alias("last")
     )
-    answers = (
-        union_all([changes, questions])
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
-        .where(F.col("_asks") & F.isnotnull("_version"))
-        .select(key, event_day, "_version.*")
+    spans = materialize(
+        versions.dropna(subset=key)
+        .withColumn("_from", day_number(version_day))
+        .withColumn("_to", F.lead("_from", 1, 2**31 - 1).over(timeline.orderBy("_from")) - 1)
+        .withColumn("_busy", F.when(F.count("*").over(timeline) > _STRETCH_DAYS, ends))
     )
-    return lookup(events, answers, [key, event_day])
+    stretches = F.sequence(stretch(F.col("_from")), stretch(F.col("_to")))
+    pieces = spans.withColumn("_stretch", F.explode(stretches)).drop("_busy")
+    busy = broadcast_if_small(spans.where(F.col("_from") == F.col("_busy.last")).select(key, "_busy"))
+    day = day_number(event_day)
+    placed = lookup(events, busy, [key]).withColumn("_stretch", stretch(day))
+    holds = day.between(F.col("_from"), F.col("_to"))
+    matched = lookup(placed, pieces, [key, "_stretch"], provided=[holds])
+    return matched.drop("_busy", "_stretch", "_from", "_to")

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import MART_COLLATION
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import number_rows, running_totals
 from forecourt.session import materialize
 from forecourt.sources.files import literal_path
 
 
-def sales_report(mart: DataFrame, collation: str = MART_COLLATION) -> DataFrame:
+def sales_report(mart: DataFrame, collation: str = "UNICODE_CI_AI") -> DataFrame:
     """The sales mart by month, class (as text) and model, numbered in `sort_rank`."""
     rows = mart.select("periode", "class", "model", "total")
-    ranked = number_rows(rows, ["periode", "class", F.collate("model", collation)], "sort_rank")
+    order = ["periode", "class", F.collate("model", collation), "model"]
+    ranked = number_rows(rows, order, "sort_rank")
     return ranked.select("sort_rank", *rows.columns).orderBy("sort_rank")
 
 

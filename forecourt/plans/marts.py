@@ -1,21 +1,21 @@
 """The two reporting marts: monthly revenue, and yearly service visits per vehicle.
 
 Cleaning compares text exactly, but the marts ignore case and accents. Both marts therefore
-aggregate twice: cheaply on exact values, and then under the collation on the fewer rows left.
+aggregate twice: cheaply on exact values, and then by folded text on the fewer rows left.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.aggregates import exact_sum, widen
 from forecourt.functions.dates import month_period, year_period
 from forecourt.functions.labels import price_class, service_priority
-from forecourt.functions.text import MART_COLLATION, join_nonblank
+from forecourt.functions.text import Fold, fold_spelling, join_nonblank
 from forecourt.operators.columns import stamp
 from forecourt.operators.grouping import group_spellings
 from forecourt.operators.joins import lookup
@@ -25,14 +25,14 @@ from forecourt.sources import Source
 
 
 def add_up_revenue(
-    parts: DataFrame, amounts: Sequence[str] = ("total", "n_sales"), collation: str = MART_COLLATION
+    parts: DataFrame, amounts: Sequence[str] = ("total", "n_sales"), fold: Fold = fold_spelling
 ) -> DataFrame:
     """Add partial amounts up to one row per month, price class and model."""
     sums = [exact_sum(F.col(name)).alias(name) for name in amounts]
-    return group_spellings(parts, ["periode", "class"], ["model"], sums, collation)
+    return group_spellings(parts, ["periode", "class"], ["model"], sums, fold)
 
 
-def monthly_revenue(counted: DataFrame, collation: str = MART_COLLATION) -> DataFrame:
+def monthly_revenue(counted: DataFrame, fold: Fold = fold_spelling) -> DataFrame:
     """The `total` and `n_sales` of counted sales per month, price class and model.
 
     Each sale is classed by its own price. Null dates and models form groups of their own.
@@ -42,12 +42,12 @@ def monthly_revenue(counted: DataFrame, collation: str = MART_COLLATION) -> Data
         F.trunc("invoice_date", "month").alias("month"), price_class(price).alias("class"), "model"
     ).agg(F.sum(widen(price)).alias("total"), F.count("*").alias("n_sales"))
     named = per_spelling.withColumn("periode", month_period("month"))
-    return add_up_revenue(named, collation=collation)
+    return add_up_revenue(named, fold=fold)
 
 
-def sales_mart(counted: DataFrame, run_time: datetime, collation: str = MART_COLLATION) -> DataFrame:
+def sales_mart(counted: DataFrame, run_time: datetime, fold: Fold = fold_spelling) -> DataFrame:
     """The rows of the sales mart."""
-    return stamp(monthly_revenue(counted, collation).drop("n_sales"), "updated_at", run_time)
+    return stamp(monthly_revenue(counted, fold).drop("n_sales"), "updated_at", run_time)
 
 
 def tally_visits(visits: DataFrame) -> DataFrame:
@@ -62,29 +62,22 @@ def sold_here(rows: DataFrame, sales: DataFrame) -> DataFrame:
     return lookup(rows, sales.select("vin").distinct(), ["vin"], "left_semi", match_nulls=True)
 
 
-def contacts(customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each customer's name and the parts of their current address, null if they have none."""
+def with_contacts(tallies: DataFrame, customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The tallies of known customers, with their name and current address in place of the id."""
     names = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
-    return names.join(addresses.select("customer_id", *ADDRESS_PARTS), "customer_id", "left")
+    contacts = names.join(addresses.select("customer_id", *ADDRESS_PARTS), "customer_id", "left")
+    return lookup(tallies, contacts, ["customer_id"], "inner").drop("customer_id")
 
 
-def add_up_visits(parts: DataFrame, collation: str = MART_COLLATION) -> DataFrame:
+def add_up_visits(parts: DataFrame, fold: Fold = fold_spelling) -> DataFrame:
     """Add partial visit counts up to one row per year, VIN, name and untrimmed address."""
     texts = ["vin", "customer_name", *ADDRESS_PARTS]
     visits = F.sum("count_service").alias("count_service")
-    return group_spellings(parts, ["periode"], texts, [visits], collation)
+    return group_spellings(parts, ["periode"], texts, [visits], fold)
 
 
-def yearly_visits(
-    tallies: DataFrame, customers: DataFrame, addresses: DataFrame, collation: str = MART_COLLATION
-) -> DataFrame:
-    """Regroup tallies by the name and address of the customer on the ticket, who must be known."""
-    named = lookup(tallies, contacts(customers, addresses), ["customer_id"], "inner")
-    return add_up_visits(named, collation)
-
-
-def prioritize(groups: DataFrame) -> DataFrame:
-    """Turn the rows of `yearly_visits` into mart rows, with a one-line address and a priority."""
+def prioritize(groups: DataFrame, *extras: Column) -> DataFrame:
+    """Turn the rows of `add_up_visits` into mart rows, with a one-line address and a priority."""
     return groups.select(
         "periode",
         "vin",
@@ -92,6 +85,7 @@ def prioritize(groups: DataFrame) -> DataFrame:
         join_nonblank(ADDRESS_PARTS).alias("address"),
         F.col("count_service").cast("int"),
         service_priority(F.col("count_service")).alias("priority"),
+        *extras,
     )
 
 
@@ -114,10 +108,15 @@ class ServiceTables(NamedTuple):
         )
 
 
-def service_groups(raw: ServiceTables, collation: str = MART_COLLATION) -> DataFrame:
-    """The `yearly_visits` of the vehicles sold here, straight from raw tables."""
+def named_tallies(raw: ServiceTables) -> DataFrame:
+    """The tallies that count in the mart, each with the customer who was on the tickets."""
     tallies = sold_here(tally_visits(raw.visits), raw.sales)
-    return yearly_visits(tallies, raw.customers, raw.addresses, collation)
+    return with_contacts(tallies, raw.customers, raw.addresses)
+
+
+def service_groups(raw: ServiceTables, fold: Fold = fold_spelling) -> DataFrame:
+    """The groups behind the after-sales mart, straight from raw tables."""
+    return add_up_visits(named_tallies(raw), fold)
 
 
 def service_mart(groups: DataFrame, run_time: datetime) -> DataFrame:
@@ -136,12 +135,12 @@ def marts_from_raw(source: Source, run_time: datetime) -> dict[str, DataFrame]:
 
 def marts_from_clean(store: Source, run_time: datetime) -> dict[str, DataFrame]:
     """Both marts' rows by name, from the stored clean tables and addresses."""
-    groups = yearly_visits(
+    tallies = with_contacts(
         tally_visits(store.read(schemas.AFTER_SALES_CLEAN).where("vin_in_sales")),
         store.read(schemas.CUSTOMERS_CLEAN),
         store.read(schemas.CUSTOMER_ADDRESSES.name),
     )
     return {
         schemas.SALES_MART.name: sales_mart(countable(store.read(schemas.SALES_CLEAN)), run_time),
-        schemas.SERVICE_MART.name: service_mart(groups, run_time),
+        schemas.SERVICE_MART.name: service_mart(add_up_visits(tallies), run_time),
     }

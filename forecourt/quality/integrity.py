@@ -83,16 +83,17 @@ def check_visits_against_sales(visits: DataFrame, sales: DataFrame) -> DataFrame
         F.col("customer_id").alias("buyer_id"),
         upper_trim("model").alias("sold_model"),
     )
-    governed = as_of(visits, daily, "vin", "service_date", "invoice_date")
+    # An undated version stands for the time before a vehicle's first sale.
+    timeline = union_all([daily, dated.select("vin").distinct()]).withColumn("sold", F.lit(True))
     verdict = (
         F.when(F.isnull("vin") | F.isnull("service_date"), "UNCHECKABLE")
-        .when(~F.col("ever_sold"), "NEVER_SOLD")
+        .when(F.isnull("sold"), "NEVER_SOLD")
         .when(F.isnull("invoice_date"), "BEFORE_SALE")
         .when(F.col("customer_id") != F.col("buyer_id"), "OTHER_CUSTOMER")
         .when(upper_trim("model") != F.col("sold_model"), "OTHER_MODEL")
         .otherwise("OK")
     )
     visit = ["service_ticket", "vin", "customer_id", "service_date"]
-    return flag_exists(governed, dated, ["vin"], "ever_sold").select(
+    return as_of(visits, timeline, "vin", "service_date", "invoice_date").select(
         *visit, verdict.alias("verdict"), "buyer_id", "invoice_date"
     )

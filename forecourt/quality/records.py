@@ -43,22 +43,29 @@ def review_duplicates(sales: DataFrame) -> DataFrame:
 def latest_tickets(visits: DataFrame) -> DataFrame:
     """The last entered version of each ticket, with its numbers of rows, versions and VINs.
 
-    More than one VIN means that the ticket number was used again for another vehicle.
+    More than one VIN means that the ticket number was used again for another vehicle. Most tickets
+    have a single row, and those pass by the costly steps.
     """
-    details = ["vin", "customer_id", "model", "service_date", "service_type"]
+    ticket, details = "service_ticket", ["vin", "customer_id", "model", "service_date", "service_type"]
+    tickets = visits.dropna(subset=ticket).select(ticket, *details, "created_at")
+    repeated = broadcast_if_small(tickets.groupBy(ticket).count().where("count > 1").select(ticket))
+    one = F.lit(1).cast("bigint")
+    singles = lookup(tickets, repeated, [ticket], "left_anti").withColumns(
+        {"n_rows": one, "n_versions": one, "n_vins": F.isnotnull("vin").cast("bigint")}
+    )
     precedence = F.struct(latest_first("created_at"), *map(ascending, details))
-    return (
-        visits.dropna(subset="service_ticket")
-        .groupBy("service_ticket", *details, "created_at")
+    return singles.unionByName(
+        lookup(tickets, repeated, [ticket], "left_semi")
+        .groupBy(*tickets.columns)
         .count()
-        .groupBy("service_ticket")
+        .groupBy(ticket)
         .agg(
             F.min_by(F.struct(*details, "created_at"), precedence).alias("latest"),
             F.sum("count").alias("n_rows"),
             F.count("*").alias("n_versions"),
             F.count_distinct("vin").alias("n_vins"),
         )
-        .select("service_ticket", "latest.*", "n_rows", "n_versions", "n_vins")
+        .select(ticket, "latest.*", "n_rows", "n_versions", "n_vins")
     )
 
 

@@ -14,7 +14,7 @@ is delivered again from a new one.
 import dataclasses
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -129,9 +129,14 @@ class Table:
         self.publish(self.stage(rows, partition_by), batches)
 
     def append(
-        self, rows: DataFrame, batches: Iterable[Batch] = (), replacing: Collection[str | None] = ()
+        self, rows: DataFrame, batches: Sequence[Batch] = (), replacing: Collection[str | None] = ()
     ) -> None:
-        """Add rows by column name, in place of the stored rows of the partitions `replacing`."""
+        """Add rows by column name, in place of the stored rows of the partitions `replacing`.
+
+        Nothing happens if the rows come from batches that the table has all taken in.
+        """
+        if batches and all(map(self.has_applied, batches)):
+            return
         staged = self.stage(conform(rows, self.schema), self.version.partition_by)
         kept = [folder for folder in self.version.folders if _partition_of(folder) not in replacing]
         self.publish(dataclasses.replace(staged, folders=kept + staged.folders), batches)

@@ -44,7 +44,8 @@ def watch_inbox(
         if fresh := [file for file in landed if not file_log.has_applied(file_batch(file))]:
             now = clock()
             entries = [(*report, now) for report in apply_files(inbox, addresses, fresh, now)]
-            file_log.append(small_frame(inbox.spark, entries, FILE_LOG_DDL), map(file_batch, fresh))
+            batches = [file_batch(file) for file in fresh]
+            file_log.append(small_frame(inbox.spark, entries, FILE_LOG_DDL), batches)
         archive_applied(inbox, addresses, landed)
 
     # Each file has its own header, so the stream carries no content; `load` scans it in parallel.

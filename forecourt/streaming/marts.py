@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.text import MART_COLLATION
+from forecourt.functions.text import fold_spelling
 from forecourt.plans.cleaning import SALE_KEY, price_sales
 from forecourt.plans.marts import (
     ServiceTables,
     add_up_revenue,
     add_up_visits,
     monthly_revenue,
+    named_tallies,
     prioritize,
-    service_groups,
 )
+from forecourt.schemas import ADDRESS_PARTS
 from forecourt.session import materialize
 from forecourt.sources.warehouse import Batch
-from forecourt.streaming.runner import Runner, fold_into
+from forecourt.streaming.runner import Runner, merge_into
 
 LIVE_SALES = "live_sales_summary"
 LIVE_SERVICE = "live_aftersales_summary"
@@ -54,29 +55,23 @@ def follow_service(runner: Runner, tables: ServiceTables) -> StreamingQuery:
     """Keep `live_aftersales_summary` current; `tables.visits` is a stream and the rest are stored.
 
     Each batch is tallied before it is joined, and only the years that it touches are rewritten. A
-    mart row does not show the untrimmed address by which it is grouped, so the groups are kept in
-    a table of their own.
+    row's one-line address does not say which untrimmed parts it was grouped by, so the table keeps
+    those in the further column `grouped_by`.
     """
-    counted = "periode string, vin string, customer_name string, address string"
-    groups = runner.warehouse.table(f"{LIVE_SERVICE}_groups")
-    groups.ensure(f"{counted}, city string, province string, count_service bigint")
-    mart = runner.warehouse.table(LIVE_SERVICE)
-    mart.ensure(f"{counted}, count_service int, priority string").partitioned_by("periode")
+    mart = runner.warehouse.table(LIVE_SERVICE).ensure(
+        "periode string, vin string, customer_name string, address string, count_service int, "
+        "priority string, grouped_by struct<address: string, city: string, province: string>"
+    )
+
+    def as_mart_rows(groups: DataFrame) -> DataFrame:
+        return prioritize(groups, F.struct(*ADDRESS_PARTS).alias("grouped_by"))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return as_mart_rows(add_up_visits(rows.drop("address").select("*", "grouped_by.*")))
 
     def add(visits: DataFrame, batch: Batch) -> None:
-        if mart.has_applied(batch):
-            return
-        fresh = materialize(service_groups(tables._replace(visits=visits)))
-        years = groups.partitioned_by("periode").partitions_of(fresh)
-        fold_into(
-            groups,
-            fresh,
-            batch,
-            partitions=years,
-            keys=["vin"],
-            combine=add_up_visits,
-            collation=MART_COLLATION,
-        )
-        mart.append(prioritize(groups.read(years)), [batch], replacing=years)
+        fresh = as_mart_rows(named_tallies(tables._replace(visits=visits)))
+        merge_into(mart, fresh, batch, keys=["periode", "vin"], combine=combine, fold=fold_spelling)
 
+    mart.partitioned_by("periode")
     return runner.start(LIVE_SERVICE, tables.visits, add)

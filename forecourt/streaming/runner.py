@@ -1,4 +1,4 @@
-"""What the streaming jobs share: a file source, exactly-once batches, and folding into a table."""
+"""What the streaming jobs share: a file source, exactly-once batches, and merging into a table."""
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.functions.text import Fold
 from forecourt.operators.joins import batch_keys, lookup
 from forecourt.schemas import TableSpec
+from forecourt.session import materialize
 from forecourt.sources.warehouse import Batch, Table, Warehouse
 
 # By default a file source ignores files that are a week older than the newest it has seen.
@@ -55,26 +57,31 @@ class Runner:
         )
 
 
-def fold_into(
+def merge_into(
     table: Table,
     fresh: DataFrame,
     batch: Batch,
     *,
-    partitions: Collection[str | None],
     keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
-    collation: str | None = None,
+    fold: Fold | None = None,
+    reach: Callable[[DataFrame], Collection[str | None]] | None = None,
 ) -> None:
-    """Combine a batch's materialized partial results with the stored ones of the same keys.
+    """Combine a batch's partial results with the stored rows of the same keys.
 
-    Only `partitions` are read and rewritten, and within them only the rows of the batch's keys are
-    combined again; the others are copied.
+    Only the partitions that the batch falls in are read and rewritten, or those that `reach` names
+    for it. Within them only the rows of the batch's keys are combined again; the rest are copied.
     """
     if table.has_applied(batch):
         return
+    fresh = materialize(fresh)
+    partitions = (reach or table.partitions_of)(fresh)
+    if not table.partitions.intersection(partitions):
+        table.append(combine(fresh), [batch])
+        return
     stored, touched = table.read(partitions), batch_keys(fresh, keys)
     kept, revisited = (
-        lookup(stored, touched, keys, how, match_nulls=True, collation=collation)
+        lookup(stored, touched, keys, how, match_nulls=True, fold=fold)
         for how in ("left_anti", "left_semi")
     )
     rows = kept.unionByName(combine(revisited.unionByName(fresh)))

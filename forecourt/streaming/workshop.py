@@ -14,7 +14,7 @@ from forecourt.operators.ranking import first_rows
 from forecourt.plans.marts import sold_here
 from forecourt.session import materialize
 from forecourt.sources.warehouse import Batch, Warehouse
-from forecourt.streaming.runner import Runner, fold_into
+from forecourt.streaming.runner import Runner, merge_into
 
 WORKSHOP_LOAD = "workshop_load"
 SERVICE_EPISODES = "service_episodes"
@@ -68,16 +68,17 @@ def follow_service_episodes(
         merged = merge_spans(spans, "vin", "first_service", "last_service", "visits", max_gap_days)
         return merged.withColumn("ended", F.year("last_service"))
 
+    def open_years(days: DataFrame) -> set[str]:
+        (first,) = days.agg(F.year(F.date_sub(F.min("first_service"), max_gap_days))).first()
+        return {year for year in episodes.partitions if first is not None and int(year) >= first}
+
     def add(rows: DataFrame, batch: Batch) -> None:
-        days = materialize(
+        days = (
             rows.groupBy("vin", F.col("service_date").alias("first_service"))
             .agg(F.count("*").alias("visits"))
             .withColumns({"last_service": F.col("first_service"), "ended": F.year("first_service")})
         )
-        (reach,) = days.agg(F.year(F.date_sub(F.min("first_service"), max_gap_days))).first()
-        if reach is not None:
-            years = {year for year in episodes.partitions if int(year) >= reach}
-            fold_into(episodes, days, batch, partitions=years, keys=["vin"], combine=merge)
+        merge_into(episodes, days, batch, keys=["vin"], combine=merge, reach=open_years)
 
     return runner.start(SERVICE_EPISODES, visits.select("vin", "service_date").dropna(), add)
 
@@ -92,39 +93,38 @@ def follow_priority_alerts(runner: Runner, visits: DataFrame, sales: DataFrame)
     """Add a row to `priority_alerts` when a sold vehicle's visits in a year reach MED, and HIGH.
 
     `raised_in_batch` is the batch that crossed the threshold, and never changes. `reached_at` is
-    when the deciding visit was entered, and a late row may move it earlier. Only as many entry
-    times as the highest threshold are kept per vehicle and year, however many visits it has.
+    when the deciding visit was entered, and a late row may move it earlier. A batch appends no
+    more entry times per vehicle and year than the highest threshold, however many visits it has.
     """
-    key, most = ["periode", "vin"], max(SERVICE_PRIORITIES.values())
+    key, most = ["vin", "periode"], max(SERVICE_PRIORITIES.values())
     earliest = runner.warehouse.table(f"{PRIORITY_ALERTS}_visits")
-    earliest.ensure("periode string, vin string, entered array<timestamp_ntz>")
+    earliest.ensure("periode string, vin string, created_at timestamp_ntz").partitioned_by("periode")
     alerts = runner.warehouse.table(PRIORITY_ALERTS).ensure(
         "periode string, vin string, priority string, reached_at timestamp_ntz, "
         "raised_in_batch bigint"
     )
+    alerts.partitioned_by("periode")
+    crossed = F.coalesce(*[F.when(F.col("nth") == n, name) for name, n in SERVICE_PRIORITIES.items()])
 
-    def keep_earliest(lists: DataFrame) -> DataFrame:
-        times = F.sort_array(F.flatten(F.collect_list("entered")))
-        return lists.groupBy(*key).agg(F.slice(times, 1, most).alias("entered"))
-
-    def reached(lists: DataFrame) -> DataFrame:
-        thresholds = [
-            F.struct(F.lit(name).alias("priority"), F.get("entered", count - 1).alias("reached_at"))
-            for name, count in SERVICE_PRIORITIES.items()
-        ]
-        return lists.select(*key, F.inline(F.array(*thresholds))).dropna(subset="reached_at")
+    def first_raised(raised: DataFrame) -> DataFrame:
+        firsts = [F.min(name).alias(name) for name in ("reached_at", "raised_in_batch")]
+        return raised.groupBy(*key, "priority").agg(*firsts)
 
     def add(rows: DataFrame, batch: Batch) -> None:
         if alerts.has_applied(batch):
             return
-        first = first_rows(rows, key, ["created_at"], most, "nth")
-        lists = keep_earliest(first.withColumn("entered", F.array("created_at")))
-        fresh = materialize(sold_here(lists, sales))
-        years = earliest.partitioned_by("periode").partitions_of(fresh)
-        fold_into(earliest, fresh, batch, partitions=years, keys=key, combine=keep_earliest)
-        raised = alerts.partitioned_by("periode").read(years).drop("reached_at")
-        current = reached(earliest.read(years)).join(raised, [*key, "priority"], "left")
-        alerts.append(current.fillna({"raised_in_batch": batch.sequence}), [batch], replacing=years)
+        if not earliest.has_applied(batch):
+            first = first_rows(rows, key, ["created_at"], most, "nth").drop("nth")
+            earliest.append(sold_here(first, sales), [batch])
+        touched = batch_keys(rows, key)
+        so_far = lookup(earliest.read(earliest.partitions_of(touched)), touched, key, "left_semi")
+        due = first_rows(so_far, key, ["created_at"], most, "nth").select(
+            *key,
+            crossed.alias("priority"),
+            F.col("created_at").alias("reached_at"),
+            F.lit(batch.sequence).alias("raised_in_batch"),
+        )
+        merge_into(alerts, due.dropna(subset="priority"), batch, keys=key, combine=first_raised)
 
     counted = visits.dropna(subset=["service_ticket", "vin", "service_date", "created_at"])
     entries = counted.select(year_period("service_date").alias("periode"), "vin", "created_at")
