@@ -18,9 +18,10 @@ def _on_same_days(history: DataFrame, new_sales: DataFrame) -> DataFrame:
 
     The dates are few, and as constants they let the scan skip the files of all other days.
     """
-    days = [day for (day,) in new_sales.select("invoice_date").distinct().collect()]
-    same_day = F.col("invoice_date").isin([day for day in days if day])
-    return history.where(same_day | F.isnull("invoice_date") if None in days else same_day)
+    days = new_sales.select(F.col("invoice_date").cast("string")).distinct().collect()
+    dates = ", ".join(f"DATE '{day}'" for (day,) in days if day)
+    undated = any(day is None for (day,) in days)
+    return history.where(f"invoice_date IN ({dates or 'NULL'}) OR {undated} AND invoice_date IS NULL")
 
 
 def append_sales(

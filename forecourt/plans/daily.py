@@ -27,6 +27,11 @@ class Outcome(NamedTuple):
     counts: Mapping[str, int]
     resumed: bool = False
 
+    @property
+    def succeeded(self) -> bool:
+        """False for a missing or rejected file, and for a refused mart."""
+        return self.status in ("OK", ALREADY_LOADED)
+
 
 def _ingest(inbox: Inbox, warehouse: Warehouse, run_time: datetime) -> Outcome:
     try:
@@ -38,7 +43,8 @@ def _ingest(inbox: Inbox, warehouse: Warehouse, run_time: datetime) -> Outcome:
         status = ALREADY_LOADED if done else "MISSING_FILE"
         return Outcome("ingest", inbox.pattern(run_time.date()), status, {}, done)
     counts = {name: value for name, value in report._asdict().items() if name.startswith("rows_")}
-    return Outcome("ingest", report.file_name, report.status, counts, report.status == ALREADY_LOADED)
+    done = report.status == ALREADY_LOADED
+    return Outcome("ingest", report.file_name, report.status, counts, done)
 
 
 def _clean(source: Source, warehouse: Warehouse, run_time: datetime) -> list[Outcome]:

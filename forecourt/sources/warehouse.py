@@ -20,7 +20,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from forecourt.operators.columns import conform
 from forecourt.session import run_together, scratch_folder
@@ -146,9 +146,12 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if partition_by:
-            # Rebalancing gathers a small partition into one file and splits a large one.
             labelled = rows.withColumn(_PARTITION, F.col(partition_by).cast("string"))
-            labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target)
+            # Rebalancing gathers a small partition into one file and splits a large one. A flag
+            # makes only two files per task, which is not worth a shuffle.
+            if rows.schema[partition_by].dataType != BooleanType():
+                labelled = labelled.hint("rebalance", _PARTITION)
+            labelled.write.partitionBy(_PARTITION).parquet(target)
             written = files.list_folder(self.spark, target, f"{_PARTITION}=*")
             folders = [f"{folder}/{entry.name}" for entry in written]
         else:
