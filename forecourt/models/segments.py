@@ -1,8 +1,10 @@
 """Customer segments by purchases, spending and workshop use."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.reports.revenue import sales_and_total
@@ -22,12 +24,23 @@ def customer_activity(customers: DataFrame, counted: DataFrame, visits: DataFram
     )
 
 
+def _centres(points: DataFrame, segments: int, starts: int) -> list[Sequence[float]]:
+    """The tightest split of several starts, since k-means can settle on a poor one."""
+    if len(few := points.head(segments + 1)) <= segments:
+        return sorted(list(point.features.toArray()) for point in few)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="count").fit(points)
+
+    fitted = run_together(points.sparkSession, fit, range(starts))
+    return min(fitted, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+
 def segment_customers(activity: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """Add `segment`, by k-means on the standardized logarithms of the measures.
 
     Logarithms keep fleets from becoming segments of one. Customers with equal measures are
-    clustered as one weighted point, and the best of several starts is kept, since k-means can
-    settle on a poor split.
+    clustered as one weighted point.
     """
     activity = materialize(activity)
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
@@ -39,20 +52,12 @@ def segment_customers(activity: DataFrame, segments: int = 5, starts: int = 4) -
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     weighted = activity.withColumns(scaled).groupBy(*scaled).count()
     points = materialize(assembler.transform(weighted).select("features", "count"))
-    if points.isEmpty():
+    if not (centres := _centres(points, segments, starts)):
         return activity.withColumn("segment", F.lit(0))
 
-    def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="count")
-        return learner.setPredictionCol("segment").fit(points)
-
-    fitted = run_together(activity.sparkSession, fit, range(starts))
-    best = min(fitted, key=lambda model: model.summary.trainingCost)
-    distances = F.array(
-        *[
-            sum((feature - float(at)) ** 2 for feature, at in zip(scaled.values(), centre))
-            for centre in best.clusterCenters()
-        ]
-    )
+    def distance(centre: Sequence[float]) -> Column:
+        return sum((feature - float(at)) ** 2 for feature, at in zip(scaled.values(), centre))
+
+    distances = F.array(*map(distance, centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return activity.withColumn("segment", nearest.cast("int"))

@@ -1,15 +1,17 @@
 """Fixtures that all tests share."""
 
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
+from forecourt.ingest.inbox import Inbox
 from forecourt.session import build_session
+from forecourt.sources.database import Database
 from forecourt.sources.warehouse import Warehouse
 from tests import made_up
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,44 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty Derby database inside Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=4)
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    (tmp_path / "incoming").mkdir()
+    return Inbox(spark, str(tmp_path / "incoming"), str(tmp_path / "processed"))
+
+
+@pytest.fixture
+def land(inbox):
+    """Puts the file of a day in March 2026 into the inbox, by default later than the one before."""
+    seconds = itertools.count(1_772_000_000)
+
+    def write(day, *lines, at=None):
+        path = Path(inbox.incoming, f"customer_addresses_202603{day:02d}.csv")
+        path.write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+        os.utime(path, (at or next(seconds),) * 2)
+        return path
+
+    return write
+
+
+@pytest.fixture
+def spread_out(spark):
+    """Treats small tables like large ones: no broadcasts by size, and no merging of partitions."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_root():
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""

@@ -1,10 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.session import small_frame
@@ -27,6 +31,19 @@ def table_of(spark, spec, *rows):
     return small_frame(spark, [[row.get(name) for name in names] for row in rows], spec.ddl)
 
 
+def evaluate(spark, expression, values, kind="string"):
+    """What a column expression gives for each of the values."""
+    rows = small_frame(spark, [[value] for value in values], f"value {kind}")
+    return dict(rows.select("value", expression(F.col("value"))).collect())
+
+
+def plan_of(frame):
+    """The physical plan as text; the final one if the frame has been collected."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def bag(rows):
     """Rows as a multiset, with fractions cut to the digits that any summing order agrees on."""
     return Counter(
@@ -52,6 +69,12 @@ def run_sql(sql, data_dir):
         return list(zip(result.columns, map(str, result.types))), result.fetchall()
 
 
+def sql_frame(sql, data_dir):
+    """The result of SQL as a pandas table of plain Python values."""
+    columns, rows = run_sql(sql, data_dir)
+    return pd.DataFrame(rows, columns=[name for name, _ in columns])
+
+
 def assert_matches_sql(frame, sql, data_dir):
     """The frame has the columns, types and rows that the SQL gives."""
     columns, rows = run_sql(sql, data_dir)
@@ -75,6 +98,24 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+class Crash(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def crash_in(owner, name, when=lambda *_: True):
+    """Make calls of a function or method fail, if `when` holds for their arguments."""
+    original = getattr(owner, name)
+
+    def failing(*arguments, **options):
+        if when(*arguments):
+            raise Crash(name)
+        return original(*arguments, **options)
+
+    with patch.object(owner, name, failing):
+        yield
+
+
 def query_name(value):
     """Names a test case after its query function."""
     return getattr(value, "__name__", "sql")
