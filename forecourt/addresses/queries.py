@@ -70,7 +70,8 @@ def standardize_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored address split into street, house number, block, neighbourhood and remarks."""
-    return parts.split_addresses(Extract(spark, data_dir).addresses.select("customer_id", "address"))
+    addresses = Extract(spark, data_dir).addresses
+    return parts.split_addresses(addresses.select("customer_id", "address"))
 
 
 def address_households(spark: SparkSession, data_dir: str) -> DataFrame:

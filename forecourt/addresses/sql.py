@@ -71,7 +71,8 @@ QUALIFY row_number() OVER (PARTITION BY visit ORDER BY drop_date DESC NULLS LAST
 
 ADDRESS_DROP_AUDIT = f"""
 WITH calendar AS (
-    SELECT unnest(generate_series(min(drop_date), max(drop_date), INTERVAL 1 DAY))::DATE AS drop_date
+    SELECT unnest(generate_series(min(drop_date), max(drop_date), INTERVAL 1 DAY))::DATE
+        AS drop_date
     FROM address_updates),
 drops AS (
     SELECT drop_date, count(line_no) AS rows_read, count(line_no) - count(customer_id) AS no_key,
@@ -99,12 +100,14 @@ WHERE a.address IS DISTINCT FROM n.address OR a.city IS DISTINCT FROM n.city
 
 STANDARD_PLACES = f"""
 WITH tidy AS (
-    SELECT customer_id, {squeezed("city")} AS c, {squeezed("province")} AS p FROM customer_addresses),
+    SELECT customer_id, {squeezed("city")} AS c, {squeezed("province")} AS p
+    FROM customer_addresses),
 voted AS (
     SELECT *, count(*) OVER (PARTITION BY c) AS c_votes, count(*) OVER (PARTITION BY p) AS p_votes
     FROM tidy),
 standard AS (
-    SELECT customer_id, first_value(c) OVER (PARTITION BY lower(c) ORDER BY c_votes DESC, c) AS city,
+    SELECT customer_id,
+        first_value(c) OVER (PARTITION BY lower(c) ORDER BY c_votes DESC, c) AS city,
         first_value(p) OVER (PARTITION BY lower(p) ORDER BY p_votes DESC, p) AS province
     FROM voted),
 usual AS (

@@ -15,9 +15,11 @@ from forecourt.quality import queries as quality
 from forecourt.reports import queries as reports
 from forecourt.sketches import queries as sketches
 
+_MODULES = (plans, addresses, incremental, quality, reports, identity, sketches, models, steps)
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (plans, addresses, incremental, quality, reports, identity, sketches, models, steps)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

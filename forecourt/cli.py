@@ -71,7 +71,7 @@ class Run:
 
     @property
     def inbox(self) -> Inbox:
-        """The folders of the address files; by default, `processed` lies beside the incoming one."""
+        """The address files' folders. By default `processed` lies beside the incoming one."""
         incoming = self.options.incoming.rstrip("/")
         processed = self.options.processed or os.path.join(os.path.dirname(incoming), "processed")
         layout = CsvFormat(self.options.separator, multi_line=self.options.multi_line)
@@ -89,7 +89,8 @@ def bootstrap(run: Run) -> bool:
 
 def ingest(run: Run) -> bool:
     """Load one address file: that of --file, of --date, or of the run date."""
-    loading.load_day(run.inbox, run.warehouse, run.now(), day=run.options.date, path=run.options.file)
+    day, path = run.options.date, run.options.file
+    loading.load_day(run.inbox, run.warehouse, run.now(), day=day, path=path)
     return True
 
 
@@ -193,7 +194,8 @@ def query(run: Run) -> bool:
     """Run a query on a folder of raw tables; write it to --out, or show its first rows."""
     function = QUERIES[run.options.name]
     offered = {"run_time": run.now(), "warehouse_dir": run.options.keep_in}
-    taken = {name: offered[name] for name in offered.keys() & inspect.signature(function).parameters}
+    parameters = inspect.signature(function).parameters
+    taken = {name: value for name, value in offered.items() if name in parameters}
     rows = function(run.spark, run.options.folder, **taken)
     if run.options.out:
         rows.write.parquet(run.options.out)

@@ -20,8 +20,9 @@ def _on_same_days(history: DataFrame, new_sales: DataFrame) -> DataFrame:
     """
     days = new_sales.select(F.col("invoice_date").cast("string")).distinct().collect()
     dates = ", ".join(f"DATE '{day}'" for (day,) in days if day)
-    undated = any(day is None for (day,) in days)
-    return history.where(f"invoice_date IN ({dates or 'NULL'}) OR {undated} AND invoice_date IS NULL")
+    same_day = F.expr(f"invoice_date IN ({dates or 'NULL'})")
+    some_undated = any(day is None for (day,) in days)
+    return history.where(same_day | (F.isnull("invoice_date") & some_undated))
 
 
 def append_sales(

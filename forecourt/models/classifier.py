@@ -9,7 +9,7 @@ from forecourt.session import scratch_folder
 
 
 def learn_and_score(
-    training: DataFrame, cases: DataFrame, label: str, score: str, penalty: float
+    training: DataFrame, cases: DataFrame, label: str, score: str, penalty: float = 1e-4
 ) -> DataFrame:
     """Learn the boolean `label` from `features`, and add its probability to the cases as `score`.
 

@@ -44,5 +44,5 @@ def company_scores(customers: DataFrame, cutoff: date) -> DataFrame:
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16, binary=True)
     cases = hashing.transform(described)
-    scored = learn_and_score(cases.where("in_training"), cases, "marked", "company_score", 1e-4)
+    scored = learn_and_score(cases.where("in_training"), cases, "marked", "company_score")
     return scored.drop("marked", "terms", "features")

@@ -12,7 +12,7 @@ from forecourt.session import materialize
 
 
 def _snapshot(cutoff: date, years_back: int) -> Column:
-    """Aggregates a vehicle's visits as they stood some years before the cutoff, and what followed."""
+    """A vehicle's visits as they stood some years before the cutoff, and what followed."""
     year_before, seen_on, year_after = (
         F.add_months(F.lit(cutoff), 12 * (step - years_back)) for step in (-1, 0, 1)
     )
@@ -54,5 +54,5 @@ def lapse_scores(
     }
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     cases, current = assembler.transform(history.withColumns(features)), F.col("seen_on") == cutoff
-    scored = learn_and_score(cases.where(~current), cases.where(current), "lapsed", "lapse_score", 1e-4)
+    scored = learn_and_score(cases.where(~current), cases.where(current), "lapsed", "lapse_score")
     return scored.select("vin", "days_idle", "lapsed", "lapse_score")

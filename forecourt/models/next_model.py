@@ -26,9 +26,9 @@ def recommend_models(counted: DataFrame, cutoff: date, choices: int = 3) -> Data
     steps = materialize(purchase_steps(counted.where(F.col("invoice_date") < cutoff)))
     popularity = materialize(steps.groupBy("model").agg(votes("invoice_date")))
     best_sellers = [row.model for row in popularity.orderBy(F.desc("votes"), "model").head(choices)]
-    fallbacks = popularity.select(
-        "model", F.posexplode(F.lit(best_sellers).cast("array<string>")).alias("place", "next_model")
-    ).select("model", "next_model", (_PRIOR_VOTES * F.pow(0.5, F.col("place") + 1)).alias("votes"))
+    ranked = F.posexplode(F.lit(best_sellers).cast("array<string>")).alias("place", "next_model")
+    head_start = (_PRIOR_VOTES * F.pow(0.5, F.col("place") + 1)).alias("votes")
+    fallbacks = popularity.select("model", ranked).select("model", "next_model", head_start)
     followers = (
         steps.dropna(subset="next_model")
         .groupBy("model", "next_model")

@@ -4,7 +4,6 @@ Each model has a price level, and all prices drift at one rate. Both are fitted
 medians of the log price, which mistyped prices hardly move.
 """
 
-import math
 from datetime import date
 from typing import NamedTuple
 
@@ -62,10 +61,10 @@ def estimate_prices(sales: DataFrame, model: PriceModel) -> DataFrame:
     """Add `estimated_price`, a positive whole amount that never looks at the sale's own price."""
     day = F.coalesce("invoice_date", F.to_date("created_at"))
     level = F.coalesce("level", F.lit(model.typical_level))
-    log_price = F.least(level + model.drift * _years_since(model.cutoff, day), F.lit(math.log(2**62)))
+    price = F.exp(level + model.drift * _years_since(model.cutoff, day))
     lined = sales.withColumn("line", upper_trim("model"))
     return (
         lookup(lined, model.levels, ["line"], fold=fold_spelling)
-        .withColumn("estimated_price", F.ceil(F.exp(log_price)))
+        .withColumn("estimated_price", F.greatest(F.ceil(price), F.lit(1)))
         .drop("line", "level")
     )

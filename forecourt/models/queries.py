@@ -14,7 +14,7 @@ from forecourt.sources.extract import Extract
 def impute_missing_prices(
     spark: SparkSession, data_dir: str, *, cutoff: date = defaults.SALES_CUTOFF
 ) -> DataFrame:
-    """Estimated prices for unpriced sales, and for sales since the cutoff to judge them by."""
+    """Estimated prices for unpriced sales, and for sales since the cutoff to test them by."""
     sales = Extract(spark, data_dir).sales
     model = prices.learn_prices(cleaning.counted_sales(sales), cutoff)
     unseen = F.isnull("price_clean") | (F.col("invoice_date") >= cutoff)

@@ -117,9 +117,9 @@ def as_of(
     )
     stretches = F.sequence(stretch(F.col("_from")), stretch(F.col("_to")))
     pieces = spans.withColumn("_stretch", F.explode(stretches)).drop("_busy")
-    busy = broadcast_if_small(spans.where(F.col("_from") == F.col("_busy.last")).select(key, "_busy"))
+    busy = spans.where(F.col("_from") == F.col("_busy.last")).select(key, "_busy")
     day = day_number(event_day)
-    placed = lookup(events, busy, [key]).withColumn("_stretch", stretch(day))
+    placed = lookup(events, broadcast_if_small(busy), [key]).withColumn("_stretch", stretch(day))
     holds = day.between(F.col("_from"), F.col("_to"))
     matched = lookup(placed, pieces, [key, "_stretch"], provided=[holds])
     return matched.drop("_busy", "_stretch", "_from", "_to")

@@ -26,7 +26,13 @@ def sample_strata(
     luck = F.xxhash64(*columns, *map(F.isnull, columns), "_copy", F.lit(seed))
     uniform = (F.shiftrightunsigned(luck, 11) + 1) / 2**53
     wait = -F.log(uniform) / (F.col(copies) - F.col("_copy") + 1)
-    first_copies = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size))))
-    finish = F.sum(wait).over(Window.partitionBy(*columns).orderBy("_copy"))
-    finishes = tallies.withColumn("_copy", first_copies).withColumn("_finish", finish)
-    return first_rows(finishes, strata, ["_finish", *columns], size, "_place").select(*columns)
+    by_finish = ["_finish", *columns]
+    # A row can be drawn only if its first copy is, so only those rows' further copies are made.
+    starters = tallies.withColumn("_copy", F.lit(1).cast("bigint")).withColumn("_finish", wait)
+    first_copies = F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("bigint"))
+    finishes = (
+        first_rows(starters, strata, by_finish, size, "_place")
+        .withColumn("_copy", F.explode(first_copies))
+        .withColumn("_finish", F.sum(wait).over(Window.partitionBy(*columns).orderBy("_copy")))
+    )
+    return first_rows(finishes, strata, by_finish, size, "_place").select(*columns)

@@ -9,7 +9,7 @@ from forecourt.operators.columns import union_all
 from forecourt.operators.constraints import count_violations
 from forecourt.plans.cleaning import describe_customers, price_sales
 from forecourt.plans.marts import ServiceTables, service_groups
-from forecourt.quality import integrity, monitoring, profiles, reconciliation, records
+from forecourt.quality import integrity, monitoring, profiles, reconciliation, records, repairs
 from forecourt.schemas import AFTER_SALES_RAW, CUSTOMERS_RAW, INPUT_TABLES, SALES_RAW
 from forecourt.sources.extract import Extract
 
@@ -78,6 +78,11 @@ def mart_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.key_conflicts(service_groups(ServiceTables.of(Extract(spark, data_dir))))
 
 
+def resolve_mart_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The after-sales mart with one row per vehicle and year, under its latest customer."""
+    return reconciliation.one_row_per_vehicle(ServiceTables.of(Extract(spark, data_dir)))
+
+
 def duplicate_sales_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspected duplicate sales, telling invoices entered again from bulk purchases."""
     return records.review_duplicates(Extract(spark, data_dir).sales)
@@ -121,3 +126,18 @@ def service_sale_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit checked against the vehicle's latest sale before it: date, customer and model."""
     extract = Extract(spark, data_dir)
     return integrity.check_visits_against_sales(extract.visits, extract.sales)
+
+
+def repair_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices with a currency sign, cents or a word for million, read as they were meant."""
+    return repairs.repaired_prices(Extract(spark, data_dir).sales)
+
+
+def repair_service_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that a mistyped year puts in the wrong year of the mart, with the likely date."""
+    return repairs.misdated_visits(Extract(spark, data_dir).visits)
+
+
+def repair_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare city spellings, and the common city that each is a typing mistake for."""
+    return repairs.misspelt_cities(Extract(spark, data_dir).addresses)

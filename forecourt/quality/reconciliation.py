@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.aggregates import exact_sum, widen
 from forecourt.functions.dates import month_period, year_period
 from forecourt.functions.labels import service_priority
+from forecourt.functions.text import fold_spelling
 from forecourt.operators.grouping import group_spellings
 from forecourt.operators.joins import lookup
 from forecourt.plans.cleaning import SALE_KEY, flag_visits, price_sales
+from forecourt.plans.marts import ServiceTables, prioritize, sold_here, with_contacts
 
 
 def _sum_where(condition: Column, rows: Column) -> Column:
@@ -81,3 +83,28 @@ def key_conflicts(service_mart: DataFrame) -> DataFrame:
         .dropna(subset="reason")
         .withColumn("merged_priority", service_priority(F.col("count_service")))
     )
+
+
+def one_row_per_vehicle(raw: ServiceTables) -> DataFrame:
+    """The after-sales mart with its key conflicts resolved, so that no dated visit is refused.
+
+    All of a vehicle's visits in a year count together, under the known customer who brought it in
+    last, or the lowest id among those of that day.
+    """
+    known = raw.customers.select(F.col("id").alias("customer_id"))
+    tallies = (
+        raw.visits.dropna(subset=["vin", "service_date"])
+        .groupBy(year_period("service_date").alias("periode"), "vin", "customer_id")
+        .agg(F.count("service_ticket").alias("tickets"), F.max("service_date").alias("last_day"))
+    )
+    latest = F.struct(-F.unix_date("last_day"), "customer_id")
+    vehicles = (
+        lookup(sold_here(tallies, raw.sales), known, ["customer_id"], "left_semi")
+        .groupBy(fold_spelling(F.col("vin")).alias("vehicle"), "periode")
+        .agg(
+            F.min("vin").alias("vin"),
+            F.min_by("customer_id", latest).alias("customer_id"),
+            F.sum("tickets").alias("count_service"),
+        )
+    )
+    return prioritize(with_contacts(vehicles, raw.customers, raw.addresses))

@@ -46,7 +46,8 @@ def latest_tickets(visits: DataFrame) -> DataFrame:
     More than one VIN means that the ticket number was used again for another vehicle. Most tickets
     have a single row, and those pass by the costly steps.
     """
-    ticket, details = "service_ticket", ["vin", "customer_id", "model", "service_date", "service_type"]
+    ticket = "service_ticket"
+    details = ["vin", "customer_id", "model", "service_date", "service_type"]
     tickets = visits.dropna(subset=ticket).select(ticket, *details, "created_at")
     repeated = broadcast_if_small(tickets.groupBy(ticket).count().where("count > 1").select(ticket))
     one = F.lit(1).cast("bigint")
@@ -69,22 +70,23 @@ def latest_tickets(visits: DataFrame) -> DataFrame:
     )
 
 
+def with_median_price(sales: DataFrame) -> DataFrame:
+    """Add `price_clean`, and the `median_price` of the counted sales of the same model and year."""
+    peers = {"peer_model": upper_trim("model"), "peer_year": F.year("invoice_date")}
+    counted = counted_sales(sales).withColumns(peers)
+    medians = broadcast_if_small(lower_median(counted, list(peers), "price_clean", "median_price"))
+    return lookup(price_sales(sales).withColumns(peers), medians, list(peers)).drop(*peers)
+
+
 def outlying_prices(sales: DataFrame, factor: int = 2) -> DataFrame:
     """Counted sales priced more than `factor` times above or below their model's yearly median.
 
     All rows of a sale have the same price and peers. So the raw rows are screened first, and the
     original row has to be found only for the few sales that stand out.
     """
-    peers = {"peer_model": upper_trim("model"), "peer_year": F.year("invoice_date")}
-    dated = sales.dropna(subset=["model", "invoice_date"])
-    counted = counted_sales(dated).withColumns(peers)
-    medians = broadcast_if_small(lower_median(counted, list(peers), "price_clean", "median_price"))
     price, median = widen(F.col("price_clean")), widen(F.col("median_price"))
     direction = F.when(price * factor < median, "LOW").when(price > median * factor, "HIGH")
-    outliers = (
-        lookup(price_sales(dated).withColumns(peers), medians, list(peers), "inner")
-        .withColumn("direction", direction)
-        .dropna(subset="direction")
-    )
+    screened = with_median_price(sales).withColumn("direction", direction)
+    outliers = screened.dropna(subset="direction")
     raw = ["vin", "customer_id", "model", "invoice_date", "price"]
     return original_sales(outliers).select(*raw, "price_clean", "median_price", "direction")

@@ -6,8 +6,10 @@ from forecourt.plans.sql import (
     CLEAN_CUSTOMERS,
     CLEAN_SALES,
     COUNTED_SALES,
+    ONE_LINE_ADDRESS,
     folded,
     priority,
+    squeezed,
     stripped,
 )
 
@@ -256,3 +258,54 @@ LEFT JOIN sales_raw s ON s.vin = v.vin AND s.invoice_date <= service_date
 QUALIFY row_number() OVER (PARTITION BY visit
     ORDER BY s.invoice_date DESC, s.created_at DESC NULLS LAST, s.customer_id, s.model) = 1
 """
+
+ONE_ROW_PER_VEHICLE = f"""
+WITH vehicles AS (
+    SELECT year(service_date)::VARCHAR AS periode, min(v.vin) AS vin,
+        first(customer_id ORDER BY service_date DESC, customer_id) AS contact,
+        count(service_ticket)::INTEGER AS count_service
+    FROM after_sales_raw v
+    WHERE service_date IS NOT NULL AND v.vin IN (SELECT vin FROM sales_raw)
+        AND customer_id IN (SELECT id FROM customers_raw)
+    GROUP BY periode, {folded("v.vin")})
+SELECT periode, vin, name AS customer_name, {ONE_LINE_ADDRESS} AS address, count_service,
+    {priority("count_service")} AS priority
+FROM vehicles JOIN customers_raw c ON c.id = contact
+LEFT JOIN customer_addresses ON customer_id = contact
+"""
+
+REPAIRED_PRICES = rf"""
+WITH medians AS (
+    SELECT upper(trim(model, ' ')) AS line, year(invoice_date) AS y,
+        quantile_disc(price_clean, 0.5) AS median_price
+    FROM ({COUNTED_SALES}) GROUP BY line, y),
+bare AS (
+    SELECT *, regexp_replace(lower({squeezed("price")}), '^(rp\.?|idr) ?', '') AS written,
+        regexp_replace(written, '(,\d\d|,-| ?jt| ?juta)$', '') AS amount
+    FROM ({CLEAN_SALES}))
+SELECT vin, customer_id, model, invoice_date, price, created_at, price_clean, median_price,
+    TRY_CAST(translate(amount, '., ', '') || if(written LIKE '%j%', '000000', '') AS BIGINT)
+        AS repaired_price,
+    coalesce(repaired_price BETWEEN median_price / 2 AND median_price * 2, false) AS plausible
+FROM bare LEFT JOIN medians ON line = upper(trim(model, ' ')) AND y = year(invoice_date)
+WHERE regexp_full_match(amount, '\d+|\d\d?\d?([., ]\d\d\d)+')
+    AND repaired_price IS NOT NULL AND repaired_price IS DISTINCT FROM price_clean
+"""
+
+MISDATED_VISITS = """
+SELECT service_ticket, vin, service_date, created_at, years_off::INTEGER AS years_off,
+    (service_date - to_years(years_off::INTEGER))::DATE AS corrected_date
+FROM (SELECT *, year(service_date) - year(created_at) + unnest([0, 1]) AS years_off
+    FROM after_sales_raw)
+WHERE years_off <> 0 AND created_at::DATE - corrected_date BETWEEN 0 AND 7
+"""
+
+MISSPELT_CITIES = f"""
+WITH cities AS (
+    SELECT lower({squeezed("city")}) AS c, count(*) AS n FROM customer_addresses GROUP BY c),
+pairs AS MATERIALIZED (
+    SELECT a.c AS city, a.n AS n_addresses, b.c AS suggested_city, b.n AS suggested_addresses
+    FROM cities a JOIN cities b ON b.n >= 10 * a.n)
+SELECT * FROM pairs WHERE {one_edit_apart("city", "suggested_city", swaps=True)}
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY suggested_addresses DESC, suggested_city) = 1
+"""

@@ -25,7 +25,7 @@ def approx_distinct_vehicles(
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price percentiles per model and year, to judge whether the price classes still fit."""
+    """Price percentiles per model and year, to see whether the price classes still fit."""
     return sales.price_percentiles(standard_sales(Extract(spark, data_dir).sales))
 
 

@@ -73,7 +73,7 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 
 
 def move(spark: SparkSession, path: str, destination: str) -> None:
-    """Rename a file, creating the folder it goes to; raises FileExistsError if that name is taken."""
+    """Rename a file, creating its new folder; raises FileExistsError if the name is taken."""
     system, source = hadoop_path(spark, path)
     _, target = hadoop_path(spark, destination)
     if system.exists(target):

@@ -15,13 +15,16 @@ from forecourt.sources.warehouse import Batch, Table, Warehouse
 # By default a file source ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+# A table that every batch appends to is rewritten when it has this many folders.
+MOST_FOLDERS = 500
+
 
 def parquet_feed(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream of a declared table's rows."""
-    reader = spark.readStream.schema(spec.ddl)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(spec.ddl).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,18 @@ class Runner:
         )
 
 
+def remember(
+    table: Table, rows: DataFrame, batch: Batch, condense: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append what `condense` keeps of a batch, and now and then condense the whole table."""
+    if table.has_applied(batch):
+        return
+    if len(table.version.folders) < MOST_FOLDERS:
+        table.append(condense(rows), [batch])
+    else:
+        table.replace(condense(table.read().unionByName(rows)), [batch], table.version.partition_by)
+
+
 def merge_into(
     table: Table,
     fresh: DataFrame,

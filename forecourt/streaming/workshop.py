@@ -14,7 +14,7 @@ from forecourt.operators.ranking import first_rows
 from forecourt.plans.marts import sold_here
 from forecourt.session import materialize
 from forecourt.sources.warehouse import Batch, Warehouse
-from forecourt.streaming.runner import Runner, merge_into
+from forecourt.streaming.runner import Runner, merge_into, remember
 
 WORKSHOP_LOAD = "workshop_load"
 SERVICE_EPISODES = "service_episodes"
@@ -98,13 +98,17 @@ def follow_priority_alerts(runner: Runner, visits: DataFrame, sales: DataFrame)
     """
     key, most = ["vin", "periode"], max(SERVICE_PRIORITIES.values())
     earliest = runner.warehouse.table(f"{PRIORITY_ALERTS}_visits")
-    earliest.ensure("periode string, vin string, created_at timestamp_ntz").partitioned_by("periode")
+    earliest.ensure("periode string, vin string, created_at timestamp_ntz")
+    earliest.partitioned_by("periode")
     alerts = runner.warehouse.table(PRIORITY_ALERTS).ensure(
         "periode string, vin string, priority string, reached_at timestamp_ntz, "
         "raised_in_batch bigint"
     )
     alerts.partitioned_by("periode")
-    crossed = F.coalesce(*[F.when(F.col("nth") == n, name) for name, n in SERVICE_PRIORITIES.items()])
+    crossings = [F.when(F.col("nth") == count, name) for name, count in SERVICE_PRIORITIES.items()]
+
+    def numbered(seen: DataFrame) -> DataFrame:
+        return first_rows(seen, key, ["created_at"], most, "nth")
 
     def first_raised(raised: DataFrame) -> DataFrame:
         firsts = [F.min(name).alias(name) for name in ("reached_at", "raised_in_batch")]
@@ -113,14 +117,12 @@ def follow_priority_alerts(runner: Runner, visits: DataFrame, sales: DataFrame)
     def add(rows: DataFrame, batch: Batch) -> None:
         if alerts.has_applied(batch):
             return
-        if not earliest.has_applied(batch):
-            first = first_rows(rows, key, ["created_at"], most, "nth").drop("nth")
-            earliest.append(sold_here(first, sales), [batch])
+        remember(earliest, sold_here(rows, sales), batch, lambda seen: numbered(seen).drop("nth"))
         touched = batch_keys(rows, key)
         so_far = lookup(earliest.read(earliest.partitions_of(touched)), touched, key, "left_semi")
-        due = first_rows(so_far, key, ["created_at"], most, "nth").select(
+        due = numbered(so_far).select(
             *key,
-            crossed.alias("priority"),
+            F.coalesce(*crossings).alias("priority"),
             F.col("created_at").alias("reached_at"),
             F.lit(batch.sequence).alias("raised_in_batch"),
         )
@@ -143,25 +145,25 @@ def follow_unmatched_visits(
     """
     visit = ["service_ticket", "vin", "customer_id", "created_at"]
     entries = runner.warehouse.table(f"{UNMATCHED_VISITS}_sales")
-    entries.ensure("vin string, created_at timestamp_ntz")
+    entries.ensure("vin string, sale_entered timestamp_ntz")
     unmatched = runner.warehouse.table(UNMATCHED_VISITS).ensure(
         "service_ticket string, vin string, customer_id bigint, created_at timestamp_ntz, "
         "sale_entered timestamp_ntz"
     )
 
-    def first_entry(sold: DataFrame, name: str) -> DataFrame:
-        return sold.groupBy("vin").agg(F.min("created_at").alias(name))
+    def first_entry(sold: DataFrame) -> DataFrame:
+        return sold.groupBy("vin").agg(F.min("sale_entered").alias("sale_entered"))
 
     def match(rows: DataFrame, batch: Batch) -> None:
         if unmatched.has_applied(batch):
             return
         rows = materialize(rows)
-        if not entries.has_applied(batch):
-            entries.append(first_entry(rows.where("is_sale"), "created_at"), [batch])
+        sold = rows.where("is_sale").select("vin", F.col("created_at").alias("sale_entered"))
+        remember(entries, sold, batch, first_entry)
         waiting = union_all([unmatched.read(), rows.where(~F.col("is_sale"))]).select(*visit)
         relevant = lookup(entries.read(), batch_keys(waiting, ["vin"]), ["vin"], "left_semi")
         deadline = F.col("created_at") + F.make_dt_interval(hours=F.lit(grace_hours))
-        judged = lookup(waiting, first_entry(relevant, "sale_entered"), ["vin"])
+        judged = lookup(waiting, first_entry(relevant), ["vin"])
         too_late = F.isnull("sale_entered") | (F.col("sale_entered") > deadline)
         unmatched.replace(judged.where(too_late), [batch])
 

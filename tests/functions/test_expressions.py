@@ -44,7 +44,8 @@ def test_folding_groups_spellings_as_the_unicode_collation_does(spark):
 
 
 def test_only_a_whole_word_marks_a_company(spark):
-    expected = dict.fromkeys(["pt alpha", "Alpha LLC", "Alpha\tcv", "a\u00a0UD b", "Firma"], "CORPORATE")
+    companies = ["pt alpha", "Alpha LLC", "Alpha\tcv", "a\xa0UD b", "Firma"]
+    expected = dict.fromkeys(companies, "CORPORATE")
     expected |= dict.fromkeys(["PT. Alpha", "OPTIK", "Alpha,PT", "Alpha Ltd.", ""], "INDIVIDUAL")
     expected[None] = "UNKNOWN"
     assert evaluate(spark, labels.customer_type, expected) == expected

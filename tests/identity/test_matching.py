@@ -24,8 +24,9 @@ def edits(a, b):
 
 def test_matches_among_names_full_of_repeated_letters(spark):
     generator = random.Random(6)
+    birthdays = [date(1990, 1, 1), date(1990, 1, 2)]
     people = [
-        (key, "".join(generator.choices("aab", k=generator.randint(1, 7))), date(1990, 1, key % 2 + 1))
+        (key, "".join(generator.choices("aab", k=generator.randint(1, 7))), birthdays[key % 2])
         for key in generator.sample(range(10_000), 300)
     ]
     expected = []

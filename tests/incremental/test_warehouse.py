@@ -52,7 +52,10 @@ def test_a_batch_that_is_stopped_and_delivered_again_counts_once(spark, warehous
 
 def test_only_the_months_that_gain_a_sale_are_rewritten(spark, warehouse):
     def sales(*rows):
-        fields = [{"model": m, "invoice_date": date(2025, month, 1), "price": p} for m, month, p in rows]
+        fields = [
+            {"model": model, "invoice_date": date(2025, month, 1), "price": price}
+            for model, month, price in rows
+        ]
         return table_of(spark, SALES_RAW, *fields)
 
     history = sales(("Orva", 1, "5"), ("Orva", 2, "5"))

@@ -20,7 +20,7 @@ ARROW_TYPES = {
 
 NAMES = [
     *[None, "", " ", "Ana Lume", "ANA LUME", "Aná Lume", " ana\tlume ", "Anna Lume", "Ana Lumee"],
-    *["Ana Lune", "na Lume", "Ana Lmue", "A", "B", "AB", "PT Orla", "pt orla niaga", "PT. Orla"],
+    *["Ana Lune", "na Lume", "Ana Lmue", "A", "B", "AB", "PT Orla", "pt\xa0orla niaga", "PT. Orla"],
     *["Orla llc", "OPTIK", "Ana \U0001f697", "Ana \U0001f699", "x" * 100, "x" * 101],
 ]
 BIRTH_DATES = [
@@ -37,15 +37,15 @@ MODELS = [None, "", "ORVA", "orva", "ÓRVA", "ORVA ", "ORVA X", "ORVA2", "LUMO",
 PRICES = [
     *[None, "", "TBA", "Rp 5.000", "1e3", "9" * 20, "0", "-5.000", "+99.999.999", "100.000.000"],
     *["100,000,000", " 250000000\t", "250.000.001", "400.000.000", "400.000.001", "1.234,50"],
-    *[" 100", "1 000", "300.000.000,00"],
+    *["\xa0100", "1 000", "300.000.000,00", "215 jt", "Rp. 250.000.000,-"],
 ]
 SERVICE_TYPES = [None, "", "ROUTINE", "routine", " ROUTINE ", "RÉPAIR", "REPAIR"]
 STREETS = [
     *[None, "", " ", "Gang Ola No. 1", " Gang Ola No. 1 ", "GANG OLA NO. 1", "Gáng Ola No. 1"],
-    *["\tGang  Ola No. 1 ", 'Jln. Eru No. 2, Blok A/3 "rear"', "Ruko Ima; floor 2 \\ kiosk"],
+    *["\tGang  Ola No. 1\xa0", 'Jln. Eru No. 2, Blok A/3 "rear"', "Ruko Ima; floor 2 \\ kiosk"],
 ]
 CITIES = [None, "", " ", "Kezu", "KEZU", " kezu\t", "Kézu", "Gala  Hulu", "Gala Hulu", "c" * 101]
-PROVINCES = [None, "", "Wihe", "WIHE", "Wihe ", "Dromu", "dromu"]
+PROVINCES = [None, "", "Wihe", "WIHE", "Wihe\xa0", "Dromu", "dromu"]
 
 # Days that lie 14, 15, 30, 31 and 365 days apart, and on both sides of every cutoff.
 DAYS = [

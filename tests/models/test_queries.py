@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.defaults import FORECAST_CUTOFF, LAPSE_CUTOFF, SALES_CUTOFF
-from forecourt.models import demand, lapse, queries, segments
-from forecourt.plans.sql import CLEAN_CUSTOMERS, CLEAN_SALES
+from forecourt.models import demand, lapse, queries, segments, sql
 from forecourt.reports.sql import STANDARD_SALES
 from forecourt.session import small_frame
 from forecourt.sources.extract import Extract
@@ -17,43 +16,11 @@ from tests.support import assert_matches_sql, assert_rows, query_name, sql_frame
 
 # For each model: the column it learns, that column's range, and SQL for all its other columns.
 CASES = [
-    (
-        queries.impute_missing_prices,
-        ("estimated_price", 1, 2**63),
-        f"""SELECT vin, customer_id, model, invoice_date, price_clean FROM ({CLEAN_SALES})
-        WHERE NOT is_duplicate AND (price_clean IS NULL OR invoice_date >= '2025-07-01')""",
-    ),
-    (
-        queries.predict_service_lapse,
-        ("lapse_score", 0, 1),
-        """SELECT vin, -max(d) FILTER (d < 0) AS days_idle,
-            count(*) FILTER (d BETWEEN 0 AND 364) = 0 AS lapsed
-        FROM (SELECT vin, (service_date - DATE '2025-03-28')::INTEGER AS d FROM after_sales_raw)
-        WHERE vin IN (SELECT vin FROM sales_raw WHERE invoice_date < '2025-03-28')
-        GROUP BY vin HAVING days_idle <= 365""",
-    ),
-    (
-        queries.customer_segments,
-        ("segment", 0, 4),
-        f"""SELECT id, count(price_clean) AS n_sales, coalesce(sum(price_clean), 0)::BIGINT AS total,
-            (SELECT count(*) FROM after_sales_raw WHERE customer_id = id) AS n_visits
-        FROM customers_raw LEFT JOIN ({STANDARD_SALES}) s ON s.customer_id = id GROUP BY id""",
-    ),
-    (
-        queries.forecast_service_demand,
-        ("forecast", 0, 1e18),
-        """WITH v AS (SELECT upper(trim(model, ' ')) AS model, service_date FROM after_sales_raw)
-        SELECT model, service_date, count(v.model) AS actual
-        FROM (SELECT model, DATE '2026-02-28' + unnest(range(28))::INTEGER AS service_date
-            FROM (SELECT DISTINCT model FROM v WHERE service_date < '2026-02-28' AND model NOT NULL))
-        LEFT JOIN v USING (model, service_date) GROUP BY ALL""",
-    ),
-    (
-        queries.detect_unmarked_companies,
-        ("company_score", 0, 1),
-        f"""SELECT id, name, customer_type, coalesce(created_at < '2025-01-01', false) AS in_training
-        FROM ({CLEAN_CUSTOMERS}) WHERE name IS NOT NULL""",
-    ),
+    (queries.impute_missing_prices, ("estimated_price", 1, 2**63), sql.SALES_TO_PRICE),
+    (queries.predict_service_lapse, ("lapse_score", 0, 1), sql.RECENTLY_SERVICED_VEHICLES),
+    (queries.customer_segments, ("segment", 0, 4), sql.CUSTOMER_ACTIVITY),
+    (queries.forecast_service_demand, ("forecast", 0, 1e18), sql.VISITS_ON_FORECAST_DAYS),
+    (queries.detect_unmarked_companies, ("company_score", 0, 1), sql.NAMED_CUSTOMERS),
 ]
 
 
@@ -78,7 +45,8 @@ def test_estimated_prices_beat_the_overall_median_twice_over(spark, sample_dir):
     def error(estimate):
         return ((estimate - rows.price_clean).abs() / rows.price_clean).median()
 
-    assert error(rows.estimated_price) <= error(sales.query("price_clean > 0").price_clean.median()) / 2
+    overall_median = sales.query("price_clean > 0").price_clean.median()
+    assert error(rows.estimated_price) <= error(overall_median) / 2
 
 
 def test_lapse_scores_beat_idle_days_and_are_calibrated(spark, sample_dir):
@@ -127,11 +95,7 @@ def test_few_distinct_customers_each_get_a_segment(spark, kinds):
 
 def test_forecasts_beat_the_recent_mean(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
-    recent = sql_frame(
-        f"""SELECT upper(trim(model, ' ')) AS model, count(*) / 28 AS recent FROM after_sales_raw
-        WHERE DATE '{FORECAST_CUTOFF}' - service_date BETWEEN 1 AND 28 GROUP BY 1""",
-        data_dir,
-    )
+    recent = sql_frame(sql.RECENT_DAILY_MEANS, data_dir)
     rows = queries.forecast_service_demand(spark, data_dir).toPandas().merge(recent, how="left")
     naive_error = (rows.recent.fillna(0) - rows.actual).abs().sum()
     assert (rows.forecast - rows.actual).abs().sum() <= 0.8 * naive_error
@@ -158,8 +122,8 @@ def test_each_past_buyer_gets_three_different_known_models(spark, data_dir):
 
 def test_recommendations_beat_the_best_sellers(spark, sample_dir):
     sales = sql_frame(STANDARD_SALES, sample_dir).dropna()
-    past, later = sales[sales.invoice_date < SALES_CUTOFF], sales[sales.invoice_date >= SALES_CUTOFF]
-    later = later[later.customer_id.isin(past.customer_id)]
+    past = sales[sales.invoice_date < SALES_CUTOFF]
+    later = sales[(sales.invoice_date >= SALES_CUTOFF) & sales.customer_id.isin(past.customer_id)]
     hits = later.merge(queries.recommend_next_model(spark, sample_dir).toPandas())
     by_best_sellers = later[later.model.isin(past.model.value_counts().index[:3])]
     assert hits.customer_id.nunique() > by_best_sellers.customer_id.nunique()

@@ -74,7 +74,7 @@ def test_as_of_agrees_with_a_search_for_quiet_and_busy_keys(spark):
     generator = random.Random(1)
     days = [None, *(date(1969, 6, 1) + timedelta(days) for days in range(500))]
     sizes = {"quiet": 3, "at the limit": 32, "over it": 33, "busy": 300, None: 5}
-    versions = [(key, day) for key, size in sizes.items() for day in generator.sample(days[40:-40], size)]
+    versions = [(key, day) for key in sizes for day in generator.sample(days[40:-40], sizes[key])]
     versions += [("quiet", None), ("busy", None)]
     events = [(key, day) for key in [*sizes, "unknown"] for day in [*days, None, date(9999, 1, 1)]]
 

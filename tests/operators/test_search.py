@@ -20,10 +20,11 @@ def test_components_of_a_long_chain_a_hub_and_small_pieces(spark, edges_per_task
     nodes = random.Random(4).sample(range(-(2**40), 2**40), 1100)
     chain, star, rest = nodes[:600], nodes[600:1000], nodes[1000:]
     pairs = list(zip(rest[::2], rest[1::2]))
-    edges = [*pairwise(chain), *[(star[0], node) for node in star], *pairs, *pairs, (7, 7), (8, None)]
+    spokes = [(star[0], node) for node in star]
+    edges = [*pairwise(chain), *spokes, *pairs, *pairs, (7, 7), (8, None)]
     found = connected_components(small_frame(spark, edges, "a bigint, b bigint"), edges_per_task)
-    groups = found.groupBy("component").agg(F.collect_list("node")).collect()
-    assert sorted(sorted(group) for _, group in groups) == sorted(map(sorted, [chain, star, *pairs]))
+    groups = dict(found.groupBy("component").agg(F.collect_list("node")).collect()).values()
+    assert sorted(map(sorted, groups)) == sorted(map(sorted, [chain, star, *pairs]))
 
 
 def one_edit_away(text, alphabet):

@@ -38,7 +38,7 @@ def test_a_second_bootstrap_doubles_nothing(spark, warehouse, sample_root):
 
 def test_a_strict_refresh_with_a_bad_row_keeps_the_earlier_mart(spark, warehouse):
     def refresh(mode, *models):
-        rows = [{"periode": "2025-01", "class": "LOW", "model": name, "total": 5} for name in models]
+        rows = [{"periode": "2025-01", "class": "LOW", "model": m, "total": 5} for m in models]
         vetted = publishing.vet(warehouse, SALES_MART, table_of(spark, SALES_MART, *rows))
         return publishing.publish(warehouse, vetted, mode)[2:]
 
@@ -82,7 +82,7 @@ def test_a_stopped_day_resumes_after_its_finished_stages(spark, inbox, warehouse
     assert run() == [outcome._replace(resumed=True) for outcome in outcomes]
 
 
-def test_a_day_goes_on_without_its_file_and_takes_it_later(spark, inbox, warehouse, land, messy_dir):
+def test_a_day_runs_without_its_file_and_takes_it_later(spark, inbox, warehouse, land, messy_dir):
     def run():
         run_time = RUN_TIME + timedelta(hours=6)
         return daily.run_day(Extract(spark, messy_dir), inbox, warehouse, run_time)

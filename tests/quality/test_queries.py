@@ -23,6 +23,10 @@ CASES = [
     (queries.orphan_vin_matches, sql.VIN_SUGGESTIONS),
     (queries.dangling_customer_ids, sql.UNKNOWN_CUSTOMERS),
     (queries.service_sale_consistency, sql.VISIT_VERDICTS),
+    (queries.resolve_mart_conflicts, sql.ONE_ROW_PER_VEHICLE),
+    (queries.repair_prices, sql.REPAIRED_PRICES),
+    (queries.repair_service_years, sql.MISDATED_VISITS),
+    (queries.repair_city_spellings, sql.MISSPELT_CITIES),
 ]
 
 

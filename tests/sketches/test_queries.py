@@ -4,21 +4,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from forecourt.plans.sql import CLEAN_SALES
-from forecourt.reports.sql import STANDARD_SALES
-from forecourt.sketches import queries, sales, service
+from forecourt.sketches import queries, sales, service, sql
 from forecourt.sources.extract import Extract
 from tests.support import assert_rows, bag, run_sql
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    _, exact = run_sql(
-        """SELECT periode, count(*), count(DISTINCT vin), count(DISTINCT customer_id)
-        FROM (SELECT *, strftime(service_date, '%Y-%m') AS m, unnest([m, m[:4], 'ALL']) AS periode
-            FROM after_sales_raw WHERE service_date IS NOT NULL)
-        GROUP BY periode""",
-        data_dir,
-    )
+    _, exact = run_sql(sql.DISTINCT_COUNTS, data_dir)
     estimated = sorted(queries.approx_distinct_vehicles(spark, data_dir).collect())
     for estimates, truths in zip(estimated, sorted(exact), strict=True):
         assert estimates[:2] == truths[:2]
@@ -27,9 +19,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_percentiles_are_real_prices_of_nearly_the_right_rank(spark, data_dir):
-    _, groups = run_sql(
-        f"SELECT model, sale_year, list(price_clean) FROM ({STANDARD_SALES}) GROUP BY ALL", data_dir
-    )
+    _, groups = run_sql(sql.PRICES_PER_MODEL_AND_YEAR, data_dir)
     prices = {(model, year): sorted(values) for model, year, values in groups}
     estimated = queries.approx_price_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.n_sales for row in estimated} == {k: len(v) for k, v in prices.items()}
@@ -64,11 +54,7 @@ def test_a_barely_heavy_key_is_found_among_far_more_values_than_the_sketch_holds
 
 
 def test_the_vin_filter_turns_no_sold_vehicle_away(spark, data_dir):
-    _, exact = run_sql(
-        """SELECT vin, count(*), EXISTS (SELECT 1 FROM sales_raw s WHERE s.vin = v.vin)
-        FROM after_sales_raw v WHERE vin IS NOT NULL GROUP BY vin""",
-        data_dir,
-    )
+    _, exact = run_sql(sql.SERVICED_VINS, data_dir)
     screened = sorted(queries.approx_vin_membership(spark, data_dir).collect())
     assert [row[:2] for row in screened] == [row[:2] for row in sorted(exact)]
     outcomes = Counter((truth[2], row.maybe_sold) for row, truth in zip(screened, sorted(exact)))
@@ -77,14 +63,7 @@ def test_the_vin_filter_turns_no_sold_vehicle_away(spark, data_dir):
 
 
 def test_the_audit_sample_has_fifty_real_rows_of_each_stratum(spark, data_dir):
-    _, population = run_sql(
-        f"""SELECT CASE WHEN price_clean IS NULL THEN 'UNPRICED' WHEN is_duplicate THEN 'DUPLICATE'
-                ELSE 'COUNTED' END AS outcome,
-            year(invoice_date) AS sale_year, count(*) OVER (PARTITION BY outcome, sale_year),
-            vin, customer_id, model, invoice_date, price, created_at
-        FROM ({CLEAN_SALES})""",
-        data_dir,
-    )
+    _, population = run_sql(sql.AUDIT_POPULATION, data_dir)
     sample = queries.audit_sample(spark, data_dir).collect()
     assert bag(sample) <= bag(population)
     assert Counter(row[:3] for row in sample) == {row[:3]: min(row[2], 50) for row in population}

@@ -13,8 +13,8 @@ from forecourt.plans import sql
 from forecourt.plans.marts import ServiceTables
 from forecourt.schemas import ADDRESS_UPDATES, AFTER_SALES_RAW, SALES_RAW
 from forecourt.sources.extract import Extract
-from forecourt.sources.warehouse import Table
-from forecourt.streaming import addresses, marts, workshop
+from forecourt.sources.warehouse import Batch, Table
+from forecourt.streaming import addresses, marts, runner, workshop
 from forecourt.streaming.runner import Runner, parquet_feed
 from tests import made_up
 from tests.support import Crash, assert_matches_sql, assert_rows, crash_in, table_of
@@ -114,7 +114,8 @@ def test_an_old_drop_never_overwrites_a_newer_address(spark, warehouse, drain, t
 
 def test_a_visit_counts_in_seven_windows_however_late_it_is(warehouse, visits, drain):
     midnight = datetime(2025, 12, 20)
-    visits.send({"created_at": midnight, "service_type": " repair", "service_date": NOON.date()}, {})
+    prompt = {"created_at": midnight, "service_date": midnight.date()}
+    visits.send(prompt | {"service_type": " repair"}, {})
     drain(workshop.follow_workshop_load, visits.stream)
     late = {"created_at": midnight - timedelta(seconds=1), "service_date": date(2020, 1, 1)}
     visits.send(late | {"service_type": "REPAIR"})
@@ -142,10 +143,11 @@ def test_an_alert_is_raised_once_and_may_move_earlier(spark, warehouse, visits,
     def send(*hours):
         visit = {"service_ticket": "T", "service_date": NOON.date()}
         times = [NOON + timedelta(hours=hour) for hour in hours]
-        visits.send(*[visit | {"vin": v, "created_at": at} for at in times for v in ("V", "unsold")])
+        vins = ("V", "unsold")
+        visits.send(*[visit | {"vin": vin, "created_at": time} for time in times for vin in vins])
 
     def assert_alerts(*expected):
-        rows = [("2025", "V", name, NOON + timedelta(hours=h), batch) for name, h, batch in expected]
+        rows = [("2025", "V", name, NOON + timedelta(hours=h), n) for name, h, n in expected]
         assert_rows(warehouse.read(workshop.PRIORITY_ALERTS), rows)
 
     send(1, 2, 3, 4)
@@ -168,7 +170,8 @@ def test_a_sale_that_arrives_late_clears_visits_within_its_week(warehouse, visit
     too_late = deadline + timedelta(microseconds=1)
 
     def assert_unmatched(*expected):
-        assert_rows(warehouse.read(workshop.UNMATCHED_VISITS).select("vin", "sale_entered"), expected)
+        listed = warehouse.read(workshop.UNMATCHED_VISITS)
+        assert_rows(listed.select("vin", "sale_entered"), expected)
 
     sales.send({"vin": "old", "created_at": datetime(2001, 1, 1)}, {"vin": "never"})
     visits.send(*[{"vin": vin, "created_at": NOON} for vin in ("in time", "late", "late", None)])
@@ -178,3 +181,13 @@ def test_a_sale_that_arrives_late_clears_visits_within_its_week(warehouse, visit
     visits.send({"vin": "old", "created_at": NOON}, {"vin": "never", "created_at": NOON})
     drain(*job, replay=True)
     assert_unmatched(("late", too_late), ("late", too_late), ("never", None))
+
+
+def test_a_table_that_every_batch_appends_to_is_condensed(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "MOST_FOLDERS", 2)
+    table = warehouse.table("seen").ensure("id bigint")
+    for number in (0, 1, 2, 2):
+        rows = spark.range(number + 1)
+        runner.remember(table, rows, Batch("feed", number), lambda seen: seen.distinct())
+    assert_rows(table.read(), [[0], [1], [2]])
+    assert len(table.version.folders) == 1
