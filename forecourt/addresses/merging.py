@@ -9,7 +9,6 @@ from forecourt.operators.columns import stamp, strip_strings
 from forecourt.operators.duplicates import keep_first, keep_last
 from forecourt.operators.upsert import new_rows, upsert
 from forecourt.schemas import ADDRESS_PARTS, CUSTOMER_ADDRESSES
-from forecourt.session import materialize
 from forecourt.sources.warehouse import Batch, Table, Warehouse
 
 # A row's place in the address feed. It decides which row is newer; the row's own times do not.
@@ -42,7 +41,7 @@ def merge_updates(
     Merging the same rows again changes nothing, and a failure leaves the table as it was.
     """
     batch = stamp(latest_updates(updates).drop(*FEED_ORDER), "ingested_at", run_time)
-    merged = materialize(upsert(table.read(), batch, "customer_id"))
+    merged = upsert(table.read(), batch, "customer_id")
     table.replace(merged.drop("action"), batches)
     return merged
 

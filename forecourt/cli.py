@@ -147,7 +147,7 @@ def daily(run: Run) -> bool:
 
 
 def update(run: Run) -> bool:
-    """Apply a folder of new sales, visits and address rows, then publish both marts."""
+    """Apply a folder of new customers, sales, visits and address rows, then publish both marts."""
     folder, warehouse = run.options.batch.rstrip("/"), run.warehouse
     apply_batch(warehouse, Extract(run.spark, folder), Batch(folder), run.now())
     candidates = {mart: warehouse.read(summary) for mart, summary in SUMMARIES.items()}

@@ -57,9 +57,10 @@ def upper_trim(text: Column | str) -> Column:
 def fold_spelling(text: Column) -> Column:
     """The form in which the marts compare text: without case and accents, while spaces count.
 
-    This does the work of the collation UNICODE_CI_AI with a plain key that is computed once per
-    row. Grouping or joining on collated text calls ICU for every hash and every comparison of a
-    sort, which is many times slower.
+    This stands in for the collation UNICODE_CI_AI as a plain key that is computed once per row.
+    Grouping or joining on collated text calls ICU for every hash and every comparison of a sort,
+    which is many times slower. Unlike the collation, the key keeps a no-break space apart from a
+    space, and a ligature apart from its letters.
     """
     lowered = F.lower(text)
     plain = F.translate(lowered, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))

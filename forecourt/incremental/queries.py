@@ -105,7 +105,8 @@ def incremental_aftersales_summary(
         groups = marts.service_groups(raw._replace(visits=old_visits, sales=old_sales))
         mart.replace(marts.service_mart(groups, cutover), partition_by="periode")
     addresses = open_addresses(warehouse, extract.addresses)
-    merged = merge_updates(addresses, extract.address_updates, run_time)
+    if not addresses.has_applied(_batch(cutover)):
+        merge_updates(addresses, extract.address_updates, run_time, [_batch(cutover)])
     return update_service_mart(
         mart,
         raw._replace(addresses=addresses.read()),
@@ -113,5 +114,5 @@ def incremental_aftersales_summary(
         run_time,
         new_visits=new_visits,
         new_sales=new_sales,
-        changed_customers=merged.where(F.col("action") != "KEPT"),
+        changed_customers=extract.address_updates,
     )

@@ -3,13 +3,17 @@
 import logging
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from forecourt import schemas
 from forecourt.addresses.merging import merge_updates, open_addresses
 from forecourt.incremental.sales import append_sales, update_sales_mart
 from forecourt.incremental.service import update_service_mart, update_visits
+from forecourt.plans.cleaning import CLEAN_TABLES, clean_rows
 from forecourt.plans.marts import ServiceTables, marts_from_clean
 from forecourt.sources.extract import Extract
-from forecourt.sources.warehouse import Batch, Warehouse
+from forecourt.sources.warehouse import Batch, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -20,34 +24,54 @@ SUMMARIES = {
 }
 
 
+def _ensure_summaries(warehouse: Warehouse, run_time: datetime) -> None:
+    for mart, rows in marts_from_clean(warehouse, run_time).items():
+        summary = warehouse.table(SUMMARIES[mart])
+        if not summary.exists:
+            summary.replace(rows, partition_by="periode")
+
+
+def _append_registrations(table: Table, customers: DataFrame, batch: Batch) -> None:
+    table.append(customers.join(table.read().select("id"), "id", "left_anti"), [batch])
+
+
+def _append_raw_rows(warehouse: Warehouse, new: Extract, batch: Batch) -> None:
+    """Keep the raw tables complete if the warehouse has them, so that a rebuild loses nothing."""
+    if (customers := warehouse.table(schemas.CUSTOMERS_RAW.name)).exists:
+        _append_registrations(customers, new.customers, batch)
+    for spec in (schemas.SALES_RAW, schemas.AFTER_SALES_RAW):
+        if (table := warehouse.table(spec.name)).exists:
+            table.append(new.read(spec.name), [batch])
+
+
 def apply_batch(warehouse: Warehouse, new: Extract, batch: Batch, run_time: datetime) -> None:
-    """Take new sales, visits and address rows into a warehouse that has its clean tables.
+    """Take new customers, sales, visits and address rows into a warehouse with clean tables.
 
-    The clean tables, the address table and both summaries end up as after a full rebuild. The
-    summaries are first built from the clean tables if they are absent. After a stop, apply the
-    same batch again: tables that have it already stay as they are.
+    The rows must have been entered after the stored ones; a customer who is stored already is
+    left as they are. The clean tables and both summaries then end up as after a full rebuild.
+    After a stop, apply the same batch again: tables that have it already stay as they are.
     """
-    tables = {name: warehouse.table(name) for name in SUMMARIES.values()}
     addresses = open_addresses(warehouse)
-    for mart, rows in marts_from_clean(warehouse, run_time).items():
-        if not tables[SUMMARIES[mart]].exists:
-            tables[SUMMARIES[mart]].replace(rows, partition_by="periode")
+    _ensure_summaries(warehouse, run_time)
+    _append_raw_rows(warehouse, new, batch)
+    customers, sales, visits = map(warehouse.table, CLEAN_TABLES)
+    revenue, service = map(warehouse.table, SUMMARIES.values())
 
-    sales, visits = warehouse.table(schemas.SALES_CLEAN), warehouse.table(schemas.AFTER_SALES_CLEAN)
+    _append_registrations(customers, clean_rows(new, schemas.CUSTOMERS_CLEAN, run_time), batch)
     # The summary goes first, because it needs the clean sales as they were without the batch.
-    update_sales_mart(tables[schemas.SALES_SUMMARY], sales.read(), new.sales, batch, run_time)
+    update_sales_mart(revenue, sales.read(), new.sales, batch, run_time)
     append_sales(sales, new.sales, batch, run_time)
     update_visits(visits, new.visits, sales.read(), batch, run_time)
     if not addresses.has_applied(batch):
         merge_updates(addresses, new.address_updates, run_time, [batch])
-    customers = warehouse.read(schemas.CUSTOMERS_CLEAN)
+    registered = new.customers.select(F.col("id").alias("customer_id"))
     update_service_mart(
-        tables[schemas.SERVICE_SUMMARY],
-        ServiceTables(visits.read(), sales.read(), customers, addresses.read()),
+        service,
+        ServiceTables(visits.read(), sales.read(), customers.read(), addresses.read()),
         batch,
         run_time,
         new_visits=new.visits,
         new_sales=new.sales,
-        changed_customers=new.address_updates,
+        changed_customers=registered.union(new.address_updates.select("customer_id")),
     )
     log.info("Applied %s to %s", batch.name, warehouse.root)

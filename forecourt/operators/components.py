@@ -70,12 +70,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """The `component` of each `node` that has an edge to another; `edges` has bigints `a` and `b`.
 
     A component is named after one of its nodes. No task ever holds much more than
-    `edges_per_task` edges, however large a component is.
+    `edges_per_task` edges, however large a component is. The whole graph is spread over all cores,
+    and what is left of it after a pass is packed as tightly as that limit allows.
     """
     passes = []
     edges = _tidy(edges)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     while remaining := edges.count():
-        tasks = math.ceil(remaining / edges_per_task)
+        tasks = max(math.ceil(remaining / edges_per_task), 1 if passes else cores)
         passes.append(materialize(_pick_leaders(edges, tasks, seed=len(passes))))
         if tasks == 1:
             break

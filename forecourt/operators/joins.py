@@ -1,26 +1,31 @@
 """Joins from fact rows, where one key may hold a large share, to tables with few rows per key."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import Fold
 from forecourt.operators.columns import text_columns
 from forecourt.session import materialize
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-
 # The most versions that `as_of` compares an event with.
 _STRETCH_DAYS = 32
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a materialized table of plain columns measures no more than `BROADCAST_BYTES`."""
+    """Whether a materialized table of plain columns is within the session's broadcast limit."""
     texts = [F.zeroifnull(F.octet_length(name)) for name in text_columns(frame)]
     row_bytes = sum(texts, F.lit(16 * len(frame.columns)).cast("bigint"))
     (size,) = frame.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    return size <= BROADCAST_BYTES
+    return size <= _broadcast_limit(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

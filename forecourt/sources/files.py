@@ -57,8 +57,11 @@ def describe(spark: SparkSession, path: str) -> FileInfo:
 
 def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[FileInfo]:
     """The folder's entries that match a glob pattern, by name; none if there is no such folder."""
-    system, location = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
-    return sorted(map(_info, system.globStatus(location) or []), key=lambda entry: entry.name)
+    system, location = hadoop_path(spark, folder)
+    if not system.exists(location):
+        return []
+    found = system.listStatus(location, _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(map(_info, found), key=lambda entry: entry.name)
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:

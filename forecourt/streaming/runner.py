@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.functions.text import Fold
 from forecourt.operators.joins import batch_keys, lookup
 from forecourt.schemas import TableSpec
-from forecourt.session import materialize
+from forecourt.session import materialize, session_settings
 from forecourt.sources.warehouse import Batch, Table, Warehouse
 
 # By default a file source ignores files that are a week older than the newest it has seen.
@@ -33,10 +33,14 @@ class Runner:
 
     With `every`, such as "5 minutes", a job runs until it is stopped. Without, it works off what
     has arrived and ends; started again, it goes on from there.
+
+    `state_partitions` is the number of state stores, by default one per shuffle partition. Every
+    batch commits each of them, and the number is fixed when a job first starts.
     """
 
     warehouse: Warehouse
     every: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self,
@@ -51,13 +55,17 @@ class Runner:
         each table it changes, and skip the tables that have it already.
         """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{name}")
             .foreachBatch(lambda rows, number: write(rows, Batch(f"stream {name}", number)))
             .trigger(**trigger)
-            .start()
         )
+        if output_mode == "append" or not self.state_partitions:
+            return writer.start()
+        stores = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with session_settings(stream.sparkSession, stores):
+            return writer.start()
 
 
 def remember(

@@ -1,5 +1,7 @@
 """Live views of the workshop: its load, repair episodes, busy vehicles and unknown ones."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +27,8 @@ UNMATCHED_VISITS = "unmatched_visits"
 def follow_workshop_load(runner: Runner, visits: DataFrame, window_days: int = 7) -> StreamingQuery:
     """Keep `workshop_load` current: visits entered per service type, in a window from each day.
 
-    The state is one count per day and type. Those counts are spread over the windows, and not
-    the visits, which would each be copied `window_days` times.
+    The state is one count per day and type, for which a few stores are enough. Those counts are
+    spread over the windows, and not the visits, which would each be copied `window_days` times.
     """
     load = runner.warehouse.table(WORKSHOP_LOAD).ensure(
         "window_start date, service_type string, visits bigint, backdated bigint"
@@ -49,7 +51,7 @@ def follow_workshop_load(runner: Runner, visits: DataFrame, window_days: int = 7
             .agg(F.sum("visits").alias("visits"), F.sum("backdated").alias("backdated"))
         )
 
-    return runner.start(WORKSHOP_LOAD, per_day, write, "complete")
+    return replace(runner, state_partitions=8).start(WORKSHOP_LOAD, per_day, write, "complete")
 
 
 def follow_service_episodes(

@@ -3,7 +3,7 @@
 import pytest
 
 from forecourt.addresses import queries, sql
-from tests.support import assert_matches_sql, query_name
+from tests.support import assert_query_matches_sql, query_name
 
 CASES = [
     (queries.merge_address_updates, sql.MERGED_ADDRESSES),
@@ -17,5 +17,5 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "expected"), CASES, ids=query_name)
-def test_query_matches_its_sql(spark, data_dir, query, expected):
-    assert_matches_sql(query(spark, data_dir), expected, data_dir)
+def test_query_matches_its_sql(spark, data_dirs, query, expected):
+    assert_query_matches_sql(spark, query, expected, data_dirs)

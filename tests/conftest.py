@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 
 from forecourt.ingest.inbox import Inbox
-from forecourt.session import build_session
+from forecourt.session import build_session, session_settings
 from forecourt.sources.database import Database
 from forecourt.sources.warehouse import Warehouse
 from tests import made_up
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -97,3 +96,9 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each kind of extract in turn: realistic, full of odd rows, and without any rows."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, messy_dir, empty_dir):
+    """All three kinds of extract."""
+    return [sample_dir, messy_dir, empty_dir]

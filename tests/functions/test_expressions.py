@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forecourt.functions import aggregates, dates, labels, text
-from forecourt.session import small_frame
-from tests.support import evaluate, session_settings
+from forecourt.session import session_settings, small_frame
+from tests.support import evaluate
 
 
 def test_white_space_is_what_python_takes_for_it(spark):

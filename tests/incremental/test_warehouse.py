@@ -9,7 +9,7 @@ from forecourt.defaults import CUTOVER, RUN_TIME
 from forecourt.incremental import warehouse as updating
 from forecourt.incremental.sales import update_sales_mart
 from forecourt.plans import cleaning, marts, sql
-from forecourt.schemas import SALES_RAW
+from forecourt.schemas import SALES_RAW, SOURCE_TABLES
 from forecourt.sources.extract import Extract
 from forecourt.sources.warehouse import Batch
 from tests import made_up
@@ -24,20 +24,25 @@ FROM (WITH customer_addresses AS (FROM merged) FROM ({sql.AFTERSALES_SUMMARY}))
 def test_a_batch_that_is_stopped_and_delivered_again_counts_once(spark, warehouse, tmp_path):
     whole = made_up.messy_tables(seed=21)
     old, new = dict(whole), {"address_updates": whole["address_updates"]}
+    customers = whole["customers_raw"]
+    old["customers_raw"], new["customers_raw"] = customers[::2], customers[:1] + customers[1::2]
     for name in ("sales_raw", "after_sales_raw"):
         old[name] = [row for row in whole[name] if row[-1] and row[-1] < CUTOVER]
         new[name] = [row for row in whole[name] if not row[-1] or row[-1] >= CUTOVER]
     history = Extract(spark, made_up.write_extract(tmp_path / "old", old))
     batch = Extract(spark, made_up.write_extract(tmp_path / "new", new))
     whole_dir = made_up.write_extract(tmp_path / "whole", whole)
-    warehouse.save("customer_addresses", history.addresses)
-    cleaning.refresh_clean_tables(history, warehouse, RUN_TIME)
+    warehouse.replace_all({spec.name: history.read(spec.name) for spec in SOURCE_TABLES})
+    cleaning.refresh_clean_tables(warehouse, warehouse, RUN_TIME)
 
     with crash_in(updating, "update_service_mart"), pytest.raises(Crash):
         updating.apply_batch(warehouse, batch, Batch("january"), RUN_TIME)
     updating.apply_batch(warehouse, batch, Batch("january"), RUN_TIME)
 
     rebuilt = {
+        "customers_raw": "FROM customers_raw",
+        "sales_raw": "FROM sales_raw",
+        "customers_clean": sql.CLEAN_CUSTOMERS,
         "sales_clean": sql.CLEAN_SALES,
         "after_sales_clean": sql.CLEAN_AFTER_SALES,
         "sales_summary": sql.SALES_SUMMARY,

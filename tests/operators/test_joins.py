@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold_spelling
 from forecourt.operators import joins
-from forecourt.session import small_frame
-from tests.support import assert_rows, plan_of, session_settings
+from forecourt.session import session_settings, small_frame
+from tests.support import assert_rows, plan_of
 
 SMALL_SKEW_LIMITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -62,11 +62,13 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, how):
     assert "skew=true" in plan_of(looked_up)
 
 
-@pytest.mark.usefixtures("spread_out")
-def test_a_table_over_the_limit_is_not_broadcast(facts, table, monkeypatch):
-    assert "Broadcast" in plan_of(joins.lookup(facts, joins.broadcast_if_small(table), ["key"]))
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 50)
-    assert "Broadcast" not in plan_of(joins.lookup(facts, joins.broadcast_if_small(table), ["key"]))
+@pytest.mark.parametrize(("limit", "fits"), [("1KB", True), ("50", False), ("-1", False)])
+def test_only_a_table_within_the_sessions_limit_is_broadcast(spark, table, limit, fits):
+    facts = spark.range(10_000).select(F.col("id").cast("string").alias("key"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert joins.fits_broadcast(table) == fits
+        plan = plan_of(joins.lookup(facts, joins.broadcast_if_small(table), ["key"]))
+    assert ("Broadcast" in plan) == fits
 
 
 @pytest.mark.usefixtures("spread_out")

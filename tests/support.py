@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.session import small_frame
+from forecourt.session import run_together, small_frame
 
 SQL_TYPES = {
     "bigint": "BIGINT",
@@ -82,20 +82,17 @@ def assert_matches_sql(frame, sql, data_dir):
     assert_rows(frame, rows)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change session settings for the length of a `with` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def assert_query_matches_sql(spark, query, sql, data_dirs):
+    """The query agrees with the SQL on each extract. They run at once, which saves time."""
+
+    def check(data_dir):
+        try:
+            assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        except Exception as failure:
+            failure.add_note(f"on the extract {data_dir}")
+            raise
+
+    run_together(spark, check, data_dirs)
 
 
 class Crash(Exception):
