@@ -9,7 +9,7 @@ from forecourt.functions.dates import year_period
 from forecourt.functions.text import fold_spelling
 from forecourt.operators.columns import stamp, union_all
 from forecourt.operators.duplicates import row_changes
-from forecourt.operators.joins import batch_keys, lookup
+from forecourt.operators.joins import batch_keys, fits_broadcast, lookup
 from forecourt.plans.cleaning import flag_visits
 from forecourt.plans.marts import ServiceTables, service_groups, service_mart
 from forecourt.session import materialize
@@ -55,7 +55,8 @@ def _affected_vehicle_years(
     sold, changed = batch_keys(new_sales, ["vin"]), batch_keys(changed_customers, ["customer_id"])
     newly_sold = lookup(visits, sold, ["vin"], "left_semi", match_nulls=True)
     moved = lookup(visits, changed, ["customer_id"], "left_semi")
-    return batch_keys(_with_year(union_all([new_visits, newly_sold, moved])), _MART_KEY)
+    touched = _with_year(union_all([new_visits, newly_sold, moved]))
+    return materialize(touched.select(*_MART_KEY).distinct())
 
 
 def update_service_mart(
@@ -78,9 +79,10 @@ def update_service_mart(
         nothing = mart.read().drop("updated_at").limit(0)
         return row_changes(nothing, nothing)
     affected = _affected_vehicle_years(current.visits, new_visits, new_sales, changed_customers)
+    keys = F.broadcast(affected) if fits_broadcast(affected) else affected
 
     def matching(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, affected, _MART_KEY, how, match_nulls=True, fold=fold_spelling)
+        return lookup(rows, keys, _MART_KEY, how, match_nulls=True, fold=fold_spelling)
 
     visits = matching(_with_year(current.visits), "left_semi")
     rebuilt = materialize(service_mart(service_groups(current._replace(visits=visits)), run_time))

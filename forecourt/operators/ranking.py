@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
-from forecourt.session import materialize
+from forecourt.session import materialize, small_frame
 
 # `monotonically_increasing_id` counts a partition's rows from zero in its low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -32,6 +32,23 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
     return ranged.withColumn(name, F.col(name) + start).drop("_range")
 
 
+def _carry(ranged: DataFrame, by: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """For each range, the group that the range before ended in and that group's sums so far."""
+    pieces = ranged.groupBy("_range", *by).agg(*[F.sum(amounts[n]).alias(n) for n in amounts])
+    last_piece = F.max(F.struct(*pieces.columns)).alias("last")
+    ends = sorted(row.last for row in pieces.groupBy("_range").agg(last_piece).collect())
+    carries, open_group, open_sums = [], None, []
+    for index, *values in ends:
+        group, sums = values[: len(by)], values[len(by) :]
+        if open_group is not None:
+            carries.append((index, *open_group, *open_sums))
+        if group == open_group:
+            sums = [earlier + more for earlier, more in zip(open_sums, sums)]
+        open_group, open_sums = group, sums
+    ddl = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
+    return small_frame(ranged.sparkSession, carries, ddl)
+
+
 def running_totals(
     frame: DataFrame,
     order: Sequence[Column | str],
@@ -46,23 +63,15 @@ def running_totals(
     ranged = materialize(
         frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-    piece = [*by, "_range"]
-    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: f"_carried_{name}" for name in totals}
-    # Only a range's first group can have begun earlier, so there is at most one row per range.
-    carry = (
-        ranged.groupBy(*piece)
-        .agg(*[F.sum(amount).alias(carried[name]) for name, amount in totals.items()])
-        .withColumns({name: F.sum(name).over(earlier) for name in carried.values()})
-        .dropna(subset=list(carried.values()))
-    )
+    piece = ["_range", *by]
+    carried = {f"_carried_{name}": amount for name, amount in totals.items()}
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {
-        name: F.zeroifnull(carried[name]) + F.sum(amount).over(so_far)
-        for name, amount in totals.items()
+        name: F.zeroifnull(carry) + F.sum(amount).over(so_far)
+        for name, (carry, amount) in zip(totals, carried.items())
     }
-    shifted = lookup(ranged, F.broadcast(carry), piece, match_nulls=True)
-    return shifted.withColumns(sums).drop("_range", *carried.values())
+    shifted = lookup(ranged, F.broadcast(_carry(ranged, by, carried)), piece, match_nulls=True)
+    return shifted.withColumns(sums).drop("_range", *carried)
 
 
 def lower_median(frame: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import widen
-from forecourt.functions.parsing import parse_integer
-from forecourt.functions.text import match_key
+from forecourt.functions.text import SPACE_CLASS, match_key
 from forecourt.operators.duplicates import keep_first
 from forecourt.operators.edits import one_edit_pairs
 from forecourt.operators.joins import lookup
@@ -13,13 +12,13 @@ from forecourt.quality.records import with_median_price
 from forecourt.session import materialize
 
 # A price as people write it: a currency sign, grouped digits, cents or a dash, or "million".
-_WRITTEN_PRICE = r"^(?:rp\.? ?|idr ?)?(\d{1,3}(?:[., ]\d{3})++|\d+)(?:,\d\d|,-| ?(jt|juta))?$"
+_WRITTEN_PRICE = r"(?i)^(?:rp\.? ?|idr ?)?(?:\d{1,3}(?:[., ]\d{3})++|\d+)(?:,\d\d|,-| ?jt| ?juta)?$"
 
 
 def _read_leniently(price: Column) -> Column:
-    digits, millions = (F.regexp_extract(match_key(price), _WRITTEN_PRICE, part) for part in (1, 2))
-    zeros = F.when(millions != "", "000000").otherwise("")
-    return parse_integer(F.concat(F.regexp_replace(digits, r"\D", ""), zeros))
+    written = F.trim(F.regexp_replace(price, f"[{SPACE_CLASS}]+", " "))
+    digits = F.regexp_replace(F.regexp_replace(price, "(?i)jt|juta", "000000"), r",\d\d\b|\D", "")
+    return F.when(written.rlike(_WRITTEN_PRICE), digits.try_cast("bigint"))
 
 
 def repaired_prices(sales: DataFrame, factor: int = 2) -> DataFrame:

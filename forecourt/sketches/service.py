@@ -11,9 +11,17 @@ from forecourt.functions.dates import month_period
 # HyperLogLog with 2^14 registers: at most 16 kB each, with a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 
+# Every task makes its own sketches. They are merged in this many lanes first, so that no one task
+# has to take in those of a whole large scan.
+_MERGE_LANES = 256
+
 _COUNTED = {"vehicles": "vin", "customers": "customer_id"}
 
 
+def _in_lanes(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+
+
 def monthly_sketches(visits: DataFrame) -> DataFrame:
     """One row of bounded size per month: its visits, and sketches of its VINs and customers."""
 
@@ -22,10 +30,13 @@ def monthly_sketches(visits: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_PRECISION)
 
     sketches = [sketch(column).alias(name) for name, column in _COUNTED.items()]
+    merged = [F.hll_union_agg(name).alias(name) for name in _COUNTED]
     return (
-        visits.dropna(subset="service_date")
-        .groupBy(F.trunc("service_date", "month").alias("month"))
+        _in_lanes(visits.select("service_date", *_COUNTED.values()).dropna(subset="service_date"))
+        .groupBy(F.trunc("service_date", "month").alias("month"), "lane")
         .agg(F.count("*").alias("visits"), *sketches)
+        .groupBy("month")
+        .agg(F.sum("visits").alias("visits"), *merged)
     )
 
 
@@ -52,12 +63,22 @@ def heavy_values(frame: DataFrame, columns: Sequence[str], share: float = 0.002)
     """
     reportable, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share))
 
+    def sketch(name: str) -> Column:
+        text = F.col(name).cast("string")
+        return F.call_function("approx_top_k_accumulate", text, tracked).alias(name)
+
     def top_values(name: str) -> Column:
-        top = F.call_function("approx_top_k", F.col(name).cast("string"), reportable, tracked)
+        merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
+        top = F.call_function("approx_top_k_estimate", merged, reportable)
         return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
 
+    # Merging no sketches at all is an error, so an empty input must give no group.
     return (
-        frame.agg(F.count("*").alias("n_rows"), F.array(*map(top_values, columns)).alias("tops"))
+        _in_lanes(frame.select(*columns))
+        .groupBy("lane")
+        .agg(F.count("*").alias("n_rows"), *map(sketch, columns))
+        .groupBy(F.lit("all lanes"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.array(*map(top_values, columns)).alias("tops"))
         .select("n_rows", F.inline("tops"))
         .select("n_rows", "column_name", F.inline("top").alias("value", "est_rows"))
         .where(F.isnotnull("value") & (F.col("est_rows") >= 0.75 * share * F.col("n_rows")))

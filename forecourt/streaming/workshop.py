@@ -120,8 +120,8 @@ def follow_priority_alerts(runner: Runner, visits: DataFrame, sales: DataFrame)
         if alerts.has_applied(batch):
             return
         remember(earliest, sold_here(rows, sales), batch, lambda seen: numbered(seen).drop("nth"))
-        touched = batch_keys(rows, key)
-        so_far = lookup(earliest.read(earliest.partitions_of(touched)), touched, key, "left_semi")
+        same_years = earliest.read(earliest.partitions_of(rows))
+        so_far = lookup(same_years, batch_keys(rows, key), key, "left_semi")
         due = numbered(so_far).select(
             *key,
             F.coalesce(*crossings).alias("priority"),
