@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import match_key
-from forecourt.operators.edits import cut_gap, possibly_near, with_gaps
+from forecourt.operators.edits import promising_keys
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import running_totals
 from forecourt.session import materialize
@@ -28,9 +28,7 @@ def _buckets(people: DataFrame) -> DataFrame:
     the name that has none, so any two of its names are one edit apart.
     """
     names = people.groupBy(*_PERSON).agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
-    suspects = materialize(possibly_near(names, "name", "dob_clean"))
-    rests = F.explode(F.array(cut_gap("name"), F.col("name")))
-    near = with_gaps(suspects, "name").withColumn("rest", rests).dropna(subset="rest")
+    near = promising_keys(names, "name", "dob_clean")
     twins = names.where(F.col("size") > 1)
     members = near.unionByName(twins.withColumns({"gap": F.lit(_EXACT), "rest": F.col("name")}))
     shared = (

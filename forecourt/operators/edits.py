@@ -9,34 +9,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
+from forecourt.session import materialize
 
 
-def with_gaps(frame: DataFrame, text: str) -> DataFrame:
+def _with_gaps(frame: DataFrame, text: str) -> DataFrame:
     """Repeat each row for each `gap` from 1 to one past its text's end."""
     return frame.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
 
 
-def cut_gap(text: str) -> Column:
+def _cut_gap(text: str) -> Column:
     """The text without the character at `gap`; null past its end."""
     return F.when(F.col("gap") <= F.length(text), F.overlay(text, F.lit(""), "gap", 1))
 
 
-def possibly_near(frame: DataFrame, text: str, block: str) -> DataFrame:
-    """Of rows with distinct `block` and `text`, drop most that are one edit from no other.
-
-    One edit leaves the first or the second half of the shorter text untouched. Looking for a
-    shared half takes four keys per text, where looking for a shared gap takes two per character.
+def _halves(text: str, block: str, length: Column) -> list[Column]:
+    """A hash of each end of the text, cut as for `length`, and the gaps that lie outside it."""
+    middle = (length / 2).cast("int")
+    ends = [
+        (F.left(text, middle), middle + 1, length + 1),
+        (F.right(text, length - middle), F.lit(1), middle),
+    ]
+    return [
+        F.struct(
+            F.xxhash64(block, length, F.lit(side), piece).alias("_half"),
+            (length < F.length(text)).alias("_is_longer"),
+            first.alias("_first"),
+            last.alias("_last"),
+        )
+        for side, (piece, first, last) in enumerate(ends)
+    ]
+
+
+def promising_keys(frame: DataFrame, text: str, block: str) -> DataFrame:
+    """Repeat rows of distinct `block` and `text` for each `gap` and `rest` they may share.
+
+    A text has two keys per character, and most are in vain. An edit leaves one half of the
+    shorter text untouched, so keys are made only where another text of the block has the same
+    half, and only for the gaps in the other half.
     """
-
-    def halves(length: Column) -> list[Column]:
-        middle = (length / 2).cast("int")
-        pieces = [F.left(text, middle), F.right(text, length - middle)]
-        return [F.xxhash64(block, length, F.lit(side), piece) for side, piece in enumerate(pieces)]
-
-    keys = F.array(*halves(F.length(text)), *halves(F.length(text) - 1))
-    keyed = frame.withColumn("_half", F.explode(keys))
-    shared = keyed.groupBy("_half").count().where(F.col("count") > 1)
-    return lookup(keyed, shared, ["_half"], "left_semi").drop("_half").distinct()
+    length, is_longer = F.length(text), F.col("_is_longer")
+    halves = F.array(*_halves(text, block, length), *_halves(text, block, length - 1))
+    halved = frame.select("*", F.inline(halves))
+    short, long = F.col("_short"), F.col("_long")
+    shared = (
+        halved.groupBy("_half")
+        .agg(F.count_if(~is_longer).alias("_short"), F.count_if(is_longer).alias("_long"))
+        .where((short > 0) & (short + long > 1))
+    )
+
+    def gaps_if(wanted: Column) -> Column:
+        first, last = (F.when(wanted, F.col(bound)) for bound in ("_first", "_last"))
+        return F.array(F.min(first), F.max(last))
+
+    def within(gaps: str) -> Column:
+        return F.col("gap").between(F.col(gaps)[0], F.col(gaps)[1])
+
+    suspects = materialize(
+        lookup(halved, shared, ["_half"], "inner")
+        .groupBy(*frame.columns)
+        .agg(
+            gaps_if(is_longer | (short > 1)).alias("_cut"),
+            gaps_if(~is_longer & (long > 0)).alias("_whole"),
+        )
+    )
+    rests = F.array(F.when(within("_cut"), _cut_gap(text)), F.when(within("_whole"), F.col(text)))
+    keyed = _with_gaps(suspects, text).withColumn("rest", F.explode(rests))
+    return keyed.dropna(subset="rest").drop("_cut", "_whole")
 
 
 def one_edit_pairs(typed: DataFrame, known: DataFrame, text: str, match: str) -> DataFrame:
@@ -45,7 +83,7 @@ def one_edit_pairs(typed: DataFrame, known: DataFrame, text: str, match: str) ->
     An edit inserts, deletes or replaces one character, or swaps two neighbours. Both inputs hold
     distinct texts. A key fits at most one known text per character of the alphabet.
     """
-    gap, no_gap, whole, cut = F.col("gap"), F.lit(0), F.col(text), cut_gap(text)
+    gap, no_gap, whole, cut = F.col("gap"), F.lit(0), F.col(text), _cut_gap(text)
 
     def key(position: Column, rest: Column) -> Column:
         return F.struct(position.alias("position"), rest.alias("rest"))
@@ -53,7 +91,7 @@ def one_edit_pairs(typed: DataFrame, known: DataFrame, text: str, match: str) ->
     swapped = F.overlay(whole, F.reverse(F.substr(whole, gap, F.lit(2))), gap, 2)
     guesses = F.array(key(gap, cut), key(gap, whole), key(no_gap, cut), key(no_gap, swapped))
     entry = F.when(gap <= F.length(whole), key(gap, cut)).otherwise(key(no_gap, whole))
-    probes = with_gaps(typed, text).select(text, F.inline(guesses))
-    index = with_gaps(known, text).select(whole.alias(match), entry.alias("key"))
+    probes = _with_gaps(typed, text).select(text, F.inline(guesses))
+    index = _with_gaps(known, text).select(whole.alias(match), entry.alias("key"))
     pairs = lookup(probes, index.select(match, "key.*"), ["position", "rest"], "inner")
     return pairs.where(whole != F.col(match)).select(text, match).distinct()

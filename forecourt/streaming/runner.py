@@ -4,10 +4,11 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.text import Fold
-from forecourt.operators.joins import batch_keys, lookup
+from forecourt.operators.joins import fits_broadcast, lookup
 from forecourt.schemas import TableSpec
 from forecourt.session import materialize, session_settings
 from forecourt.sources.warehouse import Batch, Table, Warehouse
@@ -93,19 +94,18 @@ def merge_into(
     """Combine a batch's partial results with the stored rows of the same keys.
 
     Only the partitions that the batch falls in are read and rewritten, or those that `reach` names
-    for it. Within them only the rows of the batch's keys are combined again; the rest are copied.
+    for it. If the batch's keys can be broadcast, the stored rows of other keys are not shuffled.
     """
     if table.has_applied(batch):
         return
     fresh = materialize(fresh)
-    partitions = (reach or table.partitions_of)(fresh)
-    if not table.partitions.intersection(partitions):
-        table.append(combine(fresh), [batch])
-        return
-    stored, touched = table.read(partitions), batch_keys(fresh, keys)
-    kept, revisited = (
-        lookup(stored, touched, keys, how, match_nulls=True, fold=fold)
-        for how in ("left_anti", "left_semi")
-    )
+    partitions = table.partitions.intersection((reach or table.partitions_of)(fresh))
+    revisited = table.read(partitions)
+    kept = revisited.limit(0)
+    if partitions and fits_broadcast(touched := fresh.select(*keys)):
+        kept, revisited = [
+            lookup(revisited, F.broadcast(touched), keys, how, match_nulls=True, fold=fold)
+            for how in ("left_anti", "left_semi")
+        ]
     rows = kept.unionByName(combine(revisited.unionByName(fresh)))
     table.append(rows, [batch], replacing=partitions)

@@ -1,7 +1,7 @@
 """Counting near matches without listing them, against comparing every pair."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,11 +22,12 @@ def edits(a, b):
     return 1 if a[1:] == b[1:] or a[1:] == b or a == b[1:] else 2
 
 
-def test_matches_among_names_full_of_repeated_letters(spark):
+@pytest.mark.parametrize("days", [2, 60], ids=["crowded birthdays", "sparse birthdays"])
+def test_matches_among_names_full_of_repeated_letters(spark, days):
     generator = random.Random(6)
-    birthdays = [date(1990, 1, 1), date(1990, 1, 2)]
+    birthdays = [date(1990, 1, 1) + timedelta(day) for day in range(days)]
     people = [
-        (key, "".join(generator.choices("aab", k=generator.randint(1, 7))), birthdays[key % 2])
+        (key, "".join(generator.choices("aab", k=generator.randint(1, 7))), birthdays[key % days])
         for key in generator.sample(range(10_000), 300)
     ]
     expected = []
