@@ -16,7 +16,7 @@ from forecourt.sources.warehouse import Batch, Table
 def _on_same_days(history: DataFrame, new_sales: DataFrame) -> DataFrame:
     """The only history that new sales can duplicate: that of their invoice dates.
 
-    The dates are few, and as constants they let the scan skip the files of all other days.
+    The dates are few, and as constants they filter history in the scan, before any shuffle.
     """
     days = new_sales.select(F.col("invoice_date").cast("string")).distinct().collect()
     dates = ", ".join(f"DATE '{day}'" for (day,) in days if day)

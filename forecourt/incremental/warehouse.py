@@ -24,11 +24,19 @@ SUMMARIES = {
 }
 
 
-def _ensure_summaries(warehouse: Warehouse, run_time: datetime) -> None:
+def _input_versions(warehouse: Warehouse) -> list[Batch]:
+    """The state of the summaries' inputs, which a summary records when it is in step with them."""
+    names = [*CLEAN_TABLES, schemas.CUSTOMER_ADDRESSES.name]
+    return [Batch(f"version of {name}", warehouse.table(name).version.number) for name in names]
+
+
+def _rebuild_stale_summaries(warehouse: Warehouse, run_time: datetime) -> None:
+    """Rebuild summaries that are absent, or whose inputs another job has changed since."""
+    versions = _input_versions(warehouse)
     for mart, rows in marts_from_clean(warehouse, run_time).items():
         summary = warehouse.table(SUMMARIES[mart])
-        if not summary.exists:
-            summary.replace(rows, partition_by="periode")
+        if not all(map(summary.has_applied, versions)):
+            summary.replace(rows, versions, partition_by="periode")
 
 
 def _append_registrations(table: Table, customers: DataFrame, batch: Batch) -> None:
@@ -52,11 +60,13 @@ def apply_batch(warehouse: Warehouse, new: Extract, batch: Batch, run_time: date
     After a stop, apply the same batch again: tables that have it already stay as they are.
     """
     addresses = open_addresses(warehouse)
-    _ensure_summaries(warehouse, run_time)
-    _append_raw_rows(warehouse, new, batch)
     customers, sales, visits = map(warehouse.table, CLEAN_TABLES)
+    first_attempt = not customers.has_applied(batch)
+    if first_attempt:
+        _rebuild_stale_summaries(warehouse, run_time)
     revenue, service = map(warehouse.table, SUMMARIES.values())
 
+    _append_raw_rows(warehouse, new, batch)
     _append_registrations(customers, clean_rows(new, schemas.CUSTOMERS_CLEAN, run_time), batch)
     # The summary goes first, because it needs the clean sales as they were without the batch.
     update_sales_mart(revenue, sales.read(), new.sales, batch, run_time)
@@ -74,4 +84,7 @@ def apply_batch(warehouse: Warehouse, new: Extract, batch: Batch, run_time: date
         new_sales=new.sales,
         changed_customers=registered.union(new.address_updates.select("customer_id")),
     )
+    if first_attempt:
+        for summary in (revenue, service):
+            summary.publish(summary.version, _input_versions(warehouse))
     log.info("Applied %s to %s", batch.name, warehouse.root)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -37,6 +38,9 @@ SETTINGS = {
 
 _checkpoint_lock = threading.Lock()
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -97,7 +101,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def run_together[Item, Result](
+def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run an independent Spark job per item at once, so one's last tasks don't idle the cluster."""

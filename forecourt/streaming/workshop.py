@@ -23,6 +23,8 @@ SERVICE_EPISODES = "service_episodes"
 PRIORITY_ALERTS = "priority_alerts"
 UNMATCHED_VISITS = "unmatched_visits"
 
+_FEW_STORES = 8
+
 
 def follow_workshop_load(runner: Runner, visits: DataFrame, window_days: int = 7) -> StreamingQuery:
     """Keep `workshop_load` current: visits entered per service type, in a window from each day.
@@ -51,7 +53,8 @@ def follow_workshop_load(runner: Runner, visits: DataFrame, window_days: int = 7
             .agg(F.sum("visits").alias("visits"), F.sum("backdated").alias("backdated"))
         )
 
-    return replace(runner, state_partitions=8).start(WORKSHOP_LOAD, per_day, write, "complete")
+    runner = replace(runner, state_partitions=_FEW_STORES)
+    return runner.start(WORKSHOP_LOAD, per_day, write, "complete")
 
 
 def follow_service_episodes(

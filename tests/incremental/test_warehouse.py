@@ -55,6 +55,20 @@ def test_a_batch_that_is_stopped_and_delivered_again_counts_once(spark, warehous
     assert [warehouse.table(name).version for name in rebuilt] == versions
 
 
+def test_summaries_are_rebuilt_only_after_another_job_changed_their_inputs(
+    spark, warehouse, messy_dir, empty_dir
+):
+    def apply(name):
+        updating.apply_batch(warehouse, Extract(spark, empty_dir), Batch(name), RUN_TIME)
+        return warehouse.read("aftersales_summary")
+
+    extract = Extract(spark, messy_dir)
+    cleaning.refresh_clean_tables(extract, warehouse, RUN_TIME)
+    assert set(apply("first").inputFiles()) == set(apply("second").inputFiles())
+    warehouse.save("customer_addresses", extract.addresses)
+    assert_matches_sql(apply("third"), sql.AFTERSALES_SUMMARY, messy_dir)
+
+
 def test_only_the_months_that_gain_a_sale_are_rewritten(spark, warehouse):
     def sales(*rows):
         fields = [
