@@ -47,10 +47,8 @@ def learn_prices(counted: DataFrame, cutoff: date) -> PriceModel:
     )
     # The drift is the typical change between a month and the same model's month a year earlier.
     year_before = Window.partitionBy("line", F.month("month")).orderBy("month")
-    change = (log_price - F.lag(log_price).over(year_before)) / (
-        years - F.lag(years).over(year_before)
-    )
-    changes = months.withColumn("change", change)
+    rise, span = (value - F.lag(value).over(year_before) for value in (log_price, years))
+    changes = months.withColumn("change", F.try_divide(rise, span))
     (drift,) = changes.agg(F.zeroifnull(F.percentile("change", 0.5, n))).first()
     level = F.zeroifnull(F.percentile(log_price - drift * years, 0.5, n)).alias("level")
     levels = broadcast_if_small(group_spellings(months, [], ["line"], [level]))

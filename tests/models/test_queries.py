@@ -2,17 +2,20 @@
 
 import math
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.defaults import FORECAST_CUTOFF, LAPSE_CUTOFF, SALES_CUTOFF
-from forecourt.models import demand, lapse, queries, segments, sql
+from forecourt.models import demand, lapse, prices, queries, segments, sql
+from forecourt.plans.cleaning import counted_sales
 from forecourt.reports.sql import STANDARD_SALES
+from forecourt.schemas import SALES_RAW
 from forecourt.session import small_frame
 from forecourt.sources.extract import Extract
-from tests.support import assert_matches_sql, assert_rows, query_name, sql_frame
+from tests.support import assert_matches_sql, assert_rows, query_name, sql_frame, table_of
 
 # For each model: the column it learns, that column's range, and SQL for all its other columns.
 CASES = [
@@ -49,6 +52,16 @@ def test_estimated_prices_beat_the_overall_median_twice_over(spark, sample_dir):
     assert error(rows.estimated_price) <= error(overall_median) / 2
 
 
+def test_placeholder_dates_and_mistyped_prices_do_not_move_an_estimate(spark):
+    typed = {1900: "5", 1970: "7", 2021: "1.000", 2022: "1.100", 2023: "1.210", 2024: "1.331"}
+    rows = [{"invoice_date": date(year, 1, 1), "price": price} for year, price in typed.items()]
+    sales = table_of(spark, SALES_RAW, *[row | {"model": "Orva"} for row in rows])
+    model = prices.learn_prices(counted_sales(sales), SALES_CUTOFF)
+    unpriced = table_of(spark, SALES_RAW, {"model": " órva", "invoice_date": date(2025, 1, 1)})
+    estimate = prices.estimate_prices(unpriced, model).first().estimated_price
+    assert estimate == pytest.approx(1464, rel=0.01)
+
+
 def test_lapse_scores_beat_idle_days_and_are_calibrated(spark, sample_dir):
     rows = queries.predict_service_lapse(spark, sample_dir).toPandas()
     by_idle_days = area_under_curve(rows.days_idle, rows.lapsed)

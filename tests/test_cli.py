@@ -3,11 +3,12 @@
 import pytest
 
 from forecourt.catalog import QUERIES
-from forecourt.cli import main
+from forecourt.cli import STREAMS, main
 from forecourt.plans.sql import MONTHLY_REVENUE
 from forecourt.plans.steps_sql import PUBLISHED_SALES_MART
 from forecourt.quality.sql import LABEL_FREQUENCIES
-from tests.support import assert_matches_sql
+from forecourt.schemas import INPUT_TABLES, SOURCE_TABLES
+from tests.support import assert_matches_sql, assert_rows, table_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -38,6 +39,29 @@ def test_missing_and_rejected_files_give_status_one(warehouse, inbox, land, caps
     assert warehouse.read("customer_addresses").first().address == "two\nlines"
 
 
+def test_a_rejected_backlog_file_can_be_salvaged(warehouse, inbox, land):
+    land(1, HEADER, "x,a,b,c", "1,a,b,c")
+    assert main(["backlog", warehouse.root, inbox.incoming]) == 1
+    assert main(["salvage", warehouse.root, inbox.incoming]) == 0
+    assert warehouse.read("address_staging").count() == 1
+
+
+def test_raw_tables_are_cleaned_from_a_database(spark, warehouse, database):
+    for spec in SOURCE_TABLES:
+        database.append(spec.name, table_of(spark, spec, {}, {}))
+    assert main(["clean", warehouse.root, "--jdbc-url", database.url]) == 0
+    assert main(["clean-database", database.url]) == 0
+    for store in (warehouse, database):
+        assert_rows(store.read("sales_clean").select("is_duplicate"), [[False], [True]])
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_every_stream_starts_and_ends_when_nothing_has_landed(warehouse, empty_dir, tmp_path, job):
+    for spec in INPUT_TABLES:
+        (tmp_path / f"{spec.name}.parquet").mkdir()
+    assert main(["stream", job, warehouse.root, str(tmp_path), "--data", empty_dir]) == 0
+
+
 def test_a_stream_is_worked_off(warehouse, messy_dir):
     assert main(["stream", "sales", warehouse.root, messy_dir]) == 0
     assert_matches_sql(warehouse.read("live_sales_summary"), MONTHLY_REVENUE, messy_dir)
