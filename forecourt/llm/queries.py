@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import find_leaks
 from forecourt.llm.exact_dedup import find_copies
+from forecourt.llm.jaccard_join import group_near_copies
 from forecourt.llm.language import identify_languages, learn_languages
+from forecourt.llm.lm_scoring import score_texts, train_text_model
 from forecourt.llm.mixing import Recipe, allot_copies, weights_in_turn
+from forecourt.llm.substring_dedup import remove_repeats
 from forecourt.sources.extract import Extract
 
 TRAINING_MIX = Recipe(weights_in_turn([5, 2, 1]), budget=1.0, max_rate=3.0)
@@ -24,6 +27,13 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, learned from nine tenths of them; the rest are `held_out`."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, 10)
+    scores = score_texts(docs, train_text_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of them; the rest are `held_out`."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, 4)
@@ -36,6 +46,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings that an earlier document holds."""
+    nothing = F.lit(0).cast("bigint")
+    removed = F.aggregate("removed", nothing, lambda total, run: total + run["end"] - run["start"])
+    return remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the edits to the closest."""
     found = find_leaks(_documents(spark, data_dir), Extract(spark, data_dir).read("benchmark"))
@@ -48,6 +71,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    return group_near_copies(_documents(spark, data_dir))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id stays."""
     return find_copies(_documents(spark, data_dir))
