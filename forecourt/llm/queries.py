@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import find_leaks
 from forecourt.llm.exact_dedup import find_copies
+from forecourt.llm.identifiers import KINDS
 from forecourt.llm.jaccard_join import group_near_copies
 from forecourt.llm.language import identify_languages, learn_languages
+from forecourt.llm.licenses import learn_licenses, scan_licenses
 from forecourt.llm.lm_scoring import score_texts, train_text_model
+from forecourt.llm.main_text import extract_main_text, learn_from_markup
 from forecourt.llm.mixing import Recipe, allot_copies, weights_in_turn
+from forecourt.llm.personal_data import find_personal_data
 from forecourt.llm.substring_dedup import remove_repeats
 from forecourt.sources.extract import Extract
 
@@ -46,6 +50,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the well-formed spans."""
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(seeds, lambda span: span["kind"] == kind)).cast("bigint")
+
+    seeds = F.filter("spans", lambda span: span["seed"])
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 50-byte strings that an earlier document holds."""
     nothing = F.lit(0).cast("bigint")
@@ -59,6 +82,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = Extract(spark, data_dir).read("pages")
+    texts = extract_main_text(pages, learn_from_markup(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the edits to the closest."""
     found = find_leaks(_documents(spark, data_dir), Extract(spark, data_dir).read("benchmark"))
@@ -71,6 +101,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence family with the evidence for it, and all the families that it names."""
+    docs = _documents(spark, data_dir)
+    surest = F.get("notices", 0)
+    return scan_licenses(docs, learn_licenses(docs)).select(
+        "doc_id",
+        "license",
+        surest["probability"].alias("probability"),
+        surest["similarity"].alias("similarity"),
+        F.array_join(F.sort_array("notices.family"), ",").alias("families"),
+    )
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linked by a Jaccard similarity of 0.8 on five-word shingles."""
     return group_near_copies(_documents(spark, data_dir))

@@ -1,9 +1,11 @@
 """Stored intermediate tables, and joins that no hot key can stall."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from forecourt.session import materialize, scratch_folder, session_settings
 
@@ -25,6 +27,13 @@ def store(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A few rows as a constant of the plan, so that no Python runs to read them."""
+    schema = StructType.fromDDL(ddl)
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+
+
 def hot_keys(counts: DataFrame, key: str, rows: str) -> DataFrame:
     """The heaviest keys by their number of `rows`, each with the `_salts` to spread it over."""
     partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
