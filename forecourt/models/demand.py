@@ -16,7 +16,9 @@ from forecourt.session import materialize
 # Whole weeks, so that weekdays line up.
 _RECENT_DAYS = 56
 _YEAR_DAYS = 364
-_SEASON_YEARS = 2
+
+# Each year counts this much beside the year after it.
+_YEARLY_DECAY = 0.5
 
 # A factor is pulled towards 1 as if this many further visits had shown no effect.
 _PRIOR_VISITS = 20
@@ -26,24 +28,22 @@ def _day_factors(totals: Counter[int], horizon: int) -> list[float]:
     """How busy each coming day is beside a recent one. `totals` is keyed by days from the cutoff.
 
     The season is how the same stretch compared with the weeks before it in earlier years, so it
-    takes in the growth of the business as well.
+    takes in the growth of the business as well. All years count, the recent ones most.
     """
 
-    def visits(start: int, stop: int, step: int = 1) -> int:
-        return sum(totals[day] for day in range(start, stop, step))
-
     def factor(seen: float, expected: float) -> float:
         return (seen + _PRIOR_VISITS) / (expected + _PRIOR_VISITS)
 
-    opened = min(totals, default=0)
-    earlier = [-years * _YEAR_DAYS for years in range(1, _SEASON_YEARS + 1)]
-    earlier = [start for start in earlier if start - _RECENT_DAYS >= opened]
-    season = factor(
-        sum(visits(start, start + horizon) for start in earlier),
-        sum(visits(start - _RECENT_DAYS, start) for start in earlier) * horizon / _RECENT_DAYS,
-    )
-    mean_weekday = visits(-_YEAR_DAYS, 0) / 7
-    weekdays = [factor(visits(day - _YEAR_DAYS, 0, 7), mean_weekday) for day in range(7)]
+    opened, by_weekday, during, before = min(totals, default=0), [0.0] * 7, 0.0, 0.0
+    for day, visits in sorted(totals.items()):
+        by_weekday[day % 7] += visits * _YEARLY_DECAY ** ((-day - 1) // _YEAR_DAYS)
+        years = -((day + _RECENT_DAYS) // _YEAR_DAYS)
+        start = -years * _YEAR_DAYS
+        if years and start - _RECENT_DAYS >= opened and day < start + horizon:
+            weighted = visits * _YEARLY_DECAY ** (years - 1)
+            during, before = during + weighted * (day >= start), before + weighted * (day < start)
+    season = factor(during, before * horizon / _RECENT_DAYS)
+    weekdays = [factor(visits, sum(by_weekday) / 7) for visits in by_weekday]
     return [season * weekdays[day % 7] for day in range(horizon)]
 
 
@@ -59,8 +59,7 @@ def forecast_visits(visits: DataFrame, cutoff: date, horizon: int = 28) -> DataF
         .agg(F.count("*").alias("actual"))
     )
     past = daily.where(offset < 0)
-    remembered = past.where(offset >= -_SEASON_YEARS * _YEAR_DAYS - _RECENT_DAYS - 7)
-    totals = Counter(dict(remembered.groupBy(offset).agg(F.sum("actual")).collect()))
+    totals = Counter(dict(past.groupBy(offset).agg(F.sum("actual")).collect()))
     recent = F.sum(F.when(offset >= -_RECENT_DAYS, F.col("actual")).otherwise(0))
     days_known = F.least(-F.min(offset), F.lit(_RECENT_DAYS))
     return (

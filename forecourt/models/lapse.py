@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.models.classifier import learn_and_score
@@ -11,36 +11,41 @@ from forecourt.reports.retention import sold_vehicles
 from forecourt.session import materialize
 
 
-def _snapshot(cutoff: date, years_back: int) -> Column:
-    """A vehicle's visits as they stood some years before the cutoff, and what followed."""
-    year_before, seen_on, year_after = (
-        F.add_months(F.lit(cutoff), 12 * (step - years_back)) for step in (-1, 0, 1)
-    )
-    day = F.col("service_date")
-    return F.struct(
-        seen_on.alias("seen_on"),
-        F.datediff(seen_on, F.max(F.when(day < seen_on, day))).alias("days_idle"),
-        F.count_if(day < year_before).alias("older_visits"),
-        F.count_if((day >= year_before) & (day < seen_on)).alias("recent_visits"),
-        (F.count_if((day >= seen_on) & (day < year_after)) == 0).alias("lapsed"),
+def _snapshots(visits: DataFrame, cutoff: date) -> DataFrame:
+    """How each vehicle stood on `cutoff`, and on that day of each earlier year, and what followed.
+
+    A vehicle has a row for each such day, `seen_on`, that ends a year in which it came.
+    """
+    day, ahead = F.col("service_date"), F.year("service_date") - cutoff.year
+    ahead += (day >= F.add_months(F.lit(cutoff), 12 * ahead)).cast("int")
+    years = Window.partitionBy("vin").orderBy("ahead")
+    seen_on = F.add_months(F.lit(cutoff), 12 * F.col("ahead"))
+    return (
+        visits.where(F.isnotnull("vin") & F.isnotnull(day))
+        .groupBy("vin", ahead.alias("ahead"))
+        .agg(F.count("*").alias("recent_visits"), F.max(day).alias("last_visit"))
+        .select(
+            "vin",
+            "recent_visits",
+            seen_on.alias("seen_on"),
+            F.datediff(seen_on, "last_visit").alias("days_idle"),
+            (F.sum("recent_visits").over(years) - F.col("recent_visits")).alias("older_visits"),
+            (~F.lead("ahead").over(years).eqNullSafe(F.col("ahead") + 1)).alias("lapsed"),
+        )
+        .where(F.col("seen_on") <= cutoff)
     )
 
 
-def lapse_scores(
-    visits: DataFrame, sales: DataFrame, cutoff: date, training_years: int = 2
-) -> DataFrame:
+def lapse_scores(visits: DataFrame, sales: DataFrame, cutoff: date) -> DataFrame:
     """Each sold vehicle that came in the year before `cutoff`, with its `lapse_score`.
 
-    The model learns from how vehicles stood one and more years earlier, whose outcome was known
-    by the cutoff. `lapsed` is what really happened afterwards, for judging the score.
+    The model learns from how vehicles stood in all earlier years, whose outcome was known by the
+    cutoff. `lapsed` is what really happened afterwards, for judging the score.
     """
-    snapshots = F.array(*[_snapshot(cutoff, years) for years in range(training_years + 1)])
     history = materialize(
-        visits.groupBy("vin")
-        .agg(snapshots.alias("snapshots"))
-        .join(sold_vehicles(sales, cutoff), "vin")
-        .select("vin", "sold_on", F.inline("snapshots"))
-        .where((F.col("sold_on") < F.col("seen_on")) & (F.col("recent_visits") > 0))
+        _snapshots(visits, cutoff)
+        .join(sold_vehicles(sales, cutoff).select("vin", "sold_on"), "vin")
+        .where(F.col("sold_on") < F.col("seen_on"))
     )
     idle, age = F.col("days_idle") / 365, F.datediff("seen_on", "sold_on") / 365
     visits_a_year = (F.col("recent_visits") + F.col("older_visits")) / F.greatest(age, F.lit(0.5))

@@ -1,7 +1,8 @@
 """Estimating the price of a sale from its model and date.
 
 Each model has a price level, and all prices drift at one rate. Both are fitted to the monthly
-medians of the log price, which mistyped prices hardly move.
+medians of the log price, which mistyped prices hardly move. A date before 1921 or in the future is a
+placeholder or a mistake, as it is for births, and counts as unknown.
 """
 
 from datetime import date
@@ -10,14 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.parsing import plausible_date
 from forecourt.functions.text import fold_spelling, upper_trim
 from forecourt.operators.grouping import group_spellings
 from forecourt.operators.joins import broadcast_if_small, lookup
 from forecourt.session import materialize
 
-# The drift is not carried further than this from the cutoff; beyond it, dates are typing mistakes.
-_REACH_YEARS = 10
-
 
 class PriceModel(NamedTuple):
     """Log prices at `cutoff` per model and for an unknown one, and their change per year."""
@@ -29,15 +28,14 @@ class PriceModel(NamedTuple):
 
 
 def _years_since(cutoff: date, day: Column) -> Column:
-    years = F.zeroifnull(F.datediff(day, F.lit(cutoff))) / 365.25
-    return F.greatest(F.lit(-_REACH_YEARS), F.least(years, F.lit(_REACH_YEARS)))
+    return F.zeroifnull(F.datediff(day, F.lit(cutoff))) / 365.25
 
 
 def learn_prices(counted: DataFrame, cutoff: date) -> PriceModel:
     """Fit the counted sales that have a positive price and were invoiced before `cutoff`."""
     day, years, log_price, n = map(F.col, ["invoice_date", "years", "log_price", "n"])
     months = materialize(
-        counted.where((F.col("price_clean") > 0) & (day < cutoff))
+        counted.where((F.col("price_clean") > 0) & (plausible_date(day, cutoff) < cutoff))
         .groupBy(upper_trim("model").alias("line"), F.trunc(day, "month").alias("month"))
         .agg(
             F.avg(_years_since(cutoff, day)).alias("years"),
@@ -55,9 +53,13 @@ def learn_prices(counted: DataFrame, cutoff: date) -> PriceModel:
     return PriceModel(cutoff, levels, months.agg(level).first().level, drift)
 
 
-def estimate_prices(sales: DataFrame, model: PriceModel) -> DataFrame:
-    """Add `estimated_price`, a positive whole amount that never looks at the sale's own price."""
-    day = F.coalesce("invoice_date", F.to_date("created_at"))
+def estimate_prices(sales: DataFrame, model: PriceModel, today: date) -> DataFrame:
+    """Add `estimated_price`, a positive whole amount that never looks at the sale's own price.
+
+    A sale of unknown date is priced as of the day it was entered, or else as of the model's cutoff.
+    """
+    dates = [F.col("invoice_date"), F.to_date("created_at")]
+    day = F.coalesce(*[plausible_date(each, today) for each in dates])
     level = F.coalesce("level", F.lit(model.typical_level))
     price = F.exp(level + model.drift * _years_since(model.cutoff, day))
     lined = sales.withColumn("line", upper_trim("model"))

@@ -12,13 +12,18 @@ from forecourt.sources.extract import Extract
 
 
 def impute_missing_prices(
-    spark: SparkSession, data_dir: str, *, cutoff: date = defaults.SALES_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = defaults.SALES_CUTOFF,
+    run_time: datetime = defaults.RUN_TIME,
 ) -> DataFrame:
     """Estimated prices for unpriced sales, and for sales since the cutoff to test them by."""
     sales = Extract(spark, data_dir).sales
     model = prices.learn_prices(cleaning.counted_sales(sales), cutoff)
     unseen = F.isnull("price_clean") | (F.col("invoice_date") >= cutoff)
-    estimated = prices.estimate_prices(cleaning.original_sales(sales).where(unseen), model)
+    wanted = cleaning.original_sales(sales).where(unseen)
+    estimated = prices.estimate_prices(wanted, model, run_time.date())
     return estimated.select("vin", *cleaning.SALE_KEY, "estimated_price")
 
 

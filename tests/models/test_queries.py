@@ -12,7 +12,7 @@ from forecourt.defaults import FORECAST_CUTOFF, LAPSE_CUTOFF, SALES_CUTOFF
 from forecourt.models import demand, lapse, prices, queries, segments, sql
 from forecourt.plans.cleaning import counted_sales
 from forecourt.reports.sql import STANDARD_SALES
-from forecourt.schemas import SALES_RAW
+from forecourt.schemas import AFTER_SALES_RAW, SALES_RAW
 from forecourt.session import small_frame
 from forecourt.sources.extract import Extract
 from tests.support import assert_matches_sql, assert_rows, query_name, sql_frame, table_of
@@ -58,10 +58,37 @@ def test_placeholder_dates_and_mistyped_prices_do_not_move_an_estimate(spark):
     sales = table_of(spark, SALES_RAW, *[row | {"model": "Orva"} for row in rows])
     model = prices.learn_prices(counted_sales(sales), SALES_CUTOFF)
     unpriced = table_of(spark, SALES_RAW, {"model": " órva", "invoice_date": date(2025, 1, 1)})
-    estimate = prices.estimate_prices(unpriced, model).first().estimated_price
+    estimate = prices.estimate_prices(unpriced, model, SALES_CUTOFF).first().estimated_price
     assert estimate == pytest.approx(1464, rel=0.01)
 
 
+def test_the_drift_reaches_any_plausible_date_and_no_other(spark):
+    typed = {2023: "1.000.000", 2024: "1.100.000"}
+    rows = [{"invoice_date": date(year, 7, 1), "price": price} for year, price in typed.items()]
+    model = prices.learn_prices(counted_sales(table_of(spark, SALES_RAW, *rows)), SALES_CUTOFF)
+    expected = {2003: 1e6 / 1.1**20, 1900: 1.21e6, 9999: 1.21e6}
+    unpriced = table_of(spark, SALES_RAW, *[{"invoice_date": date(y, 7, 1)} for y in expected])
+    estimated = prices.estimate_prices(unpriced, model, SALES_CUTOFF).collect()
+    by_year = {row.invoice_date.year: row.estimated_price for row in estimated}
+    assert by_year == pytest.approx(expected, rel=0.01)
+
+
+def test_visits_of_years_ago_still_count_in_forecasts_and_lapse_scores(spark):
+    def visits(*days):
+        rows = [{"vin": vin, "model": "Orva", "service_date": day} for vin, day in days]
+        return table_of(spark, AFTER_SALES_RAW, *rows)
+
+    recent, old = [("A", date(2025, 1, 6)), ("A", date(2026, 2, 2))], [("B", date(2015, 3, 3))] * 9
+    bought = [{"vin": vin, "invoice_date": date(2010, 1, 1)} for vin in "AB"]
+    sales = table_of(spark, SALES_RAW, *bought)
+    forecasts, scores = set(), []
+    for known in (visits(*recent), visits(*recent, *old)):
+        forecasts.add(max(row.forecast for row in demand.forecast_visits(known, FORECAST_CUTOFF).collect()))
+        scores.append(lapse.lapse_scores(known, sales, LAPSE_CUTOFF).first().lapse_score)
+    assert len(forecasts) == 2
+    assert scores == pytest.approx([1 / 2, 2 / 3])
+
+
 def test_lapse_scores_beat_idle_days_and_are_calibrated(spark, sample_dir):
     rows = queries.predict_service_lapse(spark, sample_dir).toPandas()
     by_idle_days = area_under_curve(rows.days_idle, rows.lapsed)
