@@ -11,21 +11,27 @@ from forecourt.operators.joins import lookup
 from forecourt.quality.records import with_median_price
 from forecourt.session import materialize
 
-# A price as people write it: a currency sign, grouped digits, cents or a dash, or "million".
-_WRITTEN_PRICE = r"(?i)^(?:rp\.? ?|idr ?)?(?:\d{1,3}(?:[., ]\d{3})++|\d+)(?:,\d\d|,-| ?jt| ?juta)?$"
+# A price as people write it: a currency sign, grouped digits, decimals or a dash, and "million".
+# The decimal mark is whichever of dot and comma does not group the digits.
+_WRITTEN_PRICE = (
+    r"(?i)^(?:rp\.? ?|idr ?)?(\d{1,3}([., ])\d{3}(?:\2\d{3})*+|\d+)"
+    r"(?:(?!\2)[.,](?:(\d\d?)|-))? ?(jt|juta)?$"
+)
 
 
 def _read_leniently(price: Column) -> Column:
     written = F.trim(F.regexp_replace(price, f"[{SPACE_CLASS}]+", " "))
-    digits = F.regexp_replace(F.regexp_replace(price, "(?i)jt|juta", "000000"), r",\d\d\b|\D", "")
-    return F.when(written.rlike(_WRITTEN_PRICE), digits.try_cast("bigint"))
+    whole, decimals, million = (F.regexp_extract(written, _WRITTEN_PRICE, n) for n in (1, 3, 4))
+    below_million = F.when(million != "", F.rpad(decimals, 6, "0")).otherwise("")
+    return F.concat(F.translate(whole, "., ", ""), below_million).try_cast("bigint")
 
 
 def repaired_prices(sales: DataFrame, factor: int = 2) -> DataFrame:
     """Sales rows whose price text means something else than cleaning makes of it.
 
-    Cleaning loses "Rp 231.500.000" and "215 jt", and reads "231.500.000,00" a hundred times too
-    high. `plausible` says whether `repaired_price` is within `factor` of the model's yearly median.
+    Cleaning loses "Rp 231.500.000" and "231,5 jt", and reads "231.500.000,00" a hundred times too
+    high. Cents are dropped. `plausible` says whether `repaired_price` is within `factor` of the
+    model's yearly median.
     """
     repaired, median = widen(F.col("repaired_price")), widen(F.col("median_price"))
     plausible = (repaired * factor >= median) & (repaired <= median * factor)
@@ -57,19 +63,26 @@ def misdated_visits(visits: DataFrame, slack_days: int = 7) -> DataFrame:
 def misspelt_cities(addresses: DataFrame, dominance: int = 10) -> DataFrame:
     """Cities one typing mistake away from a city with at least `dominance` times the addresses.
 
+    A city whose addresses mostly name another province than the other city's is a place of its own.
     Cities are compared and shown lower-cased. Of several candidates the commonest is suggested.
     """
+    commonest = F.when(F.isnotnull("province"), F.struct(-F.col("count"), "province"))
     cities = materialize(
-        addresses.groupBy("city")
+        addresses.groupBy("city", "province")
         .count()
-        .groupBy(match_key("city").alias("city"))
-        .agg(F.sum("count").alias("n_addresses"))
-        .dropna()
+        .groupBy(match_key("city").alias("city"), match_key("province").alias("province"))
+        .agg(F.sum("count").alias("count"))
+        .where(F.isnotnull("city"))
+        .groupBy("city")
+        .agg(F.sum("count").alias("n_addresses"), F.min(commonest)["province"].alias("province"))
     )
-    others = cities.toDF("suggested_city", "suggested_addresses")
+    others = cities.toDF("suggested_city", "suggested_addresses", "suggested_province")
     candidates = lookup(one_edit_pairs(cities, cities, "city", "suggested_city"), cities, ["city"])
-    likely = lookup(candidates, others, ["suggested_city"]).where(
-        F.col("suggested_addresses") >= dominance * F.col("n_addresses")
+    elsewhere = F.coalesce(F.col("province") != F.col("suggested_province"), F.lit(False))
+    likely = (
+        lookup(candidates, others, ["suggested_city"])
+        .where((F.col("suggested_addresses") >= dominance * F.col("n_addresses")) & ~elsewhere)
+        .drop("province", "suggested_province")
     )
     commonest_first = [-F.col("suggested_addresses"), "suggested_city"]
     return keep_first(likely, ["city", "n_addresses"], commonest_first)

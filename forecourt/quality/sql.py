@@ -281,14 +281,17 @@ WITH medians AS (
     FROM ({COUNTED_SALES}) GROUP BY line, y),
 bare AS (
     SELECT *, regexp_replace(lower({squeezed("price")}), '^(rp\.?|idr) ?', '') AS written,
-        regexp_replace(written, '(,\d\d|,-| ?jt| ?juta)$', '') AS amount
+        regexp_replace(written, ' ?(jt|juta)$', '') AS amount,
+        translate(regexp_replace(amount, '[.,](\d\d?|-)$', ''), '., ', '') AS whole,
+        regexp_extract(amount, '[.,](\d\d?)$', 1) AS decimals
     FROM ({CLEAN_SALES}))
 SELECT vin, customer_id, model, invoice_date, price, created_at, price_clean, median_price,
-    TRY_CAST(translate(amount, '., ', '') || if(written LIKE '%j%', '000000', '') AS BIGINT)
+    TRY_CAST(whole || if(written LIKE '%j%', rpad(decimals, 6, '0'), '') AS BIGINT)
         AS repaired_price,
     coalesce(repaired_price BETWEEN median_price / 2 AND median_price * 2, false) AS plausible
 FROM bare LEFT JOIN medians ON line = upper(trim(model, ' ')) AND y = year(invoice_date)
-WHERE regexp_full_match(amount, '\d+|\d\d?\d?([., ]\d\d\d)+')
+WHERE regexp_full_match(amount, '(\d+|\d\d?\d?( \d\d\d)+)([.,](\d\d?|-))?'
+        || '|\d\d?\d?((\.\d\d\d)+(,(\d\d?|-))?|(,\d\d\d)+(\.(\d\d?|-))?)')
     AND repaired_price IS NOT NULL AND repaired_price IS DISTINCT FROM price_clean
 """
 
@@ -302,10 +305,13 @@ WHERE years_off <> 0 AND created_at::DATE - corrected_date BETWEEN 0 AND 7
 
 MISSPELT_CITIES = f"""
 WITH cities AS (
-    SELECT lower({squeezed("city")}) AS c, count(*) AS n FROM customer_addresses GROUP BY c),
+    SELECT c, sum(k)::BIGINT AS n, first(p ORDER BY k DESC, p) FILTER (p IS NOT NULL) AS usual
+    FROM (SELECT lower({squeezed("city")}) AS c, lower({squeezed("province")}) AS p, count(*) AS k
+        FROM customer_addresses GROUP BY c, p)
+    GROUP BY c),
 pairs AS MATERIALIZED (
     SELECT a.c AS city, a.n AS n_addresses, b.c AS suggested_city, b.n AS suggested_addresses
-    FROM cities a JOIN cities b ON b.n >= 10 * a.n)
+    FROM cities a JOIN cities b ON b.n >= 10 * a.n AND coalesce(a.usual = b.usual, true))
 SELECT * FROM pairs WHERE {one_edit_apart("city", "suggested_city", swaps=True)}
 QUALIFY row_number() OVER (PARTITION BY city ORDER BY suggested_addresses DESC, suggested_city) = 1
 """

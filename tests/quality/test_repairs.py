@@ -14,10 +14,15 @@ def test_prices_are_read_as_meant_and_held_against_the_median(spark):
         ("231.500.000,-", 231_500_000, True),
         ("187 500 000", 187_500_000, True),
         ("215 jt", 215_000_000, True),
+        ("231,500,000.00", 231_500_000, True),
+        ("231500000.50", 231_500_000, True),
+        ("231,5 jt", 231_500_000, True),
+        ("Rp231.55 Juta", 231_550_000, True),
         ("Rp 231.500", 231_500, False),
     ]
-    fine_or_hopeless = ["230.000.000", "231,000,000", "232000000", "TBA", "9" * 20, "", None]
-    prices = [price for price, *_ in meant] + fine_or_hopeless
+    fine = ["229.000.000", "230.000.000", "231,000,000", "232000000"]
+    hopeless = ["231.500.00", "TBA", "jt", "9" * 20, "", None]
+    prices = [price for price, *_ in meant] + fine + hopeless
     sales = [{"model": "Orva", "invoice_date": date(2025, 1, 1), "price": text} for text in prices]
     repaired = repairs.repaired_prices(table_of(spark, SALES_RAW, *sales))
     assert_rows(repaired.select("price", "repaired_price", "plausible"), meant)
@@ -36,3 +41,11 @@ def test_a_city_is_a_misspelling_only_beside_a_far_commoner_one(spark):
     addresses = table_of(spark, CUSTOMER_ADDRESSES, *[{"city": city} for city in cities])
     expected = [("kzeu", 1, "kezu", 30), ("kez", 1, "kezu", 30)]
     assert_rows(repairs.misspelt_cities(addresses), expected)
+
+
+def test_a_similar_city_in_another_province_is_no_misspelling(spark):
+    places = [("Kezu", "North")] * 40 + [("Kezo", "South")] * 2 + [("Kezo", "North")]
+    places += [("Kezi", " NORTH"), ("Keza", None)]
+    rows = [{"city": city, "province": province} for city, province in places]
+    found = repairs.misspelt_cities(table_of(spark, CUSTOMER_ADDRESSES, *rows))
+    assert_rows(found, [("kezi", 1, "kezu", 40), ("keza", 1, "kezu", 40)])
