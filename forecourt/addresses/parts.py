@@ -1,5 +1,7 @@
 """Free-text addresses split into their parts, and the households that share them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +19,22 @@ STREET_TYPES = {
     "Ruko": (),
 }
 
-# What follows a street's name: "No. 12A", "Blok C/7", and the neighbourhood "RT 1/RW 2".
+# What follows a street's name: "No. 12A", "Blok C/7", the neighbourhood "RT 1/RW 2", and "Unit 3F".
 _NUMBER = r"\b(?:nomor|no)\b\.? ?0*(\d+[a-z]?)\b"
 _BLOCK = r"\b(?:blok|blk)\b\.? ?([a-z]{1,2}\d*|\d+)(?: ?[/-] ?0*(\d+[a-z]?))?\b"
 _NEIGHBOURHOOD = r"\brt\.? ?0*(\d+) ?[/,]? ?rw\.? ?0*(\d+)\b"
-_STREET = rf'^(.*?)(?=[,;"(\\]|(?:^| )(?:{_NUMBER}|{_BLOCK}|{_NEIGHBOURHOOD})|$)'
+_UNIT = r"\b(?:unit|flat|apt|suite|kamar)\b\.? ?(?:no\b\.? ?)?0*([a-z]?\d+[a-z]?(?:[/-]\w+)?|[a-z])\b"
+_STREET = rf'^(.*?)(?=[,;"(\\]|(?:^| )(?:{_NUMBER}|{_BLOCK}|{_NEIGHBOURHOOD}|{_UNIT})|$)'
+_BARE_NUMBER = r" 0*(\d+[a-z]?)$"
+
+# A building may be named before its street. A road is preferred to an estate as the street.
+_ROADS = ("Jalan", "Gang", "Lorong")
 
 # Equal values of these, ignoring case and accents, mean the same front door.
-DOOR = ("city", "street_type", "street_name", "house_number", "block")
+DOOR = ("city", "street_type", "street_name", "house_number", "block", "unit")
 
 
-def _find(text: str, pattern: str, group: int = 1) -> Column:
+def _find(text: Column | str, pattern: str, group: int = 1) -> Column:
     return null_if_empty(F.trim(F.regexp_extract(text, f"(?i){pattern}", group)))
 
 
@@ -41,29 +48,46 @@ def _street_type(word: Column) -> Column:
     return F.try_element_at(by_form, fold_spelling(word))
 
 
+def _text_before(kinds: Iterable[str]) -> Column:
+    """What precedes the first street of these kinds, before any remark; null if there is none."""
+    forms = "|".join(form for kind in kinds for form in (kind, *STREET_TYPES[kind]))
+    pattern = rf'(?i)^([^;"(\\]*?)\b(?:{forms})[. ]'
+    found = F.regexp_extract("_text", pattern, 1)
+    return F.when(F.col("_text").rlike(pattern) & ~found.rlike(f"(?i){_NUMBER}"), found)
+
+
 def split_addresses(addresses: DataFrame) -> DataFrame:
     """Add the parts of `address`; a part that it does not state is null.
 
-    The parts are `street_type` (written out), `street_name`, `house_number`, `block`, `rt_rw` and
-    `remarks`, which holds all the text that is none of the others.
+    The parts are `street_type` (written out), `street_name`, `house_number`, `block`, `rt_rw`,
+    `unit` and `remarks`, which holds all the text that is none of the others. Without a "No.", a
+    number that ends the street is the house number.
     """
     remarks = F.col("_rest")
-    for pattern in (_NUMBER, _BLOCK, _NEIGHBOURHOOD):
+    for pattern in (_UNIT, _NUMBER, _BLOCK, _NEIGHBOURHOOD):
         remarks = F.regexp_replace(remarks, f"(?i)^(.*?){pattern}[ ,;]*", "$1")
+    lead = F.coalesce(_text_before(_ROADS), _text_before(STREET_TYPES), F.lit(""))
+    after_street = F.substr("_text", F.zeroifnull(F.length("_street")) + 1)
     untyped = F.regexp_replace("_street", r"^[^ .]+[ .]*", "")
     name = F.when(F.isnull("street_type"), F.col("_street")).otherwise(untyped)
+    unnumbered = F.when(F.isnull("_stated"), F.regexp_replace("_name", f"(?i){_BARE_NUMBER}", ""))
     return (
         addresses.withColumn("_text", squeeze("address"))
+        .withColumn("_lead", lead)
+        .withColumn("_text", F.substr("_text", F.length("_lead") + 1))
         .withColumn("_street", _find("_text", _STREET))
-        .withColumn("_rest", F.substr("_text", F.zeroifnull(F.length("_street")) + 1))
+        .withColumn("_rest", F.concat("_lead", F.ltrim(after_street, F.lit(" ,;"))))
         .withColumn("street_type", _find("_street", "^([^ .]+)"))
         .withColumn("street_type", _street_type(F.col("street_type")))
-        .withColumn("street_name", null_if_empty(F.initcap(name)))
-        .withColumn("house_number", F.upper(_find("_rest", _NUMBER)))
+        .withColumn("_name", name)
+        .withColumn("_stated", _find(F.regexp_replace("_rest", f"(?i){_UNIT}", ""), _NUMBER))
+        .withColumn("street_name", null_if_empty(F.initcap(F.coalesce(unnumbered, "_name"))))
+        .withColumn("house_number", F.upper(F.coalesce("_stated", _find("_name", _BARE_NUMBER))))
         .withColumn("block", _pair("_rest", _BLOCK))
         .withColumn("rt_rw", _pair("_rest", _NEIGHBOURHOOD))
+        .withColumn("unit", F.upper(_find("_rest", _UNIT)))
         .withColumn("remarks", null_if_empty(F.btrim(remarks, F.lit(' ,;"\\'))))
-        .drop("_text", "_street", "_rest")
+        .drop("_text", "_lead", "_street", "_rest", "_name", "_stated")
     )
 
 

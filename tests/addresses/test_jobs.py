@@ -17,20 +17,28 @@ def test_the_same_rows_again_leave_the_table_unchanged(spark, warehouse, messy_d
 
 def test_addresses_are_split_and_no_text_is_lost(spark):
     directions = ", ".join(["left at Pulo"] * 400)
+    # Type, name, number, block, neighbourhood, unit and remarks.
     expected = {
-        "Gang Ola No. 12, Blok H/15": ("Gang", "Ola", "12", "H/15", None, None),
-        '\tJLN.ERU  RAYA NO 07b BLOK a-3 "rear"': ("Jalan", "Eru Raya", "7B", "A/3", None, "rear"),
-        "Komplék Noma No.4; floor 2": ("Komplek", "Noma", "4", None, None, "floor 2"),
-        "Jl Sena 2, RT 01/RW 002": ("Jalan", "Sena 2", None, None, "1/2", None),
-        "Ruko Ima No. 9 \\ kiosk no 5": ("Ruko", "Ima", "9", None, None, "kiosk no 5"),
-        f"Lorong Ema No. 1, {directions}": ("Lorong", "Ema", "1", None, None, directions),
-        "Orla Tower, by the bridge": (None, "Orla Tower", None, None, None, "by the bridge"),
-        "No. 3": (None, None, "3", None, None, None),
-        " ": (None,) * 6,
-        None: (None,) * 6,
+        "Gang Ola No. 12, Blok H/15": "Gang|Ola|12|H/15|||",
+        '\tJLN.ERU  RAYA NO 07b BLOK a-3 "rear"': "Jalan|Eru Raya|7B|A/3|||rear",
+        "Komplék Noma No.4; floor 2": "Komplek|Noma|4||||floor 2",
+        "Jl Sena 2, RT 01/RW 002": "Jalan|Sena|2||1/2||",
+        "Jalan Sena V, RT 1/RW 2": "Jalan|Sena V|||1/2||",
+        "Jl. Sena Raya 1 No 3": "Jalan|Sena Raya 1|3||||",
+        "Jl Sena Indah": "Jalan|Sena Indah|||||",
+        "Orla Tower, Jalan Sena Raya 12": "Jalan|Sena Raya|12||||Orla Tower",
+        "Perum Ima, Jl. Sena 4, Unit No. 30f, rear": "Jalan|Sena|4|||30F|Perum Ima, rear",
+        "Ruko Ima No. 9, behind Jalan Sena": "Ruko|Ima|9||||behind Jalan Sena",
+        "Ruko Ima No. 9 \\ kiosk no 5": "Ruko|Ima|9||||kiosk no 5",
+        f"Lorong Ema No. 1, {directions}": f"Lorong|Ema|1||||{directions}",
+        "Orla Tower, by the bridge": "|Orla Tower|||||by the bridge",
+        "No. 3": "||3||||",
+        " ": "||||||",
+        None: "||||||",
     }
     rows = small_frame(spark, [[address] for address in expected], "address string")
-    assert_rows(parts.split_addresses(rows), [(text, *split) for text, split in expected.items()])
+    split = [[text, *(part or None for part in them.split("|"))] for text, them in expected.items()]
+    assert_rows(parts.split_addresses(rows), split)
 
 
 def test_nearly_all_sample_addresses_have_a_street_number_and_block(spark, sample_dir):
@@ -49,7 +57,12 @@ def test_a_household_shares_a_door_however_it_is_written(spark):
         6: ("Jalan Eru", "Kezu"),
         7: (None, None),
         8: (None, None),
+        9: ("Jalan Eru No 5, Unit 12A", "Kezu"),
+        10: ("Jalan Eru No 5, Unit 30F", "Kezu"),
+        11: ("Jl. Sena 12", "Kezu"),
+        12: ("Orla Tower, Jalan Sena No. 12", "Kezu"),
     }
     rows = [{"customer_id": key, "address": a, "city": city} for key, (a, city) in homes.items()]
     found = parts.households(table_of(spark, CUSTOMER_ADDRESSES, *rows))
-    assert_rows(found, [(1, 1, 2), (2, 1, 2), *[(key, key, 1) for key in range(3, 9)]])
+    alone = [(key, key, 1) for key in range(3, 11)]
+    assert_rows(found, [(1, 1, 2), (2, 1, 2), *alone, (11, 11, 2), (12, 11, 2)])
