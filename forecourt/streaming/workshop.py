@@ -29,8 +29,8 @@ _FEW_STORES = 8
 def follow_workshop_load(runner: Runner, visits: DataFrame, window_days: int = 7) -> StreamingQuery:
     """Keep `workshop_load` current: visits entered per service type, in a window from each day.
 
-    The state is one count per day and type, for which a few stores are enough. Those counts are
-    spread over the windows, and not the visits, which would each be copied `window_days` times.
+    The state is one count per day and type, so it gets a few stores unless the runner says how many.
+    Those counts are spread over the windows; visits would each be copied `window_days` times.
     """
     load = runner.warehouse.table(WORKSHOP_LOAD).ensure(
         "window_start date, service_type string, visits bigint, backdated bigint"
@@ -53,7 +53,7 @@ def follow_workshop_load(runner: Runner, visits: DataFrame, window_days: int = 7
             .agg(F.sum("visits").alias("visits"), F.sum("backdated").alias("backdated"))
         )
 
-    runner = replace(runner, state_partitions=_FEW_STORES)
+    runner = replace(runner, state_partitions=runner.state_partitions or _FEW_STORES)
     return runner.start(WORKSHOP_LOAD, per_day, write, "complete")
 
 
