@@ -21,6 +21,8 @@ WIDTH = 16
 
 _CLASSES = 16
 _ROWS_PER_BATCH = 512
+# Training starts with small batches, so that even a small corpus gives many steps.
+_BATCH_GROWTH = 4
 # Weights and attention scores stay within these, so exponentials need no shift to stay finite.
 _LARGEST_WEIGHT = 4.0
 _LARGEST_SCORE = 40.0
@@ -50,11 +52,14 @@ class Windows:
         earlier[offsets[:-1]] = -1
         return cls(np.hstack([earlier, current]), targets.reshape(-1, STRIDE), offsets)
 
-    def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Inputs and targets of the rows in this order, a batch at a time."""
-        for start in range(0, len(order), _ROWS_PER_BATCH):
-            rows = order[start : start + _ROWS_PER_BATCH]
+    def batches(
+        self, order: np.ndarray, size: int = _ROWS_PER_BATCH
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Inputs and targets of the rows in this order, in batches that grow from `size` rows."""
+        while len(order):
+            rows, order = np.split(order, [min(size, _ROWS_PER_BATCH)])
             yield self.inputs.take(rows, axis=0), self.targets.take(rows, axis=0)
+            size += _BATCH_GROWTH
 
 
 def _softmax_choice(
@@ -206,7 +211,7 @@ class Trainer:
     def learn(self, windows: Windows) -> None:
         """One pass over all the windows, in shuffled order."""
         order = np.random.default_rng(self.steps).permutation(len(windows.targets))
-        for inputs, targets in windows.batches(order):
+        for inputs, targets in windows.batches(order, _BATCH_GROWTH * (self.steps + 4)):
             self.network.log_likelihoods(self.parameters, inputs, targets, self._gradient)
             self.steps, self.rows = self.steps + 1, self.rows + len(targets)
             self._mean += 0.1 * (self._gradient - self._mean + 1e-20)

@@ -13,7 +13,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _UNUSUAL = re.compile(r"[0-9@_]|[(\[]at[)\]]")
 _WORD = re.compile(r"[^ \t-\r]+")
-_CORE = re.compile(r"[(+]?\w(?:.*\w)?", re.DOTALL)
+_CORE = re.compile(r"(?:[(+](?=[0-9]))?\w(?:.*\w)?", re.DOTALL)
 _DIGIT_GROUP = re.compile(r"[(+]?[0-9][0-9()/-]*")
 _SHORTEST_CANDIDATE = 6
 

@@ -64,12 +64,14 @@ TEMPLATES = {
     ],
     "CC-BY": [
         "Licensed under CC BY 4.0.",
+        "Licensed under a Creative Commons Attribution License",
         "SPDX-License-Identifier: CC-BY-4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Distributed under the terms of the Creative Commons Attribution License",
     ],
     "CC-BY-SA": [
         "Licensed under CC BY-SA 4.0.",
+        "Licensed under a Creative Commons Attribution-ShareAlike License",
         "SPDX-License-Identifier: CC-BY-SA-4.0",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International"
         " License.",
@@ -79,11 +81,13 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-NC-SA 4.0.",
         "Licensed under CC BY-NC-ND 4.0.",
+        "Licensed under a Creative Commons Attribution-NonCommercial License",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International"
         " License.",
     ],
     "CC-BY-ND": [
         "Licensed under CC BY-ND 4.0.",
+        "Licensed under a Creative Commons Attribution-NoDerivatives License",
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International"
         " License.",
     ],

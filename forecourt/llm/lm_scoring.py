@@ -204,7 +204,7 @@ def _score_blocks(docs: DataFrame, model: TextModel) -> DataFrame:
         places = reader.places(words)
         pieces, offsets = reader.pieces(words, places)
         nats = network.score(parameters, reader.windows(pieces, offsets))
-        nats += list_sums(reader.log_shares.take(pieces), offsets)
+        nats += list_sums(reader.log_shares.take(pieces), offsets) + reader.log_shares[-1]
         logs = np.append(np.log10(reader.lexicon["count"].to_numpy() + _ADDED_COUNT), 0)[places]
         missing = (places < 0)[words.ids]
         cuts = offsets_of(missing)[words.offsets]

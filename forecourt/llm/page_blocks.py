@@ -122,7 +122,7 @@ class _BlockParser(HTMLParser):
             self.handle_data(" ")
         elif tag in _INLINE:
             self.in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
-        elif tag in _UNSEEN or self.element.unseen:
+        elif tag in _UNSEEN or not _UNSEEN.isdisjoint(self.element.tags):
             if tag not in _VOID:
                 self._push(tag, {})
         else:
