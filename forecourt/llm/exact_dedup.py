@@ -17,12 +17,12 @@ from forecourt.llm.arrays import run_offsets
 from forecourt.llm.quotient_filter import QuotientFilter
 from forecourt.llm.tables import hot_keys, salted_join, store
 from forecourt.llm.texts import id_and_text
-from forecourt.operators.joins import fits_broadcast
 from forecourt.session import materialize
 
 _ROWS_PER_SLICE = 500_000
 _BATCHES_PER_FILTER = 64
 _LEAST_SLICE_BITS = 5
+_SCREEN_WORDS = 1 << 20
 
 
 def _repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
@@ -55,6 +55,15 @@ def _repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
     return filters.groupBy("slice").applyInArrow(merge, "fingerprint bigint, rows bigint")
 
 
+def _screened(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Drop most texts whose fingerprint is not repeated, by a bitmap of fixed size, unshuffled."""
+    word = F.shiftright("fingerprint", 6) % _SCREEN_WORDS
+    bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
+    bitmap = repeated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return texts.join(F.broadcast(bitmap), marked, "left_semi")
+
+
 def find_copies(
     docs: DataFrame,
     *,
@@ -78,19 +87,15 @@ def find_copies(
     digest = F.sha2("text", 256).alias("text_sha256")
     digests = store(texts.select("doc_id", "fingerprint", digest), "digests")
     repeated = materialize(_repeated_fingerprints(digests.select("fingerprint"), fingerprint_bits))
-    hot, few = hot_keys(repeated, "fingerprint", "rows"), fits_broadcast(repeated)
-
-    def counted(rows: DataFrame, how: str) -> DataFrame:
-        if few:
-            return rows.join(F.broadcast(repeated), "fingerprint", how)
-        return salted_join(rows, repeated, ["fingerprint"], hot, how)
+    hot = hot_keys(repeated, "fingerprint", "rows")
 
-    suspects = store(counted(texts, "inner").drop("rows"), "suspected-copies")
+    suspects = salted_join(_screened(texts, repeated), repeated, ["fingerprint"], hot)
+    suspects = store(suspects.drop("rows"), "suspected-copies")
     groups = suspects.groupBy("fingerprint", "text").agg(
         keep("doc_id").alias("keep_id"), F.count("*").alias("group_size"), digest
     )
     verified = salted_join(suspects, groups, ["fingerprint", "text"], hot)
-    alone = counted(digests, "left").where(F.isnull("rows"))
+    alone = salted_join(digests, repeated, ["fingerprint"], hot, "left").where(F.isnull("rows"))
     alone = alone.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
     kept = F.equal_null("doc_id", "keep_id").alias("kept")
     columns = ["doc_id", "keep_id", "group_size", kept, "text_sha256"]
