@@ -1,19 +1,25 @@
 """Keeping one current address per customer."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.operators.columns import stamp, strip_strings
 from forecourt.operators.duplicates import keep_first, keep_last
+from forecourt.operators.joins import fits_broadcast
 from forecourt.operators.upsert import new_rows, upsert
 from forecourt.schemas import ADDRESS_PARTS, CUSTOMER_ADDRESSES
+from forecourt.session import materialize
 from forecourt.sources.warehouse import Batch, Table, Warehouse
 
 # A row's place in the address feed. It decides which row is newer; the row's own times do not.
 FEED_ORDER = ("drop_date", "line_no")
 
+# Every writer notes that place beside an address, in columns that the table does not show.
+FEED_POSITION = "drop_date date, line_no bigint"
+
 
 def open_addresses(warehouse: Warehouse, initial: DataFrame | None = None) -> Table:
     """The warehouse's address table. If it is absent it is created, empty or from `initial`."""
@@ -33,6 +39,44 @@ def latest_updates(updates: DataFrame, per: Sequence[str] = ("customer_id",)) ->
     return strip_strings(keep_last(_keyed(updates), per, FEED_ORDER), ADDRESS_PARTS)
 
 
+def merge_addresses(
+    table: Table,
+    batch: DataFrame,
+    batches: Iterable[Batch] = (),
+    *,
+    supplied_when: Mapping[str, str] | None = None,
+    only_if_newer: bool = False,
+) -> DataFrame:
+    """Upsert a row per customer; return the table as written, with the `action` taken on each row.
+
+    One scan of the two key columns finds the highest id and the files that hold the batch's
+    customers. Only those files are read in full and rewritten. With `only_if_newer`, an address gives
+    way only to a row that stands later in the feed than the one that supplied it.
+    """
+    batch = materialize(batch)
+    small = fits_broadcast(batch)
+    offered = batch.select("customer_id", F.lit(True).alias("offered"))
+    stored = table.per_file(
+        lambda rows: rows.join(F.broadcast(offered) if small else offered, "customer_id", "left"),
+        F.count("offered"),
+        F.zeroifnull(F.max("id")),
+    )
+    touched = table.due_for_rewrite(name for name, (_, hits, _) in stored.items() if hits)
+    merged = upsert(
+        table.read_files(touched, FEED_POSITION),
+        batch,
+        "customer_id",
+        supplied_when=supplied_when,
+        newer_by=FEED_ORDER if only_if_newer else (),
+        highest_id=max((highest for *_, highest in stored.values()), default=0),
+        batch_is_small=small,
+    )
+    written = table.rewrite(touched, merged, batches)
+    untouched = table.read_files(set(table.version.folders) - set(written))
+    kept = untouched.withColumn("action", F.lit("KEPT"))
+    return kept.union(table.read_files(written, "action string"))
+
+
 def merge_updates(
     table: Table, updates: DataFrame, run_time: datetime, batches: Sequence[Batch] = ()
 ) -> DataFrame:
@@ -40,10 +84,7 @@ def merge_updates(
 
     Merging the same rows again changes nothing, and a failure leaves the table as it was.
     """
-    batch = stamp(latest_updates(updates).drop(*FEED_ORDER), "ingested_at", run_time)
-    merged = upsert(table.read(), batch, "customer_id")
-    table.replace(merged.drop("action"), batches)
-    return merged
+    return merge_addresses(table, stamp(latest_updates(updates), "ingested_at", run_time), batches)
 
 
 def append_first_addresses(table: Table, updates: DataFrame) -> None:
@@ -52,4 +93,5 @@ def append_first_addresses(table: Table, updates: DataFrame) -> None:
     Ids continue the table's in feed order. Stored rows are neither changed nor rewritten.
     """
     first = keep_first(_keyed(updates), ["customer_id"], FEED_ORDER)
-    table.append(new_rows(table.read(), first, "customer_id", FEED_ORDER).drop(*FEED_ORDER))
+    unknown = new_rows(table.read(), first, "customer_id", FEED_ORDER)
+    table.rewrite([], unknown.withColumn("ingested_at", F.lit(None)))

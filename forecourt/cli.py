@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
 from forecourt.catalog import QUERIES
+from forecourt.incremental.sync import sync_tables
 from forecourt.incremental.warehouse import SUMMARIES, apply_batch
 from forecourt.ingest import loading
 from forecourt.ingest.inbox import Inbox
@@ -20,7 +21,7 @@ from forecourt.plans.bootstrap import load_source_tables
 from forecourt.plans.cleaning import refresh_clean_tables
 from forecourt.plans.daily import run_day
 from forecourt.plans.marts import ServiceTables, marts_from_clean
-from forecourt.plans.publishing import MARTS, Mode, publish_marts
+from forecourt.plans.publishing import MARTS, Mode, publish_marts, publish_to_database
 from forecourt.session import build_session
 from forecourt.sources import Source
 from forecourt.sources.database import Database
@@ -60,7 +61,8 @@ class Run:
         """The database at `--jdbc-url`."""
         login = {"user": self.options.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
         given = {name: value for name, value in login.items() if value}
-        return Database(self.spark, self.options.jdbc_url, given)
+        splits = [*self.options.split_by, *Database.split_columns]
+        return Database(self.spark, self.options.jdbc_url, given, self.options.connections, splits)
 
     @property
     def source(self) -> Source:
@@ -94,6 +96,13 @@ def ingest(run: Run) -> bool:
     return True
 
 
+def ingest_database(run: Run) -> bool:
+    """Load one address file into a database's address table, changing only its customers."""
+    day, path = run.options.date, run.options.file
+    loading.load_day(run.inbox, run.database, run.now(), day=day, path=path)
+    return True
+
+
 def backlog(run: Run) -> bool:
     """Load every waiting address file in date order."""
     reports = loading.load_backlog(run.inbox, run.warehouse, run.now())
@@ -140,6 +149,20 @@ def publish(run: Run) -> bool:
     return all(r.published for r in publish_marts(run.warehouse, candidates, [run.options.mode]))
 
 
+def publish_database(run: Run) -> bool:
+    """Refresh both marts in a database, from its own clean tables or those of --clean-in."""
+    database, folder = run.database, run.options.clean_in
+    source = Warehouse(run.spark, folder) if folder else database
+    outcomes = publish_to_database(source, database, run.now(), run.options.mode)
+    return all(outcome.published for outcome in outcomes)
+
+
+def sync(run: Run) -> bool:
+    """Append to the warehouse the sales and visits newly entered in a database."""
+    sync_tables(run.database, run.warehouse)
+    return True
+
+
 def daily(run: Run) -> bool:
     """Ingest, clean and publish. Give the same --run-time again to resume a stopped run."""
     outcomes = run_day(run.source, run.inbox, run.warehouse, run.now(), run.options.mode)
@@ -155,9 +178,13 @@ def update(run: Run) -> bool:
 
 
 def export(run: Run) -> bool:
-    """Copy warehouse tables, by default the marts, into a database."""
-    names = run.options.tables or [mart.name for mart in MARTS]
-    run.database.replace_all({name: run.warehouse.read(name) for name in names})
+    """Copy warehouse tables, by default the marts, into a database; existing ones keep their keys."""
+    names, database = run.options.tables or [mart.name for mart in MARTS], run.database
+    tables = {name: run.warehouse.read(name) for name in names}
+    existing = {name: tables.pop(name) for name in list(tables) if database.exists(name)}
+    if tables:
+        database.replace_all(tables)
+    database.refill_all(existing)
     return True
 
 
@@ -224,6 +251,9 @@ _ARGUMENTS = {
     "--data": {"help": "read the raw tables from this folder of <table>.parquet"},
     "--jdbc-url": {"help": "read the raw tables from this database"},
     "--jdbc-user": {"help": f"the database user; the password is taken from ${PASSWORD_VARIABLE}"},
+    "--connections": {"type": int, "default": Database.connections, "help": "tasks per table"},
+    "--split-by": {"action": "append", "default": [], "help": "read in ranges of this column"},
+    "--clean-in": {"help": "the warehouse that holds the clean tables"},
     "--processed": {"help": "where loaded files go (default: `processed` beside incoming)"},
     "--separator": {"help": "the cell separator (default: ';' if the header has one, else ',')"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks inside quoted cells"},
@@ -235,21 +265,25 @@ _ARGUMENTS = {
     "--keep-in": {"help": "the warehouse for tables that the query writes"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the run's time (default: now)"},
 }
-_SOURCE = ("--data", "--jdbc-url", "--jdbc-user")
+_JDBC = ("--jdbc-user", "--connections", "--split-by")
+_SOURCE = ("--data", "--jdbc-url", *_JDBC)
 _INBOX = ("incoming", "--processed", "--separator", "--multi-line")
 _COMMANDS = {
     bootstrap: ("warehouse", *_SOURCE),
     ingest: ("warehouse", *_INBOX, "--date", "--file", "--run-time"),
+    ingest_database: ("jdbc_url", *_INBOX, *_JDBC, "--date", "--file", "--run-time"),
     backlog: ("warehouse", *_INBOX, "--run-time"),
     validate: _INBOX,
     salvage: ("warehouse", *_INBOX),
     watch: ("warehouse", *_INBOX, "--every", "--run-time"),
     clean: ("warehouse", *_SOURCE, "--run-time"),
-    clean_database: ("jdbc_url", "--jdbc-user", "--run-time"),
+    clean_database: ("jdbc_url", *_JDBC, "--run-time"),
     publish: ("warehouse", "--mode", "--run-time"),
+    publish_database: ("jdbc_url", *_JDBC, "--clean-in", "--mode", "--run-time"),
+    sync: ("warehouse", "jdbc_url", *_JDBC),
     daily: ("warehouse", *_INBOX, *_SOURCE, "--mode", "--run-time"),
     update: ("warehouse", "batch", "--mode", "--run-time"),
-    export: ("warehouse", "jdbc_url", "tables", "--jdbc-user"),
+    export: ("warehouse", "jdbc_url", "tables", *_JDBC),
     stream: ("job", "warehouse", "feed", *_SOURCE, "--every", "--run-time"),
     query: ("name", "folder", "--out", "--keep-in", "--run-time"),
     queries: (),

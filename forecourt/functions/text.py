@@ -55,7 +55,7 @@ def upper_trim(text: Column | str) -> Column:
 
 
 def fold_spelling(text: Column) -> Column:
-    """The form in which the marts compare text: without case and accents, while spaces count.
+    """The form in which large tables compare text: without case and accents, while spaces count.
 
     This stands in for the collation UNICODE_CI_AI as a plain key that is computed once per row.
     Grouping or joining on collated text calls ICU for every hash and every comparison of a sort,
@@ -74,6 +74,11 @@ def collated(collation: str) -> Fold:
     return lambda text: F.collate(text, collation)
 
 
+def unpadded(fold: Fold) -> Fold:
+    """Compares text as `fold` does, but without its trailing spaces."""
+    return lambda text: fold(F.rtrim(text))
+
+
 def words(text: Column | str) -> Column:
     """The upper-cased words of a text, split at white space; punctuation stays on its word."""
     return F.regexp_extract_all(F.upper(text), F.lit(f"[^{SPACE_CLASS}]+"), 0)

@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from forecourt.addresses.merging import merge_updates, open_addresses
 from forecourt.defaults import CUTOVER, RUN_TIME
 from forecourt.functions.dates import wall_clock
-from forecourt.incremental.sales import append_sales, update_sales_mart
+from forecourt.incremental.sales import BY_MONTH, append_sales, update_sales_mart
 from forecourt.incremental.service import update_service_mart, update_visits
 from forecourt.operators.columns import stamp
 from forecourt.plans import cleaning, marts
-from forecourt.schemas import AFTER_SALES_CLEAN, SALES_CLEAN, SALES_SUMMARY, SERVICE_SUMMARY
+from forecourt.schemas import (
+    AFTER_SALES_CLEAN,
+    SALES_CLEAN,
+    SALES_SUMMARY,
+    SERVICE_SUMMARY,
+    SERVICE_TALLIES,
+)
 from forecourt.sources.extract import Extract
 from forecourt.sources.warehouse import Batch, Warehouse
 
@@ -44,7 +50,8 @@ def incremental_clean_sales(
     history, new = _split(Extract(spark, data_dir).sales, cutover)
     table = Warehouse(spark, warehouse_dir).table(SALES_CLEAN)
     if not table.exists:
-        table.replace(stamp(cleaning.flag_sales(history), "cleaned_at", cutover))
+        flagged = stamp(cleaning.flag_sales(history), "cleaned_at", cutover)
+        table.replace(flagged, partition_by=BY_MONTH)
     return append_sales(table, new, _batch(cutover), run_time)
 
 
@@ -98,21 +105,23 @@ def incremental_aftersales_summary(
     extract = Extract(spark, data_dir)
     old_visits, new_visits = _split(extract.visits, cutover)
     old_sales, new_sales = _split(extract.sales, cutover)
-    raw = marts.ServiceTables.of(extract)
     warehouse = Warehouse(spark, warehouse_dir)
-    mart = warehouse.table(SERVICE_SUMMARY)
+    mart, tallies = warehouse.table(SERVICE_SUMMARY), warehouse.table(SERVICE_TALLIES)
+    if not tallies.exists:
+        tallies.replace(marts.tally_visits(old_visits))
     if not mart.exists:
-        groups = marts.service_groups(raw._replace(visits=old_visits, sales=old_sales))
-        mart.replace(marts.service_mart(groups, cutover), partition_by="periode")
+        contacts = marts.contacts_of(extract.customers, extract.addresses)
+        named = marts.with_contacts(marts.sold_here(tallies.read(), old_sales), contacts)
+        mart.replace(marts.service_mart(marts.add_up_visits(named), cutover), partition_by="periode")
     addresses = open_addresses(warehouse, extract.addresses)
     if not addresses.has_applied(_batch(cutover)):
         merge_updates(addresses, extract.address_updates, run_time, [_batch(cutover)])
     return update_service_mart(
         mart,
-        raw._replace(addresses=addresses.read()),
+        tallies,
+        marts.ServiceTables(new_visits, extract.sales, extract.customers, addresses.read()),
         _batch(cutover),
         run_time,
-        new_visits=new_visits,
         new_sales=new_sales,
         changed_customers=extract.address_updates,
     )

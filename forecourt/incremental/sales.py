@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.columns import stamp, union_all
-from forecourt.operators.joins import flag_exists
+from forecourt.operators.joins import batch_keys, flag_exists, lookup
 from forecourt.plans.cleaning import SALE_KEY, counted_sales, flag_sales
 from forecourt.plans.marts import add_up_revenue, monthly_revenue
 from forecourt.session import materialize
 from forecourt.sources.warehouse import Batch, Table
 
+# How the clean sales table is laid out for updates.
+BY_MONTH = "date_format(invoice_date, 'yyyy-MM')"
 
-def _on_same_days(history: DataFrame, new_sales: DataFrame) -> DataFrame:
-    """The only history that new sales can duplicate: that of their invoice dates.
 
-    The dates are few, and as constants they filter history in the scan, before any shuffle.
-    """
-    days = new_sales.select(F.col("invoice_date").cast("string")).distinct().collect()
-    dates = ", ".join(f"DATE '{day}'" for (day,) in days if day)
-    same_day = F.expr(f"invoice_date IN ({dates or 'NULL'})")
-    some_undated = any(day is None for (day,) in days)
-    return history.where(same_day | (F.isnull("invoice_date") & some_undated))
+def same_months(table: Table, new_sales: DataFrame) -> DataFrame:
+    """The clean sales of the months that new ones fall in; no other file is opened."""
+    return table.partitioned_by(BY_MONTH).read(table.partitions_of(new_sales))
+
+
+def _on_same_days(history: DataFrame, new_sales: DataFrame) -> DataFrame:
+    """The only history that new sales can duplicate, picked out before any shuffle."""
+    days = batch_keys(new_sales, ["invoice_date"])
+    return lookup(history, days, ["invoice_date"], "left_semi", match_nulls=True)
 
 
 def append_sales(
@@ -35,7 +37,7 @@ def append_sales(
     """
     if table.has_applied(batch):
         new_sales = new_sales.limit(0)
-    history = _on_same_days(table.read(), new_sales)
+    history = _on_same_days(same_months(table, new_sales), new_sales)
     appended = materialize(
         flag_exists(flag_sales(new_sales), history, SALE_KEY, "seen_in_history").withColumn(
             "is_duplicate", F.col("is_duplicate") | F.col("seen_in_history")

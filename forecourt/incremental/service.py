@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import year_period
 from forecourt.functions.text import fold_spelling
 from forecourt.operators.columns import stamp, union_all
 from forecourt.operators.duplicates import row_changes
-from forecourt.operators.joins import batch_keys, fits_broadcast, lookup
+from forecourt.operators.joins import batch_keys, lookup
+from forecourt.plans import marts
 from forecourt.plans.cleaning import flag_visits
-from forecourt.plans.marts import ServiceTables, service_groups, service_mart
 from forecourt.session import materialize
 from forecourt.sources.warehouse import Batch, Table
 
@@ -44,49 +43,48 @@ def update_visits(
     return settled.unionByName(checked)
 
 
-def _with_year(visits: DataFrame) -> DataFrame:
-    return visits.withColumn("periode", year_period("service_date"))
-
-
 def _affected_vehicle_years(
-    visits: DataFrame, new_visits: DataFrame, new_sales: DataFrame, changed_customers: DataFrame
+    tallies: DataFrame, new_tallies: DataFrame, new_sales: DataFrame, changed_customers: DataFrame
 ) -> DataFrame:
     """The mart keys that a new visit, a newly sold VIN or a changed customer can alter."""
-    sold, changed = batch_keys(new_sales, ["vin"]), batch_keys(changed_customers, ["customer_id"])
-    newly_sold = lookup(visits, sold, ["vin"], "left_semi", match_nulls=True)
-    moved = lookup(visits, changed, ["customer_id"], "left_semi")
-    touched = _with_year(union_all([new_visits, newly_sold, moved]))
-    return materialize(touched.select(*_MART_KEY).distinct())
+    sold = batch_keys(new_sales, ["vin"]).withColumn("sold", F.lit(True))
+    changed = batch_keys(changed_customers, ["customer_id"]).withColumn("changed", F.lit(True))
+    marked = lookup(lookup(tallies, sold, ["vin"], match_nulls=True), changed, ["customer_id"])
+    return batch_keys(union_all([new_tallies, marked.where("sold OR changed")]), _MART_KEY)
 
 
 def update_service_mart(
     mart: Table,
-    current: ServiceTables,
+    tallies: Table,
+    tables: marts.ServiceTables,
     batch: Batch,
     run_time: datetime,
     *,
-    new_visits: DataFrame,
     new_sales: DataFrame,
     changed_customers: DataFrame,
 ) -> DataFrame:
     """Work out again the stored mart's rows for the vehicle-years that a batch can alter.
 
-    `current` is the raw tables with the batch in them, and `changed_customers` has the
-    `customer_id` of everyone with a new name or address. Returns the rows that were REMOVED
-    from or ADDED to the mart; an altered row is both.
+    `tables` has only the batch's visits, which are added to the stored `tallies` of all earlier ones.
+    Its other tables are whole, with the batch in them. `changed_customers` has the `customer_id` of
+    everyone with a new name or address. Only the mart's files with an affected row are rewritten.
+
+    Returns the rows that were REMOVED from or ADDED to the mart; an altered row is both.
     """
     if mart.has_applied(batch):
         nothing = mart.read().drop("updated_at").limit(0)
         return row_changes(nothing, nothing)
-    affected = _affected_vehicle_years(current.visits, new_visits, new_sales, changed_customers)
-    keys = F.broadcast(affected) if fits_broadcast(affected) else affected
+    new_tallies = materialize(marts.tally_visits(tables.visits))
+    tallies.append(new_tallies, [batch])
+    keys = _affected_vehicle_years(tallies.read(), new_tallies, new_sales, changed_customers)
 
-    def matching(rows: DataFrame, how: str) -> DataFrame:
+    def affected(rows: DataFrame, how: str = "left_semi") -> DataFrame:
         return lookup(rows, keys, _MART_KEY, how, match_nulls=True, fold=fold_spelling)
 
-    visits = matching(_with_year(current.visits), "left_semi")
-    rebuilt = materialize(service_mart(service_groups(current._replace(visits=visits)), run_time))
-    years = mart.partitioned_by("periode").partitions_of(affected)
-    stored = mart.read(years)
-    mart.append(matching(stored, "left_anti").unionByName(rebuilt), [batch], replacing=years)
-    return row_changes(matching(stored, "left_semi").drop("updated_at"), rebuilt.drop("updated_at"))
+    counted = marts.sold_here(affected(tallies.read()), tables.sales)
+    named = marts.with_contacts(counted, marts.contacts_of(tables.customers, tables.addresses))
+    rebuilt = materialize(marts.service_mart(marts.add_up_visits(named), run_time))
+    touched = mart.due_for_rewrite(mart.per_file(affected))
+    stored = mart.read_files(touched)
+    mart.rewrite(touched, affected(stored, "left_anti").unionByName(rebuilt), [batch])
+    return row_changes(affected(stored).drop("updated_at"), rebuilt.drop("updated_at"))

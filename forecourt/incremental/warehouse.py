@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.addresses.merging import merge_updates, open_addresses
-from forecourt.incremental.sales import append_sales, update_sales_mart
+from forecourt.incremental.sales import append_sales, same_months, update_sales_mart
 from forecourt.incremental.service import update_service_mart, update_visits
 from forecourt.plans.cleaning import CLEAN_TABLES, clean_rows
-from forecourt.plans.marts import ServiceTables, marts_from_clean
+from forecourt.plans.marts import ServiceTables, marts_from_clean, tally_visits
 from forecourt.sources.extract import Extract
 from forecourt.sources.warehouse import Batch, Table, Warehouse
 
@@ -33,8 +33,10 @@ def _input_versions(warehouse: Warehouse) -> list[Batch]:
 def _rebuild_stale_summaries(warehouse: Warehouse, run_time: datetime) -> None:
     """Rebuild summaries that are absent, or whose inputs another job has changed since."""
     versions = _input_versions(warehouse)
-    for mart, rows in marts_from_clean(warehouse, run_time).items():
-        summary = warehouse.table(SUMMARIES[mart])
+    rebuilt = {SUMMARIES[mart]: rows for mart, rows in marts_from_clean(warehouse, run_time).items()}
+    rebuilt[schemas.SERVICE_TALLIES] = tally_visits(warehouse.read(schemas.AFTER_SALES_CLEAN))
+    for name, rows in rebuilt.items():
+        summary = warehouse.table(name)
         if not all(map(summary.has_applied, versions)):
             summary.replace(rows, versions, partition_by="periode")
 
@@ -65,11 +67,12 @@ def apply_batch(warehouse: Warehouse, new: Extract, batch: Batch, run_time: date
     if first_attempt:
         _rebuild_stale_summaries(warehouse, run_time)
     revenue, service = map(warehouse.table, SUMMARIES.values())
+    tallies = warehouse.table(schemas.SERVICE_TALLIES)
 
     _append_raw_rows(warehouse, new, batch)
     _append_registrations(customers, clean_rows(new, schemas.CUSTOMERS_CLEAN, run_time), batch)
     # The summary goes first, because it needs the clean sales as they were without the batch.
-    update_sales_mart(revenue, sales.read(), new.sales, batch, run_time)
+    update_sales_mart(revenue, same_months(sales, new.sales), new.sales, batch, run_time)
     append_sales(sales, new.sales, batch, run_time)
     update_visits(visits, new.visits, sales.read(), batch, run_time)
     if not addresses.has_applied(batch):
@@ -77,14 +80,14 @@ def apply_batch(warehouse: Warehouse, new: Extract, batch: Batch, run_time: date
     registered = new.customers.select(F.col("id").alias("customer_id"))
     update_service_mart(
         service,
-        ServiceTables(visits.read(), sales.read(), customers.read(), addresses.read()),
+        tallies,
+        ServiceTables(new.visits, sales.read(), customers.read(), addresses.read()),
         batch,
         run_time,
-        new_visits=new.visits,
         new_sales=new.sales,
         changed_customers=registered.union(new.address_updates.select("customer_id")),
     )
     if first_attempt:
-        for summary in (revenue, service):
+        for summary in (revenue, service, tallies):
             summary.publish(summary.version, _input_versions(warehouse))
     log.info("Applied %s to %s", batch.name, warehouse.root)

@@ -49,7 +49,7 @@ def learn_prices(counted: DataFrame, cutoff: date) -> PriceModel:
     changes = months.withColumn("change", F.try_divide(rise, span))
     (drift,) = changes.agg(F.zeroifnull(F.percentile("change", 0.5, n))).first()
     level = F.zeroifnull(F.percentile(log_price - drift * years, 0.5, n)).alias("level")
-    levels = broadcast_if_small(group_spellings(months, [], ["line"], [level]))
+    levels = broadcast_if_small(group_spellings(months, [], {"line": fold_spelling}, [level]))
     return PriceModel(cutoff, levels, months.agg(level).first().level, drift)
 
 

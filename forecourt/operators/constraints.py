@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import Fold, fold_spelling
 from forecourt.operators.columns import text_columns, union_all
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import broadcast_if_small, lookup
 from forecourt.schemas import TableSpec
 
 
@@ -71,5 +71,5 @@ def label_violations(frame: DataFrame, spec: TableSpec, fold: Fold = fold_spelli
         .when(F.isnotnull("_copies"), "REPEATED_KEY")
         .when(too_long(spec), "TOO_LONG")
     )
-    marked = lookup(keyed, copies.where(F.col("_copies") > 1), list(compared))
+    marked = lookup(keyed, broadcast_if_small(copies.where(F.col("_copies") > 1)), list(compared))
     return marked.withColumn("reason", reason).drop("_copies", *compared)

@@ -1,27 +1,23 @@
 """Grouping by text that is spelled in several ways."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import Fold, fold_spelling
+from forecourt.functions.text import Fold
 
 
 def group_spellings(
-    frame: DataFrame,
-    keys: Sequence[str],
-    texts: Sequence[str],
-    aggregates: Sequence[Column],
-    fold: Fold = fold_spelling,
+    frame: DataFrame, keys: Sequence[str], texts: Mapping[str, Fold], aggregates: Sequence[Column]
 ) -> DataFrame:
-    """Aggregate by `keys` exactly and by `texts` in folded form.
+    """Aggregate by `keys` exactly and by each of the `texts` in its folded form.
 
     Each text comes out in its group's least spelling by code point, so the result does not depend
     on row order and can be grouped again with further rows. Keeping the least text makes Spark
     sort, so aggregate on the exact spellings first, and name the most varied text first.
     """
-    folded = [fold(F.col(name)).alias(f"_folded_{name}") for name in texts]
+    folded = [fold(F.col(name)).alias(f"_folded_{name}") for name, fold in texts.items()]
     spellings = [F.min(name).alias(name) for name in texts]
     grouped = frame.groupBy(*folded, *keys).agg(*spellings, *aggregates)
     return grouped.drop(*[f"_folded_{name}" for name in texts])

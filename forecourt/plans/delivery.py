@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import broadcast_if_small, lookup
 from forecourt.operators.ranking import number_rows, running_totals
+from forecourt.plans.marts import MODEL_COLLATION
 from forecourt.session import materialize
 from forecourt.sources.files import literal_path
 
 
-def sales_report(mart: DataFrame, collation: str = "UNICODE_CI_AI") -> DataFrame:
+def sales_report(mart: DataFrame, collation: str = MODEL_COLLATION) -> DataFrame:
     """The sales mart by month, class (as text) and model, numbered in `sort_rank`."""
     rows = mart.select("periode", "class", "model", "total")
     order = ["periode", "class", F.collate("model", collation), "model"]
@@ -26,7 +27,7 @@ def service_report(mart: DataFrame) -> DataFrame:
     ranks = reached.select(*tie, (F.col("reached") - F.col("count") + 1).alias("sort_rank"))
     # Much of the report shares one rank; the further sort columns let Spark split it over files.
     return (
-        lookup(rows, ranks, tie, match_nulls=True)
+        lookup(rows, broadcast_if_small(ranks), tie, match_nulls=True)
         .select("sort_rank", *rows.columns)
         .orderBy("sort_rank", "vin", "customer_name", "address")
     )

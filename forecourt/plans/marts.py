@@ -15,7 +15,7 @@ from forecourt import schemas
 from forecourt.functions.aggregates import exact_sum, widen
 from forecourt.functions.dates import month_period, year_period
 from forecourt.functions.labels import price_class, service_priority
-from forecourt.functions.text import Fold, fold_spelling, join_nonblank
+from forecourt.functions.text import Fold, collated, fold_spelling, join_nonblank, unpadded
 from forecourt.operators.columns import stamp
 from forecourt.operators.grouping import group_spellings
 from forecourt.operators.joins import lookup
@@ -23,16 +23,20 @@ from forecourt.plans.cleaning import countable, counted_sales
 from forecourt.schemas import ADDRESS_PARTS
 from forecourt.sources import Source
 
+# The sales mart has few rows, so it can afford the very collation that its report is sorted by.
+MODEL_COLLATION = "UNICODE_CI_AI"
+_MODEL_FOLD = collated(MODEL_COLLATION)
+
 
 def add_up_revenue(
-    parts: DataFrame, amounts: Sequence[str] = ("total", "n_sales"), fold: Fold = fold_spelling
+    parts: DataFrame, amounts: Sequence[str] = ("total", "n_sales"), fold: Fold = _MODEL_FOLD
 ) -> DataFrame:
     """Add partial amounts up to one row per month, price class and model."""
     sums = [exact_sum(F.col(name)).alias(name) for name in amounts]
-    return group_spellings(parts, ["periode", "class"], ["model"], sums, fold)
+    return group_spellings(parts, ["periode", "class"], {"model": fold}, sums)
 
 
-def monthly_revenue(counted: DataFrame, fold: Fold = fold_spelling) -> DataFrame:
+def monthly_revenue(counted: DataFrame, fold: Fold = _MODEL_FOLD) -> DataFrame:
     """The `total` and `n_sales` of counted sales per month, price class and model.
 
     Each sale is classed by its own price. Null dates and models form groups of their own.
@@ -45,7 +49,7 @@ def monthly_revenue(counted: DataFrame, fold: Fold = fold_spelling) -> DataFrame
     return add_up_revenue(named, fold=fold)
 
 
-def sales_mart(counted: DataFrame, run_time: datetime, fold: Fold = fold_spelling) -> DataFrame:
+def sales_mart(counted: DataFrame, run_time: datetime, fold: Fold = _MODEL_FOLD) -> DataFrame:
     """The rows of the sales mart."""
     return stamp(monthly_revenue(counted, fold).drop("n_sales"), "updated_at", run_time)
 
@@ -57,23 +61,39 @@ def tally_visits(visits: DataFrame) -> DataFrame:
     )
 
 
+def sold_vins(sales: DataFrame) -> DataFrame:
+    """Each exact `vin` of sales once, null included."""
+    return sales.select("vin").distinct()
+
+
+def among(rows: DataFrame, vins: DataFrame) -> DataFrame:
+    """The rows whose VIN is one of the `sold_vins`."""
+    return lookup(rows, vins, ["vin"], "left_semi", match_nulls=True)
+
+
 def sold_here(rows: DataFrame, sales: DataFrame) -> DataFrame:
     """The rows whose exact VIN is in sales; a null VIN is if sales has one too."""
-    return lookup(rows, sales.select("vin").distinct(), ["vin"], "left_semi", match_nulls=True)
+    return among(rows, sold_vins(sales))
 
 
-def with_contacts(tallies: DataFrame, customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The tallies of known customers, with their name and current address in place of the id."""
+def contacts_of(customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each customer's name and current address."""
     names = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
-    contacts = names.join(addresses.select("customer_id", *ADDRESS_PARTS), "customer_id", "left")
+    return names.join(addresses.select("customer_id", *ADDRESS_PARTS), "customer_id", "left")
+
+
+def with_contacts(tallies: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The tallies of known customers, with their name and current address in place of the id."""
     return lookup(tallies, contacts, ["customer_id"], "inner").drop("customer_id")
 
 
-def add_up_visits(parts: DataFrame, fold: Fold = fold_spelling) -> DataFrame:
+def add_up_visits(
+    parts: DataFrame, fold: Fold = fold_spelling, vin_fold: Fold | None = None
+) -> DataFrame:
     """Add partial visit counts up to one row per year, VIN, name and untrimmed address."""
-    texts = ["vin", "customer_name", *ADDRESS_PARTS]
+    folds = {"vin": vin_fold or fold} | dict.fromkeys(["customer_name", *ADDRESS_PARTS], fold)
     visits = F.sum("count_service").alias("count_service")
-    return group_spellings(parts, ["periode"], texts, [visits], fold)
+    return group_spellings(parts, ["periode"], folds, [visits])
 
 
 def prioritize(groups: DataFrame, *extras: Column) -> DataFrame:
@@ -111,7 +131,7 @@ class ServiceTables(NamedTuple):
 def named_tallies(raw: ServiceTables) -> DataFrame:
     """The tallies that count in the mart, each with the customer who was on the tickets."""
     tallies = sold_here(tally_visits(raw.visits), raw.sales)
-    return with_contacts(tallies, raw.customers, raw.addresses)
+    return with_contacts(tallies, contacts_of(raw.customers, raw.addresses))
 
 
 def service_groups(raw: ServiceTables, fold: Fold = fold_spelling) -> DataFrame:
@@ -133,14 +153,22 @@ def marts_from_raw(source: Source, run_time: datetime) -> dict[str, DataFrame]:
     }
 
 
-def marts_from_clean(store: Source, run_time: datetime) -> dict[str, DataFrame]:
-    """Both marts' rows by name, from the stored clean tables and addresses."""
+def marts_from_clean(
+    store: Source, run_time: datetime, *, padded_keys: bool = False
+) -> dict[str, DataFrame]:
+    """Both marts' rows by name, from the stored clean tables and addresses.
+
+    With `padded_keys`, models and VINs that differ only in trailing spaces are grouped together, as
+    the primary key of many a database demands.
+    """
+    model_fold, vin_fold = (unpadded(f) if padded_keys else f for f in (_MODEL_FOLD, fold_spelling))
+    counted = countable(store.read(schemas.SALES_CLEAN))
     tallies = with_contacts(
         tally_visits(store.read(schemas.AFTER_SALES_CLEAN).where("vin_in_sales")),
-        store.read(schemas.CUSTOMERS_CLEAN),
-        store.read(schemas.CUSTOMER_ADDRESSES.name),
+        contacts_of(store.read(schemas.CUSTOMERS_CLEAN), store.read(schemas.CUSTOMER_ADDRESSES.name)),
     )
+    groups = add_up_visits(tallies, vin_fold=vin_fold)
     return {
-        schemas.SALES_MART.name: sales_mart(countable(store.read(schemas.SALES_CLEAN)), run_time),
-        schemas.SERVICE_MART.name: service_mart(add_up_visits(tallies), run_time),
+        schemas.SALES_MART.name: sales_mart(counted, run_time, model_fold),
+        schemas.SERVICE_MART.name: service_mart(groups, run_time),
     }

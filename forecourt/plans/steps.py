@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.addresses.merging import FEED_ORDER, latest_updates
+from forecourt.addresses.merging import (
+    FEED_ORDER,
+    latest_updates,
+    merge_addresses,
+    open_addresses,
+)
 from forecourt.defaults import RUN_TIME
 from forecourt.functions import dates, labels, parsing, text
 from forecourt.operators import columns, joins, upsert
@@ -47,10 +52,10 @@ def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of merging only the staged texts: the stored times stay, and nothing is written."""
+    """The addresses after merging only the staged texts, so that the stored times stay."""
     extract = Extract(spark, data_dir)
     batch = latest_updates(extract.address_updates).select("customer_id", *ADDRESS_PARTS)
-    return upsert.upsert(extract.addresses, batch, "customer_id")
+    return merge_addresses(open_addresses(Warehouse(spark), extract.addresses), batch)
 
 
 def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +141,8 @@ def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_countable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales rows that count as revenue."""
-    return cleaning.original_sales(Extract(spark, data_dir).sales).dropna(subset="price_clean")
+    counted = cleaning.countable(flag_duplicates(spark, data_dir))
+    return counted.select(*cleaning.SALE_KEY, "vin", "price", "created_at")
 
 
 def month_period(spark: SparkSession, data_dir: str) -> DataFrame:

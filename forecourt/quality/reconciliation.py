@@ -10,7 +10,7 @@ from forecourt.functions.text import fold_spelling
 from forecourt.operators.grouping import group_spellings
 from forecourt.operators.joins import lookup
 from forecourt.plans.cleaning import SALE_KEY, flag_visits, price_sales
-from forecourt.plans.marts import ServiceTables, prioritize, sold_here, with_contacts
+from forecourt.plans.marts import ServiceTables, contacts_of, prioritize, sold_here, with_contacts
 
 
 def _sum_where(condition: Column, rows: Column) -> Column:
@@ -78,7 +78,7 @@ def key_conflicts(service_mart: DataFrame) -> DataFrame:
         F.col("mart_rows") > 1, "REPEATED_KEY"
     )
     return (
-        group_spellings(service_mart, ["periode"], ["vin"], totals)
+        group_spellings(service_mart, ["periode"], {"vin": fold_spelling}, totals)
         .select("periode", "vin", reason.alias("reason"), "mart_rows", "n_names", "count_service")
         .dropna(subset="reason")
         .withColumn("merged_priority", service_priority(F.col("count_service")))
@@ -107,4 +107,4 @@ def one_row_per_vehicle(raw: ServiceTables) -> DataFrame:
             F.sum("tickets").alias("count_service"),
         )
     )
-    return prioritize(with_contacts(vehicles, raw.customers, raw.addresses))
+    return prioritize(with_contacts(vehicles, contacts_of(raw.customers, raw.addresses)))

@@ -6,12 +6,18 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. Each key is unique and never null; lengths are in code points."""
+    """A table's declaration. Each key is unique and never null; lengths are in code points.
+
+    `required` are the further columns that are never null, and `codes` the texts that jobs make
+    themselves, which are short without any check.
+    """
 
     name: str
     ddl: str
     keys: tuple[tuple[str, ...], ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    required: tuple[str, ...] = ()
+    codes: tuple[str, ...] = ()
 
 
 ADDRESS_PARTS = ("address", "city", "province")
@@ -59,6 +65,8 @@ SALES_MART = TableSpec(
     "periode string, class string, model string, total bigint, updated_at timestamp_ntz",
     keys=(("periode", "class", "model"),),
     max_lengths={"model": 50},
+    required=("total", "updated_at"),
+    codes=("periode", "class"),
 )
 
 SERVICE_MART = TableSpec(
@@ -67,6 +75,8 @@ SERVICE_MART = TableSpec(
     "priority string, updated_at timestamp_ntz",
     keys=(("periode", "vin"),),
     max_lengths={"vin": 20, "customer_name": 100},
+    required=("count_service", "priority", "updated_at"),
+    codes=("periode", "priority"),
 )
 
 SOURCE_TABLES = (CUSTOMERS_RAW, SALES_RAW, AFTER_SALES_RAW, CUSTOMER_ADDRESSES)
@@ -80,3 +90,6 @@ AFTER_SALES_CLEAN = "after_sales_clean"
 # The marts' rows before any check of their keys, so with null and repeated keys.
 SALES_SUMMARY = "sales_summary"
 SERVICE_SUMMARY = "aftersales_summary"
+
+# Tickets per year, VIN and customer, in partial counts that add up. Updates read these, not visits.
+SERVICE_TALLIES = "service_tallies"

@@ -8,17 +8,20 @@ is then published by one small file that names the table's folders:
     <warehouse>/<table>/versions/00000007.json    the highest number is the table
 
 The same file names the batches that the table has taken in, so that a job can tell a batch that
-is delivered again from a new one.
+is delivered again from a new one. A data file may hold columns besides the table's, for the use of
+the job that wrote it; they are read only on request.
 """
 
 import dataclasses
 import json
+import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -26,6 +29,9 @@ from forecourt.operators.columns import conform
 from forecourt.session import run_together, scratch_folder
 from forecourt.sources import files
 
+# A table that is changed a few files at a time is rewritten whole after this many writes.
+MOST_WRITES = 500
+
 _PARTITION = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,17 +45,25 @@ class Batch(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 is a table that does not exist."""
+    """One state of a table. Number 0 is a table that does not exist.
+
+    `folders` may name single files too. A version that `awaits` a file counts once that exists.
+    """
 
     number: int = 0
     schema: dict | None = None
     partition_by: str | None = None
     folders: list[str] = dataclasses.field(default_factory=list)
     batches: dict[str, int] = dataclasses.field(default_factory=dict)
+    awaits: str | None = None
+
+    def folders_of(self, partitions: Collection[str | None] | None) -> list[str]:
+        """The folders of these partitions, or all."""
+        return [f for f in self.folders if partitions is None or _partition_of(f) in partitions]
 
 
 def _partition_of(folder: str) -> str | None:
-    value = unquote(folder.rpartition("=")[2])
+    value = unquote(folder.partition("=")[2].partition("/")[0])
     return None if value == _NULL_PARTITION else value
 
 
@@ -63,14 +77,31 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.version = Version()
-        if published := files.list_folder(spark, f"{path}/versions", "*.json"):
-            self.version = Version(**json.loads(files.first_line(spark, published[-1].path)))
+        self.version = self._latest_version()
+
+    def _pointer(self, number: int) -> str:
+        return f"{self.path}/versions/{number:08d}.json"
+
+    def _latest_version(self) -> Version:
+        """Versions are numbered without gaps, so a few probes find the last of any number."""
+
+        def absent(number: int) -> bool:
+            return not files.exists(self.spark, self._pointer(number))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, beyond // 2 + 1, key=absent) - 1
+        for number in range(latest, 0, -1):
+            version = Version(**json.loads(files.first_line(self.spark, self._pointer(number))))
+            if not version.awaits or files.exists(self.spark, f"{self.path}/{version.awaits}"):
+                return dataclasses.replace(version, number=latest, awaits=None)
+        return Version(latest)
 
     @property
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self.version.number > 0
+        return self.version.schema is not None
 
     @property
     def schema(self) -> StructType:
@@ -88,15 +119,49 @@ class Table:
         """Whether the table has already taken in this batch."""
         return self.version.batches.get(batch.name, -1) >= batch.sequence
 
-    def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str | None] | None = None, also: str = "") -> DataFrame:
         """The rows, or those of some partitions. Later changes don't affect the result."""
-        folders = self.version.folders
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        if not folders:
-            return conform(self.spark.range(0).drop("id").limit(0), self.schema)
-        paths = [files.literal_path(f"{self.path}/{folder}") for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.read_files(self.version.folders_of(partitions), also)
+
+    def read_files(self, names: Collection[str], also: str = "") -> DataFrame:
+        """The rows of some files or folders. `also` declares further columns, null where absent."""
+        schema = StructType([*self.schema, *(StructType.fromDDL(also) if also else [])])
+        if not names:
+            return conform(self.spark.range(0).drop("id").limit(0), schema)
+        paths = [files.literal_path(f"{self.path}/{name}") for name in names]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def per_file(
+        self,
+        pick: Callable[[DataFrame], DataFrame],
+        *aggregates: Column,
+        partitions: Collection[str | None] | None = None,
+    ) -> dict[str, list]:
+        """The data files of which `pick` keeps rows, each with their count and `aggregates`.
+
+        Only the columns that these need are read.
+        """
+        if not self.version.folders_of(partitions):
+            return {}
+        located = self.read(partitions).withColumn("_file", F.col("_metadata.file_path"))
+        found = pick(located).groupBy("_file").agg(F.count("*"), *aggregates).collect()
+        return {f"data/{unquote(uri.rpartition('/data/')[2])}": rest for uri, *rest in found}
+
+    def due_for_rewrite(self, touched: Iterable[str]) -> list[str]:
+        """The files that a change touches; or all, once the table is scattered over many writes."""
+        return list(self.version.folders if len(self._writes) >= MOST_WRITES else touched)
+
+    def rewrite(self, old: Collection[str], rows: DataFrame, batches: Iterable[Batch] = ()) -> list[str]:
+        """Put rows in the place of some files, leave the others, and return the new folders."""
+        dropped, opened, kept = set(old), set(map(posixpath.dirname, old)), []
+        for folder in self.version.folders:
+            listed = folder in opened and files.list_folder(self.spark, f"{self.path}/{folder}", "part-*")
+            names = [f"{folder}/{file.name}" for file in listed] if listed else [folder]
+            kept += [name for name in names if name not in dropped]
+        typed = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in self.schema})
+        written = self.stage(typed, self.version.partition_by).folders
+        self.publish(dataclasses.replace(self.version, folders=kept + written), batches)
+        return written
 
     def ensure(self, ddl: str) -> "Table":
         """Create the table empty if it does not exist."""
@@ -109,7 +174,7 @@ class Table:
         self.publish(Version(schema=StructType.fromDDL(ddl).jsonValue()))
 
     def partitioned_by(self, column: str) -> "Table":
-        """Lay the table out by a column with few values, unless it already is."""
+        """Lay the table out by a column or SQL expression with few values, unless it already is."""
         if self.version.partition_by != column:
             if self.version.folders:
                 self.replace(self.read(), partition_by=column)
@@ -119,7 +184,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions, as text, that these rows belong in."""
-        values = rows.select(F.col(self.version.partition_by).cast("string")).distinct()
+        values = rows.select(F.expr(self.version.partition_by).cast("string")).distinct()
         return {value or None for (value,) in values.collect()}
 
     def replace(
@@ -146,10 +211,10 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if partition_by:
-            labelled = rows.withColumn(_PARTITION, F.col(partition_by).cast("string"))
+            labelled = rows.withColumn(_PARTITION, F.expr(partition_by).cast("string"))
             # Rebalancing gathers a small partition into one file and splits a large one. A flag
             # makes only two files per task, which is not worth a shuffle.
-            if rows.schema[partition_by].dataType != BooleanType():
+            if rows.selectExpr(partition_by).schema[0].dataType != BooleanType():
                 labelled = labelled.hint("rebalance", _PARTITION)
             labelled.write.partitionBy(_PARTITION).parquet(target)
             written = files.list_folder(self.spark, target, f"{_PARTITION}=*")
@@ -166,14 +231,17 @@ class Table:
         version = dataclasses.replace(
             staged, number=self.version.number + 1, batches=staged.batches | dict(batches)
         )
-        pointer = f"{self.path}/versions/{version.number:08d}.json"
+        pointer = self._pointer(version.number)
         files.create_file(self.spark, pointer, json.dumps(dataclasses.asdict(version)))
         self.version = version
 
+    @property
+    def _writes(self) -> set[str]:
+        return {folder.split("/")[1] for folder in self.version.folders}
+
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for a retention policy to expire."""
-        used = {folder.split("/")[1] for folder in self.version.folders}
-        written = files.list_folder(self.spark, f"{self.path}/data")
+        used, written = self._writes, files.list_folder(self.spark, f"{self.path}/data")
         return [entry.path for entry in written if entry.name not in used]
 
 
@@ -199,8 +267,10 @@ class Warehouse:
         return table.read()
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the tables' rows and columns; none changes unless all could be written."""
+        """Replace the tables' rows and columns, all at the moment when one small file appears."""
         opened = {name: self.table(name) for name in tables}
         staged = run_together(self.spark, lambda name: opened[name].stage(tables[name]), tables)
+        signal = f"commits/{uuid.uuid4().hex}"
         for table, version in zip(opened.values(), staged):
-            table.publish(version)
+            table.publish(dataclasses.replace(version, awaits=f"../{signal}"))
+        files.create_file(self.spark, f"{self.root}/{signal}", "")

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.addresses.merging import FEED_ORDER, latest_updates, open_addresses
+from forecourt.addresses.merging import latest_updates, merge_addresses, open_addresses
 from forecourt.ingest.inbox import Inbox
 from forecourt.ingest.loading import apply_files, archive_applied, file_batch
-from forecourt.operators.columns import stamp, union_all
-from forecourt.operators.upsert import upsert
+from forecourt.operators.columns import stamp
 from forecourt.session import small_frame
 from forecourt.sources.warehouse import Batch
 from forecourt.streaming.runner import ANY_FILE_AGE, Runner
@@ -30,16 +29,19 @@ def watch_inbox(
 
     The date in a name plays no part, so an old file that lands late overwrites newer values. The
     table `address_file_log` says what became of each file. A rejected file stays where it is, and
-    once it has been corrected it is loaded along with the next arrival.
+    once it has been corrected it is loaded at the next start or trigger.
     """
     addresses = open_addresses(runner.warehouse)
     file_log = runner.warehouse.table(FILE_LOG).ensure(FILE_LOG_DDL)
 
-    def load(arrivals: DataFrame, _: Batch) -> None:
-        # The source never announces empty files, and orders files of one instant at will. So a
-        # batch only says up to when files have landed, and the folder says which these are.
-        (horizon,) = arrivals.agg(F.zeroifnull(F.max(F.unix_millis("modificationTime")))).first()
-        landed = [file for file in inbox.waiting() if file.modified <= horizon or not file.size]
+    def load_until(horizon: int) -> None:
+        # The source announces neither empty nor corrected files, and orders those of one instant at
+        # will. So a batch only says up to when files have landed, and the folder says which these are.
+        waiting = inbox.waiting()
+        seen = {batch.rsplit(":", 2)[0] for batch in file_log.version.batches}
+        corrected = [f for f in waiting if f.name in seen and not file_log.has_applied(file_batch(f))]
+        horizon = max([horizon, *(file.modified for file in corrected)])
+        landed = [file for file in waiting if file.modified <= horizon or not file.size]
         landed.sort(key=lambda file: (file.modified, file.name))
         if fresh := [file for file in landed if not file_log.has_applied(file_batch(file))]:
             now = clock()
@@ -48,6 +50,10 @@ def watch_inbox(
             file_log.append(small_frame(inbox.spark, entries, FILE_LOG_DDL), batches)
         archive_applied(inbox, addresses, landed)
 
+    def load(arrivals: DataFrame, _: Batch) -> None:
+        load_until(arrivals.agg(F.zeroifnull(F.max(F.unix_millis("modificationTime")))).first()[0])
+
+    load_until(0)
     # Each file has its own header, so the stream carries no content; `load` scans it in parallel.
     arrivals = (
         inbox.spark.readStream.format("binaryFile")
@@ -55,8 +61,13 @@ def watch_inbox(
         .options(pathGlobFilter=inbox.pattern("[0-9]" * 8), maxFileAge=ANY_FILE_AGE)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(inbox.incoming)
+        .select("modificationTime")
     )
-    return runner.start("address_files", arrivals.select("modificationTime"), load)
+    # Spark skips a trigger without new rows, so a job that keeps running is fed one each second.
+    ticks = inbox.spark.readStream.format("rate").option("numPartitions", 1).load()
+    if runner.every:
+        return runner.start("address_files_and_ticks", arrivals.union(ticks.select(F.lit(None))), load)
+    return runner.start("address_files", arrivals, load)
 
 
 def follow_address_updates(
@@ -64,17 +75,14 @@ def follow_address_updates(
 ) -> StreamingQuery:
     """Merge a stream of address rows into the address table, whatever order they come in.
 
-    The table gains the columns `drop_date` and `line_no`, and a row overwrites an address only if
-    it stands later in the feed than the one that supplied it.
+    A row overwrites an address only if it stands later in the feed than the one that supplied it,
+    whichever job wrote that.
     """
     addresses = open_addresses(runner.warehouse)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        if addresses.has_applied(batch):
-            return
-        latest = stamp(latest_updates(rows), "ingested_at", clock())
-        stored = union_all([addresses.read(), latest.limit(0)])
-        merged = upsert(stored, latest, "customer_id", newer_by=FEED_ORDER)
-        addresses.replace(merged.drop("action"), [batch])
+        if not addresses.has_applied(batch):
+            latest = stamp(latest_updates(rows), "ingested_at", clock())
+            merge_addresses(addresses, latest, [batch], only_if_newer=True)
 
     return runner.start("address_updates", updates, merge)

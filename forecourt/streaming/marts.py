@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.text import fold_spelling
+from forecourt.operators.joins import broadcast_if_small
 from forecourt.plans.cleaning import SALE_KEY, price_sales
 from forecourt.plans.marts import (
     ServiceTables,
     add_up_revenue,
     add_up_visits,
+    among,
+    contacts_of,
     monthly_revenue,
-    named_tallies,
     prioritize,
+    sold_vins,
+    tally_visits,
+    with_contacts,
 )
 from forecourt.schemas import ADDRESS_PARTS
 from forecourt.session import materialize
@@ -54,14 +59,16 @@ def follow_sales(runner: Runner, sales: DataFrame) -> StreamingQuery:
 def follow_service(runner: Runner, tables: ServiceTables) -> StreamingQuery:
     """Keep `live_aftersales_summary` current; `tables.visits` is a stream and the rest are stored.
 
-    Each batch is tallied before it is joined, and only the years that it touches are rewritten. A
-    row's one-line address does not say which untrimmed parts it was grouped by, so the table keeps
-    those in the further column `grouped_by`.
+    The stored tables are read once, at the start. Each batch is tallied before it is joined, and only
+    the files that it touches are rewritten. A row's one-line address does not say which untrimmed
+    parts it was grouped by, so the table keeps those in the further column `grouped_by`.
     """
     mart = runner.warehouse.table(LIVE_SERVICE).ensure(
         "periode string, vin string, customer_name string, address string, count_service int, "
         "priority string, grouped_by struct<address: string, city: string, province: string>"
     )
+    vins = broadcast_if_small(sold_vins(tables.sales))
+    contacts = broadcast_if_small(contacts_of(tables.customers, tables.addresses))
 
     def as_mart_rows(groups: DataFrame) -> DataFrame:
         return prioritize(groups, F.struct(*ADDRESS_PARTS).alias("grouped_by"))
@@ -70,7 +77,7 @@ def follow_service(runner: Runner, tables: ServiceTables) -> StreamingQuery:
         return as_mart_rows(add_up_visits(rows.drop("address").select("*", "grouped_by.*")))
 
     def add(visits: DataFrame, batch: Batch) -> None:
-        fresh = as_mart_rows(named_tallies(tables._replace(visits=visits)))
+        fresh = as_mart_rows(with_contacts(among(tally_visits(visits), vins), contacts))
         merge_into(mart, fresh, batch, keys=["periode", "vin"], combine=combine, fold=fold_spelling)
 
     mart.partitioned_by("periode")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,9 +16,6 @@ from forecourt.sources.warehouse import Batch, Table, Warehouse
 # By default a file source ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
-# A table that every batch appends to is rewritten when it has this many folders.
-MOST_FOLDERS = 500
-
 
 def parquet_feed(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = 1000
@@ -73,12 +70,9 @@ def remember(
     table: Table, rows: DataFrame, batch: Batch, condense: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Append what `condense` keeps of a batch, and now and then condense the whole table."""
-    if table.has_applied(batch):
-        return
-    if len(table.version.folders) < MOST_FOLDERS:
-        table.append(condense(rows), [batch])
-    else:
-        table.replace(condense(table.read().unionByName(rows)), [batch], table.version.partition_by)
+    if not table.has_applied(batch):
+        old = table.due_for_rewrite([])
+        table.rewrite(old, condense(table.read_files(old).unionByName(rows)), [batch])
 
 
 def merge_into(
@@ -90,22 +84,29 @@ def merge_into(
     combine: Callable[[DataFrame], DataFrame],
     fold: Fold | None = None,
     reach: Callable[[DataFrame], Collection[str | None]] | None = None,
+    provided: Sequence[Column] = (),
 ) -> None:
     """Combine a batch's partial results with the stored rows of the same keys.
 
-    Only the partitions that the batch falls in are read and rewritten, or those that `reach` names
-    for it. If the batch's keys can be broadcast, the stored rows of other keys are not shuffled.
+    Such rows are sought in the partitions that the batch falls in, or in those that `reach` names for
+    it, and only the files that hold one are rewritten. `provided` may narrow down which stored rows
+    are affected by a new one, which it knows as the struct `fresh`. If the batch's keys can be
+    broadcast, the other rows of those files are not shuffled by key.
     """
     if table.has_applied(batch):
         return
     fresh = materialize(fresh)
-    partitions = table.partitions.intersection((reach or table.partitions_of)(fresh))
-    revisited = table.read(partitions)
-    kept = revisited.limit(0)
-    if partitions and fits_broadcast(touched := fresh.select(*keys)):
-        kept, revisited = [
-            lookup(revisited, F.broadcast(touched), keys, how, match_nulls=True, fold=fold)
-            for how in ("left_anti", "left_semi")
-        ]
-    rows = kept.unionByName(combine(revisited.unionByName(fresh)))
-    table.append(rows, [batch], replacing=partitions)
+    small = fits_broadcast(fresh if provided else fresh.select(*keys))
+    probes = fresh.select(*keys, F.struct("*").alias("fresh"))
+    probes = F.broadcast(probes) if small else probes
+
+    def affected(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup(rows, probes, keys, how, match_nulls=True, fold=fold, provided=provided)
+
+    partitions = (reach or table.partitions_of)(fresh)
+    touched = table.due_for_rewrite(table.per_file(affected, partitions=partitions))
+    stored = table.read_files(touched)
+    kept, revisited = stored.limit(0), stored
+    if touched and small:
+        kept, revisited = affected(stored, "left_anti"), affected(stored)
+    table.rewrite(touched, kept.unionByName(combine(revisited.unionByName(fresh))), [batch])

@@ -11,9 +11,9 @@ from forecourt.functions.labels import SERVICE_PRIORITIES
 from forecourt.functions.text import upper_trim
 from forecourt.operators.columns import union_all
 from forecourt.operators.intervals import merge_spans
-from forecourt.operators.joins import batch_keys, lookup
+from forecourt.operators.joins import batch_keys, broadcast_if_small, fits_broadcast, lookup
 from forecourt.operators.ranking import first_rows
-from forecourt.plans.marts import sold_here
+from forecourt.plans.marts import among, sold_vins
 from forecourt.session import materialize
 from forecourt.sources.warehouse import Batch, Warehouse
 from forecourt.streaming.runner import Runner, merge_into, remember
@@ -63,7 +63,7 @@ def follow_service_episodes(
     """Keep `service_episodes` current: each vehicle's runs of visits at most `max_gap_days` apart.
 
     A late visit can extend an episode or bridge two. The table is partitioned by the year in which
-    an episode ends, and years that ended before a batch's reach are left alone.
+    an episode ends, and a file is rewritten only if a new visit lies close to one of its episodes.
     """
     episodes = runner.warehouse.table(SERVICE_EPISODES)
     episodes.ensure("vin string, first_service date, last_service date, visits bigint, ended int")
@@ -83,7 +83,12 @@ def follow_service_episodes(
             .agg(F.count("*").alias("visits"))
             .withColumns({"last_service": F.col("first_service"), "ended": F.year("first_service")})
         )
-        merge_into(episodes, days, batch, keys=["vin"], combine=merge, reach=open_years)
+        close = F.col("fresh.first_service").between(
+            F.date_sub("first_service", max_gap_days), F.date_add("last_service", max_gap_days)
+        )
+        merge_into(
+            episodes, days, batch, keys=["vin"], combine=merge, reach=open_years, provided=[close]
+        )
 
     return runner.start(SERVICE_EPISODES, visits.select("vin", "service_date").dropna(), add)
 
@@ -111,6 +116,7 @@ def follow_priority_alerts(runner: Runner, visits: DataFrame, sales: DataFrame)
     )
     alerts.partitioned_by("periode")
     crossings = [F.when(F.col("nth") == count, name) for name, count in SERVICE_PRIORITIES.items()]
+    vins = broadcast_if_small(sold_vins(sales))
 
     def numbered(seen: DataFrame) -> DataFrame:
         return first_rows(seen, key, ["created_at"], most, "nth")
@@ -122,7 +128,7 @@ def follow_priority_alerts(runner: Runner, visits: DataFrame, sales: DataFrame)
     def add(rows: DataFrame, batch: Batch) -> None:
         if alerts.has_applied(batch):
             return
-        remember(earliest, sold_here(rows, sales), batch, lambda seen: numbered(seen).drop("nth"))
+        remember(earliest, among(rows, vins), batch, lambda seen: numbered(seen).drop("nth"))
         same_years = earliest.read(earliest.partitions_of(rows))
         so_far = lookup(same_years, batch_keys(rows, key), key, "left_semi")
         due = numbered(so_far).select(
@@ -145,37 +151,35 @@ def follow_unmatched_visits(
 
     Both inputs are streams. A visit is matched by a sale entered before it or up to `grace_hours`
     after. Later sales can only match more, so a matched visit is forgotten at once, and an
-    unmatched one stays listed until a sale clears it. Of the sales, only the earliest entry time
-    per VIN and batch is kept.
+    unmatched one stays listed until a sale clears it. The state store keeps each VIN's earliest
+    sale, so a batch reads no earlier sales, and it rewrites only the files whose visits it changes.
     """
     visit = ["service_ticket", "vin", "customer_id", "created_at"]
-    entries = runner.warehouse.table(f"{UNMATCHED_VISITS}_sales")
-    entries.ensure("vin string, sale_entered timestamp_ntz")
     unmatched = runner.warehouse.table(UNMATCHED_VISITS).ensure(
         "service_ticket string, vin string, customer_id bigint, created_at timestamp_ntz, "
         "sale_entered timestamp_ntz"
     )
 
-    def first_entry(sold: DataFrame) -> DataFrame:
-        return sold.groupBy("vin").agg(F.min("sale_entered").alias("sale_entered"))
-
     def match(rows: DataFrame, batch: Batch) -> None:
+        # Even a batch that the table already has must be computed, since that updates the state.
+        rows = materialize(rows)
         if unmatched.has_applied(batch):
             return
-        rows = materialize(rows)
-        sold = rows.where("is_sale").select("vin", F.col("created_at").alias("sale_entered"))
-        remember(entries, sold, batch, first_entry)
-        waiting = union_all([unmatched.read(), rows.where(~F.col("is_sale"))]).select(*visit)
-        relevant = lookup(entries.read(), batch_keys(waiting, ["vin"]), ["vin"], "left_semi")
+        sold = rows.where(F.isnotnull("first_sale")).select("vin", "first_sale")
+        sold = F.broadcast(sold) if fits_broadcast(sold) else sold
+        moved = [~F.equal_null("sale_entered", "first_sale")]
+        changed = unmatched.per_file(lambda old: lookup(old, sold, ["vin"], "left_semi", provided=moved))
+        touched = unmatched.due_for_rewrite(changed)
+        arrived = rows.where(F.isnotnull("created_at")).select(*visit)
+        judged = lookup(union_all([unmatched.read_files(touched), arrived]), sold, ["vin"])
+        judged = judged.select(*visit, F.least("sale_entered", "first_sale").alias("sale_entered"))
         deadline = F.col("created_at") + F.make_dt_interval(hours=F.lit(grace_hours))
-        judged = lookup(waiting, first_entry(relevant), ["vin"])
         too_late = F.isnull("sale_entered") | (F.col("sale_entered") > deadline)
-        unmatched.replace(judged.where(too_late), [batch])
-
-    both = union_all(
-        [
-            visits.select(*visit, F.lit(False).alias("is_sale")),
-            sales.select("vin", "created_at", F.lit(True).alias("is_sale")),
-        ]
-    )
-    return runner.start(UNMATCHED_VISITS, both.dropna(subset=["vin", "created_at"]), match)
+        unmatched.rewrite(touched, judged.where(too_late), [batch])
+
+    visits, sales = (rows.dropna(subset=["vin", "created_at"]) for rows in (visits, sales))
+    # Visits pass through the aggregate too, which makes it report the state of their VINs.
+    mentions = union_all([sales.select("vin", "created_at"), visits.select("vin")])
+    first_sales = mentions.groupBy("vin").agg(F.min("created_at").alias("first_sale"))
+    both = union_all([visits.select(*visit), first_sales])
+    return runner.start(UNMATCHED_VISITS, both, match, "update")

@@ -1,11 +1,14 @@
 """Running address jobs again, and splitting addresses. All addresses are made up."""
 
+from datetime import date
+
 import pytest
 
-from forecourt.addresses import parts, queries
-from forecourt.schemas import CUSTOMER_ADDRESSES
+from forecourt.addresses import merging, parts, queries
+from forecourt.defaults import RUN_TIME
+from forecourt.schemas import ADDRESS_UPDATES, CUSTOMER_ADDRESSES
 from forecourt.session import small_frame
-from tests.support import assert_rows, table_of
+from tests.support import assert_rows, plan_of, table_of
 
 
 @pytest.mark.parametrize("job", [queries.merge_address_updates, queries.append_new_addresses])
@@ -15,6 +18,18 @@ def test_the_same_rows_again_leave_the_table_unchanged(spark, warehouse, messy_d
     assert_rows(warehouse.read(CUSTOMER_ADDRESSES.name), first)
 
 
+def test_a_small_batch_rewrites_only_the_file_of_its_customer(spark, warehouse):
+    table = merging.open_addresses(warehouse)
+    table.append(spark.range(0, 40, 1, 4).selectExpr("id", "id + 100 AS customer_id"))
+    before = set(table.read().inputFiles())
+    rows = [{"customer_id": key, "drop_date": date(2026, 1, 1), "line_no": key} for key in (105, 7)]
+    merged = merging.merge_updates(table, table_of(spark, ADDRESS_UPDATES, *rows), RUN_TIME)
+    changed = merged.where("action <> 'KEPT'").select("id", "customer_id", "action")
+    assert_rows(changed, [(5, 105, "UPDATED"), (40, 7, "INSERTED")])
+    assert (merged.count(), len(before & set(table.read().inputFiles()))) == (41, 3)
+    assert "Join" not in plan_of(merged)
+
+
 def test_addresses_are_split_and_no_text_is_lost(spark):
     directions = ", ".join(["left at Pulo"] * 400)
     # Type, name, number, block, neighbourhood, unit and remarks.

@@ -7,7 +7,7 @@ import pytest
 from forecourt.addresses.sql import MERGED_ADDRESSES
 from forecourt.defaults import CUTOVER, RUN_TIME
 from forecourt.incremental import warehouse as updating
-from forecourt.incremental.sales import update_sales_mart
+from forecourt.incremental.sales import same_months, update_sales_mart
 from forecourt.plans import cleaning, marts, sql
 from forecourt.schemas import SALES_RAW, SOURCE_TABLES
 from forecourt.sources.extract import Extract
@@ -85,3 +85,12 @@ def test_only_the_months_that_gain_a_sale_are_rewritten(spark, warehouse):
     moved = update_sales_mart(mart, cleaning.price_sales(history), late, Batch("late"), RUN_TIME)
     assert_rows(moved.drop("class"), [("2025-02", "ORVA", 5, 10), ("2025-03", "Orva", None, 0)])
     assert mart.read(["2025-01"]).inputFiles() == january
+
+
+def test_new_sales_are_held_only_against_the_files_of_their_months(spark, warehouse):
+    days = [date(2025, 1, 5), date(2025, 2, 5), None]
+    table = warehouse.table("sales")
+    table.replace(table_of(spark, SALES_RAW, *[{"invoice_date": day} for day in days]))
+    history = same_months(table, table_of(spark, SALES_RAW, {"invoice_date": date(2025, 2, 9)}, {}))
+    assert_rows(history.select("invoice_date"), [[days[1]], [None]])
+    assert len(history.inputFiles()) == 2

@@ -39,6 +39,13 @@ def test_duplicates_are_found_on_exact_text_but_models_are_summed_ignoring_case(
     )
 
 
+def test_the_sales_mart_groups_models_as_its_report_sorts_them(spark):
+    alike = ["Orva X", "orva\xa0x", "Lu\u200bmo", "LUMO", "\ufb01ra", "Fíra"]
+    counted = counted_sales(sales_of(spark, *[("V", model, "1") for model in alike]))
+    revenue = marts.monthly_revenue(counted)
+    assert_rows(revenue.select("model", "total"), [("Orva X", 2), ("LUMO", 2), ("Fíra", 2)])
+
+
 def test_a_collation_can_ignore_trailing_spaces_too(spark):
     counted = counted_sales(sales_of(spark, ("V1", "Orva", "1"), ("V2", "ORVA ", "2")))
     revenue = marts.monthly_revenue(counted, collated("UNICODE_CI_AI_RTRIM"))

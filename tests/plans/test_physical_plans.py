@@ -5,7 +5,8 @@ import re
 import pytest
 
 from forecourt.defaults import RUN_TIME
-from forecourt.plans import cleaning, marts
+from forecourt.plans import cleaning, delivery, marts
+from forecourt.session import session_settings
 from forecourt.sources.extract import Extract
 from tests.support import plan_of
 
@@ -49,3 +50,9 @@ def test_the_marts_scan_only_the_columns_they_use(plans):
         "service_ticket,vin,customer_id,service_date",
         "vin",
     ]
+
+
+def test_the_service_report_does_not_shuffle_the_mart_to_rank_it(spark, messy_dir):
+    mart = marts.marts_from_raw(Extract(spark, messy_dir), RUN_TIME)["dm_aftersales_summary"]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "hashpartitioning" not in plan_of(delivery.service_report(mart))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from forecourt import session
 from forecourt.session import small_frame
-from forecourt.sources.warehouse import Batch, Warehouse
-from tests.support import assert_rows
+from forecourt.sources.warehouse import Batch, Table, Warehouse
+from tests.support import Crash, assert_rows, crash_in
 
 
 def failing_rows(spark):
@@ -45,6 +45,37 @@ def test_no_table_is_replaced_if_one_cannot_be_written(spark, warehouse):
     assert [warehouse.read(name).count() for name in "ab"] == [1, 1]
 
 
+def test_a_stop_between_two_tables_replaces_neither(spark, warehouse):
+    warehouse.replace_all({"a": spark.range(1), "b": spark.range(1)})
+    fives = dict.fromkeys(["new", "a", "b"], spark.range(5))
+    stop = crash_in(Table, "publish", lambda table, *_: table.path.endswith("/b"))
+    with stop, pytest.raises(Crash):
+        warehouse.replace_all(fives)
+    assert [warehouse.read(name).count() for name in "ab"] == [1, 1]
+    assert not warehouse.table("new").exists
+    warehouse.replace_all(fives)
+    assert [warehouse.read(name).count() for name in fives] == [5, 5, 5]
+
+
+def test_the_latest_of_any_number_of_versions_is_found(warehouse):
+    for number in range(1, 20):
+        warehouse.table("t").recreate(f"column{number} int")
+        assert warehouse.table("t").schema.names == [f"column{number}"]
+
+
+def test_rewriting_a_file_leaves_the_others(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "data" / "my [new] 100%")).table("t")
+    with session.session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        table.replace(spark.range(0, 6, 1, 1).withColumn("kind", F.lit("a=b/ c")), partition_by="kind")
+    before = set(table.read().inputFiles())
+    touched = table.per_file(lambda rows: rows.where("id = 3"))
+    table.rewrite(touched, table.read_files(touched).where("id <> 3").withColumn("note", F.lit(1)))
+    assert len(before & set(table.read().inputFiles())) == 2
+    noted = table.read(["a=b/ c"], also="note int").select("id", "note")
+    assert_rows(noted, [(0, None), (1, None), (2, 1), (4, None), (5, None)])
+    assert table.read().columns == ["id", "kind"]
+
+
 def test_a_batch_is_appended_once(spark, warehouse):
     warehouse.table("t").ensure("id bigint")
     for sequence in (0, 1, 1, 0):

@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.addresses.merging import merge_updates, open_addresses
 from forecourt.defaults import RUN_TIME
+from forecourt.ingest.loading import load_day
 from forecourt.plans import sql
 from forecourt.plans.marts import ServiceTables
-from forecourt.schemas import ADDRESS_UPDATES, AFTER_SALES_RAW, SALES_RAW
+from forecourt.schemas import ADDRESS_UPDATES, AFTER_SALES_RAW, CUSTOMER_ADDRESSES, SALES_RAW
 from forecourt.sources.extract import Extract
 from forecourt.sources.warehouse import Batch, Table
 from forecourt.streaming import addresses, marts, runner, workshop
@@ -112,6 +114,31 @@ def test_an_old_drop_never_overwrites_a_newer_address(spark, warehouse, drain, t
     assert_rows(stored, [(1, 7, "5/2"), (2, 8, "5/9"), (3, 1, "1/1")])
 
 
+def test_an_old_drop_cannot_undo_a_merge_or_a_file(spark, warehouse, drain, inbox, land, tmp_path):
+    def row(customer, day, address):
+        return {"customer_id": customer, "drop_date": day, "line_no": 1, "address": address}
+
+    merged = [row(customer, date(2026, 2, 20), "merged") for customer in (1, 3)]
+    merge_updates(open_addresses(warehouse), table_of(spark, ADDRESS_UPDATES, *merged), RUN_TIME)
+    land(28, "customer_id,address,city,province", "2,filed,b,c")
+    load_day(inbox, warehouse, RUN_TIME)
+    updates, old = Feed(spark, tmp_path, ADDRESS_UPDATES), date(2025, 9, 1)
+    updates.send(row(1, old, "stale"), row(2, old, "stale"), row(3, date(2026, 2, 21), "newer"))
+    drain(addresses.follow_address_updates, updates.stream, lambda: RUN_TIME)
+    stored = warehouse.read(CUSTOMER_ADDRESSES.name)
+    assert_rows(stored.select("customer_id", "address"), [(1, "merged"), (2, "filed"), (3, "newer")])
+    assert stored.columns == table_of(spark, CUSTOMER_ADDRESSES).columns
+
+
+def test_a_mistyped_year_rewrites_no_stored_episode(warehouse, visits, drain):
+    visits.send(*[{"vin": "V", "service_date": date(year, 5, 1)} for year in (2024, 2025)])
+    drain(workshop.follow_service_episodes, visits.stream)
+    before = set(warehouse.read(workshop.SERVICE_EPISODES).inputFiles())
+    visits.send({"vin": "V", "service_date": date(2015, 5, 1)})
+    drain(workshop.follow_service_episodes, visits.stream)
+    assert before < set(warehouse.read(workshop.SERVICE_EPISODES).inputFiles())
+
+
 def test_a_visit_counts_in_seven_windows_however_late_it_is(warehouse, visits, drain):
     midnight = datetime(2025, 12, 20)
     prompt = {"created_at": midnight, "service_date": midnight.date()}
@@ -182,10 +209,15 @@ def test_a_sale_that_arrives_late_clears_visits_within_its_week(warehouse, visit
     visits.send({"vin": "old", "created_at": NOON}, {"vin": "never", "created_at": NOON})
     drain(*job, replay=True)
     assert_unmatched(("late", too_late), ("late", too_late), ("never", None))
+    before = set(warehouse.read(workshop.UNMATCHED_VISITS).inputFiles())
+    visits.send({"vin": "late", "created_at": NOON})
+    drain(*job)
+    assert_unmatched(*[("late", too_late)] * 3, ("never", None))
+    assert before < set(warehouse.read(workshop.UNMATCHED_VISITS).inputFiles())
 
 
 def test_a_table_that_every_batch_appends_to_is_condensed(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(runner, "MOST_FOLDERS", 2)
+    monkeypatch.setattr("forecourt.sources.warehouse.MOST_WRITES", 2)
     table = warehouse.table("seen").ensure("id bigint")
     for number in (0, 1, 2, 2):
         rows = spark.range(number + 1)

@@ -1,6 +1,7 @@
 """The command line, from an empty warehouse to exported marts. File contents are made up."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from forecourt.catalog import QUERIES
 from forecourt.cli import STREAMS, main
@@ -53,6 +54,21 @@ def test_raw_tables_are_cleaned_from_a_database(spark, warehouse, database):
     assert main(["clean-database", database.url]) == 0
     for store in (warehouse, database):
         assert_rows(store.read("sales_clean").select("is_duplicate"), [[False], [True]])
+    assert main(["publish-database", database.url, "--connections", "2"]) == 0
+    assert main(["sync", warehouse.root, database.url, "--split-by", "customer_id"]) == 0
+    assert (database.read("dm_sales_summary").count(), warehouse.read("sales_raw").count()) == (0, 2)
+
+
+def test_a_database_table_keeps_its_keys_through_an_ingest_and_an_export(
+    spark, warehouse, inbox, land, database
+):
+    land(28, HEADER, "1,a,b,c")
+    assert main(["ingest-database", database.url, inbox.incoming, *AT_RUN_TIME]) == 0
+    stored = database.read("customer_addresses")
+    warehouse.save("customer_addresses", stored.union(stored))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        main(["export", warehouse.root, database.url, "customer_addresses"])
+    assert stored.count() == 1
 
 
 @pytest.mark.parametrize("job", STREAMS)
