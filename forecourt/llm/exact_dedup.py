@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import run_offsets
+from forecourt.llm.bitmaps import bitmap_of, screen
 from forecourt.llm.quotient_filter import QuotientFilter
 from forecourt.llm.tables import hot_keys, salted_join, store
 from forecourt.llm.texts import id_and_text
@@ -22,7 +23,6 @@ from forecourt.session import materialize
 _ROWS_PER_SLICE = 500_000
 _BATCHES_PER_FILTER = 64
 _LEAST_SLICE_BITS = 5
-_SCREEN_WORDS = 1 << 20
 
 
 def _repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
@@ -55,15 +55,6 @@ def _repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
     return filters.groupBy("slice").applyInArrow(merge, "fingerprint bigint, rows bigint")
 
 
-def _screened(texts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Drop most texts whose fingerprint is not repeated, by a bitmap of fixed size, unshuffled."""
-    word = F.shiftright("fingerprint", 6) % _SCREEN_WORDS
-    bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
-    bitmap = repeated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return texts.join(F.broadcast(bitmap), marked, "left_semi")
-
-
 def find_copies(
     docs: DataFrame,
     *,
@@ -89,7 +80,8 @@ def find_copies(
     repeated = materialize(_repeated_fingerprints(digests.select("fingerprint"), fingerprint_bits))
     hot = hot_keys(repeated, "fingerprint", "rows")
 
-    suspects = salted_join(_screened(texts, repeated), repeated, ["fingerprint"], hot)
+    screened = screen(texts, F.col("fingerprint"), bitmap_of(repeated, F.col("fingerprint")))
+    suspects = salted_join(screened, repeated, ["fingerprint"], hot)
     suspects = store(suspects.drop("rows"), "suspected-copies")
     groups = suspects.groupBy("fingerprint", "text").agg(
         keep("doc_id").alias("keep_id"), F.count("*").alias("group_size"), digest

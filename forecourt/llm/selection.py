@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.bitmaps import bitmap_of, screen
 from forecourt.llm.tables import store
 
 
@@ -11,16 +12,20 @@ def keep_where(docs: DataFrame, verdicts: DataFrame, passes: Column) -> DataFram
 
     `verdicts` has a row with `doc_id` for each row of `docs`. Rows that share an id stay only if all
     of them pass, and are then kept once per distinct text. A row with a null id cannot be matched to
-    its verdict, and goes.
+    its verdict, and goes. Most documents that stay are not shuffled.
     """
     per_id = verdicts.groupBy("doc_id").agg(
-        F.every(passes).alias("passes"), F.count("*").alias("rows")
+        F.every(passes.eqNullSafe(True)).alias("passes"), F.count("*").alias("rows")
     )
-    passed = store(per_id.where(F.col("passes") & F.isnotnull("doc_id")), "passed")
-    rows = docs.select("doc_id", F.struct("*").alias("document"))
-    kept = rows.join(passed.where(F.col("rows") == 1), "doc_id", "left_semi").select("document")
-    if not (shared := passed.where(F.col("rows") > 1)).isEmpty():
+    doubtful = store(per_id.where(~F.col("passes") | (F.col("rows") > 1)), "doubtful-ids")
+    rows = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("document"))
+    hashed = F.xxhash64(F.col("doc_id").cast("bigint"))
+    bitmap = bitmap_of(doubtful, hashed)
+    suspects = screen(rows, hashed, bitmap)
+    cleared = suspects.join(doubtful.hint("merge"), "doc_id", "left_anti")
+    kept = screen(rows, hashed, bitmap, "left_anti").union(cleared).select("document")
+    if not (repeated := doubtful.where("passes")).isEmpty():
         first = F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document")
-        repeats = rows.join(shared, "doc_id", "left_semi").groupBy("doc_id", "document.text")
+        repeats = suspects.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "document.text")
         kept = kept.union(repeats.agg(first).select("document"))
     return kept.select("document.*")
