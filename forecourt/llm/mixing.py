@@ -2,7 +2,8 @@
 
 Words are summed per source, and a source's rate is its target over its size. Each document is
 then emitted floor(rate) times, and once more with a probability equal to the fraction. The coin is
-a hash of the document's id, so reruns and retried tasks agree.
+a hash of the document's id and a seed, so reruns and retried tasks agree. One throw of a few long
+documents can miss a target by far, so each source gets the best of a few seeds.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.tables import hot_keys, salted_join
+from forecourt.llm.tables import hot_keys, salted_join, store
 from forecourt.llm.texts import WORD
 from forecourt.operators.joins import fits_broadcast
 from forecourt.operators.ranking import number_rows
@@ -48,16 +49,43 @@ class Recipe:
 
     No source is repeated more than `max_rate` times. What it cannot supply is shared among the
     others by weight, and is left out if they cannot either. A weight of 0 takes nothing.
+    `draws` seeds are tried, from `seed` on; with 1, all coins are independent.
     """
 
     weigh: Weighting
     budget: float = 1.0
     max_rate: float = 3.0
     seed: int = 0
+    draws: int = 32
 
 
-def _size() -> Column:
-    return F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint")
+def _measured(docs: DataFrame) -> DataFrame:
+    """Each whole `document` with its `source`, its `size` in words and the `lot` behind its coin."""
+    return docs.select(
+        "source",
+        F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint").alias("size"),
+        F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")).alias("lot"),
+        F.struct("*").alias("document"),
+    )
+
+
+def _copies(seed: Column) -> Column:
+    coin = F.shiftrightunsigned(F.xxhash64("lot", seed.cast("bigint")), 11) / 2.0**53
+    return F.floor("rate") + (coin < F.col("rate") % 1).cast("int")
+
+
+def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of each row's source: broadcast if the sources are few, and else salted."""
+    keys = {
+        "source_hash": F.xxhash64("source"),
+        "source_key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
+    }
+    rows, sources = rows.withColumns(keys), sources.withColumns(keys).drop("source")
+    if fits_broadcast(sources):
+        return rows.join(F.broadcast(sources), list(keys))
+    by_hash = sources.groupBy("source_hash").agg(F.sum("rows").alias("rows"))
+    hot = hot_keys(by_hash, "source_hash", "rows")
+    return salted_join(rows, sources, list(keys), hot, spread_by="lot")
 
 
 def _words_per_weight(sources: DataFrame, recipe: Recipe) -> float:
@@ -79,15 +107,24 @@ def _words_per_weight(sources: DataFrame, recipe: Recipe) -> float:
 
 
 def source_rates(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per `source`: its `rows`, its words (`source_size`), `weight`, `target` words and `rate`."""
-    sizes = docs.groupBy("source").agg(
-        F.count("*").alias("rows"), F.sum(_size()).alias("source_size")
+    """Per `source`: its `rows`, words (`source_size`), `weight`, `target`, `rate` and `seed`."""
+    measured = store(_measured(docs).drop("document"), "document-sizes")
+    sizes = measured.groupBy("source").agg(
+        F.count("*").alias("rows"), F.sum("size").alias("source_size")
     )
     sources = materialize(recipe.weigh(materialize(sizes)))
     supply = F.col("source_size") * float(recipe.max_rate)
     target = F.least(supply, F.col("weight") * _words_per_weight(sources, recipe))
     rate = F.zeroifnull(F.try_divide(target, F.col("source_size")))
-    return sources.withColumns({"target": target, "rate": rate})
+    sources = sources.withColumns({"target": target, "rate": rate})
+
+    def outcome(seed: Column) -> Column:
+        miss = F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target"))
+        return F.struct(miss.alias("miss"), seed.alias("seed"))
+
+    outcomes = F.array(*[outcome(F.lit(recipe.seed + draw)) for draw in range(recipe.draws)])
+    best = F.array_min(outcomes)["seed"].alias("seed")
+    return materialize(_by_source(measured, sources).groupBy(*sources.columns).agg(best))
 
 
 def allot_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -97,26 +134,9 @@ def allot_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     target of 0 and gets no copies. Repeated rows count each time. Rows with equal ids toss the
     same coin, and one with a null id tosses by its text.
     """
-    rates = source_rates(docs, recipe)
-    name = F.coalesce(F.col("doc_id").cast("string"), "text")
-    coin = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), name), 11) / 2.0**53
-    keys = {
-        "source_hash": F.xxhash64("source"),
-        "source_key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
-    }
-    rows = docs.select(
-        "doc_id", "source", _size().alias("size"), coin.alias("coin"), F.struct("*").alias("document")
-    )
-    rows, rates = (frame.withColumns(keys).drop("source") for frame in (rows, rates))
-    if fits_broadcast(rates):
-        rated = rows.join(F.broadcast(rates), list(keys))
-    else:
-        by_hash = rates.groupBy("source_hash").agg(F.sum("rows").alias("rows"))
-        rated = salted_join(rows, rates, list(keys), hot_keys(by_hash, "source_hash", "rows"))
-    copies = F.floor("rate") + (F.col("coin") < F.col("rate") % 1).cast("int")
-    return rated.select(
-        "doc_id", "size", "source_size", "target", copies.alias("copies"), "document"
-    )
+    copies = _copies(F.col("seed")).alias("copies")
+    rated = _by_source(_measured(docs), source_rates(docs, recipe))
+    return rated.select("document.doc_id", "size", "source_size", "target", copies, "document")
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:

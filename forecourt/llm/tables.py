@@ -43,12 +43,17 @@ def hot_keys(counts: DataFrame, key: str, rows: str) -> DataFrame:
 
 
 def salted_join(
-    docs: DataFrame, table: DataFrame, on: Sequence[str], hot: DataFrame, how: str = "inner"
+    docs: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    hot: DataFrame,
+    how: str = "inner",
+    spread_by: str = "doc_id",
 ) -> DataFrame:
-    """Join rows that have a `doc_id` to a table with a row per key; `how` is inner or left.
+    """Join documents to a table with a row per key; `how` is inner or left.
 
     `hot` comes from `hot_keys`, on a column of fixed width among `on`. The documents of such a key
-    are spread by their id, and the table's row is repeated for each share.
+    are spread by the column `spread_by`, and the table's row is repeated for each share.
     """
 
     def with_salts(frame: DataFrame) -> DataFrame:
@@ -56,6 +61,6 @@ def salted_join(
 
     salts = F.coalesce("_salts", F.lit(1))
     shares = F.explode(F.sequence(F.lit(0), salts - 1))
-    spread = with_salts(docs).withColumn("_salt", F.pmod(F.xxhash64("doc_id"), salts))
+    spread = with_salts(docs).withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = with_salts(table).withColumn("_salt", shares)
     return spread.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")

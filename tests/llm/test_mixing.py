@@ -48,13 +48,20 @@ def test_copies_meet_the_targets_however_the_rows_are_joined(spark):
     taken = F.sum(F.col("size") * F.col("copies"))
     per_source = allotted.groupBy("source_size", "target").agg(taken, F.collect_set("copies"))
     for size, target, words, copies in per_source.collect():
-        assert words == pytest.approx(target, rel=0.08)
+        assert words == pytest.approx(target, rel=0.01)
         assert set(copies) == {target // size, target // size + 1}
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled = allot_copies(documents(spark, rows[::-1], partitions=5), recipe)
         assert_rows(shuffled.drop("document"), allotted.collect())
 
 
+def test_the_further_copy_comes_with_the_probability_of_the_fraction(spark):
+    docs = documents(spark, ["w " * (1 + n % 2 * 30) for n in range(8000)])
+    allotted = allot_copies(docs, Recipe(weights_in_turn([1]), budget=1.3, draws=1))
+    for _, copies in allotted.groupBy("size").avg("copies").collect():
+        assert copies == pytest.approx(1.3, abs=0.025)
+
+
 def test_odd_and_repeated_rows_each_count(spark):
     rows = [*enumerate(odd_texts(random.Random(3))), (3, "a"), (None, "b c"), (None, None)]
     allotted = allot_copies(documents(spark, rows), Recipe(weights_in_turn([1])))
