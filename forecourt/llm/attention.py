@@ -2,12 +2,14 @@
 
 A text is cut into rows of `STRIDE` tokens. A context window is a row together with the row before
 it, so neighbouring windows overlap by half. Only a window's second half is predicted: every token
-is scored once, and sees at least `STRIDE` tokens unless its text has just begun.
+is scored once, and sees at least `STRIDE` tokens unless its text has just begun. Training predicts
+whole windows, which then need not overlap.
 
 The softmax is factored into a choice of frequency class and a choice within that class, which
 costs a few dozen logits per token and still sums to one.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,12 +22,16 @@ STRIDE = 16
 WIDTH = 16
 
 _CLASSES = 16
-_ROWS_PER_BATCH = 512
+_TOKENS_PER_BATCH = 8192
 # Training starts with small batches, so that even a small corpus gives many steps.
-_BATCH_GROWTH = 4
+_BATCH_GROWTH = 64
 # Weights and attention scores stay within these, so exponentials need no shift to stay finite.
 _LARGEST_WEIGHT = 4.0
-_LARGEST_SCORE = 40.0
+_LARGEST_SCORE = 57.0
+# Powers of two are computed twice as fast as powers of e.
+_BITS_PER_NAT = math.log2(math.e)
+# How far each key of a window lies before each query.
+_DISTANCES = np.arange(2 * STRIDE) - np.arange(2 * STRIDE)[:, None]
 
 
 @dataclass(frozen=True)
@@ -52,34 +58,88 @@ class Windows:
         earlier[offsets[:-1]] = -1
         return cls(np.hstack([earlier, current]), targets.reshape(-1, STRIDE), offsets)
 
-    def batches(
-        self, order: np.ndarray, size: int = _ROWS_PER_BATCH
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Inputs and targets of the rows in this order, in batches that grow from `size` rows."""
-        while len(order):
-            rows, order = np.split(order, [min(size, _ROWS_PER_BATCH)])
-            yield self.inputs.take(rows, axis=0), self.targets.take(rows, axis=0)
-            size += _BATCH_GROWTH
+    def end_to_end(self) -> tuple[np.ndarray, np.ndarray]:
+        """Inputs and targets of windows that do not overlap, and are predicted whole."""
+        filler = np.full((len(self.targets) % 2, STRIDE), -1, np.int32)
+        halves = self.inputs[:, STRIDE:], self.targets
+        return tuple(np.vstack([rows, filler]).reshape(-1, 2 * STRIDE) for rows in halves)
 
 
 def _softmax_choice(
-    hidden: np.ndarray, weights: np.ndarray, priors: np.ndarray, chosen: np.ndarray, slope: np.ndarray | None
+    hidden: np.ndarray,
+    columns: np.ndarray,
+    weights: np.ndarray,
+    priors: np.ndarray,
+    chosen: np.ndarray,
+    slope: np.ndarray | None,
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """The probability of each row's choice, where odds are `priors * exp(weights @ hidden)`.
+    """The probability of each token's choice, where the odds are `priors * exp(weights @ hidden)`.
 
-    Given a `slope`, fills it with the gradient of the log-likelihood by `weights`, and also returns
-    that by `hidden`.
+    `hidden` has a row per token, and `columns` is its transpose in bits. Given a `slope`, adds to it
+    the gradient of the log-likelihood by `weights`, and also returns that by `hidden`.
     """
-    odds = hidden @ weights.T
-    np.exp(odds, out=odds)
-    totals, picked = odds @ priors, np.arange(0, odds.size, len(priors)) + chosen
-    probabilities = odds.take(picked) * priors.take(chosen) / totals
+    odds = weights @ columns
+    np.exp2(odds, out=odds)
+    totals, picked = priors.dot(odds), chosen * len(chosen) + np.arange(len(chosen))
+    own, whole = odds.take(picked), totals / priors.take(chosen)
     if slope is None:
-        return probabilities, None
-    odds.ravel()[picked] -= totals / priors.take(chosen)
-    odds *= (-1 / totals)[:, None]
-    slope[:] = (odds.T @ hidden) * priors[:, None]
-    return probabilities, odds @ (weights * priors[:, None])
+        return own / whole, None
+    odds.ravel()[picked] = own - whole
+    odds *= -1 / totals
+    slope += odds.dot(hidden) * priors[:, None]
+    return own / whole, odds.T.dot(weights * priors[:, None])
+
+
+def _add_rows(table: np.ndarray, indexes: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows to those of a table. Taken as complex numbers, two columns go in one step."""
+    pairs = np.dtype(f"c{2 * table.itemsize}")
+    cells = np.arange(table.size // 2).reshape(len(table), -1).take(indexes, axis=0)
+    np.add.at(table.ravel().view(pairs), cells.ravel(), rows.ravel().view(pairs))
+
+
+class _Layer:
+    """The attention layer on some windows: `hidden` states for their last `predicted` tokens."""
+
+    def __init__(self, weights: dict[str, np.ndarray], inputs: np.ndarray, predicted: int):
+        self.weights, distances = weights, _DISTANCES[:, -predicted:]
+        self.context = weights["embedding"].take(inputs, axis=0)
+        self.current = self.context[:, -predicted:].reshape(-1, WIDTH)
+        self.queries = self.current.dot(weights["query_key"]).reshape(-1, predicted, WIDTH)
+        # Attention has a row per key and a column per query, and is normalized only in its effect.
+        scores = self.context @ np.multiply(self.queries.mT, _BITS_PER_NAT, order="C")
+        self.attention = np.exp2(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+        self.attention *= np.exp(weights["by_distance"])[distances] * (distances >= 0)
+        self.attention[inputs[:, 0] < 0, :-predicted] = 0
+        totals = np.ones(2 * STRIDE, scores.dtype) @ self.attention
+        self.scale = (1 / totals).repeat(WIDTH).reshape(-1, WIDTH)
+        self.attended = (self.attention.mT @ self.context).reshape(-1, WIDTH)
+        self.attended *= self.scale
+        self.hidden = self.attended.dot(weights["value"])
+        self.hidden += self.current
+        np.tanh(self.hidden, out=self.hidden)
+
+    def add_slopes(self, by_hidden: np.ndarray, slopes: dict[str, np.ndarray]) -> np.ndarray:
+        """Turn the gradient by the hidden states of whole windows into that by their embeddings.
+
+        On the way, adds to `slopes` the gradients by the layer's own weights.
+        """
+        by_sum = by_hidden - by_hidden * self.hidden * self.hidden
+        slopes["value"] += self.attended.T.dot(by_sum)
+        by_mix = by_sum.dot(self.weights["value"].T.copy())
+        by_mix *= self.scale
+        mean = np.einsum("ij,ij->i", by_mix, self.attended).reshape(-1, 1, 2 * STRIDE)
+        by_mix = by_mix.reshape(self.queries.shape)
+        by_score = self.context @ by_mix.mT.copy()
+        by_score -= mean
+        by_score *= self.attention
+        slopes["by_distance"] += np.bincount(_DISTANCES.clip(0).ravel(), by_score.sum(axis=0).ravel())
+        by_query = (by_score.mT @ self.context).reshape(-1, WIDTH)
+        slopes["query_key"] += self.current.T.dot(by_query)
+        by_sum += by_query.dot(self.weights["query_key"].T.copy())
+        by_context = self.attention @ by_mix
+        by_context += by_score @ self.queries
+        by_sum += by_context.reshape(-1, WIDTH)
+        return by_sum
 
 
 class Attention:
@@ -96,7 +156,6 @@ class Attention:
         self.class_of = owners_of(np.diff(self.cuts)).astype(np.uint8)
         self.class_priors = list_sums(shares, self.cuts).astype(np.float32)
         self.symbol_priors = (shares / self.class_priors[self.class_of]).astype(np.float32)
-        self.distances = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
         self.shapes = {
             "embedding": (len(shares) + 1, WIDTH),
             "query_key": (WIDTH, WIDTH),
@@ -107,13 +166,13 @@ class Attention:
         }
 
     def _parts(self, vector: np.ndarray) -> dict[str, np.ndarray]:
-        cuts = offsets_of([np.prod(shape) for shape in self.shapes.values()])
+        cuts = offsets_of([math.prod(shape) for shape in self.shapes.values()])
         named = zip(self.shapes.items(), pairwise(cuts))
         return {name: vector[start:stop].reshape(shape) for (name, shape), (start, stop) in named}
 
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Small random weights, and attention that fades with distance."""
-        size = sum(np.prod(shape) for shape in self.shapes.values())
+        size = sum(math.prod(shape) for shape in self.shapes.values())
         vector = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         self._parts(vector)["by_distance"][:] = -np.log(np.maximum(np.arange(2 * STRIDE), 1))
         return vector
@@ -126,13 +185,20 @@ class Attention:
         order = np.argsort(classes, kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(len(self.cuts)))
         real = order[: bounds[-1]]
-        hidden, targets = hidden.take(real, axis=0), targets[real]
+        hidden, targets = hidden.take(real, axis=0), targets.take(real).astype(np.intp)
+        columns = (np.eye(WIDTH, dtype=hidden.dtype) * _BITS_PER_NAT).dot(hidden.T)
         found, pull = _softmax_choice(
-            hidden, weights["classes"], self.class_priors, classes[real], slopes and slopes["classes"]
+            hidden,
+            columns,
+            weights["classes"],
+            self.class_priors,
+            owners_of(np.diff(bounds)),
+            slopes and slopes["classes"],
         )
-        for (start, stop), (first, after) in zip(pairwise(bounds), pairwise(self.cuts)):
+        for (start, stop), (first, after) in zip(pairwise(bounds.tolist()), pairwise(self.cuts.tolist())):
             within, more = _softmax_choice(
                 hidden[start:stop],
+                columns[:, start:stop],
                 weights["symbols"][first:after],
                 self.symbol_priors[first:after],
                 targets[start:stop] - first,
@@ -141,10 +207,14 @@ class Attention:
             found[start:stop] *= within
             if slopes:
                 pull[start:stop] += more
-        back = np.full(len(order), len(real))
+        back, padding = np.zeros_like(order), order[len(real) :]
         back[real] = np.arange(len(real))
-        pull = slopes and np.pad(pull, ((0, 1), (0, 0))).take(back, axis=0)
-        return np.append(found, 1).take(back), pull
+        found = found.take(back)
+        found[padding] = 1
+        if slopes:
+            pull = pull.take(back, axis=0)
+            pull[padding] = 0
+        return found, pull
 
     def log_likelihoods(
         self,
@@ -153,50 +223,23 @@ class Attention:
         targets: np.ndarray,
         gradient: np.ndarray | None = None,
     ) -> np.ndarray:
-        """The natural log-probability of each target. Fills `gradient` with that of their sum."""
+        """The natural log-probability of each target; those of a row are the end of its window.
+
+        If the windows are predicted whole, the gradient of the sum can be added to `gradient`.
+        """
         weights = self._parts(parameters)
         slopes = None if gradient is None else self._parts(gradient)
-        rows = (-1, STRIDE, WIDTH)
-        context = weights["embedding"].take(inputs, axis=0)
-        current = weights["embedding"].take(inputs[:, STRIDE:].ravel(), axis=0)
-        queries = (current @ weights["query_key"]).reshape(rows)
-        attention = queries @ context.transpose(0, 2, 1)
-        np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
-        attention *= np.exp(weights["by_distance"])[self.distances] * (self.distances >= 0)
-        attention[inputs[:, 0] < 0, :, :STRIDE] = 0
-        totals = attention.reshape(-1, 2 * STRIDE) @ np.ones((2 * STRIDE, WIDTH), parameters.dtype)
-        attended = (attention @ context).reshape(-1, WIDTH)
-        attended /= totals
-        hidden = attended @ weights["value"]
-        hidden += current
-        np.tanh(hidden, out=hidden)
-        probabilities, by_hidden = self._predict(weights, hidden, targets.ravel(), slopes)
-
+        layer = _Layer(weights, inputs, predicted=targets.shape[1])
+        probabilities, by_hidden = self._predict(weights, layer.hidden, targets.ravel(), slopes)
         if slopes:
-            by_hidden *= 1 - hidden * hidden
-            slopes["value"][:] = attended.T @ by_hidden
-            by_attended = by_hidden @ weights["value"].T
-            by_attended /= totals
-            by_score = by_attended.reshape(rows) @ context.transpose(0, 2, 1)
-            by_score -= np.einsum("ij,ij->i", by_attended, attended).reshape(-1, STRIDE, 1)
-            by_score *= attention
-            spread = by_score.sum(axis=0).ravel()
-            slopes["by_distance"][:] = np.bincount(self.distances.clip(0).ravel(), spread)
-            by_query = (by_score @ context).reshape(-1, WIDTH)
-            slopes["query_key"][:] = current.T @ by_query
-            by_context = attention.transpose(0, 2, 1) @ by_attended.reshape(rows)
-            by_context += by_score.transpose(0, 2, 1) @ queries
-            by_hidden += by_query @ weights["query_key"].T
-            by_context[:, STRIDE:] += by_hidden.reshape(rows)
-            cells = np.arange(weights["embedding"].size).reshape(-1, WIDTH).take(inputs, axis=0)
-            slopes["embedding"][:] = 0
-            np.add.at(slopes["embedding"].ravel(), cells.ravel(), by_context.ravel())
+            _add_rows(slopes["embedding"], inputs, layer.add_slopes(by_hidden, slopes))
         return np.log(probabilities.clip(1e-38)).reshape(targets.shape)
 
     def score(self, parameters: np.ndarray, windows: Windows) -> np.ndarray:
         """The natural log-probability of each text."""
-        batches = windows.batches(np.arange(len(windows.targets)))
-        per_row = [self.log_likelihoods(parameters, *batch).sum(axis=1) for batch in batches]
+        count = math.ceil(windows.targets.size / _TOKENS_PER_BATCH)
+        batches = zip(np.array_split(windows.inputs, count), np.array_split(windows.targets, count))
+        per_row = [self.log_likelihoods(parameters, *each).sum(axis=1, dtype=float) for each in batches]
         return list_sums(np.concatenate(per_row), windows.offsets)
 
 
@@ -210,10 +253,14 @@ class Trainer:
 
     def learn(self, windows: Windows) -> None:
         """One pass over all the windows, in shuffled order."""
-        order = np.random.default_rng(self.steps).permutation(len(windows.targets))
-        for inputs, targets in windows.batches(order, _BATCH_GROWTH * (self.steps + 4)):
-            self.network.log_likelihoods(self.parameters, inputs, targets, self._gradient)
-            self.steps, self.rows = self.steps + 1, self.rows + len(targets)
+        inputs, targets = windows.end_to_end()
+        waiting = np.random.default_rng(self.steps).permutation(len(targets))
+        while len(waiting):
+            tokens = min(_BATCH_GROWTH * (self.steps + 4), _TOKENS_PER_BATCH)
+            rows, waiting = np.split(waiting, [tokens // (2 * STRIDE)])
+            self._gradient.fill(0)
+            self.network.log_likelihoods(self.parameters, inputs[rows], targets[rows], self._gradient)
+            self.steps, self.rows = self.steps + 1, self.rows + len(rows)
             self._mean += 0.1 * (self._gradient - self._mean + 1e-20)
             self._square += 0.01 * (self._gradient**2 - self._square + 1e-4)
             rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)

@@ -1,262 +1,161 @@
 """How probable each text is under a self-attention model of subwords, and under word counts.
 
-Both models read a text as its words, with A to Z in lower case, and one end token. Both learn from
-every token of the training documents. The network is trained by local descent: in each of a few
-phases every partition improves its own copy on a further share of its documents, and Spark averages
-the copies. Early phases are short, so that the copies agree before they run far.
+Both models learn from every token of the training documents. The network is trained by local
+descent: in each of a few phases every partition improves its own copy on a further share of its
+documents, and Spark averages the copies. Early phases are short, so that the copies agree before
+they run far.
 """
 
-import base64
 import math
-import os
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import list_sums, offsets_of, owners_of
+from forecourt.llm.arrays import list_sums
 from forecourt.llm.attention import Attention, Trainer, Windows
-from forecourt.llm.tables import hot_keys, salted_join, store
-from forecourt.llm.texts import Words, blocks_of, bytes_of, id_and_text, map_blocks
+from forecourt.llm.subwords import ADDED_COUNT, EncodedCorpus
+from forecourt.llm.texts import blocks_of, bytes_of, map_blocks
 
-# Merging byte pairs takes quadratic time, so a very long word is split a run at a time.
-_PIECE_PATTERN = r" ?[^ ]{1,100}| "
 _PHASE_CUTS = (0, 1, 4, 16, 64)
 _PHASE_RATES = (0.03, 0.02, 0.01, 0.005)
-_LONGEST_LISTED_WORD = 32
-_ADDED_COUNT = 0.1
-_FIXED_POINT = 2.0**20
-
-
-class Subwords:
-    """A byte-pair vocabulary, read from a file of ranks. The id after the last rank ends a text."""
-
-    def __init__(self, path: str | None = None):
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-        with open(path, "rb") as lines:
-            entries = map(bytes.split, lines)
-            self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in entries}
-        self.end = len(self.ranks)
-        self._sizes = np.array([len(piece) for piece in sorted(self.ranks, key=self.ranks.get)])
-        self._encoding = None
-
-    def __getstate__(self) -> dict:
-        return {**vars(self), "_encoding": None}
-
-    def split(self, words: pa.Array) -> pa.ListArray:
-        """The subword ids of each word, as it would follow a space."""
-        self._encoding = self._encoding or tiktoken.Encoding(
-            "subwords", pat_str=_PIECE_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
-        )
-        data, offsets = bytes_of(words)
-        spaced = np.insert(data, offsets[:-1], ord(" ")).tobytes()
-        text = spaced.decode(errors="surrogateescape").encode(errors="replace").decode()
-        ids = self._encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
-        cuts = np.searchsorted(offsets_of(self._sizes[ids]), offsets + np.arange(len(offsets)))
-        return pa.ListArray.from_arrays(cuts, ids)
+# Averaging many copies that have each read little would learn little.
+_LEAST_WORDS_PER_COPY = 2_000_000
+_FIXED_POINT = 2.0**16
+_VECTOR_SLICES = 32
 
 
 @dataclass(frozen=True)
-class Reader:
-    """Turns words into the network's symbols.
+class TextModel:
+    """The network and how it sees subwords; its size does not depend on the corpus.
 
-    `lexicon` lists the commonest words with their `count` and `pieces`, so that few need splitting.
-    The rarest subwords share a symbol, and `log_shares` holds each one's part of its symbol.
+    The rarest subwords share a symbol, and `log_shares` holds each subword's part of its symbol.
     """
 
-    subwords: Subwords
-    lexicon: pa.RecordBatch
+    id_type: np.dtype
     symbol_of: np.ndarray
     log_shares: np.ndarray
+    network: Attention
+    parameters: np.ndarray
 
-    def places(self, words: Words) -> np.ndarray:
-        """Where the lexicon has each word of a vocabulary, or -1."""
-        return pc.index_in(words.vocabulary, self.lexicon["word"]).fill_null(-1).to_numpy()
+    def windows(self, texts: pa.Array) -> Windows:
+        """Encoded texts as the network takes them."""
+        ids, offsets = _ids_of(texts, self.id_type)
+        return Windows.of(self.symbol_of.take(ids), np.diff(offsets), end=self.symbol_of[-1])
 
-    def pieces(self, words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The subword ids of all the texts, and each text's offset among them."""
-        unlisted = places < 0
-        fresh = self.subwords.split(words.vocabulary.filter(unlisted))
-        rows = np.where(unlisted, len(self.lexicon) + np.cumsum(unlisted) - 1, places)
-        split = pa.concat_arrays([self.lexicon["pieces"], fresh]).take(rows).take(words.ids)
-        return split.values.to_numpy(), split.offsets.to_numpy()[words.offsets]
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """The log10 probability of each encoded text and its end."""
+        ids, offsets = _ids_of(texts, self.id_type)
+        within_symbols = list_sums(self.log_shares.take(ids), offsets) + self.log_shares[-1]
+        return (self.network.score(self.parameters, self.windows(texts)) + within_symbols) / math.log(10)
 
-    def windows(self, pieces: np.ndarray, offsets: np.ndarray) -> Windows:
-        """Texts of subword ids as the network takes them."""
-        end = self.symbol_of[self.subwords.end]
-        return Windows.of(self.symbol_of.take(pieces), np.diff(offsets), end)
 
+def _ids_of(texts: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(texts)
+    return data.view(id_type), offsets // id_type.itemsize
 
-@dataclass(frozen=True)
-class TextModel:
-    """The trained network, and the table of word `counts` with its totals."""
 
-    reader: Reader
-    network: Attention
-    parameters: np.ndarray
-    counts: DataFrame
-    documents: int
-    tokens: int
-    distinct_tokens: int
-
-
-def _count_words(texts: DataFrame, subwords: Subwords) -> DataFrame:
-    """Each `word` with its `count` and subword `pieces`. The empty word stands for a text's end."""
-
-    def count(block: pa.RecordBatch) -> list:
-        words = Words.of(block["text"])
-        vocabulary = pa.concat_arrays([words.vocabulary, pa.array([""])])
-        return [vocabulary, np.append(np.bincount(words.ids), len(block))]
-
-    partial = map_blocks(texts.select("text"), count, "text string, count bigint")
-    totals = partial.groupBy("text").agg(F.sum("count").alias("count"))
-    ddl = "word string, count bigint, pieces array<int>"
-    split = map_blocks(totals, lambda block: [*block.columns, subwords.split(block["text"])], ddl)
-    return store(split, "word-counts")
-
-
-def _reader_and_network(
-    counts: DataFrame, subwords: Subwords, symbols: int, lexicon_words: int
-) -> tuple[Reader, Attention]:
-    pieces = F.when(F.col("word") == "", F.lit([subwords.end])).otherwise(F.col("pieces"))
-    used = counts.select(F.explode(pieces).alias("piece"), "count").groupBy("piece").sum("count")
-    seen, uses = (column.to_numpy() for column in used.toArrow().columns)
-    frequencies = np.full(subwords.end + 1, _ADDED_COUNT)
-    frequencies[seen] += uses
-    ranks = np.argsort(np.argsort(-frequencies, kind="stable"))
-    symbol_of = np.minimum(ranks, min(symbols - 1, len(seen))).astype(np.int32)
-    by_symbol = np.bincount(symbol_of, frequencies)
-
-    short = counts.where(F.octet_length("word").between(1, _LONGEST_LISTED_WORD))
-    common = short.orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()
-    word, count, split = (column.combine_chunks() for column in common.columns)
-    lexicon = pa.record_batch([word, count, split.cast(pa.list_(pa.int32()))], common.column_names)
-    reader = Reader(subwords, lexicon, symbol_of, np.log(frequencies / by_symbol[symbol_of]))
-    return reader, Attention(by_symbol)
-
-
-def _train_phase(
-    texts: DataFrame, reader: Reader, network: Attention, parameters: np.ndarray, rate: float
+def _sum_over_partitions(
+    texts: DataFrame, vector_of: Callable[[Iterator[pa.Array]], np.ndarray], size: int
 ) -> np.ndarray:
-    """The mean of what the partitions make of the parameters, weighted by what each has read."""
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(network, parameters, rate)
-        for block in blocks_of(batches):
-            words = Words.of(block["text"])
-            trainer.learn(reader.windows(*reader.pieces(words, reader.places(words))))
-        if trainer.rows:
-            # Integers add up to the same sum in any order, so reruns give the same model.
-            fixed = np.rint(trainer.parameters * _FIXED_POINT).astype(np.int32)
-            yield pa.record_batch([[trainer.rows], [fixed]], ["rows", "parameters"])
-
-    copies = texts.select("text").mapInArrow(descend, "rows bigint, parameters array<int>")
-    rows = F.col("rows").cast("decimal(18, 0)")
-    mean = (F.sum(rows * F.col("col")).cast("double") / F.sum("rows")).alias("mean")
-    means = copies.select("rows", F.posexplode("parameters")).groupBy("pos").agg(mean).toArrow()
-    averaged = parameters.copy()
-    averaged[means["pos"].to_numpy()] = means["mean"].to_numpy() / _FIXED_POINT
-    return averaged
+    """Add up the integer vector that each partition makes of its texts, a slice to a task."""
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = vector_of(block["text"] for block in blocks_of(batches))
+        parts = [vector[number::_VECTOR_SLICES].tobytes() for number in range(_VECTOR_SLICES)]
+        yield pa.record_batch([np.arange(_VECTOR_SLICES), parts], ["slice", "part"])
+
+    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch["part"].to_pylist())
+        total = sum(np.frombuffer(part, np.int64) for part in parts)
+        yield pa.record_batch([list(key), [total.tobytes()]], ["slice", "part"])
+
+    ddl, vector = "slice bigint, part binary", np.zeros(size, np.int64)
+    sums = texts.select("text").mapInArrow(slices, ddl).groupBy("slice").applyInArrow(add, ddl)
+    for number, part in sums.collect():
+        vector[number::_VECTOR_SLICES] = np.frombuffer(part, np.int64)
+    return vector
+
+
+def _unigram_model(texts: DataFrame, corpus: EncodedCorpus, symbols: int, seed: int) -> TextModel:
+    id_type, size = corpus.id_type, corpus.end + 1
+
+    def count(blocks: Iterator[pa.Array]) -> np.ndarray:
+        counts = np.zeros(size, np.int64)
+        for block in blocks:
+            counts += np.bincount(_ids_of(block, id_type)[0], minlength=size)
+            counts[-1] += len(block)
+        return counts
+
+    counts = _sum_over_partitions(texts, count, size)
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    symbol_of = np.minimum(ranks, min(symbols - 1, np.count_nonzero(counts))).astype(np.int32)
+    by_symbol = np.bincount(symbol_of, counts + ADDED_COUNT)
+    log_shares, network = np.log((counts + ADDED_COUNT) / by_symbol[symbol_of]), Attention(by_symbol)
+    return TextModel(id_type, symbol_of, log_shares, network, network.initial_parameters(seed))
+
+
+def _train_phase(texts: DataFrame, model: TextModel, rate: float) -> TextModel:
+    """The mean of what the partitions make of the model, weighted by what each has read."""
+
+    def descend(blocks: Iterator[pa.Array]) -> np.ndarray:
+        trainer = Trainer(model.network, model.parameters, rate)
+        for block in blocks:
+            trainer.learn(model.windows(block))
+        # Integers add up to the same sum in any order, so reruns give the same model.
+        return np.append(np.rint(trainer.parameters * _FIXED_POINT), 1).astype(np.int64) * trainer.rows
+
+    sums = _sum_over_partitions(texts, descend, len(model.parameters) + 1)
+    if not sums[-1]:
+        return model
+    return replace(model, parameters=(sums[:-1] / sums[-1] / _FIXED_POINT).astype(np.float32))
 
 
 def train_text_model(
-    docs: DataFrame,
-    vocabulary_path: str | None = None,
-    *,
-    symbols: int = 2048,
-    epochs: int = 1,
-    lexicon_words: int = 1 << 18,
-    seed: int = 0,
+    corpus: EncodedCorpus, *, symbols: int = 2048, epochs: int = 1, seed: int = 0
 ) -> TextModel:
-    """Count the words of all `docs`, and train the network on all their tokens `epochs` times.
+    """Train the network on all tokens of the corpus's learned documents, `epochs` times.
 
-    `vocabulary_path` is a `.tiktoken` file that the submitting process can read; by default the
-    multilingual one in the folder `TOKENIZER_DIR`. The commonest `symbols` subwords get their own
-    weights, and the others are told apart by frequency. The commonest `lexicon_words` are broadcast
-    and all other words are joined, so that number does not change any score.
+    The commonest `symbols` subwords get their own weights, and the others are told apart by their
+    frequencies. A model trained on nothing finds all subwords equally likely.
     """
-    texts, subwords = id_and_text(docs), Subwords(vocabulary_path)
-    counts = _count_words(texts, subwords)
-    reader, network = _reader_and_network(counts, subwords, symbols, lexicon_words)
-    parameters = network.initial_parameters(seed)
+    texts = corpus.texts.where("learned")
+    model = _unigram_model(texts, corpus, symbols, seed)
+    (words,) = texts.agg(F.zeroifnull(F.sum("n_words"))).first()
+    texts = texts.coalesce(words // _LEAST_WORDS_PER_COPY or 1)
     for epoch in range(epochs):
         lot = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(epoch)), F.lit(_PHASE_CUTS[-1]))
         for (first, after), rate in zip(pairwise(_PHASE_CUTS), _PHASE_RATES):
-            share = texts.where(lot.between(first, after - 1))
-            parameters = _train_phase(share, reader, network, parameters, rate)
-    ends = F.sum(F.when(F.col("word") == "", F.col("count")))
-    totals = counts.agg(F.zeroifnull(ends), F.zeroifnull(F.sum("count")), F.count("*")).first()
-    return TextModel(reader, network, parameters, counts, *totals)
-
-
-def _score_blocks(docs: DataFrame, model: TextModel) -> DataFrame:
-    """Each row's score, its sums over the listed words, and its `unlisted` words."""
-    reader, network, parameters = model.reader, model.network, model.parameters
-
-    def score(block: pa.RecordBatch) -> list:
-        words = Words.of(block["text"])
-        places = reader.places(words)
-        pieces, offsets = reader.pieces(words, places)
-        nats = network.score(parameters, reader.windows(pieces, offsets))
-        nats += list_sums(reader.log_shares.take(pieces), offsets) + reader.log_shares[-1]
-        logs = np.append(np.log10(reader.lexicon["count"].to_numpy() + _ADDED_COUNT), 0)[places]
-        missing = (places < 0)[words.ids]
-        cuts = offsets_of(missing)[words.offsets]
-        unlisted = pa.ListArray.from_arrays(cuts, words.vocabulary.take(words.ids[missing]))
-        listed_logs = list_sums(logs[words.ids], words.offsets)
-        return [block["doc_id"], words.lengths + 1, np.diff(offsets) + 1, nats / math.log(10), listed_logs, unlisted]
-
-    ddl = (
-        "doc_id bigint, n_tokens bigint, n_subwords bigint, score double, listed_logs double,"
-        " unlisted array<string>"
-    )
-    scored = map_blocks(id_and_text(docs), score, ddl)
-    return store(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
+            model = _train_phase(texts.where(lot.between(first, after - 1)), model, rate)
+    return model
 
 
-def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
+def score_texts(corpus: EncodedCorpus, model: TextModel) -> DataFrame:
     """For each row: `doc_id`, its log10 probability `score` over `n_subwords`, and a baseline.
 
     The baseline `base_score` is the log10 probability of the row's `n_tokens` words and end, when 0.1
     is added to every count and one slot is kept for all unseen words. `n_known` of those tokens are
-    among the `train_tokens`.
+    among the `train_tokens` of the corpus's learned documents.
 
-    An empty text is just the end token. Every row is scored alone, whatever its id. A model trained
-    on nothing finds all subwords equally likely.
+    A null or empty text is just the end token. Every row is scored alone, whatever its id.
     """
-    scored = _score_blocks(docs, model)
-
-    def keyed(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("word_hash", F.xxhash64("word"))
-
-    def log_count(count: Column) -> Column:
-        return F.log10(F.zeroifnull(count) + _ADDED_COUNT)
-
-    counts = keyed(model.counts.select("word", "count"))
-    unlisted = keyed(scored.select("row", "doc_id", F.explode("unlisted").alias("word")))
-    hot = hot_keys(counts.groupBy("word_hash").agg(F.sum("count").alias("n")), "word_hash", "n")
-    rest = (
-        salted_join(unlisted, counts, ["word_hash", "word"], hot, "left")
-        .groupBy("row")
-        .agg(
-            F.sum(log_count(F.col("count"))).alias("unlisted_logs"),
-            F.count_if(F.isnull("count")).alias("unknown"),
-        )
-    )
-    logs = F.col("listed_logs") + F.zeroifnull("unlisted_logs") + log_count(F.lit(model.documents))
-    mass = math.log10(model.tokens + _ADDED_COUNT * (model.distinct_tokens + 1))
-    return scored.join(rest, "row", "left").select(
+    sums = [F.count("*"), *(F.zeroifnull(F.sum(name)) for name in ("n_words", "novelty"))]
+    ends, words, distinct_words = corpus.texts.where("learned").agg(*sums).first()
+    mass = words + ends + ADDED_COUNT * (round(distinct_words) + bool(ends) + 1)
+    tokens, logs = F.col("n_words") + 1, F.col("log_counts") + math.log10(ends + ADDED_COUNT)
+    counted = corpus.texts.select(
         "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - F.zeroifnull("unknown") - int(not model.documents)).alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        (logs - F.col("n_tokens") * mass).alias("base_score"),
-        "score",
-        "n_subwords",
+        tokens.alias("n_tokens"),
+        (F.col("known_words") + int(bool(ends))).alias("n_known"),
+        F.lit(words + ends).cast("bigint").alias("train_tokens"),
+        (logs - tokens * math.log10(mass)).alias("base_score"),
+        (F.floor(F.length("text") / corpus.id_type.itemsize) + 1).alias("n_subwords"),
+        "text",
     )
+    ddl = ", ".join([*map(" ".join, counted.drop("text").dtypes), "score double"])
+    scored = map_blocks(counted, lambda block: [*block.columns[:-1], model.score(block["text"])], ddl)
+    return scored.select(*counted.columns[:5], "score", "n_subwords")

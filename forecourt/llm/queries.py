@@ -17,6 +17,7 @@ from forecourt.llm.main_text import extract_main_text, learn_from_markup
 from forecourt.llm.mixing import Recipe, allot_copies, weights_in_turn
 from forecourt.llm.personal_data import find_personal_data
 from forecourt.llm.substring_dedup import remove_repeats
+from forecourt.llm.subwords import encode_corpus
 from forecourt.sources.extract import Extract
 
 TRAINING_MIX = Recipe(weights_in_turn([5, 2, 1]), budget=1.0, max_rate=3.0)
@@ -34,7 +35,8 @@ def _in_fold(fold: int, folds: int) -> Column:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, learned from nine tenths of them; the rest are `held_out`."""
     docs, held_out = _documents(spark, data_dir), _in_fold(0, 10)
-    scores = score_texts(docs, train_text_model(docs.where(~held_out)))
+    corpus = encode_corpus(docs, learned=~held_out)
+    scores = score_texts(corpus, train_text_model(corpus))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
 
 

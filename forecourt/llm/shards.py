@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import list_sums, offsets_of, positions_in, run_offsets, scramble
@@ -29,7 +29,7 @@ from forecourt.llm.texts import (
 
 PARCELS = "shard int, records binary, texts binary"
 
-_DOCUMENT = np.dtype([("doc_id", "i8"), ("has_id", "?"), ("length", "i4")])
+_DOCUMENT = np.dtype([("doc_id", "i8"), ("has_id", "?"), ("marked", "?"), ("length", "i4")])
 _TALLY = np.dtype([("key", "u8"), ("count", "i8"), ("first", "i8"), ("sender", "i4")])
 # Keys are this much wider than it takes to number the corpus's bytes, so few collide.
 _SPARE_KEY_BITS = 10
@@ -102,16 +102,18 @@ class Shard:
     routing: Routing
     doc_ids: np.ndarray
     has_id: np.ndarray
+    marked: np.ndarray
     texts: pa.Array
 
     @classmethod
     def of(cls, parcels: pa.Table, routing: Routing) -> "Shard":
         """Put a shard together from the parcels of documents that were sent to it."""
         records = unpack(parcels, _DOCUMENT)
-        ids, has_id, texts = records["doc_id"], records["has_id"], unpack_texts(parcels, records)
-        rows = pa.table({"doc_id": ids, "has_id": has_id, "text": texts})
+        texts, fields = unpack_texts(parcels, records), ("doc_id", "has_id", "marked")
+        rows = pa.table({name: records[name] for name in fields} | {"text": texts})
         order = pc.sort_indices(rows, [(name, "ascending") for name in rows.column_names]).to_numpy()
-        return cls(parcels["shard"][0].as_py(), routing, ids[order], has_id[order], texts.take(order))
+        columns = [records[name][order] for name in fields]
+        return cls(parcels["shard"][0].as_py(), routing, *columns, texts.take(order))
 
     def id_column(self) -> pa.Array:
         """The ids as they came, nulls included."""
@@ -139,26 +141,34 @@ def relay(parcels: DataFrame, work: Callable[[pa.Table], list]) -> DataFrame:
 
 
 class ShardedCorpus:
-    """A table of documents, dealt out evenly to shards of about `shard_bytes`."""
+    """A table of documents, dealt out evenly to shards of about `BLOCK_BYTES`.
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = BLOCK_BYTES):
-        texts = id_and_text(docs)
+    A shard knows which of its documents meet the condition `marked`.
+    """
+
+    def __init__(self, docs: DataFrame, marked: Column | bool = False):
+        texts = id_and_text(docs, F.lit(marked).eqNullSafe(True).alias("marked"))
         size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        count = max(math.ceil(size / shard_bytes), cores)
+        count = max(math.ceil(size / BLOCK_BYTES), cores)
         self.routing = routing = Routing(count, min(size.bit_length() + _SPARE_KEY_BITS, 63))
         schema = arrow_schema(PARCELS)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks_of(batches):
-                ids, has_id, contents = block.columns
+                ids, has_id, marks, contents = block.columns
                 lengths = pc.binary_length(contents)
-                records = records_of(_DOCUMENT, doc_id=ids, has_id=has_id, length=lengths)
+                records = records_of(_DOCUMENT, doc_id=ids, has_id=has_id, marked=marks, length=lengths)
                 parcels = pack(records, routing.of_documents(records["doc_id"]), contents)
                 yield pa.record_batch(parcels, schema=schema)
 
         stand_in = F.coalesce("doc_id", F.xxhash64("text"))
-        self._parcels = texts.select(stand_in, F.isnotnull("doc_id"), "text").mapInArrow(deal, PARCELS)
+        self._parcels = texts.select(stand_in, F.isnotnull("doc_id"), "marked", "text").mapInArrow(deal, PARCELS)
+
+    def send(self, work: Callable[[Shard], list]) -> DataFrame:
+        """The parcels that `work` packs in each shard."""
+        routing = self.routing
+        return relay(self._parcels, lambda documents: work(Shard.of(documents, routing)))
 
     def receive(
         self, parcels: DataFrame, work: Callable[[Shard, pa.Table], list], ddl: str
@@ -178,10 +188,8 @@ class ShardedCorpus:
         `keys_of` gives a shard's keys and, if the first holder matters, the id behind each. A shard
         sends each key once with its count, so even a key that every document holds is no burden.
         """
-        routing = self.routing
 
-        def ask(documents: pa.Table) -> list:
-            shard = Shard.of(documents, routing)
+        def ask(shard: Shard) -> list:
             keys, holders = keys_of(shard)
             order = np.argsort(keys)
             runs = run_offsets(keys[order])
@@ -190,7 +198,7 @@ class ShardedCorpus:
             asked = records_of(
                 _TALLY, key=distinct, count=np.diff(runs), first=first, sender=shard.number
             )
-            return pack(asked, routing.of_keys(distinct))
+            return pack(asked, shard.routing.of_keys(distinct))
 
         def answer(parcels: pa.Table) -> list:
             asked = unpack(parcels, _TALLY)
@@ -206,4 +214,4 @@ class ShardedCorpus:
             )
             return pack(replies, asked["sender"])
 
-        return relay(relay(self._parcels, ask), answer)
+        return relay(self.send(ask), answer)

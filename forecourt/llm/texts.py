@@ -62,6 +62,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each value, the same in every task."""
+    values = texts.view(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: those of text i are `vocabulary[ids[offsets[i]:offsets[i + 1]]]`."""
@@ -87,7 +93,5 @@ class Words:
         return np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each word of each text, the same in every task."""
-        distinct = self.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[self.ids]
+        """The hash of each word of each text."""
+        return hashes_of(self.vocabulary)[self.ids]

@@ -7,9 +7,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.llm.attention import STRIDE, Attention, Trainer, Windows
-from forecourt.llm.lm_scoring import Subwords, score_texts, train_text_model
+from forecourt.llm.lm_scoring import score_texts, train_text_model
+from forecourt.llm.subwords import Subwords, encode_corpus
 from tests.llm.corpus import documents, odd_texts, prose
 from tests.support import assert_rows
 
@@ -31,6 +33,8 @@ def test_overlapping_windows_predict_each_token_once():
     texts = [np.arange(1, size + 1) for size in (0, STRIDE - 1, STRIDE, 3 * STRIDE + 2)]
     windows = windows_of(*texts)
     assert windows.targets[windows.targets >= 0].tolist() == [n for t in texts for n in (*t, 0)]
+    targets = windows.end_to_end()[1]
+    assert targets[targets >= 0].tolist() == windows.targets[windows.targets >= 0].tolist()
     assert windows.inputs[-2].tolist() == list(range(STRIDE, 3 * STRIDE))
 
 
@@ -58,9 +62,10 @@ def test_the_gradient_matches_finite_differences():
     rng = np.random.default_rng(4)
     windows = windows_of(rng.integers(SYMBOLS, size=70), rng.integers(SYMBOLS, size=3))
     gradient = np.zeros_like(PARAMETERS)
-    NETWORK.log_likelihoods(PARAMETERS, windows.inputs, windows.targets, gradient)
+    NETWORK.log_likelihoods(PARAMETERS, *windows.end_to_end(), gradient)
     for direction in rng.normal(size=(10, len(PARAMETERS))):
-        up, down = (NETWORK.score(PARAMETERS + step * direction, windows).sum() for step in (1e-6, -1e-6))
+        moved = [PARAMETERS + step * direction for step in (1e-6, -1e-6)]
+        up, down = (NETWORK.log_likelihoods(each, *windows.end_to_end()).sum() for each in moved)
         assert gradient @ direction == pytest.approx((up - down) / 2e-6, rel=1e-4)
 
 
@@ -79,7 +84,7 @@ def test_attention_learns_what_the_last_token_alone_cannot_tell():
 def test_subwords_spell_each_word_again():
     subwords, words = Subwords(), ["don't", "é \U0001f600", "<|endoftext|>", "z" * 5000, "1,5."]
     pieces = {rank: piece for piece, rank in subwords.ranks.items()}
-    split = subwords.split(pa.array(words)).to_pylist()
+    split = [np.frombuffer(ids, subwords.id_type) for ids in subwords.split(pa.array(words)).to_pylist()]
     assert [b"".join(map(pieces.get, ids)).decode() for ids in split] == [f" {w}" for w in words]
 
 
@@ -104,13 +109,14 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return train_text_model(documents(spark, training), lexicon_words=3)
+    return train_text_model(encode_corpus(documents(spark, training)))
 
 
 def test_the_baseline_equals_plain_counting(spark, spread_out, model, training):
-    rows = [*training[190:], (7, "a"), (None, "KA unseen unseen"), (-1, prose(random.Random(13), 900))]
-    scores = score_texts(documents(spark, rows), model)
-    assert_rows(scores.drop("score", "n_subwords"), expected_baseline(rows, training))
+    held_out = [(7, "a"), (None, "KA unseen unseen"), (-1, prose(random.Random(13), 900))]
+    docs = documents(spark, [*held_out, *((*row, "learn") for row in training)])
+    scores = score_texts(encode_corpus(docs, F.col("lang") == "learn"), model)
+    assert_rows(scores.drop("score", "n_subwords"), expected_baseline(training + held_out, training))
     assert all(-math.inf < row.score < 0 for row in scores.collect())
 
 
@@ -118,20 +124,22 @@ def test_held_out_text_is_likelier_than_scrambled_or_foreign_text(spark, model):
     rng = random.Random(14)
     text = prose(rng, 500)
     rivals = ["".join(rng.sample(text, len(text))), prose(rng, 500, "cc")[: len(text)]]
-    own, *others = score_texts(documents(spark, [text, *rivals]), model).orderBy("doc_id").collect()
+    corpus = encode_corpus(documents(spark, [text, *rivals]))
+    own, *others = score_texts(corpus, model).orderBy("doc_id").collect()
     assert all(other.score < 1.5 * own.score for other in others)
     # The words carry 2.7 decimal digits each.
     assert -4.0 < own.score / 500 < -2.6
 
 
 def test_training_again_gives_the_same_model(spark, model, training):
-    again = train_text_model(documents(spark, training))
+    again = train_text_model(encode_corpus(documents(spark, training[::-1])))
     assert np.array_equal(again.parameters, model.parameters)
 
 
 def test_a_model_of_nothing_knows_no_token(spark):
     rows = [(1, "ka to"), (2, None)]
-    scores = score_texts(documents(spark, rows), train_text_model(documents(spark, [])))
+    corpus = encode_corpus(documents(spark, rows), learned=False)
+    scores = score_texts(corpus, train_text_model(corpus))
     assert_rows(scores.drop("score", "n_subwords"), expected_baseline(rows, []))
     for row in scores.collect():
         assert row.score == pytest.approx(-row.n_subwords * math.log10(Subwords().end + 1))
