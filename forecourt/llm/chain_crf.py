@@ -4,6 +4,7 @@ Many sequences are handled at once, a step at a time, so the loops run over posi
 """
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,9 @@ class _Batch:
     def __init__(self, chains: Sequence[Chain], columns: dict[str, int]):
         items = [item for chain in chains for item in chain]
         unknown = len(columns)
-        self.features = np.array([columns.get(name, unknown) for item in items for name in item], int)
+        self.features = np.array(
+            [columns.get(name, unknown) for item in items for name in item], int
+        )
         self.owners = owners_of(np.array([len(item) for item in items], int))
         self.size = len(items)
         lengths = np.array([len(chain) for chain in chains], int)
@@ -29,6 +32,12 @@ class _Batch:
         alive = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         self.steps = [starts[:count] + position for position, count in enumerate(alive)]
 
+    def thinned(self, kept: np.ndarray) -> "_Batch":
+        """The same items with only some occurrences of their features."""
+        thin = copy(self)
+        thin.features, thin.owners = self.features[kept], self.owners[kept]
+        return thin
+
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Each item's score for each label."""
         sums = [np.bincount(self.owners, column[self.features], self.size) for column in weights.T]
@@ -74,10 +83,15 @@ class ChainModel:
         label_count: int,
         *,
         ridge: float = 0.3,
+        dropout: float = 0.3,
         steps: int = 120,
         rate: float = 0.15,
     ) -> "ChainModel":
-        """Maximise the penalised conditional likelihood of the labels, with Adam."""
+        """Maximise the penalised conditional likelihood of the labels, with Adam.
+
+        Each step hides the share `dropout` of the items' features, so that no single cue is relied
+        on.
+        """
         names = sorted({name for chain in chains for item in chain for name in item})
         columns = {name: column for column, name in enumerate(names)}
         parameters = np.zeros((len(names) + 1 + label_count, label_count))
@@ -85,10 +99,12 @@ class ChainModel:
         batch = _Batch(chains, columns)
         truth = np.eye(label_count)[[label for chain in labels for label in chain]]
         true_moves = sum(truth[items - 1].T @ truth[items] for items in batch.steps[1:])
+        random = np.random.default_rng(0)
         mean, square = np.zeros((2, *parameters.shape))
         for step in range(1, steps + 1):
-            believed, moves = _marginals(batch, batch.scores(weights), transitions)
-            by_weight = batch.feature_sums(truth - believed, len(weights))
+            seen = batch.thinned(random.random(len(batch.features)) >= dropout)
+            believed, moves = _marginals(seen, seen.scores(weights) / (1 - dropout), transitions)
+            by_weight = seen.feature_sums(truth - believed, len(weights)) / (1 - dropout)
             gradient = np.vstack([by_weight, true_moves - moves]) - ridge * parameters
             mean += 0.1 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)

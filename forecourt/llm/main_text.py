@@ -35,7 +35,9 @@ def _sample(pages: DataFrame, size: int, page_bytes: int) -> list:
 def _labels(blocks: list[Block], article: list[str]) -> list[int]:
     """Align the blocks of a page with those of its known main text."""
     alignment = SequenceMatcher(None, [block.text for block in blocks], article, autojunk=False)
-    main = {start + step for start, _, size in alignment.get_matching_blocks() for step in range(size)}
+    main = {
+        start + step for start, _, size in alignment.get_matching_blocks() for step in range(size)
+    }
     first, last = min(main, default=len(blocks)), max(main, default=0)
     return [
         _MAIN if at in main else _BEFORE if at < first else _AFTER if at > last else _BETWEEN
@@ -60,8 +62,8 @@ def learn_from_labels(
 ) -> ChainModel:
     """Fit the model on pages with `html` and their main `text`, whose blocks a blank line parts.
 
-    At most `sample_pages` distinct pages of up to `page_bytes` are used, with `layouts` more that are
-    composed from their paragraphs. Pages with a null in either column are left out.
+    At most `sample_pages` distinct pages of up to `page_bytes` are used, with `layouts` more that
+    are composed from their paragraphs. Pages with a null in either column are left out.
     """
     rows = _sample(labelled.select("html", "text").dropna(), sample_pages, page_bytes)
     return _fit(((html, text.split(_SEPARATOR)) for html, text in rows), layouts)
@@ -72,8 +74,8 @@ def learn_from_markup(
 ) -> ChainModel:
     """Like `learn_from_labels`, for a crawl without labels.
 
-    Sampled pages with an `<article>` label themselves: their main text is what it holds, but for the
-    parts that are named as something else. Without any, the composed layouts alone are learned.
+    Sampled pages with an `<article>` label themselves: their main text is what it holds, but for
+    the parts that are named as something else. Without any, the composed layouts alone are learned.
     """
 
     def marked(html: str) -> list[str]:
@@ -91,7 +93,9 @@ def main_texts(pages: Iterable[str], model: ChainModel) -> list[str]:
     for some in batched(map(leaf_blocks, pages), _PAGES_PER_DECODING):
         decoded = model.decode([[block.features for block in blocks] for blocks in some])
         for blocks, labels in zip(some, decoded):
-            texts.append(_SEPARATOR.join(b.text for b, label in zip(blocks, labels) if label == _MAIN))
+            texts.append(
+                _SEPARATOR.join(b.text for b, label in zip(blocks, labels) if label == _MAIN)
+            )
     return texts
 
 

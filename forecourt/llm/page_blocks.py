@@ -4,8 +4,10 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
-# HTML elements that do not break a line, that have no content, and whose content is not shown as text.
+# HTML elements that do not break a line, that have no content, and whose content is not shown as
+# text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q"
     " ruby s samp small source span strike strong sub sup time tt u var wbr".split()
@@ -18,7 +20,8 @@ _UNSEEN = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold text or items, as opposed to the containers that lay out a page.
 _TEXT_LEVEL = _HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr"
+    " ul".split()
 )
 # For each start tag, the open elements that it ends without an end tag.
 _IMPLIED_ENDS = {
@@ -42,15 +45,24 @@ PART_NAMES = {
     "header": "banner header logo masthead top topbar",
     "main": "article body content entry main post story text",
 }
+_HEADLINE_RANKS = {"h1": 3, "h2": 2}
+_STORY_DEPTH = 5
+_FAIR_SHARE = 0.1
 _PART_OF = {name: part for part, names in PART_NAMES.items() for name in names.split()}
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_SMALL_PRINT = re.compile(r"©|[Cc]ookies|rights reserved|[Ss]ubscribe|[Aa]dvertisement|[Ss]ponsored")
+_SMALL_PRINT = re.compile(
+    r"©|[Cc]ookies|rights reserved|[Ss]ubscribe|[Aa]dvertisement|[Ss]ponsored"
+)
 
 
 @dataclass(eq=False)
 class _Element:
-    """An element with what it inherits. Its blocks are those from `first` to before `after`."""
+    """An element with what it inherits. Its blocks are those from `first` to before `after`.
+
+    `parts` are the parts of a page that it and its ancestors are named as, and `part` is the
+    nearest.
+    """
 
     tag: str = "body"
     parent: "_Element | None" = None
@@ -75,6 +87,11 @@ class Block:
     element: _Element
     features: list[str] = field(default_factory=list)
 
+    @property
+    def prose(self) -> float:
+        """The length of the text outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 class _BlockParser(HTMLParser):
     """Follows the nesting of block elements, and forgives the end tags that pages leave out."""
@@ -82,6 +99,7 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
+        self.elements: list[_Element] = []
         self.element = _Element()
         self.element.container = self.element
         self.open_tags, self.pieces, self.linked, self.in_link = Counter(), [], 0, False
@@ -104,13 +122,12 @@ class _BlockParser(HTMLParser):
         if attributes:
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             parts.update(_PART_OF.get(name.lower()) for name in _NAME.findall(names))
-            hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        # The classes of these two describe the whole page, as in "has-sidebar".
-        parts = set() if tag in ("html", "body") else parts - {None}
-        nearest = next(part for part in PART_NAMES if part in parts) if parts else outer.part
-        self.element = _Element(
-            tag, outer, outer.tags | {tag}, outer.parts | parts, nearest, outer.unseen or hidden
-        )
+            hidden |= "hidden" in attributes or bool(
+                _HIDING_STYLE.search(attributes.get("style") or "")
+            )
+        self.element = _Element(tag, outer, outer.tags | {tag}, parts - {None})
+        self.elements.append(self.element)
+        self.element.unseen = outer.unseen or hidden
         self.element.first = len(self.blocks)
         self.element.container = outer.container if tag in _TEXT_LEVEL else self.element
         if outer.tag == "td" and (tag == "p" or tag in _HEADINGS):
@@ -152,26 +169,65 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
+def _hand_down_parts(elements: list[_Element], blocks: list[Block]) -> None:
+    """Give each element its ancestors' parts too, except those of frames.
+
+    A frame holds the whole page, or a headline and most of the text. Its names, such as
+    "has-sidebar", tell what it contains and not what it is.
+    """
+    prose = [0, *accumulate(block.prose for block in blocks)]
+    headlines = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
+    for element in elements:
+        own, first, after = element.parts, element.first, min(element.after, len(blocks))
+        mostly = headlines[after] > headlines[first] and prose[after] - prose[first] > prose[-1] / 2
+        if element.tag in ("html", "body") or (mostly and element.tag != "header"):
+            own = own & {"main"}
+        element.part = next(
+            part for part in PART_NAMES if part in own
+        ) if own else element.parent.part
+        element.parts = element.parent.parts | own
+
+
 def _place(element: _Element | None, block: int) -> str:
     if element is None:
         return "none"
     return "inside" if element.holds(block) else "before" if block < element.first else "after"
 
 
-def _describe(blocks: list[Block]) -> None:
-    """Give each block the features of its ancestors, its text, and its place on the page.
+def _landmarks(blocks: list[Block]) -> tuple[_Element, _Element | None]:
+    """The container with the most text of its own, and the story under the best headline.
 
-    Two containers serve as landmarks: that of the headline, and that with the most unlinked text
-    outside the parts that are named as something else.
+    A headline's story is the smallest element around it in which a fair share of text follows it.
+    Text in parts that are named as something else hardly counts.
     """
-    prose, headline = Counter(), None
-    for block in blocks:
+    plain = [
+        b.element.part in ("none", "main") and "comments" not in b.element.parts for b in blocks
+    ]
+    weights = [block.prose * (1 if is_plain else 0.05) for block, is_plain in zip(blocks, plain)]
+    own, before = Counter(), [0, *accumulate(weights)]
+    for block, weight in zip(blocks, weights):
+        own[block.element.container] += weight
+    densest, best_rank, story = max(own, key=own.get), (0, 0), None
+    for number, block in enumerate(blocks):
         element = block.element
-        plain = element.part in ("none", "main") and "comments" not in element.parts
-        prose[element.container] += len(block.text) * (1 - block.link_share) * (1 if plain else 0.05)
-        if element.tag == "h1" and (plain or "main" in element.parts) and block.link_share < 1:
-            headline = headline or element.container
-    densest = max(prose, key=prose.get)
+        if element.tag in _HEADLINE_RANKS and block.link_share < 1:
+            for climbed in range(_STORY_DEPTH):
+                element = element.parent or element
+                following = before[min(element.after, len(blocks))] - before[number + 1]
+                if following >= own[densest] * _FAIR_SHARE:
+                    whole_page = climbed > 0 and element.tag in ("body", "form")
+                    rank = (
+                        _HEADLINE_RANKS[block.element.tag] - 1.5 * whole_page,
+                        following / 2**climbed,
+                    )
+                    best_rank, story = (rank, element) if rank > best_rank else (best_rank, story)
+                    break
+    return densest, story
+
+
+def _describe(blocks: list[Block]) -> None:
+    """Give each block the features of its ancestors, its text, and its place by the landmarks."""
+    densest, story = _landmarks(blocks)
     has_article = any("article" in block.element.tags for block in blocks)
     has_main = any("main" in block.element.parts for block in blocks)
 
@@ -181,7 +237,7 @@ def _describe(blocks: list[Block]) -> None:
         kind = "heading" if element.tag in _HEADINGS else element.tag
         words, links = min(text.count(" ").bit_length(), 6), round(block.link_share * 3)
         dense = "own" if element.container is densest else _place(densest, number)
-        titled = "own" if element.container is headline else _place(headline, number)
+        titled = "own" if element.container is story else _place(story, number)
         block.features = [
             f"tag={element.tag}",
             f"part={element.part}",
@@ -196,6 +252,7 @@ def _describe(blocks: list[Block]) -> None:
             f"dense={dense}",
             f"titled={titled}",
             f"dense={dense},titled={titled}",
+            f"titled={titled},part={element.part},article={has_article}",
             f"continues={element.container is earlier},dense={dense}",
             *(f"in={tag}" for tag in element.tags),
             *(f"within={part}" for part in element.parts),
@@ -210,5 +267,6 @@ def leaf_blocks(html: str) -> list[Block]:
     parser.close()
     parser.end_block()
     if parser.blocks:
+        _hand_down_parts(parser.elements, parser.blocks)
         _describe(parser.blocks)
     return parser.blocks

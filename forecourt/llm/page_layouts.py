@@ -24,7 +24,7 @@ class Layout:
 
     def __init__(self, paragraphs: Sequence[str], seed: int):
         self._paragraphs, self._random = paragraphs, random.Random(seed)
-        self._style = self._random.choice(["semantic", "semantic", "named", "named", "bare"])
+        self._style = self._random.choice(["semantic", "named", "bare"])
         self.article: list[str] = []
         self.html = self._page()
 
@@ -78,6 +78,13 @@ class Layout:
         links = self._links(8) * self._chance(0.8)
         return self._part("sidebar", self._heading() * self._chance(0.7) + teasers + links)
 
+    def _teasers(self) -> str:
+        tag = "article" if self._style == "semantic" else "div"
+        cards = [
+            f"<h3>{self._link(8)}</h3><p>{escape(self._prose(5, 30))}" for _ in self._times(1, 4)
+        ]
+        return "<section>" + "".join(f"<{tag}>{card}</{tag}>" for card in cards) + "</section>"
+
     def _comments(self) -> str:
         wrappers = ["<div>{}</div>", "<ul><li>{}</li></ul>", "{}"]
         if self._style != "bare":
@@ -85,7 +92,7 @@ class Layout:
         wrapper, signed = self._random.choice(wrappers), self._chance(0.6)
         posts = [
             self._tagged("div", self._words(1, 3)) * signed + self._tagged("p", self._prose(4, 60))
-            for _ in self._times(1, 5)
+            for _ in self._times(1, self._random.choice([3, 12]))
         ]
         heading = self._heading() * self._chance(0.7)
         return self._part("comments", heading + "".join(map(wrapper.format, posts)))
@@ -127,12 +134,16 @@ class Layout:
         return self._sidebar() if part == "sidebar" else self._blurb(part)
 
     def _article(self) -> str:
-        title = self._main("h1", self._prose(2, 12)) if self._chance(0.9) else ""
-        if self._style != "bare" and self._chance(0.25):
+        rank = self._random.choices(["h1", "h2", None], [7, 2, 1])[0]
+        title = self._main(rank, self._prose(2, 12)) if rank else ""
+        if self._chance(0.25):
             title = self._part("header", title)
+        most_passages = self._random.choice([2, 6])
         tag = "div" if self._chance(0.1) else "p"
         sections = [
-            self._main(tag, self._prose(2, 120)) + "".join(self._passage(tag) for _ in self._times(0, 6))
+            self._main(tag, self._prose(2, 120)) + "".join(
+                self._passage(tag) for _ in self._times(0, most_passages)
+            )
             for _ in self._times(1, 3)
         ]
         wrapper = self._random.choice(["{}"] * 6 + ["<section>{}</section>", "<div>{}</div>"])
@@ -140,7 +151,8 @@ class Layout:
         inner = title + (self._part("main", body) if self._chance(0.3) else body)
         inner += self._part("menu", self._links()) * self._chance(0.2)
         if self._style != "bare":
-            inner += self._blurb("footer") * self._chance(0.15) + self._comments() * self._chance(0.2)
+            inner += self._blurb("footer") * self._chance(0.15)
+            inner += self._comments() * self._chance(0.2)
         if self._style == "semantic":
             tag = self._random.choice(["article", "article", "article", "main"])
             return f"<{tag}>{inner}</{tag}>"
@@ -152,15 +164,19 @@ class Layout:
     def _page(self) -> str:
         name = self._random.choice([self._link(), escape(self._words(1, 4))])
         masthead = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "<p>{}</p>"]).format(name)
-        top = self._part("header", masthead + self._tagged("p", self._prose(3, 15)) * self._chance(0.3))
+        top = self._part(
+            "header", masthead + self._tagged("p", self._prose(3, 15)) * self._chance(0.3)
+        )
         top = top * self._chance(0.7) + self._part("menu", self._links()) * self._chance(0.9)
         before = self._some(self._blurb("notice"), self._blurb("advert"), self._sidebar())
-        middle = self._article() + self._comments() * self._chance(0.5)
+        middle = self._article() + self._some(self._comments(), self._teasers())
         after = self._some(self._sidebar(), *map(self._blurb, ["advert", "form", "notice"]))
         frames = ["{}{}{}"] * 3 + ["<div>{}{}{}</div>", "{}<div>{}</div>{}"]
         frames += ["<table><tr><td>{}</td><td>{}</td><td>{}</td></tr></table>"]
         if self._style != "bare":
-            frames += ["<main>{}{}{}</main>", "{}<main>{}</main>{}", '<div id="content">{}{}{}</div>']
+            frames += [
+                "<main>{}{}{}</main>", "{}<main>{}</main>{}", '<div id="content">{}{}{}</div>'
+            ]
             frames += ['<div class="with-sidebar">{}{}{}</div>']
         body = top + self._random.choice(frames).format(before, middle, after)
         body += self._blurb("footer") * self._chance(0.9)

@@ -1,5 +1,6 @@
 """Blocks, the random field against enumeration, and extraction on pages that it has not seen."""
 
+from html import escape
 from itertools import product
 
 import numpy as np
@@ -45,7 +46,9 @@ def test_viterbi_finds_the_best_of_all_paths():
     chains = [[list(rng.choice(list("abcdz"), 2)) for _ in range(n)] for n in (3, 0, 6, 1, 5)]
 
     def score(chain, path):
-        items = sum(weights["abcdz".index(f), label] for item, label in zip(chain, path) for f in item)
+        items = sum(
+            weights["abcdz".index(f), label] for item, label in zip(chain, path) for f in item
+        )
         return items + sum(moves[a, b] for a, b in zip(path, path[1:]))
 
     for chain, found in zip(chains, model.decode(chains), strict=True):
@@ -67,34 +70,61 @@ def model(spark, sample_dir):
 # The story, its readers' comments and the sites around it are made up.
 STORY = [
     "Ferry returns to the lake",
-    "After two winters in the yard, the old ferry crossed the lake again on Monday with forty people"
-    " and a goat on board.",
+    "After two winters in the yard, the old ferry crossed the lake again on Monday with forty"
+    " people and a goat on board.",
     "A long repair",
-    "The hull needed new planks & the engine a new boiler, which volunteers paid for by selling cakes"
-    " at every market in the valley.",
+    "The hull needed new planks & the engine a new boiler, which volunteers paid for by selling"
+    " cakes at every market in the valley.",
     "Nobody was seasick.",
 ]
-BODY = "<h1>{}</h1><p>{}</p><h2>{}</h2>{{}}<p>{}</p><p>{}</p>".format(*STORY).replace("&", "&amp;")
-MENU = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a href="/s">Sport</a></li></ul>'
-CHAT = "<p>I went on that ferry as a child and I am so glad to hear that it is running once more.</p>" * 3
+MENU = "<ul>" + "".join(f"<li><a href=/>{name}</a>" for name in ("Home", "News", "Sport")) + "</ul>"
+CHAT = "<p>I went on that ferry as a child and I am glad to hear that it is running once more.</p>"
 ABOUT = "<h3>About us</h3><p>We have reported from the valley for many years, in all weathers.</p>"
+OFFER = "<p>Buy two boats and get the third for half the price.</p>"
+NOTICE = "We store data on your device to improve this site."
+
+
+def story(insert="", layout="<h1>{}</h1><p>{}</p><h2>{}</h2>{insert}<p>{}</p><p>{}</p>"):
+    return layout.format(*map(escape, STORY), insert=insert)
+
+
 SITES = {
-    "semantic": f"<header><h1>Valley News</h1><p>All the news from the valley.</p></header><nav>{MENU}</nav>"
-    f"<main><article>{BODY.format('<aside>' + ABOUT + '</aside>')}</article>"
-    f"<section id='comments'><h2>Comments</h2><article>{CHAT}</article></section></main>"
-    f"<aside>{ABOUT}</aside><footer><p>Printed and published in the valley.</p></footer>",
-    "named": f"<body class='has-sidebar'><div id='cookieBar'>We store data on your device to improve this site.</div>"
-    f"<div class='site-nav'>{MENU}</div><div class='post-content'>"
-    f"{BODY.format('<div class=ad-slot><p>Buy two boats and get the third for half the price.</p></div>')}"
-    f"<div class='comment-list'>{CHAT}</div></div><div class='sidebar'>{ABOUT}</div>",
-    "form inside": f"<article>{BODY.format('<form><p>Get our letter every week by mail.</p><input></form>')}"
-    "<footer>Filed under boats</footer></article>",
-    "bare": f"<div class='x1'>{MENU}</div><div class='x2'>{BODY.format('')}</div>"
-    f"<div class='x3'><h3>More</h3>{MENU}</div><div class='x4'>© Valley News</div>",
-    "bare with comments": f"<div>{MENU}</div><div><div>{BODY.format('')}</div><div><h3>3 comments</h3>"
-    f"<div><div>Kim</div>{CHAT[: len(CHAT) // 3]}</div></div></div>",
-    "table": f"<table><tr><td>{MENU}</td><td>{BODY.format('')}</td><td>{ABOUT}{MENU}</td></tr></table>",
-    "article only": BODY.format(""),
+    "semantic": f"""
+        <header><h1>Valley News</h1><p>All the news from the valley.</p></header><nav>{MENU}</nav>
+        <main><article>{story(f"<aside>{ABOUT}</aside>")}</article>
+        <section id=comments><h2>Comments</h2><article>{CHAT * 3}</article></section></main>
+        <aside>{ABOUT}</aside><footer><p>Printed and published in the valley.</p></footer>""",
+    "named": f"""
+        <body class=has-sidebar><div id=cookieBar>{NOTICE}</div><div class=site-nav>{MENU}</div>
+        <div class=post-content>{story(f"<div class=ad-slot>{OFFER}</div>")}
+        <div class=comment-list>{CHAT * 3}</div></div><div class=sidebar>{ABOUT}</div>""",
+    "misleading wrappers": f"""
+        <form><div class="layout with-sidebar"><div role=navigation>{MENU}</div>
+        <div class="entry has-comments">{story()}</div>
+        <div class=widget>{ABOUT}</div></div></form>""",
+    "form inside": f"""
+        <article>{story("<form><p>Get our letter every week by mail.</p><input></form>")}
+        <footer>Filed under boats</footer></article>""",
+    "teasers": f"""
+        <main><article>{story()}</article>
+        <section>{f"<article><h3><a href=/>Other news</a></h3>{OFFER}</article>" * 3}</section>""",
+    "bare": f"""
+        <div class=x1>{MENU}</div><div class=x2>{story()}</div>
+        <div class=x3><h3>More</h3>{MENU}</div><div class=x4>© Valley News</div>""",
+    "bare with a comment": f"""
+        <div>{MENU}</div><div><div>{story()}</div>
+        <div><h3>1 comment</h3><div><div>Kim</div>{CHAT}</div></div></div>""",
+    "bare with more comments than story": f"""
+        <div>{NOTICE}</div><div>{MENU}</div><div>{story()}</div><div>{CHAT * 9}</div>""",
+    "bare without a headline tag": f"""
+        <div>{MENU}</div><div>{story(layout="<h2>{}</h2><p>{}<h3>{}</h3><p>{}<p>{}")}</div>
+        <div>{ABOUT}</div>""",
+    "sections": f"""
+        <div>{MENU}</div><div>
+        {story(layout="<div><h1>{}</h1></div><div><p>{}</div><div><h2>{}</h2><p>{}<p>{}</div>")}
+        </div><div>{ABOUT}</div>""",
+    "table": f"<table><tr><td>{MENU}</td><td>{story()}</td><td>{ABOUT}{MENU}</td></tr></table>",
+    "article only": story(),
 }
 
 
@@ -111,7 +141,9 @@ def test_unseen_layouts_are_mostly_extracted_exactly(model):
 
 def test_labels_can_teach_another_idea_of_main_text(spark):
     rows = [(f"<p>skip {n}</p><footer>take {n}</footer><p>skip</p>", f"take {n}") for n in range(9)]
-    labelled = small_frame(spark, [*rows, rows[0], (None, "a"), ("a", None)], "html string, text string")
+    labelled = small_frame(
+        spark, [*rows, rows[0], (None, "a"), ("a", None)], "html string, text string"
+    )
     taught = learn_from_labels(with_clashes(labelled), layouts=0)
     assert main_texts(["<p>no</p><footer>yes</footer><p>no</p>"], taught) == ["yes"]
 
