@@ -10,7 +10,6 @@ costs a few dozen logits per token and still sums to one.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -75,8 +74,8 @@ def _softmax_choice(
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The probability of each token's choice, where the odds are `priors * exp(weights @ hidden)`.
 
-    `hidden` has a row per token, and `columns` is its transpose in bits. Given a `slope`, adds to it
-    the gradient of the log-likelihood by `weights`, and also returns that by `hidden`.
+    `hidden` has a row per token, and `columns` is its transpose in bits. Given a `slope`, adds to
+    it the gradient of the log-likelihood by `weights`, and also returns that by `hidden`.
     """
     odds = weights @ columns
     np.exp2(odds, out=odds)
@@ -107,7 +106,8 @@ class _Layer:
         self.queries = self.current.dot(weights["query_key"]).reshape(-1, predicted, WIDTH)
         # Attention has a row per key and a column per query, and is normalized only in its effect.
         scores = self.context @ np.multiply(self.queries.mT, _BITS_PER_NAT, order="C")
-        self.attention = np.exp2(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+        scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
+        self.attention = np.exp2(scores, out=scores)
         self.attention *= np.exp(weights["by_distance"])[distances] * (distances >= 0)
         self.attention[inputs[:, 0] < 0, :-predicted] = 0
         totals = np.ones(2 * STRIDE, scores.dtype) @ self.attention
@@ -132,7 +132,9 @@ class _Layer:
         by_score = self.context @ by_mix.mT.copy()
         by_score -= mean
         by_score *= self.attention
-        slopes["by_distance"] += np.bincount(_DISTANCES.clip(0).ravel(), by_score.sum(axis=0).ravel())
+        slopes["by_distance"] += np.bincount(
+            _DISTANCES.clip(0).ravel(), by_score.sum(axis=0).ravel()
+        )
         by_query = (by_score.mT @ self.context).reshape(-1, WIDTH)
         slopes["query_key"] += self.current.T.dot(by_query)
         by_sum += by_query.dot(self.weights["query_key"].T.copy())
@@ -145,8 +147,8 @@ class _Layer:
 class Attention:
     """The network over symbols that are numbered from the most to the least frequent.
 
-    Its parameters are one flat vector. They tilt the symbols' `frequencies`, so an untrained network
-    is close to the unigram model.
+    Its parameters are one flat vector. They tilt the symbols' `frequencies`, so an untrained
+    network is close to the unigram model.
     """
 
     def __init__(self, frequencies: np.ndarray):
@@ -195,7 +197,9 @@ class Attention:
             owners_of(np.diff(bounds)),
             slopes and slopes["classes"],
         )
-        for (start, stop), (first, after) in zip(pairwise(bounds.tolist()), pairwise(self.cuts.tolist())):
+        for (start, stop), (first, after) in zip(
+            pairwise(bounds.tolist()), pairwise(self.cuts.tolist())
+        ):
             within, more = _softmax_choice(
                 hidden[start:stop],
                 columns[:, start:stop],
@@ -239,7 +243,9 @@ class Attention:
         """The natural log-probability of each text."""
         count = math.ceil(windows.targets.size / _TOKENS_PER_BATCH)
         batches = zip(np.array_split(windows.inputs, count), np.array_split(windows.targets, count))
-        per_row = [self.log_likelihoods(parameters, *each).sum(axis=1, dtype=float) for each in batches]
+        per_row = [
+            self.log_likelihoods(parameters, *each).sum(axis=1, dtype=float) for each in batches
+        ]
         return list_sums(np.concatenate(per_row), windows.offsets)
 
 
@@ -259,7 +265,9 @@ class Trainer:
             tokens = min(_BATCH_GROWTH * (self.steps + 4), _TOKENS_PER_BATCH)
             rows, waiting = np.split(waiting, [tokens // (2 * STRIDE)])
             self._gradient.fill(0)
-            self.network.log_likelihoods(self.parameters, inputs[rows], targets[rows], self._gradient)
+            self.network.log_likelihoods(
+                self.parameters, inputs[rows], targets[rows], self._gradient
+            )
             self.steps, self.rows = self.steps + 1, self.rows + len(rows)
             self._mean += 0.1 * (self._gradient - self._mean + 1e-20)
             self._square += 0.01 * (self._gradient**2 - self._square + 1e-4)

@@ -24,7 +24,9 @@ def bitmap_of(frame: DataFrame, hashed: Column) -> DataFrame:
     return frame.groupBy(_word(hashed).alias("_word")).agg(F.bit_or(_bit(hashed)).alias("_bits"))
 
 
-def screen(frame: DataFrame, hashed: Column, bitmap: DataFrame, how: str = "left_semi") -> DataFrame:
+def screen(
+    frame: DataFrame, hashed: Column, bitmap: DataFrame, how: str = "left_semi"
+) -> DataFrame:
     """The rows whose hash may have been marked; or with `left_anti`, those whose hash was not."""
     marked = (_word(hashed) == F.col("_word")) & (F.col("_bits").bitwiseAND(_bit(hashed)) != 0)
     return frame.join(F.broadcast(bitmap), marked, how)

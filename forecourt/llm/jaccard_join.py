@@ -177,8 +177,9 @@ def group_near_copies(
     """For each row: `doc_id`, `n_shingles`, and the least id that links lead to, `component_id`.
 
     Two documents link if their sets of `width`-word shingles have a Jaccard similarity of at least
-    `percent`. Words are split at ASCII white space, with A to Z in lower case. Shingles are compared
-    by 64-bit hashes. `tile_shingles` bounds the memory of a task and does not change the result.
+    `percent`. Words are split at ASCII white space, with A to Z in lower case. Shingles are
+    compared by 64-bit hashes. `tile_shingles` bounds the memory of a task and does not change the
+    result.
 
     A text without words links with nothing. Rows with the same id are in one group. A row with a
     null id links with nothing and has a null `component_id`.

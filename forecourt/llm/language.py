@@ -100,7 +100,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
 
 def fit_proportions(likelihoods: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mixture of the columns under which the counted rows are likeliest, and its log-likelihood."""
+    """The likeliest mixture of the columns for the counted rows, and its log-likelihood."""
     weights = counts / counts.sum()
     proportions = np.full(likelihoods.shape[1], 1 / likelihoods.shape[1], np.float32)
     for _ in range(_MOST_STEPS):
@@ -130,7 +130,9 @@ def _select_languages(
         proportions, fit = fit_proportions(likelihoods[:, [*chosen, candidate]], counts)
         if fit - best > cost:
             chosen, shares, best = [*chosen, candidate], proportions.tolist(), fit
-    return sorted(((share / sum(shares), column) for share, column in zip(shares, chosen)), reverse=True)
+    return sorted(
+        ((share / sum(shares), column) for share, column in zip(shares, chosen)), reverse=True
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 0.02) -> DataFrame:

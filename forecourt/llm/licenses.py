@@ -32,13 +32,17 @@ _LEGAL_WORDS = r"(?i)licen[cs]|rights|copy|permi(ssion|tted)|public domain"
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(
+        F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\p{N}]+"), 0
+    )
 
 
 def _pairs(words: Column) -> Column:
     """A hash for each two neighbouring words."""
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b))
+    return F.zip_with(
+        F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b)
+    )
 
 
 def _once(frame: DataFrame, **values: Column) -> DataFrame:
@@ -98,17 +102,20 @@ def _odds(temperature: Column | float, offset: Column | float) -> Column:
 
 
 def _examples(notices: DataFrame, prose: list[str]) -> DataFrame:
-    """Labelled paragraphs: each notice alone or amid prose, with words left out; and plain prose."""
+    """Labelled paragraphs: notices alone or amid prose, some with words left out; and prose."""
 
     def lot(*more: Column | int) -> Column:
         return F.xxhash64("notice", "variant", *map(F.lit, more))
 
-    plain = literal_table(notices.sparkSession, enumerate(prose or [""]), "pick bigint, prose string")
+    plain = literal_table(
+        notices.sparkSession, enumerate(prose or [""]), "pick bigint, prose string"
+    )
     variants = notices.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
     words = F.split("notice", " ")
     intact = (F.col("variant") < _VARIANTS // 2) | (F.size(words) < 8)
     worn = F.array_join(F.filter(words, lambda _, at: intact | (F.pmod(lot(at), 10) > 0)), " ")
-    placed = variants.withColumn("pick", F.pmod(lot(-1), len(prose) or 1)).join(F.broadcast(plain), "pick")
+    pick = F.pmod(lot(-1), len(prose) or 1)
+    placed = variants.withColumn("pick", pick).join(F.broadcast(plain), "pick")
     paragraph = F.concat_ws(" ", F.when(F.col("variant") % 3 == 0, F.col("prose")), worn)
     labelled = placed.select("label", paragraph.alias("paragraph"), F.col("variant").alias("fold"))
     return labelled.union(plain.select(F.lit(0), "prose", "pick"))
@@ -131,23 +138,28 @@ def _fit(examples: DataFrame, vocabulary: list[int]) -> tuple[list[float], DataF
     entries = [[{"gram": g, "weights": w} for g, w in bucket.items()] for bucket in buckets]
     ddl = "entries array<array<struct<gram: bigint, weights: array<double>>>>"
     table = literal_table(examples.sparkSession, [[entries]], ddl)
-    maps = F.transform("entries", lambda bucket: F.map_from_entries(bucket))
-    return fitted.interceptVector.toArray().tolist(), materialize(table.select(maps.alias("buckets")))
+    maps = F.transform("entries", lambda bucket: F.map_from_entries(bucket)).alias("buckets")
+    return fitted.interceptVector.toArray().tolist(), materialize(table.select(maps))
 
 
 def _calibrate(model: LicenseModel, examples: DataFrame) -> LicenseModel:
     """Pick the temperature and the offset of `unknown` under which the examples are likeliest."""
-    grid = _with_logits(examples, model).withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
+    grid = _with_logits(examples, model).withColumn(
+        "temperature", F.explode(F.lit(list(_TEMPERATURES)))
+    )
     grid = grid.withColumn("offset", F.explode(F.lit(list(_UNKNOWN_OFFSETS))))
     grid = _once(grid, odds=_odds(F.col("temperature"), F.col("offset")))
     total = F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
     loss = F.round(F.sum(-F.log(F.get("odds", F.col("label")) / total)), 6).alias("loss")
-    best = min(grid.groupBy("temperature", "offset").agg(loss).select("loss", "temperature", "offset").collect())
+    losses = grid.groupBy("temperature", "offset").agg(loss)
+    best = losses.orderBy("loss", "temperature", "offset").first()
     return replace(model, temperature=best.temperature, unknown_offset=best.offset)
 
 
 def _paragraphs(docs: DataFrame, separator: str) -> DataFrame:
-    return id_and_text(docs).select("doc_id", F.posexplode(F.split("text", separator)).alias("position", "paragraph"))
+    return id_and_text(docs).select(
+        "doc_id", F.posexplode(F.split("text", separator)).alias("position", "paragraph")
+    )
 
 
 def learn_licenses(
@@ -167,7 +179,9 @@ def learn_licenses(
     labelled = [(label, notice) for label, some in enumerate(texts) for notice in some]
     notices = materialize(literal_table(spark, labelled, "label int, notice string"))
 
-    lines = id_and_text(docs).select(F.split("text", _LINE_BREAK).alias("lines"), F.xxhash64("text").alias("lot"))
+    lines = id_and_text(docs).select(
+        F.split("text", _LINE_BREAK).alias("lines"), F.xxhash64("text").alias("lot")
+    )
     picked = F.get("lines", F.pmod("lot", F.size("lines")).cast("int"))
     plain = _once(lines, prose=picked).where(
         (F.length("prose") <= _LONGEST_EXAMPLE) & ~F.col("prose").rlike(_LEGAL_WORDS)
@@ -184,7 +198,9 @@ def learn_licenses(
     return _calibrate(model, examples.where(unseen))
 
 
-def classify_paragraphs(docs: DataFrame, model: LicenseModel, separator: str = _LINE_BREAK) -> DataFrame:
+def classify_paragraphs(
+    docs: DataFrame, model: LicenseModel, separator: str = _LINE_BREAK
+) -> DataFrame:
     """Every paragraph's `doc_id`, `position`, likeliest `family` and its `probability`.
 
     `similarity` is the largest share of a template of that family that the paragraph holds, in word
@@ -193,10 +209,13 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel, separator: str = _
     scored = _with_logits(_with_grams(_paragraphs(docs, separator)), model)
     scored = _once(scored, odds=_odds(model.temperature, model.unknown_offset))
     label = (F.array_position("odds", F.array_max("odds")) - 1).cast("int")
-    scored = _once(scored, label=label).withColumn("templates", model.templates.scalar()[F.col("label")])
-    shares = F.transform(
-        "templates", lambda pairs: F.try_divide(F.size(F.array_intersect(pairs, "pairs")), F.size(pairs))
-    )
+    templates = model.templates.scalar()[F.col("label")]
+    scored = _once(scored, label=label).withColumn("templates", templates)
+
+    def share_held(template: Column) -> Column:
+        return F.try_divide(F.size(F.array_intersect(template, "pairs")), F.size(template))
+
+    shares = F.transform("templates", share_held)
     return _once(
         scored,
         family=F.lit(model.classes)[F.col("label")],
@@ -216,7 +235,8 @@ def scan_licenses(
     """For each `doc_id`: its surest `license`, and all its confirmed `notices`, surest first.
 
     A notice is (similarity, probability, family, position), the best of each family. A paragraph
-    is one if it reaches both `probability` and `similarity`. Paragraphs end at the pattern `separator`.
+    is one if it reaches both `probability` and `similarity`. Paragraphs end at the pattern
+    `separator`.
 
     A document without a notice, even a null or empty one, has the licence `unknown`. Rows with the
     same id, null included, are taken as one document.
@@ -230,6 +250,8 @@ def scan_licenses(
         .groupBy("doc_id", "family")
         .agg(F.max(notice).alias("notice"))
     )
-    found = best.groupBy("doc_id").agg(F.sort_array(F.collect_list("notice"), asc=False).alias("notices"))
+    found = best.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("notice"), asc=False).alias("notices")
+    )
     surest = F.coalesce(F.get("notices", 0)["family"], F.lit(UNKNOWN))
     return found.select("doc_id", surest.alias("license"), "notices")

@@ -51,7 +51,9 @@ class TextModel:
         """The log10 probability of each encoded text and its end."""
         ids, offsets = _ids_of(texts, self.id_type)
         within_symbols = list_sums(self.log_shares.take(ids), offsets) + self.log_shares[-1]
-        return (self.network.score(self.parameters, self.windows(texts)) + within_symbols) / math.log(10)
+        return (
+            self.network.score(self.parameters, self.windows(texts)) + within_symbols
+        ) / math.log(10)
 
 
 def _ids_of(texts: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +97,9 @@ def _unigram_model(texts: DataFrame, corpus: EncodedCorpus, symbols: int, seed:
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
     symbol_of = np.minimum(ranks, min(symbols - 1, np.count_nonzero(counts))).astype(np.int32)
     by_symbol = np.bincount(symbol_of, counts + ADDED_COUNT)
-    log_shares, network = np.log((counts + ADDED_COUNT) / by_symbol[symbol_of]), Attention(by_symbol)
+    log_shares, network = np.log(
+        (counts + ADDED_COUNT) / by_symbol[symbol_of]
+    ), Attention(by_symbol)
     return TextModel(id_type, symbol_of, log_shares, network, network.initial_parameters(seed))
 
 
@@ -107,7 +111,9 @@ def _train_phase(texts: DataFrame, model: TextModel, rate: float) -> TextModel:
         for block in blocks:
             trainer.learn(model.windows(block))
         # Integers add up to the same sum in any order, so reruns give the same model.
-        return np.append(np.rint(trainer.parameters * _FIXED_POINT), 1).astype(np.int64) * trainer.rows
+        return np.append(
+            np.rint(trainer.parameters * _FIXED_POINT), 1
+        ).astype(np.int64) * trainer.rows
 
     sums = _sum_over_partitions(texts, descend, len(model.parameters) + 1)
     if not sums[-1]:
@@ -137,9 +143,9 @@ def train_text_model(
 def score_texts(corpus: EncodedCorpus, model: TextModel) -> DataFrame:
     """For each row: `doc_id`, its log10 probability `score` over `n_subwords`, and a baseline.
 
-    The baseline `base_score` is the log10 probability of the row's `n_tokens` words and end, when 0.1
-    is added to every count and one slot is kept for all unseen words. `n_known` of those tokens are
-    among the `train_tokens` of the corpus's learned documents.
+    The baseline `base_score` is the log10 probability of the row's `n_tokens` words and end, when
+    0.1 is added to every count and one slot is kept for all unseen words. `n_known` of those tokens
+    are among the `train_tokens` of the corpus's learned documents.
 
     A null or empty text is just the end token. Every row is scored alone, whatever its id.
     """
@@ -157,5 +163,7 @@ def score_texts(corpus: EncodedCorpus, model: TextModel) -> DataFrame:
         "text",
     )
     ddl = ", ".join([*map(" ".join, counted.drop("text").dtypes), "score double"])
-    scored = map_blocks(counted, lambda block: [*block.columns[:-1], model.score(block["text"])], ddl)
+    scored = map_blocks(
+        counted, lambda block: [*block.columns[:-1], model.score(block["text"])], ddl
+    )
     return scored.select(*counted.columns[:5], "score", "n_subwords")

@@ -60,7 +60,7 @@ class Recipe:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """Each whole `document` with its `source`, its `size` in words and the `lot` behind its coin."""
+    """Each whole `document` with its `source`, its `size` in words and its coin's `lot`."""
     return docs.select(
         "source",
         F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint").alias("size"),

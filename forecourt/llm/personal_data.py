@@ -116,7 +116,8 @@ def _count_occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def _best_kind(scores: DataFrame, key: str) -> DataFrame:
     """The `kind` with the highest `score` for each key; of equal ones, the last by name."""
-    return scores.groupBy(key).agg(F.max(F.struct("score", "kind")).alias("best")).select(key, "best.*")
+    best = F.max(F.struct("score", "kind")).alias("best")
+    return scores.groupBy(key).agg(best).select(key, "best.*")
 
 
 def _bootstrap(
@@ -129,7 +130,9 @@ def _bootstrap(
     patterns = _count_occurrences(texts, materialize(varied.where(F.col("instances") >= support)))
     # The added occurrence keeps a pattern that was seen only a few times from looking certain.
     share = (F.col("n") / (F.greatest("occurrences", "uses") + 1)).alias("share")
-    graph = materialize(lookup(edges, patterns, ["pattern"], "inner").select("pattern", "instance", share))
+    graph = materialize(
+        lookup(edges, patterns, ["pattern"], "inner").select("pattern", "instance", share)
+    )
 
     seeds = mentions.where(F.isnotnull("kind")).withColumn("score", F.lit(1.0))
     known = materialize(_best_kind(seeds, "instance"))
@@ -138,7 +141,9 @@ def _bootstrap(
         votes = (
             lookup(graph, known, ["instance"], "inner")
             .groupBy("pattern", "kind")
-            .agg(F.sum(F.col("share") * F.col("score")).alias("score"), F.count("*").alias("backers"))
+            .agg(
+                F.sum(F.col("share") * F.col("score")).alias("score"), F.count("*").alias("backers")
+            )
         )
         reliable = votes.where((F.round("score", 9) >= confidence) & (F.col("backers") >= support))
         found = lookup(graph, _best_kind(reliable, "pattern"), ["pattern"], "inner")
@@ -173,16 +178,18 @@ def find_personal_data(
 
     candidates = mentions.where(F.isnull("kind")).drop("kind")
     discovered = lookup(candidates, known, ["instance"], "inner").withColumn("seed", F.lit(False))
-    spans = mentions.where(F.isnotnull("kind")).withColumn("seed", F.lit(True)).unionByName(discovered)
+    seeds = mentions.where(F.isnotnull("kind")).withColumn("seed", F.lit(True))
+    spans = seeds.unionByName(discovered)
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     span = F.struct("kind", "start", "end", "seed").alias("span")
-    ordered = F.sort_array(F.collect_list(F.when(F.isnotnull("kind"), F.struct(rank, span))))["span"]
+    ranked = F.when(F.isnotnull("kind"), F.struct(rank, span))
+    ordered = F.sort_array(F.collect_list(ranked))["span"].alias("spans")
     every_row = rows.select("row", "doc_id").unionByName(spans, allowMissingColumns=True)
-    return every_row.groupBy("row").agg(F.max("doc_id").alias("doc_id"), ordered.alias("spans")).drop("row")
+    return every_row.groupBy("row").agg(F.max("doc_id").alias("doc_id"), ordered).drop("row")
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; overlapping ones by the first."""
+    """The text with each span replaced by its kind in angle brackets, once where spans overlap."""
 
     def replace(done: Column, span: Column) -> Column:
         gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
@@ -190,9 +197,12 @@ def redact(text: Column, spans: Column) -> Column:
         so_far = F.when(span["start"] >= done["end"], marked).otherwise(done["text"])
         return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+
     fields = ("start", "end", "kind")
-    by_start = F.sort_array(F.transform(spans, lambda s: F.struct(*(s[f].alias(f) for f in fields))))
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(
-        by_start, nothing, replace, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
+    by_start = F.sort_array(
+        F.transform(spans, lambda s: F.struct(*(s[f].alias(f) for f in fields)))
     )
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    return F.aggregate(by_start, nothing, replace, finish)

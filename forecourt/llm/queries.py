@@ -33,7 +33,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability, learned from nine tenths of them; the rest are `held_out`."""
+    """Each document's log10 probability, learned from all but the tenth that is `held_out`."""
     docs, held_out = _documents(spark, data_dir), _in_fold(0, 10)
     corpus = encode_corpus(docs, learned=~held_out)
     scores = score_texts(corpus, train_text_model(corpus))
@@ -53,7 +53,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds personal data, with counts and a digest of the well-formed spans."""
+    """Where each document holds personal data, with counts and a digest of the seeds."""
 
     def listed(spans: Column | str) -> Column:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -104,7 +104,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence family with the evidence for it, and all the families that it names."""
+    """Each document's licence family with its evidence, and all the families that it names."""
     docs = _documents(spark, data_dir)
     surest = F.get("notices", 0)
     return scan_licenses(docs, learn_licenses(docs)).select(

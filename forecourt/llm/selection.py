@@ -10,9 +10,9 @@ from forecourt.llm.tables import store
 def keep_where(docs: DataFrame, verdicts: DataFrame, passes: Column) -> DataFrame:
     """The documents whose verdict `passes`, with all their columns.
 
-    `verdicts` has a row with `doc_id` for each row of `docs`. Rows that share an id stay only if all
-    of them pass, and are then kept once per distinct text. A row with a null id cannot be matched to
-    its verdict, and goes. Most documents that stay are not shuffled.
+    `verdicts` has a row with `doc_id` for each row of `docs`. Rows that share an id stay only if
+    all of them pass, and are then kept once per distinct text. A row with a null id cannot be
+    matched to its verdict, and goes. Most documents that stay are not shuffled.
     """
     per_id = verdicts.groupBy("doc_id").agg(
         F.every(passes.eqNullSafe(True)).alias("passes"), F.count("*").alias("rows")

@@ -1,99 +1,33 @@
-"""Documents in shards of a few megabytes, which exchange small records through Spark's shuffle.
+"""Documents in shards of a few megabytes, which exchange parcels through Spark's shuffle.
 
-An operator that makes a record per word cannot afford a Spark row for each. So the records that
-one shard sends to another travel as one row, a parcel, compressed column by column. A document's
-shard follows from its id and a shard's rows are sorted, so a retried task sees the same shard.
+A document's shard follows from its id, and a shard's rows are sorted. So a task that is repeated
+after the loss of an executor sees the same shard and sends the same records to the same places.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import list_sums, offsets_of, positions_in, run_offsets, scramble
-from forecourt.llm.texts import (
-    BLOCK_BYTES,
-    arrow_schema,
-    binary_array,
-    blocks_of,
-    bytes_of,
-    id_and_text,
-)
+from forecourt.llm.arrays import list_sums, positions_in, run_offsets
+from forecourt.llm.parcels import PARCELS, Outbox, Routing, records_of, unpack, unpack_texts
+from forecourt.llm.texts import BLOCK_BYTES, arrow_schema, blocks_of, id_and_text
 
-PARCELS = "shard int, records binary, texts binary"
+# The bytes of text in a shard. A task needs about fifty times as much memory.
+SHARD_BYTES_SETTING = "spark.forecourt.shardBytes"
 
-_DOCUMENT = np.dtype([("doc_id", "i8"), ("has_id", "?"), ("marked", "?"), ("length", "i4")])
+_DOCUMENT = np.dtype([("doc_id", "i8"), ("has_id", "?"), ("marked", "?")])
 _TALLY = np.dtype([("key", "u8"), ("count", "i8"), ("first", "i8"), ("sender", "i4")])
 # Keys are this much wider than it takes to number the corpus's bytes, so few collide.
 _SPARE_KEY_BITS = 10
 
 
-def records_of(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
-    """A structured array from its fields; the first is an array, and those left out are 0."""
-    records = np.zeros(len(next(iter(fields.values()))), layout)
-    for name, values in fields.items():
-        records[name] = values
-    return records
-
-
-def pack(records: np.ndarray, receivers: np.ndarray, texts: pa.Array | None = None) -> list:
-    """The columns of one parcel per receiving shard. Records with `texts` hold their `length`."""
-    order = np.argsort(receivers, kind="stable")
-    cuts = run_offsets(receivers[order])
-    planes = records.take(order).view(np.uint8).reshape(len(order), records.itemsize).T
-    compress = zstandard.ZstdCompressor(level=1).compress
-    heads = [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(cuts.tolist())]
-    bodies = [None] * len(heads)
-    if texts is not None:
-        data, offsets = bytes_of(texts.take(order))
-        bodies = [compress(data[start:stop]) for start, stop in pairwise(offsets[cuts].tolist())]
-    return [receivers[order[cuts[:-1]]].astype(np.int32), heads, bodies]
-
-
-def _contents(column: pa.ChunkedArray) -> Iterator[bytes]:
-    return map(zstandard.ZstdDecompressor().decompress, column.to_numpy())
-
-
-def unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
-    """The records of all parcels."""
-    width = layout.itemsize
-    planes = [np.frombuffer(raw, np.uint8).reshape(width, -1) for raw in _contents(parcels["records"])]
-    return np.hstack([np.empty((width, 0), np.uint8), *planes]).T.copy().reshape(-1).view(layout)
-
-
-def unpack_texts(parcels: pa.Table, records: np.ndarray) -> pa.Array:
-    """The texts that came with the unpacked `records`."""
-    data = np.frombuffer(b"".join(_contents(parcels["texts"])), np.uint8)
-    return binary_array(data, offsets_of(records["length"]))
-
-
-@dataclass(frozen=True)
-class Routing:
-    """Which of `count` shards holds a document, and which answers for a key."""
-
-    count: int
-    key_bits: int
-
-    def of_documents(self, doc_ids: np.ndarray) -> np.ndarray:
-        """The shard of each document."""
-        return (scramble(doc_ids) % np.uint64(self.count)).astype(np.int32)
-
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """Hashes cut down to what the size of the corpus calls for. Equal keys are only a hint."""
-        return scramble(hashes) >> np.uint64(64 - self.key_bits)
-
-    def of_keys(self, keys: np.ndarray) -> np.ndarray:
-        """The shard of each key."""
-        return (keys // np.uint64(2**self.key_bits // self.count + 1)).astype(np.int32)
-
-
 @dataclass(frozen=True)
 class Shard:
     """One shard's documents, in the order of their ids. Where `has_id` is false, the id is null."""
@@ -108,11 +42,10 @@ class Shard:
     @classmethod
     def of(cls, parcels: pa.Table, routing: Routing) -> "Shard":
         """Put a shard together from the parcels of documents that were sent to it."""
-        records = unpack(parcels, _DOCUMENT)
-        texts, fields = unpack_texts(parcels, records), ("doc_id", "has_id", "marked")
-        rows = pa.table({name: records[name] for name in fields} | {"text": texts})
-        order = pc.sort_indices(rows, [(name, "ascending") for name in rows.column_names]).to_numpy()
-        columns = [records[name][order] for name in fields]
+        records, texts = unpack(parcels, _DOCUMENT), unpack_texts(parcels)
+        rows = pa.table({name: records[name] for name in _DOCUMENT.names} | {"text": texts})
+        order = pc.sort_indices(rows, [(name, "ascending") for name in rows.column_names])
+        columns = [records[name][order.to_numpy()] for name in _DOCUMENT.names]
         return cls(parcels["shard"][0].as_py(), routing, *columns, texts.take(order))
 
     def id_column(self) -> pa.Array:
@@ -130,66 +63,82 @@ def look_up_tallies(replies: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np
     return counts, firsts
 
 
-def relay(parcels: DataFrame, work: Callable[[pa.Table], list]) -> DataFrame:
-    """Deliver parcels, and let `work` turn those of each shard into new ones."""
+def _hop(parcels: DataFrame, work: Callable[[pa.Table], Outbox], span: int) -> DataFrame:
     schema = arrow_schema(PARCELS)
 
     def each_shard(received: pa.Table) -> pa.Table:
-        return pa.table(work(received), schema=schema)
+        return pa.table(work(received).pack(received["shard"][0].as_py(), span), schema=schema)
 
     return parcels.groupBy("shard").applyInArrow(each_shard, PARCELS)
 
 
 class ShardedCorpus:
-    """A table of documents, dealt out evenly to shards of about `BLOCK_BYTES`.
-
-    A shard knows which of its documents meet the condition `marked`.
-    """
+    """A table of documents, dealt out evenly to shards, which know those that meet `marked`."""
 
     def __init__(self, docs: DataFrame, marked: Column | bool = False):
+        spark = docs.sparkSession
         texts = id_and_text(docs, F.lit(marked).eqNullSafe(True).alias("marked"))
         size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        count = max(math.ceil(size / BLOCK_BYTES), cores)
-        self.routing = routing = Routing(count, min(size.bit_length() + _SPARE_KEY_BITS, 63))
+        needed = math.ceil(size / int(spark.conf.get(SHARD_BYTES_SETTING, str(BLOCK_BYTES))))
+        count = max(needed, spark.sparkContext.defaultParallelism)
+        self.routing = routing = Routing.among(count, min(size.bit_length() + _SPARE_KEY_BITS, 63))
         schema = arrow_schema(PARCELS)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sender = TaskContext.get().partitionId()
             for block in blocks_of(batches):
                 ids, has_id, marks, contents = block.columns
-                lengths = pc.binary_length(contents)
-                records = records_of(_DOCUMENT, doc_id=ids, has_id=has_id, marked=marks, length=lengths)
-                parcels = pack(records, routing.of_documents(records["doc_id"]), contents)
-                yield pa.record_batch(parcels, schema=schema)
+                records = records_of(_DOCUMENT, doc_id=ids, has_id=has_id, marked=marks)
+                outbox = Outbox(records, routing.of_documents(records["doc_id"]), contents)
+                yield pa.record_batch(outbox.pack(sender, routing.spans[0]), schema=schema)
 
         stand_in = F.coalesce("doc_id", F.xxhash64("text"))
-        self._parcels = texts.select(stand_in, F.isnotnull("doc_id"), "marked", "text").mapInArrow(deal, PARCELS)
+        rows = texts.select(stand_in, F.isnotnull("doc_id"), "marked", "text")
+        self._documents = self._deliver(rows.mapInArrow(deal, PARCELS))
 
-    def send(self, work: Callable[[Shard], list]) -> DataFrame:
-        """The parcels that `work` packs in each shard."""
+    def _deliver(self, parcels: DataFrame) -> DataFrame:
+        for span in self.routing.spans[1:]:
+            parcels = _hop(parcels, Outbox.passing_on, span)
+        return parcels
+
+    def relay(self, parcels: DataFrame, work: Callable[[pa.Table], Outbox]) -> DataFrame:
+        """What `work` sends when given each shard's parcels; the documents are not needed."""
+        return self._deliver(_hop(parcels, work, self.routing.spans[0]))
+
+    def send(self, work: Callable[[Shard], Outbox]) -> DataFrame:
+        """What `work` sends when given each shard."""
         routing = self.routing
-        return relay(self._parcels, lambda documents: work(Shard.of(documents, routing)))
+        return self.relay(self._documents, lambda documents: work(Shard.of(documents, routing)))
+
+    def respond(self, parcels: DataFrame, work: Callable[[Shard, pa.Table], Outbox]) -> DataFrame:
+        """What `work` sends when given each shard and its parcels."""
+        span = self.routing.spans[0]
+
+        def packed(shard: Shard, received: pa.Table) -> list:
+            return work(shard, received).pack(shard.number, span)
+
+        return self._deliver(self.receive(parcels, packed, PARCELS))
 
     def receive(
         self, parcels: DataFrame, work: Callable[[Shard, pa.Table], list], ddl: str
     ) -> DataFrame:
-        """Apply `work` to each shard and the parcels for it; it returns the columns of `ddl`."""
+        """The columns of `ddl`, which `work` returns when given each shard and its parcels."""
         routing, schema = self.routing, arrow_schema(ddl)
 
         def each_shard(documents: pa.Table, received: pa.Table) -> pa.Table:
             return pa.table(work(Shard.of(documents, routing), received), schema=schema)
 
-        together = self._parcels.groupBy("shard").cogroup(parcels.groupBy("shard"))
+        together = self._documents.groupBy("shard").cogroup(parcels.groupBy("shard"))
         return together.applyInArrow(each_shard, ddl)
 
     def tally(self, keys_of: Callable[[Shard], tuple[np.ndarray, np.ndarray | None]]) -> DataFrame:
         """Count keys over the corpus. Each shard gets parcels to read with `look_up_tallies`.
 
         `keys_of` gives a shard's keys and, if the first holder matters, the id behind each. A shard
-        sends each key once with its count, so even a key that every document holds is no burden.
+        sends each key once with its count, so a key that every document holds is sent once by each.
         """
 
-        def ask(shard: Shard) -> list:
+        def ask(shard: Shard) -> Outbox:
             keys, holders = keys_of(shard)
             order = np.argsort(keys)
             runs = run_offsets(keys[order])
@@ -198,9 +147,9 @@ class ShardedCorpus:
             asked = records_of(
                 _TALLY, key=distinct, count=np.diff(runs), first=first, sender=shard.number
             )
-            return pack(asked, shard.routing.of_keys(distinct))
+            return Outbox(asked, shard.routing.of_keys(distinct))
 
-        def answer(parcels: pa.Table) -> list:
+        def answer(parcels: pa.Table) -> Outbox:
             asked = unpack(parcels, _TALLY)
             asked = asked.take(np.argsort(asked["key"]))
             sizes = np.diff(run_offsets(asked["key"]))
@@ -212,6 +161,6 @@ class ShardedCorpus:
                 count=np.repeat(list_sums(asked["count"], runs), np.diff(runs)),
                 first=np.repeat(np.minimum.reduceat(asked["first"], runs[:-1]), np.diff(runs)),
             )
-            return pack(replies, asked["sender"])
+            return Outbox(replies, asked["sender"])
 
-        return relay(self.send(ask), answer)
+        return self.relay(self.send(ask), answer)

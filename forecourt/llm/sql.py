@@ -1,4 +1,4 @@
-"""What the corpus queries return, in DuckDB SQL, where SQL can say it. The tests compare the two."""
+"""What the corpus queries return, where DuckDB SQL can say it. The tests compare the two."""
 
 EXACT_COPIES = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,

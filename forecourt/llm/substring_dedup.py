@@ -5,11 +5,11 @@ the minimum length has an anchor, the least hash among its shorter substrings, a
 have equal anchors. Neighbouring windows with one anchor form a stretch.
 
 1. Anchors are counted over the corpus. A stretch whose anchor occurs once repeats nothing.
-2. The other stretches go to the shard of their anchor. Identical stretches are collapsed on the way,
-   and those of a crowded anchor are cut into single windows and dealt by their whole content.
+2. The other stretches go to the shard of their anchor. Identical stretches are collapsed on the
+way,    and those of a crowded anchor are cut into single windows and dealt by their whole content.
 3. There, the stretches that share an anchor get a Burrows-Wheeler transform, whose common prefixes
-   tell the earliest document of each window.
-4. The windows found in an earlier document go back to their own, which cuts them out.
+tell the earliest document of each window. 4. The windows found in an earlier document go back to
+their own, which cuts them out.
 """
 
 from collections.abc import Iterator
@@ -29,18 +29,8 @@ from forecourt.llm.arrays import (
     scramble,
 )
 from forecourt.llm.burrows_wheeler import least_label_per_string
-from forecourt.llm.shards import (
-    PARCELS,
-    Routing,
-    Shard,
-    ShardedCorpus,
-    look_up_tallies,
-    pack,
-    records_of,
-    relay,
-    unpack,
-    unpack_texts,
-)
+from forecourt.llm.parcels import Outbox, Routing, records_of, unpack, unpack_texts
+from forecourt.llm.shards import Shard, ShardedCorpus, look_up_tallies
 from forecourt.llm.texts import binary_array, bytes_of
 
 _ANCHOR_BYTES = 24
@@ -49,10 +39,8 @@ _INDEXED_AT_ONCE = 1 << 17
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
 # Starts count bytes from the start of the document's shard. A stretch that is already known to be
-# a later copy travels without its text, with a `length` of 0.
-_STRETCH = np.dtype(
-    [("key", "u8"), ("doc_id", "i8"), ("start", "i4"), ("size", "i4"), ("length", "i4")]
-)
+# a later copy travels with an empty text.
+_STRETCH = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i4"), ("size", "i4")])
 _SPAN = np.dtype([("start", "i4"), ("size", "i4")])
 
 
@@ -128,8 +116,8 @@ def _collapse(stretches: np.ndarray, texts: pa.Array) -> tuple[pa.Array, np.ndar
     return encoded.dictionary, earliest, which
 
 
-def _send_stretches(shard: Shard, replies: pa.Table, window: int, crowd: int) -> list:
-    """Parcels of the stretches that may repeat, for the shards that index them."""
+def _send_stretches(shard: Shard, replies: pa.Table, window: int, crowd: int) -> Outbox:
+    """The stretches that may repeat, for the shards that index them."""
     data, _ = bytes_of(shard.texts)
 
     def later_copies(stretches: np.ndarray) -> np.ndarray:
@@ -147,11 +135,11 @@ def _send_stretches(shard: Shard, replies: pa.Table, window: int, crowd: int) ->
     singles["key"] = shard.routing.keys(hashes)
 
     unsure = np.concatenate([stretches[(counts > 1) & (counts <= crowd)], singles])
-    unsure["length"] = np.where(later_copies(unsure), 0, unsure["size"])
     sent = np.concatenate([unsure, crowded[known]])
-    carried = records_of(_SPAN, start=sent["start"], size=sent["length"])
-    receivers = np.where(sent["length"] > 0, shard.routing.of_keys(sent["key"]), shard.number)
-    return pack(sent, receivers, _texts_of(carried, data))
+    later = np.concatenate([later_copies(unsure), known[known]])
+    carried = records_of(_SPAN, start=sent["start"], size=np.where(later, 0, sent["size"]))
+    receivers = np.where(later, shard.number, shard.routing.of_keys(sent["key"]))
+    return Outbox(sent, receivers, _texts_of(carried, data))
 
 
 def _contests(keys: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
@@ -165,10 +153,10 @@ def _contests(keys: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
         yield order[cuts[first] : cuts[after]]
 
 
-def _find_repeats(parcels: pa.Table, routing: Routing, window: int) -> list:
-    """Parcels of the spans that an earlier document holds, for the shards that they came from."""
+def _find_repeats(parcels: pa.Table, routing: Routing, window: int) -> Outbox:
+    """The spans that an earlier document holds, for the shards that they came from."""
     stretches = unpack(parcels, _STRETCH)
-    texts, earliest, which = _collapse(stretches, unpack_texts(parcels, stretches))
+    texts, earliest, which = _collapse(stretches, unpack_texts(parcels))
     keys, sizes = np.empty(len(texts), np.uint64), np.diff(bytes_of(texts)[1])
     keys[which] = stretches["key"]
 
@@ -185,10 +173,10 @@ def _find_repeats(parcels: pa.Table, routing: Routing, window: int) -> list:
         touched = rivals[owners[runs[:-1]]]
         begins[touched], ends[touched] = places[runs[:-1]], places[runs[1:] - 1] + window
 
-    whole = (stretches["length"] == 0) | (stretches["doc_id"] > earliest[which])
+    whole = (sizes[which] == 0) | (stretches["doc_id"] > earliest[which])
     begin, end = np.where(whole, 0, begins[which]), np.where(whole, stretches["size"], ends[which])
     spans = records_of(_SPAN, start=stretches["start"] + begin, size=end - begin)
-    return pack(spans[end > begin], routing.of_documents(stretches["doc_id"][end > begin]))
+    return Outbox(spans[end > begin], routing.of_documents(stretches["doc_id"][end > begin]))
 
 
 def _cut_out(shard: Shard, parcels: pa.Table) -> list:
@@ -215,8 +203,9 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 50, crowd: int = 20_000)
     """For each row: `doc_id`, `n_bytes`, the `removed` runs as (start, end) and the `kept` bytes.
 
     A byte of the UTF-8 text is removed if it lies in a string of `min_bytes` that a document with a
-    smaller id holds too. A cut may fall inside a character, so `kept` is binary. An anchor with more
-    than `crowd` stretches is split, which bounds a task's memory and does not change the result.
+    smaller id holds too. A cut may fall inside a character, so `kept` is binary. An anchor with
+    more than `crowd` stretches is split, which bounds a task's memory and does not change the
+    result.
 
     Repeats within a document stay, and so do those between rows with the same id. A row with a null
     id is neither earlier nor later than any other, and is kept whole.
@@ -226,9 +215,9 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 50, crowd: int = 20_000)
     corpus = ShardedCorpus(docs)
     routing = corpus.routing
     tallies = corpus.tally(lambda shard: (_stretches(shard, min_bytes)["key"].copy(), None))
-    stretches = corpus.receive(
-        tallies, lambda shard, replies: _send_stretches(shard, replies, min_bytes, crowd), PARCELS
+    stretches = corpus.respond(
+        tallies, lambda shard, replies: _send_stretches(shard, replies, min_bytes, crowd)
     )
-    spans = relay(stretches, lambda parcels: _find_repeats(parcels, routing, min_bytes))
+    spans = corpus.relay(stretches, lambda parcels: _find_repeats(parcels, routing, min_bytes))
     removed = "removed array<struct<start: bigint, end: bigint>>"
     return corpus.receive(spans, _cut_out, f"doc_id bigint, n_bytes bigint, {removed}, kept binary")

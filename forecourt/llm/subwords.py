@@ -15,7 +15,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 
 from forecourt.llm.arrays import list_sums, offsets_of
-from forecourt.llm.shards import Shard, ShardedCorpus, pack, records_of, relay, unpack, unpack_texts
+from forecourt.llm.parcels import Outbox, records_of, unpack, unpack_texts
+from forecourt.llm.shards import Shard, ShardedCorpus
 from forecourt.llm.tables import store
 from forecourt.llm.texts import Words, binary_array, bytes_of, hashes_of
 
@@ -23,7 +24,7 @@ ADDED_COUNT = 0.1
 
 # Merging byte pairs takes quadratic time, so a very long word is split a run at a time.
 _PIECE_PATTERN = r" ?[^ ]{1,100}| "
-_WORD = np.dtype([("sender", "i4"), ("place", "i4"), ("count", "i8"), ("length", "i4")])
+_WORD = np.dtype([("sender", "i4"), ("place", "i4"), ("count", "i8")])
 _ENCODED = (
     "doc_id bigint, learned boolean, n_words bigint, known_words bigint, log_counts double,"
     " novelty double, text binary"
@@ -64,9 +65,9 @@ class Subwords:
 class EncodedCorpus:
     """A stored table with each document's subword ids as its `text`, in bytes of `id_type`.
 
-    `learned` marks the documents whose words were counted. Of a text's `n_words`, `known_words` have
-    a count, and `log_counts` sums the log10 of all their counts plus `ADDED_COUNT`. `novelty` sums
-    the inverse counts, which over the learned documents gives the number of distinct words.
+    `learned` marks the documents whose words were counted. Of a text's `n_words`, `known_words`
+    have a count, and `log_counts` sums the log10 of all their counts plus `ADDED_COUNT`. `novelty`
+    sums the inverse counts, which over the learned documents gives the number of distinct words.
     """
 
     texts: DataFrame
@@ -74,32 +75,25 @@ class EncodedCorpus:
     id_type: np.dtype
 
 
-def _ask_about_words(shard: Shard) -> list:
+def _ask_about_words(shard: Shard) -> Outbox:
     words = Words.of(shard.texts)
-    distinct = words.vocabulary
-    asked = records_of(
-        _WORD,
-        place=np.arange(len(distinct)),
-        sender=shard.number,
-        count=np.bincount(words.ids[np.repeat(shard.marked, words.lengths)], minlength=len(distinct)),
-        length=np.diff(bytes_of(distinct)[1]),
-    )
-    return pack(asked, shard.routing.of_keys(shard.routing.keys(hashes_of(distinct))), distinct)
-
-
-def _count_and_split(parcels: pa.Table, subwords: Subwords) -> list:
-    asked = unpack(parcels, _WORD)
-    words = unpack_texts(parcels, asked).dictionary_encode()
-    which, pieces = words.indices.to_numpy(), subwords.split(words.dictionary).take(words.indices)
-    counts, lengths = np.bincount(which, asked["count"])[which], np.diff(bytes_of(pieces)[1])
-    replies = records_of(_WORD, place=asked["place"], count=counts, length=lengths)
-    return pack(replies, asked["sender"], pieces)
+    distinct, learned = words.vocabulary, words.ids[np.repeat(shard.marked, words.lengths)]
+    counts = np.bincount(learned, minlength=len(distinct))
+    asked = records_of(_WORD, count=counts, place=np.arange(len(counts)), sender=shard.number)
+    return Outbox(asked, shard.routing.of_keys(shard.routing.keys(hashes_of(distinct))), distinct)
+
+
+def _count_and_split(parcels: pa.Table, subwords: Subwords) -> Outbox:
+    replies, words = unpack(parcels, _WORD), unpack_texts(parcels).dictionary_encode()
+    which = words.indices.to_numpy()
+    replies["count"] = np.bincount(which, replies["count"])[which]
+    return Outbox(replies, replies["sender"], subwords.split(words.dictionary).take(which))
 
 
 def _encode(shard: Shard, parcels: pa.Table) -> list:
     words, replies = Words.of(shard.texts), unpack(parcels, _WORD)
     order = np.argsort(replies["place"])
-    counts, pieces = replies["count"][order], unpack_texts(parcels, replies).take(order)
+    counts, pieces = replies["count"][order], unpack_texts(parcels).take(order)
     ids, offsets = bytes_of(pieces.take(words.ids))
     per_word = [np.sign(counts), np.log10(counts + ADDED_COUNT), 1 / np.maximum(counts, 1)]
     sums = [list_sums(values[words.ids], words.offsets) for values in per_word]
@@ -117,6 +111,7 @@ def encode_corpus(
     folder `TOKENIZER_DIR`. Repeated rows count each time, and a null condition is not met.
     """
     corpus, subwords = ShardedCorpus(docs, learned), Subwords(vocabulary_path)
-    replies = relay(corpus.send(_ask_about_words), lambda asked: _count_and_split(asked, subwords))
+    asked = corpus.send(_ask_about_words)
+    replies = corpus.relay(asked, lambda parcels: _count_and_split(parcels, subwords))
     texts = store(corpus.receive(replies, _encode, _ENCODED), "encoded-texts")
     return EncodedCorpus(texts, subwords.end, subwords.id_type)

@@ -23,7 +23,9 @@ CLASHING = (
 
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
     """So many random words of a made-up language."""
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 def reworded(rng: random.Random, text: str, edits: int) -> str:

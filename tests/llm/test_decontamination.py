@@ -19,7 +19,9 @@ def table_distance(pattern, text):
     for symbol in text:
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            column.append(
+                min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1)
+            )
         best = min(best, column[-1])
     return best
 
@@ -50,12 +52,15 @@ def test_every_item_within_its_budget_is_found(spark, group_bytes):
     passages = [prose(rng, size) for size in (3, 8, 13, 20, 31)] + ["ka to " * 6]
     items = [*enumerate(passages), (2, passages[2]), (9, passages[2]), (10, None), (11, "?!")]
     texts = [
-        f"{prose(rng, rng.randint(0, 9))} {reworded(rng, item, edits)}\n{prose(rng, rng.randint(0, 9))}"
+        f"{prose(rng, rng.randint(0, 9))} {reworded(rng, item, edits)}\n"
+        f"{prose(rng, rng.randint(0, 9))}"
         for item in passages
         for edits in range(len(item.split()) // 2 + 1)
     ]
     for edits in (7, 8):
-        spaced = [w + "x" * (at % 4 == 1 and at < 4 * edits) for at, w in enumerate(passages[4].split())]
+        spaced = [
+            w + "x" * (at % 4 == 1 and at < 4 * edits) for at, w in enumerate(passages[4].split())
+        ]
         texts.append(" ".join(spaced))
     halves = passages[4][:90], passages[4][90:]
     texts += [*halves, passages[3].upper().replace(" ", ", "), "ka to " * 500, *odd_texts(rng)]

@@ -50,8 +50,17 @@ def expected_copies(rows):
 @pytest.mark.parametrize("fingerprint_bits", [3, 52])
 def test_copies_are_exact_even_when_fingerprints_collide(spark, spread_out, fingerprint_bits):
     rng = random.Random(1)
-    texts = odd_texts(rng) * 2 + [prose(rng, 2) for _ in range(600)] + ["hot"] * 400 + ["Hot", "hot "]
-    rows = [*enumerate(texts), (3, "a"), (None, "hot"), (None, "only this one"), (-5, "twice"), (-5, "twice")]
+    texts = odd_texts(rng) * 2 + [
+        prose(rng, 2) for _ in range(600)
+    ] + ["hot"] * 400 + ["Hot", "hot "]
+    rows = [
+        *enumerate(texts),
+        (3, "a"),
+        (None, "hot"),
+        (None, "only this one"),
+        (-5, "twice"),
+        (-5, "twice"),
+    ]
     found = find_copies(documents(spark, rows), fingerprint_bits=fingerprint_bits)
     assert_rows(found, expected_copies(rows))
 

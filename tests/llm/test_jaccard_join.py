@@ -31,7 +31,9 @@ def test_similar_sets_share_one_of_their_rarest_signatures(percent):
     _, inverse, counts = np.unique(signatures.hashes, return_inverse=True, return_counts=True)
     kept = signatures.rarest(signatures.hashes, counts[inverse])
     owned = [set(signatures.hashes[kept[signatures.owners()[kept] == n]]) for n in range(len(sets))]
-    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if similar(sets[a], sets[b], percent)]
+    links = [
+        (a, b) for a, b in combinations(range(len(sets)), 2) if similar(sets[a], sets[b], percent)
+    ]
     assert len(links) > 40
     assert all(owned[a] & owned[b] for a, b in links)
 

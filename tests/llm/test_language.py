@@ -33,7 +33,10 @@ def test_expectation_maximisation_reaches_the_best_mixture_on_a_grid():
 def test_unseen_texts_of_one_language_get_just_that(spark, model):
     rng = random.Random(7)
     langs = list(SYLLABLES) * 40
-    rows = [(n, prose(rng, rng.choice([3, 30, 3000]), lang).upper(), "cc") for n, lang in enumerate(langs)]
+    rows = [
+        (n, prose(rng, rng.choice([3, 30, 3000]), lang).upper(), "cc")
+        for n, lang in enumerate(langs)
+    ]
     found = identify_languages(documents(spark, rows), model).drop("languages")
     assert_rows(found, [(n, lang, 1.0) for n, lang in enumerate(langs)])
 

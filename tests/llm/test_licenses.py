@@ -20,7 +20,9 @@ NOTICES = {
     "Photos licensed under CC BY 4.0": "CC-BY",
     "Maps licensed under CC BY-SA 4.0": "CC-BY-SA",
     "Songs licensed under CC BY-NC 4.0": "CC-BY-NC",
-    "This book is licensed under a Creative Commons Attribution-NonCommercial 4.0 License.": "CC-BY-NC",
+    "This book is licensed under a Creative Commons Attribution-NonCommercial 4.0 License.": (
+        "CC-BY-NC"
+    ),
     "Copyright 2031 Example Ltd. ALL RIGHTS RESERVED": "proprietary",
     "The general public may use the license plate reader.": "unknown",
     "A degree from MIT is no license to print money.": "unknown",
@@ -38,7 +40,9 @@ def model(spark):
 
 def test_reworded_notices_get_their_family_and_mere_talk_gets_none(spark, model):
     rng = random.Random(19)
-    docs = documents(spark, [f"{prose(rng, 40)}\n{prose(rng, 5)} {notice}\r\n" for notice in NOTICES])
+    docs = documents(
+        spark, [f"{prose(rng, 40)}\n{prose(rng, 5)} {notice}\r\n" for notice in NOTICES]
+    )
     found = scan_licenses(docs, model)
     assert_rows(found.select("doc_id", "license"), enumerate(NOTICES.values()))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(found))
@@ -46,7 +50,10 @@ def test_reworded_notices_get_their_family_and_mere_talk_gets_none(spark, model)
 
 def test_prose_is_confidently_unknown(spark, model):
     docs = documents(spark, [prose(random.Random(n), 30, "bb") for n in range(20)])
-    assert all(r.family == "unknown" and r.probability > 0.95 for r in classify_paragraphs(docs, model).collect())
+    assert all(
+        r.family == "unknown" and r.probability > 0.95
+        for r in classify_paragraphs(docs, model).collect()
+    )
 
 
 def test_the_template_refuses_the_right_words_in_the_wrong_order(spark, model):
@@ -58,7 +65,13 @@ def test_the_template_refuses_the_right_words_in_the_wrong_order(spark, model):
 def test_odd_rows_and_several_licences(spark, model):
     rng = random.Random(20)
     texts = odd_texts(rng)
-    both = f"{texts[-1]}\nAll rights reserved.\nLicensed under the ISC License.\nAll rights reserved."
+    reserved = "All rights reserved."
+    both = "\n".join([texts[-1], reserved, "Licensed under the ISC License.", reserved])
     rows = [*enumerate(texts), (50, both), (50, both), (None, "All rights reserved."), (None, "")]
-    found = {r.doc_id: {n.family for n in r.notices} for r in scan_licenses(documents(spark, rows), model).collect()}
-    assert found == {n: set() for n in range(len(texts))} | {50: {"ISC", "proprietary"}, None: {"proprietary"}}
+    found = {
+        r.doc_id: {n.family for n in r.notices}
+        for r in scan_licenses(documents(spark, rows), model).collect()
+    }
+    assert found == {n: set() for n in range(len(texts))} | {
+        50: {"ISC", "proprietary"}, None: {"proprietary"}
+    }

@@ -84,7 +84,9 @@ def test_attention_learns_what_the_last_token_alone_cannot_tell():
 def test_subwords_spell_each_word_again():
     subwords, words = Subwords(), ["don't", "é \U0001f600", "<|endoftext|>", "z" * 5000, "1,5."]
     pieces = {rank: piece for piece, rank in subwords.ranks.items()}
-    split = [np.frombuffer(ids, subwords.id_type) for ids in subwords.split(pa.array(words)).to_pylist()]
+    split = [
+        np.frombuffer(ids, subwords.id_type) for ids in subwords.split(pa.array(words)).to_pylist()
+    ]
     assert [b"".join(map(pieces.get, ids)).decode() for ids in split] == [f" {w}" for w in words]
 
 
@@ -104,7 +106,9 @@ def expected_baseline(rows, training):
 @pytest.fixture(scope="module")
 def training():
     rng = random.Random(12)
-    return [*enumerate([prose(rng, 300) for _ in range(200)] + odd_texts(rng)), (None, "a"), (7, "a")]
+    return [
+        *enumerate([prose(rng, 300) for _ in range(200)] + odd_texts(rng)), (None, "a"), (7, "a")
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -116,7 +120,9 @@ def test_the_baseline_equals_plain_counting(spark, spread_out, model, training):
     held_out = [(7, "a"), (None, "KA unseen unseen"), (-1, prose(random.Random(13), 900))]
     docs = documents(spark, [*held_out, *((*row, "learn") for row in training)])
     scores = score_texts(encode_corpus(docs, F.col("lang") == "learn"), model)
-    assert_rows(scores.drop("score", "n_subwords"), expected_baseline(training + held_out, training))
+    assert_rows(
+        scores.drop("score", "n_subwords"), expected_baseline(training + held_out, training)
+    )
     assert all(-math.inf < row.score < 0 for row in scores.collect())
 
 

@@ -1,4 +1,4 @@
-"""Seeds against plain patterns, and what contexts discover. All addresses and numbers are made up."""
+"""Seeds against plain patterns, and what contexts discover. All identifiers are made up."""
 
 import random
 import re
@@ -15,7 +15,9 @@ from tests.support import assert_rows, bag
 
 
 def luhn(digits):
-    return sum(int(c) for n, d in enumerate(digits[::-1]) for c in str(int(d) * (1 + n % 2))) % 10 == 0
+    return sum(
+        int(c) for n, d in enumerate(digits[::-1]) for c in str(int(d) * (1 + n % 2))
+    ) % 10 == 0
 
 
 def plain_spans(text):
@@ -36,7 +38,9 @@ def plain_spans(text):
     ]
 
 
-PIECES = [*"a@.._+- ()é\U0001f6000019", "b.c", "@x.y", "255.", "256.", "1.1", "0000", "4111 1111", "+1"]
+PIECES = [
+    *"a@.._+- ()é\U0001f6000019", "b.c", "@x.y", "255.", "256.", "1.1", "0000", "4111 1111", "+1"
+]
 
 
 @settings(deadline=None, database=None, max_examples=1500)
@@ -77,7 +81,9 @@ def test_patterns_discover_unseen_forms_and_those_vouch_for_further_patterns(spa
 
 def test_odd_rows_each_get_their_own_seeds(spark):
     rng = random.Random(16)
-    texts = [*odd_texts(rng), "\U0001f600 a@example.org 192.0.2.1 +1 411 1111 1111 11 b@example.org"]
+    texts = [
+        *odd_texts(rng), "\U0001f600 a@example.org 192.0.2.1 +1 411 1111 1111 11 b@example.org"
+    ]
     texts.append(f"{prose(rng, 20_000)} 4111-1111-1111-1111")
     rows = [*enumerate(texts), (10, texts[10]), (None, "192.0.2.7"), (None, None)]
     found = find_personal_data(documents(spark, rows)).collect()

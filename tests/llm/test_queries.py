@@ -56,7 +56,9 @@ def test_empty_tables_give_no_rows_but_all_columns(spark, empty_corpus, query):
 @pytest.mark.parametrize("query", COLUMNS, ids=query_name)
 def test_every_row_of_the_table_is_reported_once(results, sample_dir, query):
     source = "page_id FROM pages" if query is queries.page_texts else "doc_id FROM documents"
-    assert sorted(row[:1] for row in results[query]) == sorted(run_sql(f"SELECT {source}", sample_dir)[1])
+    assert sorted(row[:1] for row in results[query]) == sorted(
+        run_sql(f"SELECT {source}", sample_dir)[1]
+    )
 
 
 @pytest.mark.parametrize(
@@ -98,7 +100,9 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, tmp_path):
     rng = random.Random(21)
     item, (*odd, long_text) = prose(rng, 30), odd_texts(rng)
     texts = [prose(rng, 200, "bb" if n % 2 else "aa") for n in range(20)] + [long_text]
-    rows = [(n, text, "bb" if n % 2 else "aa", [None, "web"][n > 6]) for n, text in enumerate(texts)]
+    rows = [
+        (n, text, "bb" if n % 2 else "aa", [None, "web"][n > 6]) for n, text in enumerate(texts)
+    ]
     rows += [rows[5], (None, prose(rng, 50)), (30, odd[0]), (31, odd[1]), (32, "12 345")]
     rows += [(40, texts[0]), (41, texts[0]), (50, reworded(rng, texts[1], 2))]
     rows += [(60, f"{prose(rng, 99)} {reworded(rng, item, 3)}")]
@@ -107,7 +111,9 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, tmp_path):
 
     docs = original = documents(spark, rows)
     ids = {row[0] for row in rows}
-    for (name, stage), gone in zip(corpus_pipeline.STAGES, [{None, 30, 31, 32}, {0, 40}, {50}, {60}]):
+    for (name, stage), gone in zip(
+        corpus_pipeline.STAGES, [{None, 30, 31, 32}, {0, 40}, {50}, {60}]
+    ):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         docs, ids = spark.read.parquet(f"{tmp_path}/{name}"), ids - gone
         assert_rows(docs, {row for row in original.collect() if row.doc_id in ids})

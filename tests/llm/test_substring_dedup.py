@@ -20,7 +20,9 @@ from tests.support import bag
 def test_common_prefixes_are_right_up_to_the_threshold(text, threshold):
     suffixes, bwt = transform(np.frombuffer(text, np.uint8))
     assert suffixes.tolist() == sorted(range(len(text) + 1), key=lambda at: text[at:])
-    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(suffixes, suffixes[1:])]
+    shared = [
+        len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(suffixes, suffixes[1:])
+    ]
     assert common_prefixes(bwt, threshold).tolist() == [0, *(min(n, threshold) for n in shared)]
 
 
@@ -39,7 +41,9 @@ def expected_cuts(rows, length):
 
 
 def cuts(frame):
-    return bag((n, size, tuple(map(tuple, runs)), bytes(kept)) for n, size, runs, kept in frame.collect())
+    return bag(
+        (n, size, tuple(map(tuple, runs)), bytes(kept)) for n, size, runs, kept in frame.collect()
+    )
 
 
 @pytest.mark.parametrize(("min_bytes", "crowd"), [(50, 20_000), (50, 3), (27, 20_000), (5, 50)])
@@ -47,11 +51,19 @@ def test_removed_bytes_equal_those_of_a_set_of_all_windows(spark, min_bytes, cro
     rng = random.Random(10)
     original, line = prose(rng, 300, "bb"), prose(rng, 40)
     texts = odd_texts(rng) * 2 + [original] * 40 + [reworded(rng, original, 25) for _ in range(30)]
-    texts += [f"{prose(rng, 9)}{line[:size]}{prose(rng, 9)}" for size in range(20, 70) for _ in range(3)]
+    texts += [
+        f"{prose(rng, 9)}{line[:size]}{prose(rng, 9)}" for size in range(20, 70) for _ in range(3)
+    ]
     texts += ["ab" * size for size in (24, 25, 26, 300)] + ["q" * 49, "q" * 49, "q" * 50, "q" * 51]
     texts += ["".join(rng.choices("01", [30, 1], k=400)) for _ in range(20)]
     ids = rng.sample(range(-(2**61), 2**61), len(texts))
-    rows = [*zip(ids, texts), (None, original), (-(2**63), line * 2), (-(2**63), line * 2), (2**63 - 1, line)]
+    rows = [
+        *zip(ids, texts),
+        (None, original),
+        (-(2**63), line * 2),
+        (-(2**63), line * 2),
+        (2**63 - 1, line),
+    ]
     found = remove_repeats(documents(spark, rows), min_bytes=min_bytes, crowd=crowd)
     assert cuts(found) == bag(expected_cuts(rows, min_bytes))
 
