@@ -42,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's `benchmark`. Texts without words stay."""
+    """Drop the texts that hold an item of the folder's `benchmark`. Texts without words stay."""
     leaks = find_leaks(docs, Extract(spark, sf_dir).read("benchmark"))
     return keep_where(docs, leaks, F.size("leaks") == 0)
 
