@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.addresses.merging import FEED_ORDER, latest_updates
+from forecourt.functions.nulls import present
 from forecourt.functions.text import strip
 from forecourt.operators.columns import strip_strings, union_all
 from forecourt.operators.joins import as_of
@@ -103,7 +104,7 @@ def stale_addresses(updates: DataFrame) -> DataFrame:
         return [strip(F.col(name)[part]).alias(part) for part in ADDRESS_PARTS]
 
     return (
-        updates.dropna(subset="customer_id")
+        updates.where(present("customer_id"))
         .groupBy("customer_id")
         .agg(
             F.max_by(row, F.struct("landed_at", *FEED_ORDER)).alias("applied"),

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.operators.columns import stamp, strip_strings
 from forecourt.operators.duplicates import keep_first, keep_last
 from forecourt.operators.joins import fits_broadcast
@@ -31,7 +32,7 @@ def open_addresses(warehouse: Warehouse, initial: DataFrame | None = None) -> Ta
 
 def _keyed(updates: DataFrame) -> DataFrame:
     columns = ["customer_id", *FEED_ORDER, *ADDRESS_PARTS, "created_at"]
-    return updates.dropna(subset="customer_id").select(*columns)
+    return updates.where(present("customer_id")).select(*columns)
 
 
 def latest_updates(updates: DataFrame, per: Sequence[str] = ("customer_id",)) -> DataFrame:
@@ -50,8 +51,8 @@ def merge_addresses(
     """Upsert a row per customer; return the table as written, with the `action` taken on each row.
 
     One scan of the two key columns finds the highest id and the files that hold the batch's
-    customers. Only those files are read in full and rewritten. With `only_if_newer`, an address gives
-    way only to a row that stands later in the feed than the one that supplied it.
+    customers. Only those files are read in full and rewritten. With `only_if_newer`, an address
+    gives way only to a row that stands later in the feed than the one that supplied it.
     """
     batch = materialize(batch)
     small = fits_broadcast(batch)

@@ -23,7 +23,9 @@ STREET_TYPES = {
 _NUMBER = r"\b(?:nomor|no)\b\.? ?0*(\d+[a-z]?)\b"
 _BLOCK = r"\b(?:blok|blk)\b\.? ?([a-z]{1,2}\d*|\d+)(?: ?[/-] ?0*(\d+[a-z]?))?\b"
 _NEIGHBOURHOOD = r"\brt\.? ?0*(\d+) ?[/,]? ?rw\.? ?0*(\d+)\b"
-_UNIT = r"\b(?:unit|flat|apt|suite|kamar)\b\.? ?(?:no\b\.? ?)?0*([a-z]?\d+[a-z]?(?:[/-]\w+)?|[a-z])\b"
+_UNIT = (
+    r"\b(?:unit|flat|apt|suite|kamar)\b\.? ?(?:no\b\.? ?)?0*([a-z]?\d+[a-z]?(?:[/-]\w+)?|[a-z])\b"
+)
 _STREET = rf'^(.*?)(?=[,;"(\\]|(?:^| )(?:{_NUMBER}|{_BLOCK}|{_NEIGHBOURHOOD}|{_UNIT})|$)'
 _BARE_NUMBER = r" 0*(\d+[a-z]?)$"
 

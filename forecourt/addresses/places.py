@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.functions.text import squeeze
 from forecourt.operators.duplicates import keep_first
 from forecourt.operators.joins import lookup
@@ -11,7 +12,7 @@ from forecourt.session import materialize
 
 def _most_frequent(pairs: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Each key's most frequent non-null value, as `name`; ties go to the least."""
-    votes = pairs.dropna(subset=[key, value]).groupBy(key, value).agg(F.sum("count").alias("votes"))
+    votes = pairs.where(present(key, value)).groupBy(key, value).agg(F.sum("count").alias("votes"))
     return keep_first(votes, [key], [-F.col("votes"), value]).select(key, F.col(value).alias(name))
 
 

@@ -178,7 +178,7 @@ def update(run: Run) -> bool:
 
 
 def export(run: Run) -> bool:
-    """Copy warehouse tables, by default the marts, into a database; existing ones keep their keys."""
+    """Copy warehouse tables, by default the marts, into a database, keeping its declarations."""
     names, database = run.options.tables or [mart.name for mart in MARTS], run.database
     tables = {name: run.warehouse.read(name) for name in names}
     existing = {name: tables.pop(name) for name in list(tables) if database.exists(name)}

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import exact_sum, widen
+from forecourt.functions.nulls import present
 from forecourt.functions.text import match_key
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup
@@ -97,7 +98,7 @@ def sharing_groups(sales: DataFrame, visits: DataFrame, most_sharers: int = 10)
     A VIN with more than `most_sharers` customers is a placeholder and connects nobody.
     """
     link = ["vin", "customer_id"]
-    links = sales.select(*link).unionByName(visits.select(*link)).dropna().distinct()
+    links = sales.select(*link).unionByName(visits.select(*link)).where(present(*link)).distinct()
     vehicles = (
         links.groupBy("vin")
         .agg(F.min("customer_id").alias("anchor"), F.count("*").alias("sharers"))

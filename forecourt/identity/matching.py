@@ -8,6 +8,7 @@ how many lower ids each one has in its bucket.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.functions.text import match_key
 from forecourt.operators.edits import promising_keys
 from forecourt.operators.joins import lookup
@@ -47,7 +48,7 @@ def repeated_registrations(customers: DataFrame) -> DataFrame:
     `edits`, 0 or 1.
     """
     keyed = customers.select("id", "dob_clean", match_key("name").alias("name"))
-    people = materialize(keyed).dropna()
+    people = materialize(keyed).where(present(*keyed.columns))
     gap, one = F.col("gap"), F.lit(1)
     exact, short = gap == _EXACT, F.col("name") == F.col("rest")
     # Deleting either "n" of "anna" gives "ana", so the two names share two buckets. Such a pair

@@ -65,9 +65,10 @@ def update_service_mart(
 ) -> DataFrame:
     """Work out again the stored mart's rows for the vehicle-years that a batch can alter.
 
-    `tables` has only the batch's visits, which are added to the stored `tallies` of all earlier ones.
-    Its other tables are whole, with the batch in them. `changed_customers` has the `customer_id` of
-    everyone with a new name or address. Only the mart's files with an affected row are rewritten.
+    `tables` has only the batch's visits, which are added to the stored `tallies` of all earlier
+    ones. Its other tables are whole, with the batch in them. `changed_customers` has the
+    `customer_id` of everyone with a new name or address. Only the mart's files with an affected row
+    are rewritten.
 
     Returns the rows that were REMOVED from or ADDED to the mart; an altered row is both.
     """

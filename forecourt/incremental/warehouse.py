@@ -33,7 +33,9 @@ def _input_versions(warehouse: Warehouse) -> list[Batch]:
 def _rebuild_stale_summaries(warehouse: Warehouse, run_time: datetime) -> None:
     """Rebuild summaries that are absent, or whose inputs another job has changed since."""
     versions = _input_versions(warehouse)
-    rebuilt = {SUMMARIES[mart]: rows for mart, rows in marts_from_clean(warehouse, run_time).items()}
+    rebuilt = {
+        SUMMARIES[mart]: rows for mart, rows in marts_from_clean(warehouse, run_time).items()
+    }
     rebuilt[schemas.SERVICE_TALLIES] = tally_visits(warehouse.read(schemas.AFTER_SALES_CLEAN))
     for name, rows in rebuilt.items():
         summary = warehouse.table(name)

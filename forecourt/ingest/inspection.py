@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.functions.parsing import require_integer
 from forecourt.functions.text import strip
 from forecourt.ingest.inbox import Inbox, drop_date
@@ -33,7 +34,7 @@ def text_cells(delivery: Delivery) -> DataFrame:
         read_records(delivery.spark, delivery.headers, names, delivery.csv_format)
         .toDF("file_name", "record_no", *slots, "too_many_cells")
         .select("file_name", "record_no", cell)
-        .dropna(subset="text")
+        .where(present("text"))
     )
 
 
@@ -63,5 +64,5 @@ def accepted_keys(delivery: Delivery) -> DataFrame:
     """The customers that loading the files would touch: one integer key per keyed record."""
     accepted = [row.file_name for row in delivery.verdicts().collect() if row.status == OK]
     key = require_integer(strip("customer_id")).alias("customer_id")
-    keyed = delivery.records.where(F.col("file_name").isin(accepted)).dropna(subset="customer_id")
+    keyed = delivery.records.where(F.col("file_name").isin(accepted)).where(present("customer_id"))
     return keyed.select("file_name", "record_no", key)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import COMPANY_KEYWORDS
+from forecourt.functions.nulls import present
 from forecourt.functions.text import words
 from forecourt.models.classifier import learn_and_score
 from forecourt.session import materialize
@@ -31,7 +32,7 @@ def company_scores(customers: DataFrame, cutoff: date) -> DataFrame:
         F.concat(F.lit("birth date "), "dob_flag"), F.format_string("%d words", F.size("words"))
     )
     described = materialize(
-        customers.dropna(subset="name")
+        customers.where(present("name"))
         .withColumn("words", _name_words())
         .select(
             "id",

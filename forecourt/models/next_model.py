@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.operators.joins import broadcast_if_small, lookup
 from forecourt.operators.ranking import first_rows
 from forecourt.reports.customers import purchase_steps
@@ -30,7 +31,7 @@ def recommend_models(counted: DataFrame, cutoff: date, choices: int = 3) -> Data
     head_start = (_PRIOR_VOTES * F.pow(0.5, F.col("place") + 1)).alias("votes")
     fallbacks = popularity.select("model", ranked).select("model", "next_model", head_start)
     followers = (
-        steps.dropna(subset="next_model")
+        steps.where(present("next_model"))
         .groupBy("model", "next_model")
         .agg(votes("next_date"))
         .unionByName(fallbacks)

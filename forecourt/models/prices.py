@@ -1,8 +1,8 @@
 """Estimating the price of a sale from its model and date.
 
 Each model has a price level, and all prices drift at one rate. Both are fitted to the monthly
-medians of the log price, which mistyped prices hardly move. A date before 1921 or in the future is a
-placeholder or a mistake, as it is for births, and counts as unknown.
+medians of the log price, which mistyped prices hardly move. A date before 1921 or in the future is
+a placeholder or a mistake, as it is for births, and counts as unknown.
 """
 
 from datetime import date

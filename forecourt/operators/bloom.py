@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.operators.joins import lookup
 
 KEYS_PER_WORD = 4
@@ -34,7 +35,7 @@ def build_filter(frame: DataFrame, key: str) -> DataFrame:
     (n_keys,) = frame.agg(F.approx_count_distinct(key)).first()
     n_words = math.ceil(n_keys / KEYS_PER_WORD) or 1
     return (
-        frame.dropna(subset=key)
+        frame.where(present(key))
         .groupBy(_word(key, n_words).alias("word"))
         .agg(F.bit_or(_bits(key)).alias("bits"), F.lit(n_words).cast("bigint").alias("n_words"))
     )

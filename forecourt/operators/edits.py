@@ -8,6 +8,7 @@ that character. So equal keys miss no match and suggest no false one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.operators.joins import lookup
 from forecourt.session import materialize
 
@@ -74,7 +75,7 @@ def promising_keys(frame: DataFrame, text: str, block: str) -> DataFrame:
     )
     rests = F.array(F.when(within("_cut"), _cut_gap(text)), F.when(within("_whole"), F.col(text)))
     keyed = _with_gaps(suspects, text).withColumn("rest", F.explode(rests))
-    return keyed.dropna(subset="rest").drop("_cut", "_whole")
+    return keyed.where(present("rest")).drop("_cut", "_whole")
 
 
 def one_edit_pairs(typed: DataFrame, known: DataFrame, text: str, match: str) -> DataFrame:

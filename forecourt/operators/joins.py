@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.functions.text import Fold
 from forecourt.operators.columns import text_columns
 from forecourt.session import materialize
@@ -61,6 +62,8 @@ def lookup(
     and the hot key lands in one task. Null-safe equality partitions on derived expressions that
     no aggregate shares, so it is used even where nulls must not match.
 
+    Facts that stay although their null key cannot match are spread by their input partition.
+
     Two lookups in a row on the same key would share their partitioning; join the two tables
     first instead. Spark broadcasts `table` by itself when it finds it small enough.
 
@@ -68,18 +71,20 @@ def lookup(
     `provided` holds further conditions for a match.
     """
     if not match_nulls:
-        table = table.dropna(subset=list(on))
+        table = table.where(present(*on))
         if how in ("inner", "left_semi"):
-            facts = facts.dropna(subset=list(on))
+            facts = facts.where(present(*on))
     folded = text_columns(table) if fold else []
     keys = [fold(F.col(name)) if name in folded else F.col(name) for name in on]
     ours = [f"_fact_{name}" for name in on]
     theirs = [f"_table_{name}" for name in on]
-    joined = facts.withColumns(dict(zip(ours, keys))).join(
-        table.withColumns(dict(zip(theirs, keys))).drop(*on),
-        [*map(F.equal_null, ours, theirs), *provided],
-        how,
-    )
+    facts = facts.withColumns(dict(zip(ours, keys)))
+    table = table.withColumns(dict(zip(theirs, keys))).drop(*on)
+    if not match_nulls and how in ("left", "left_anti"):
+        facts = facts.withColumn("_lane", F.when(~present(*ours), F.spark_partition_id()))
+        table = table.withColumn("_no_lane", F.when(~present(*theirs), F.spark_partition_id()))
+        ours, theirs = [*ours, "_lane"], [*theirs, "_no_lane"]
+    joined = facts.join(table, [*map(F.equal_null, ours, theirs), *provided], how)
     return joined.drop(*ours, *theirs)
 
 
@@ -115,7 +120,7 @@ def as_of(
         F.min(dated).over(timeline).alias("first"), F.max(dated).over(timeline).alias("last")
     )
     spans = materialize(
-        versions.dropna(subset=key)
+        versions.where(present(key))
         .withColumn("_from", day_number(version_day))
         .withColumn("_to", F.lead("_from", 1, 2**31 - 1).over(timeline.orderBy("_from")) - 1)
         .withColumn("_busy", F.when(F.count("*").over(timeline) > _STRETCH_DAYS, ends))

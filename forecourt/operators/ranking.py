@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.operators.joins import lookup
 from forecourt.session import materialize, small_frame
 
@@ -76,7 +77,7 @@ def running_totals(
 
 def lower_median(frame: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per group with the exact median of its values; of two middle ones, the lower."""
-    counts = materialize(frame.dropna(subset=[value]).groupBy(*by, value).count())
+    counts = materialize(frame.where(present(value)).groupBy(*by, value).count())
     sizes = counts.groupBy(*by).agg(F.sum("count").alias("_size"))
     reached = running_totals(counts, [value], {"_reached": F.col("count")}, by)
     return (

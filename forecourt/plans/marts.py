@@ -165,7 +165,9 @@ def marts_from_clean(
     counted = countable(store.read(schemas.SALES_CLEAN))
     tallies = with_contacts(
         tally_visits(store.read(schemas.AFTER_SALES_CLEAN).where("vin_in_sales")),
-        contacts_of(store.read(schemas.CUSTOMERS_CLEAN), store.read(schemas.CUSTOMER_ADDRESSES.name)),
+        contacts_of(
+            store.read(schemas.CUSTOMERS_CLEAN), store.read(schemas.CUSTOMER_ADDRESSES.name)
+        ),
     )
     groups = add_up_visits(tallies, vin_fold=vin_fold)
     return {

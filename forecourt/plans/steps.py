@@ -18,6 +18,7 @@ from forecourt.addresses.merging import (
 )
 from forecourt.defaults import RUN_TIME
 from forecourt.functions import dates, labels, parsing, text
+from forecourt.functions.nulls import present
 from forecourt.operators import columns, joins, upsert
 from forecourt.plans import cleaning, marts, publishing
 from forecourt.schemas import ADDRESS_PARTS, CUSTOMER_ADDRESSES
@@ -61,7 +62,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address ids that the new customers among the staged rows would get."""
     extract = Extract(spark, data_dir)
-    keys = extract.address_updates.select("customer_id").dropna().distinct()
+    keys = extract.address_updates.select("customer_id").where(present("customer_id")).distinct()
     return upsert.new_rows(extract.addresses, keys, "customer_id", ["customer_id"])
 
 
@@ -81,7 +82,7 @@ def strip_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged address rows that name a customer."""
-    return Extract(spark, data_dir).address_updates.dropna(subset="customer_id")
+    return Extract(spark, data_dir).address_updates.where(present("customer_id"))
 
 
 def drop_source_id(spark: SparkSession, data_dir: str) -> DataFrame:

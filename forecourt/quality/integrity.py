@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import ascending, latest_first
+from forecourt.functions.nulls import present
 from forecourt.functions.text import upper_trim
 from forecourt.operators.columns import union_all
 from forecourt.operators.duplicates import keep_first
@@ -28,7 +29,7 @@ def unsold_vehicles(visits: DataFrame, sales: DataFrame) -> DataFrame:
         )
     )
     tidy = {"tidy": upper_trim("vin")}
-    spellings = sales.dropna(subset="vin").withColumns(tidy)
+    spellings = sales.where(present("vin")).withColumns(tidy)
     return flag_exists(orphans.withColumns(tidy), spellings, ["tidy"], "spelling_only").drop("tidy")
 
 
@@ -66,7 +67,7 @@ def unknown_customers(customers: DataFrame, users: Mapping[str, DataFrame]) -> D
         rows.select("customer_id", F.lit(True).alias(name)) for name, rows in users.items()
     )
     return (
-        mentions.dropna(subset="customer_id")
+        mentions.where(present("customer_id"))
         .groupBy("customer_id")
         .agg(*[F.count(name).alias(name) for name in users])
         .join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_anti")
@@ -76,7 +77,7 @@ def unknown_customers(customers: DataFrame, users: Mapping[str, DataFrame]) -> D
 def check_visits_against_sales(visits: DataFrame, sales: DataFrame) -> DataFrame:
     """Each visit with a `verdict` on how it fits its vehicle's latest sale until that day."""
     precedence = [latest_first("created_at"), ascending("customer_id"), ascending("model")]
-    dated = sales.dropna(subset=["vin", "invoice_date"]).drop("price")
+    dated = sales.where(present("vin", "invoice_date")).drop("price")
     daily = keep_first(dated, ["vin", "invoice_date"], precedence).select(
         "vin",
         "invoice_date",

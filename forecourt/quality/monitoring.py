@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.operators.columns import union_all
 from forecourt.plans.cleaning import SALE_KEY, describe_customers, flag_visits, price_sales
 from forecourt.schemas import ADDRESS_UPDATES, AFTER_SALES_RAW, CUSTOMERS_RAW, SALES_RAW, TableSpec
@@ -53,7 +54,7 @@ def _unusable_sales_per_day(sales: DataFrame) -> DataFrame:
     """A day's unusable sales are its rows less the priced sales that were first entered on it."""
     dated = price_sales(sales).withColumn("entry_date", F.to_date("created_at"))
     usable = (
-        dated.dropna(subset="price_clean")
+        dated.where(present("price_clean"))
         .groupBy(*SALE_KEY)
         .agg(F.min("entry_date").alias("entry_date"))
         .groupBy("entry_date")
@@ -94,7 +95,7 @@ def daily_trend(
     jumped = F.col("bad_share") > alert_factor * F.col("usual_share")
     return (
         union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in days.items())
-        .dropna(subset="entry_date")
+        .where(present("entry_date"))
         .withColumn("bad_share", F.col("n_bad") / F.col("n_rows"))
         .withColumn("usual_share", F.sum("n_bad").over(before) / F.sum("n_rows").over(before))
         .withColumn("alert", F.coalesce(jumped, F.lit(False)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_period
+from forecourt.functions.nulls import present
 from forecourt.functions.text import shape, strip
 from forecourt.operators.columns import text_columns
 from forecourt.session import small_frame
@@ -64,7 +65,7 @@ def profile_columns(frame: DataFrame, table_name: str) -> DataFrame:
 def profile_layouts(frame: DataFrame, column: str, parsed: str) -> DataFrame:
     """The layouts in which a column's values are typed, and how many of each could be parsed."""
     return (
-        frame.dropna(subset=column)
+        frame.where(present(column))
         .groupBy(column)
         .agg(F.count("*").alias("n_rows"), F.count(parsed).alias("n_accepted"))
         .groupBy(F.lit(column).alias("column_name"), shape(column).alias("shape"))
@@ -86,7 +87,7 @@ def profile_lags(frame: DataFrame, table_name: str, event_day: str) -> DataFrame
     in_month = Window.partitionBy("month")
     covers_99 = F.sum(rows).over(in_month.orderBy(lag)) * 100 >= F.sum(rows).over(in_month) * 99
     return (
-        frame.dropna(subset=[event_day, "created_at"])
+        frame.where(present(event_day, "created_at"))
         .groupBy(month.alias("month"), F.datediff(entered, event_day).alias("lag"))
         .agg(
             F.count("*").alias("rows"),

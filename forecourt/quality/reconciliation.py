@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.aggregates import exact_sum, widen
 from forecourt.functions.dates import month_period, year_period
 from forecourt.functions.labels import service_priority
+from forecourt.functions.nulls import present
 from forecourt.functions.text import fold_spelling
 from forecourt.operators.grouping import group_spellings
 from forecourt.operators.joins import lookup
@@ -80,7 +81,7 @@ def key_conflicts(service_mart: DataFrame) -> DataFrame:
     return (
         group_spellings(service_mart, ["periode"], {"vin": fold_spelling}, totals)
         .select("periode", "vin", reason.alias("reason"), "mart_rows", "n_names", "count_service")
-        .dropna(subset="reason")
+        .where(present("reason"))
         .withColumn("merged_priority", service_priority(F.col("count_service")))
     )
 
@@ -93,7 +94,7 @@ def one_row_per_vehicle(raw: ServiceTables) -> DataFrame:
     """
     known = raw.customers.select(F.col("id").alias("customer_id"))
     tallies = (
-        raw.visits.dropna(subset=["vin", "service_date"])
+        raw.visits.where(present("vin", "service_date"))
         .groupBy(year_period("service_date").alias("periode"), "vin", "customer_id")
         .agg(F.count("service_ticket").alias("tickets"), F.max("service_date").alias("last_day"))
     )

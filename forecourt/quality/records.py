@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import ascending, latest_first, narrow, widen
+from forecourt.functions.nulls import present
 from forecourt.functions.text import upper_trim
 from forecourt.operators.joins import broadcast_if_small, lookup
 from forecourt.operators.ranking import lower_median
@@ -48,7 +49,7 @@ def latest_tickets(visits: DataFrame) -> DataFrame:
     """
     ticket = "service_ticket"
     details = ["vin", "customer_id", "model", "service_date", "service_type"]
-    tickets = visits.dropna(subset=ticket).select(ticket, *details, "created_at")
+    tickets = visits.where(present(ticket)).select(ticket, *details, "created_at")
     repeated = broadcast_if_small(tickets.groupBy(ticket).count().where("count > 1").select(ticket))
     one = F.lit(1).cast("bigint")
     singles = lookup(tickets, repeated, [ticket], "left_anti").withColumns(
@@ -87,6 +88,6 @@ def outlying_prices(sales: DataFrame, factor: int = 2) -> DataFrame:
     price, median = widen(F.col("price_clean")), widen(F.col("median_price"))
     direction = F.when(price * factor < median, "LOW").when(price > median * factor, "HIGH")
     screened = with_median_price(sales).withColumn("direction", direction)
-    outliers = screened.dropna(subset="direction")
+    outliers = screened.where(present("direction"))
     raw = ["vin", "customer_id", "model", "invoice_date", "price"]
     return original_sales(outliers).select(*raw, "price_clean", "median_price", "direction")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.functions.text import join_nonblank
 from forecourt.reports.revenue import sales_and_total
 from forecourt.schemas import ADDRESS_PARTS
@@ -36,7 +37,8 @@ def purchase_steps(counted: DataFrame) -> DataFrame:
     A fleet's lot is one purchase, so no customer has more than one row per day and model.
     """
     in_turn = Window.partitionBy("customer_id").orderBy("invoice_date", "model")
-    purchases = counted.select("customer_id", "invoice_date", "model").dropna().distinct()
+    purchase = ["customer_id", "invoice_date", "model"]
+    purchases = counted.select(*purchase).where(present(*purchase)).distinct()
     return purchases.withColumns(
         {
             "next_model": F.lead("model").over(in_turn),
@@ -50,7 +52,7 @@ def repurchases(counted: DataFrame) -> DataFrame:
     from_same_model = F.sum("n_pairs").over(Window.partitionBy("from_model"))
     return (
         purchase_steps(counted)
-        .dropna(subset="next_model")
+        .where(present("next_model"))
         .groupBy(F.col("model").alias("from_model"), F.col("next_model").alias("to_model"))
         .agg(
             F.count("*").alias("n_pairs"),

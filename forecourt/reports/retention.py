@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_period
 from forecourt.functions.labels import service_priority
+from forecourt.functions.nulls import present
 from forecourt.operators.joins import lookup
 from forecourt.plans.marts import sold_here, tally_visits
 from forecourt.session import materialize
@@ -77,7 +78,7 @@ def priority_moves(
     A year without visits is NONE. All of a vehicle's known customers count together.
     """
     known = customers.select(F.col("id").alias("customer_id"))
-    tallies = sold_here(tally_visits(visits.dropna(subset=["vin", "service_date"])), sales)
+    tallies = sold_here(tally_visits(visits.where(present("vin", "service_date"))), sales)
     year, priority, none = F.col("year"), F.col("priority"), F.lit("NONE")
     in_turn = Window.partitionBy("vin").orderBy(year)
     following = F.when(F.lead(year).over(in_turn) == year + 1, F.lead(priority).over(in_turn))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.aggregates import exact_sum, narrow, widen
 from forecourt.functions.dates import age_on, month_period
 from forecourt.functions.labels import price_class
+from forecourt.functions.nulls import present
 from forecourt.functions.text import null_if_empty, strip
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import running_totals
@@ -45,7 +46,7 @@ def subtotals(counted: DataFrame) -> DataFrame:
 def monthly_growth(counted: DataFrame) -> DataFrame:
     """Each model's revenue in every month from its first sale to the last month with any sale."""
     monthly = materialize(
-        counted.dropna(subset=["model", "invoice_date"])
+        counted.where(present("model", "invoice_date"))
         .groupBy("model", F.trunc("invoice_date", "month").alias("sold_in"))
         .agg(exact_sum(F.col("price_clean")).alias("total"))
     )
@@ -77,7 +78,7 @@ def monthly_growth(counted: DataFrame) -> DataFrame:
 def top_models(counted: DataFrame, addresses: DataFrame, places: int = 3) -> DataFrame:
     """The models with the most revenue per year and buyer's province; ties share a rank."""
     province = null_if_empty(F.upper(strip("province"))).alias("province")
-    dated = _with_year_and_class(counted.dropna(subset=["model", "invoice_date"]))
+    dated = _with_year_and_class(counted.where(present("model", "invoice_date")))
     by_revenue = Window.partitionBy("province", "sale_year").orderBy(F.desc("total"))
     return (
         lookup(dated, addresses.select("customer_id", province), ["customer_id"])
@@ -104,7 +105,7 @@ def by_customer_type(counted: DataFrame, customers: DataFrame) -> DataFrame:
 def concentration(counted: DataFrame) -> DataFrame:
     """All buyers ranked by revenue, with the share that they and all larger buyers make up."""
     buyers = materialize(
-        counted.dropna(subset="customer_id").groupBy("customer_id").agg(*sales_and_total())
+        counted.where(present("customer_id")).groupBy("customer_id").agg(*sales_and_total())
     )
     ranked = running_totals(
         buyers,

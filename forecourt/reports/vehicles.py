@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.aggregates import latest_first
+from forecourt.functions.nulls import present
 from forecourt.functions.text import upper_trim
 from forecourt.operators.duplicates import keep_first
 from forecourt.operators.joins import as_of, lookup
@@ -18,7 +19,7 @@ from forecourt.session import materialize
 
 def _ownership_periods(sales: DataFrame) -> DataFrame:
     complete = ["vin", "customer_id", "invoice_date"]
-    deals = sales.dropna(subset=complete).select(*complete, "created_at")
+    deals = sales.where(present(*complete)).select(*complete, "created_at")
     in_turn = Window.partitionBy("vin").orderBy("invoice_date")
     return (
         keep_first(deals, ["vin", "invoice_date"], [latest_first("created_at"), "customer_id"])
@@ -84,7 +85,7 @@ def comeback_rates(visits: DataFrame, within_days: int = 30) -> DataFrame:
     )
     return (
         visits.select("vin", "service_date", "service_type", "model")
-        .dropna(subset=["vin", "service_date", "service_type"])
+        .where(present("vin", "service_date", "service_type"))
         .withColumns({name: upper_trim(name) for name in ("service_type", "model")})
         .distinct()
         .withColumn("came_back", F.count("*").over(soon_after) > 0)

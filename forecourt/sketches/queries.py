@@ -6,6 +6,7 @@ Summaries are written to `warehouse_dir`, by default a new folder in the session
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.nulls import present
 from forecourt.operators import bloom
 from forecourt.plans.cleaning import standard_sales
 from forecourt.sketches import sales, service
@@ -41,7 +42,7 @@ def approx_vin_membership(
     extract = Extract(spark, data_dir)
     sold = bloom.build_filter(extract.sales, "vin")
     stored = Warehouse(spark, warehouse_dir).save(SOLD_VIN_FILTER, sold)
-    vehicles = extract.visits.dropna(subset="vin").groupBy("vin").agg(F.count("*").alias("visits"))
+    vehicles = extract.visits.where(present("vin")).groupBy("vin").agg(F.count("*").alias("visits"))
     return bloom.might_contain(vehicles, "vin", stored, "maybe_sold")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_period
+from forecourt.functions.nulls import present
 
 # HyperLogLog with 2^14 registers: at most 16 kB each, with a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -32,7 +33,7 @@ def monthly_sketches(visits: DataFrame) -> DataFrame:
     sketches = [sketch(column).alias(name) for name, column in _COUNTED.items()]
     merged = [F.hll_union_agg(name).alias(name) for name in _COUNTED]
     return (
-        _in_lanes(visits.select("service_date", *_COUNTED.values()).dropna(subset="service_date"))
+        _in_lanes(visits.select("service_date", *_COUNTED.values()).where(present("service_date")))
         .groupBy(F.trunc("service_date", "month").alias("month"), "lane")
         .agg(F.count("*").alias("visits"), *sketches)
         .groupBy("month")

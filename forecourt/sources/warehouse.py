@@ -151,11 +151,15 @@ class Table:
         """The files that a change touches; or all, once the table is scattered over many writes."""
         return list(self.version.folders if len(self._writes) >= MOST_WRITES else touched)
 
-    def rewrite(self, old: Collection[str], rows: DataFrame, batches: Iterable[Batch] = ()) -> list[str]:
+    def rewrite(
+        self, old: Collection[str], rows: DataFrame, batches: Iterable[Batch] = ()
+    ) -> list[str]:
         """Put rows in the place of some files, leave the others, and return the new folders."""
         dropped, opened, kept = set(old), set(map(posixpath.dirname, old)), []
         for folder in self.version.folders:
-            listed = folder in opened and files.list_folder(self.spark, f"{self.path}/{folder}", "part-*")
+            listed = folder in opened and files.list_folder(
+                self.spark, f"{self.path}/{folder}", "part-*"
+            )
             names = [f"{folder}/{file.name}" for file in listed] if listed else [folder]
             kept += [name for name in names if name not in dropped]
         typed = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in self.schema})

@@ -36,10 +36,13 @@ def watch_inbox(
 
     def load_until(horizon: int) -> None:
         # The source announces neither empty nor corrected files, and orders those of one instant at
-        # will. So a batch only says up to when files have landed, and the folder says which these are.
+        # will. So a batch only says up to when files have landed, and the folder says which these
+        # are.
         waiting = inbox.waiting()
         seen = {batch.rsplit(":", 2)[0] for batch in file_log.version.batches}
-        corrected = [f for f in waiting if f.name in seen and not file_log.has_applied(file_batch(f))]
+        corrected = [
+            f for f in waiting if f.name in seen and not file_log.has_applied(file_batch(f))
+        ]
         horizon = max([horizon, *(file.modified for file in corrected)])
         landed = [file for file in waiting if file.modified <= horizon or not file.size]
         landed.sort(key=lambda file: (file.modified, file.name))
@@ -66,7 +69,9 @@ def watch_inbox(
     # Spark skips a trigger without new rows, so a job that keeps running is fed one each second.
     ticks = inbox.spark.readStream.format("rate").option("numPartitions", 1).load()
     if runner.every:
-        return runner.start("address_files_and_ticks", arrivals.union(ticks.select(F.lit(None))), load)
+        return runner.start(
+            "address_files_and_ticks", arrivals.union(ticks.select(F.lit(None))), load
+        )
     return runner.start("address_files", arrivals, load)
 
 

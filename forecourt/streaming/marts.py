@@ -59,9 +59,9 @@ def follow_sales(runner: Runner, sales: DataFrame) -> StreamingQuery:
 def follow_service(runner: Runner, tables: ServiceTables) -> StreamingQuery:
     """Keep `live_aftersales_summary` current; `tables.visits` is a stream and the rest are stored.
 
-    The stored tables are read once, at the start. Each batch is tallied before it is joined, and only
-    the files that it touches are rewritten. A row's one-line address does not say which untrimmed
-    parts it was grouped by, so the table keeps those in the further column `grouped_by`.
+    The stored tables are read once, at the start. Each batch is tallied before it is joined, and
+    only the files that it touches are rewritten. A row's one-line address does not say which
+    untrimmed parts it was grouped by, so the table keeps those in the further column `grouped_by`.
     """
     mart = runner.warehouse.table(LIVE_SERVICE).ensure(
         "periode string, vin string, customer_name string, address string, count_service int, "

@@ -88,9 +88,9 @@ def merge_into(
 ) -> None:
     """Combine a batch's partial results with the stored rows of the same keys.
 
-    Such rows are sought in the partitions that the batch falls in, or in those that `reach` names for
-    it, and only the files that hold one are rewritten. `provided` may narrow down which stored rows
-    are affected by a new one, which it knows as the struct `fresh`. If the batch's keys can be
+    Such rows are sought in the partitions that the batch falls in, or in those that `reach` names
+    for it, and only the files that hold one are rewritten. `provided` may narrow down which stored
+    rows are affected by a new one, which it knows as the struct `fresh`. If the batch's keys can be
     broadcast, the other rows of those files are not shuffled by key.
     """
     if table.has_applied(batch):

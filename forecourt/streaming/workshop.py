@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.dates import year_period
 from forecourt.functions.labels import SERVICE_PRIORITIES
+from forecourt.functions.nulls import present
 from forecourt.functions.text import upper_trim
 from forecourt.operators.columns import union_all
 from forecourt.operators.intervals import merge_spans
@@ -29,8 +30,8 @@ _FEW_STORES = 8
 def follow_workshop_load(runner: Runner, visits: DataFrame, window_days: int = 7) -> StreamingQuery:
     """Keep `workshop_load` current: visits entered per service type, in a window from each day.
 
-    The state is one count per day and type, so it gets a few stores unless the runner says how many.
-    Those counts are spread over the windows; visits would each be copied `window_days` times.
+    The state is one count per day and type, so it gets a few stores unless the runner says how
+    many. Those counts are spread over the windows; visits would each be copied `window_days` times.
     """
     load = runner.warehouse.table(WORKSHOP_LOAD).ensure(
         "window_start date, service_type string, visits bigint, backdated bigint"
@@ -90,7 +91,8 @@ def follow_service_episodes(
             episodes, days, batch, keys=["vin"], combine=merge, reach=open_years, provided=[close]
         )
 
-    return runner.start(SERVICE_EPISODES, visits.select("vin", "service_date").dropna(), add)
+    dated = visits.select("vin", "service_date").where(present("vin", "service_date"))
+    return runner.start(SERVICE_EPISODES, dated, add)
 
 
 def repair_episodes(warehouse: Warehouse) -> DataFrame:
@@ -137,9 +139,9 @@ def follow_priority_alerts(runner: Runner, visits: DataFrame, sales: DataFrame)
             F.col("created_at").alias("reached_at"),
             F.lit(batch.sequence).alias("raised_in_batch"),
         )
-        merge_into(alerts, due.dropna(subset="priority"), batch, keys=key, combine=first_raised)
+        merge_into(alerts, due.where(present("priority")), batch, keys=key, combine=first_raised)
 
-    counted = visits.dropna(subset=["service_ticket", "vin", "service_date", "created_at"])
+    counted = visits.where(present("service_ticket", "vin", "service_date", "created_at"))
     entries = counted.select(year_period("service_date").alias("periode"), "vin", "created_at")
     return runner.start(PRIORITY_ALERTS, entries, add)
 
@@ -168,7 +170,9 @@ def follow_unmatched_visits(
         sold = rows.where(F.isnotnull("first_sale")).select("vin", "first_sale")
         sold = F.broadcast(sold) if fits_broadcast(sold) else sold
         moved = [~F.equal_null("sale_entered", "first_sale")]
-        changed = unmatched.per_file(lambda old: lookup(old, sold, ["vin"], "left_semi", provided=moved))
+        changed = unmatched.per_file(
+            lambda old: lookup(old, sold, ["vin"], "left_semi", provided=moved)
+        )
         touched = unmatched.due_for_rewrite(changed)
         arrived = rows.where(F.isnotnull("created_at")).select(*visit)
         judged = lookup(union_all([unmatched.read_files(touched), arrived]), sold, ["vin"])
@@ -177,7 +181,7 @@ def follow_unmatched_visits(
         too_late = F.isnull("sale_entered") | (F.col("sale_entered") > deadline)
         unmatched.rewrite(touched, judged.where(too_late), [batch])
 
-    visits, sales = (rows.dropna(subset=["vin", "created_at"]) for rows in (visits, sales))
+    visits, sales = (rows.where(present("vin", "created_at")) for rows in (visits, sales))
     # Visits pass through the aggregate too, which makes it report the state of their VINs.
     mentions = union_all([sales.select("vin", "created_at"), visits.select("vin")])
     first_sales = mentions.groupBy("vin").agg(F.min("created_at").alias("first_sale"))

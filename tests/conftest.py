@@ -74,6 +74,8 @@ def spread_out(spark):
 @pytest.fixture(scope="session")
 def sample_root():
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample extracts", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -83,7 +83,9 @@ def test_visits_of_years_ago_still_count_in_forecasts_and_lapse_scores(spark):
     sales = table_of(spark, SALES_RAW, *bought)
     forecasts, scores = set(), []
     for known in (visits(*recent), visits(*recent, *old)):
-        forecasts.add(max(row.forecast for row in demand.forecast_visits(known, FORECAST_CUTOFF).collect()))
+        forecasts.add(
+            max(row.forecast for row in demand.forecast_visits(known, FORECAST_CUTOFF).collect())
+        )
         scores.append(lapse.lapse_scores(known, sales, LAPSE_CUTOFF).first().lapse_score)
     assert len(forecasts) == 2
     assert scores == pytest.approx([1 / 2, 2 / 3])

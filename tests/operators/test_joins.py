@@ -62,6 +62,19 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, how):
     assert "skew=true" in plan_of(looked_up)
 
 
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_facts_without_a_key_do_not_meet_in_one_task(spark, table, how):
+    keyless = spark.range(400, numPartitions=20).select(F.when(F.col("id") < 0, "a").alias("key"))
+    tasks = joins.lookup(keyless, table, ["key"], how).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 400 and len(set(tasks)) > 3
+
+
+def test_null_keys_are_dropped_in_the_scan(spark, warehouse, facts, table):
+    plan = plan_of(joins.lookup(warehouse.save("facts", facts), table, ["key"], "inner"))
+    assert "PushedFilters: [IsNotNull(key)]" in plan
+
+
 @pytest.mark.parametrize(("limit", "fits"), [("1KB", True), ("50", False), ("-1", False)])
 def test_only_a_table_within_the_sessions_limit_is_broadcast(spark, table, limit, fits):
     facts = spark.range(10_000).select(F.col("id").cast("string").alias("key"))

@@ -66,7 +66,9 @@ def test_the_latest_of_any_number_of_versions_is_found(warehouse):
 def test_rewriting_a_file_leaves_the_others(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path / "data" / "my [new] 100%")).table("t")
     with session.session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
-        table.replace(spark.range(0, 6, 1, 1).withColumn("kind", F.lit("a=b/ c")), partition_by="kind")
+        table.replace(
+            spark.range(0, 6, 1, 1).withColumn("kind", F.lit("a=b/ c")), partition_by="kind"
+        )
     before = set(table.read().inputFiles())
     touched = table.per_file(lambda rows: rows.where("id = 3"))
     table.rewrite(touched, table.read_files(touched).where("id <> 3").withColumn("note", F.lit(1)))

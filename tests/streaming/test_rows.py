@@ -126,7 +126,9 @@ def test_an_old_drop_cannot_undo_a_merge_or_a_file(spark, warehouse, drain, inbo
     updates.send(row(1, old, "stale"), row(2, old, "stale"), row(3, date(2026, 2, 21), "newer"))
     drain(addresses.follow_address_updates, updates.stream, lambda: RUN_TIME)
     stored = warehouse.read(CUSTOMER_ADDRESSES.name)
-    assert_rows(stored.select("customer_id", "address"), [(1, "merged"), (2, "filed"), (3, "newer")])
+    assert_rows(
+        stored.select("customer_id", "address"), [(1, "merged"), (2, "filed"), (3, "newer")]
+    )
     assert stored.columns == table_of(spark, CUSTOMER_ADDRESSES).columns
 
 

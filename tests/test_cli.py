@@ -56,7 +56,9 @@ def test_raw_tables_are_cleaned_from_a_database(spark, warehouse, database):
         assert_rows(store.read("sales_clean").select("is_duplicate"), [[False], [True]])
     assert main(["publish-database", database.url, "--connections", "2"]) == 0
     assert main(["sync", warehouse.root, database.url, "--split-by", "customer_id"]) == 0
-    assert (database.read("dm_sales_summary").count(), warehouse.read("sales_raw").count()) == (0, 2)
+    assert (
+        database.read("dm_sales_summary").count(), warehouse.read("sales_raw").count()
+    ) == (0, 2)
 
 
 def test_a_database_table_keeps_its_keys_through_an_ingest_and_an_export(
