@@ -105,8 +105,9 @@ def _similar(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
 def _spanning_links(similar: np.ndarray) -> Iterator[tuple[int, int]]:
     """Just enough of the links in a symmetric matrix to connect all that it connects."""
     unseen = similar.sum(axis=1) > similar.diagonal()
-    for root in np.flatnonzero(unseen):
-        reached, unseen[root] = [root] if unseen[root] else [], False
+    while unseen.any():
+        reached = [unseen.argmax()]
+        unseen[reached] = False
         for row in reached:
             for partner in np.flatnonzero(similar[row] & unseen):
                 unseen[partner] = False

@@ -6,6 +6,7 @@ share buttons goes. The model is fitted on a bounded sample, and pages are then
 lie, without a shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 from difflib import SequenceMatcher
 from itertools import batched
@@ -57,6 +58,17 @@ def _fit(examples: Iterable[tuple[str, list[str]]], layouts: int) -> ChainModel:
     return ChainModel.fit(chains, labels, len(_LABELS))
 
 
+def _marked_article(html: str) -> list[str]:
+    """The blocks of a page's longest `<article>`, but for links and parts named otherwise."""
+    articles = defaultdict(list)
+    for block in leaf_blocks(html):
+        element = block.element
+        unnamed = element.parts <= {"main"} or element.tag == "h1"
+        if "article" in element.tags and block.prose and unnamed:
+            articles[element.nearest("article")].append(block.text)
+    return max(articles.values(), key=lambda texts: sum(map(len, texts)), default=[])
+
+
 def learn_from_labels(
     labelled: DataFrame, *, sample_pages: int = 200, page_bytes: int = 1 << 18, layouts: int = 600
 ) -> ChainModel:
@@ -74,17 +86,13 @@ def learn_from_markup(
 ) -> ChainModel:
     """Like `learn_from_labels`, for a crawl without labels.
 
-    Sampled pages with an `<article>` label themselves: their main text is what it holds, but for
-    the parts that are named as something else. Without any, the composed layouts alone are learned.
+    Sampled pages with an `<article>` label themselves. Without any, the composed layouts alone are
+    learned.
     """
-
-    def marked(html: str) -> list[str]:
-        blocks = leaf_blocks(html)
-        inside = [block for block in blocks if "article" in block.element.tags]
-        return [b.text for b in inside if b.element.parts <= {"main"} or b.element.tag == "h1"]
-
     rows = _sample(pages.select("html"), sample_pages, page_bytes)
-    return _fit(((html, article) for (html,) in rows if (article := marked(html))), layouts)
+    return _fit(
+        ((html, article) for (html,) in rows if (article := _marked_article(html))), layouts
+    )
 
 
 def main_texts(pages: Iterable[str], model: ChainModel) -> list[str]:

@@ -74,6 +74,12 @@ class _Element:
     first: int = 0
     after: int = 1 << 62
 
+    def nearest(self, tag: str) -> "_Element | None":
+        element = self
+        while element and element.tag != tag:
+            element = element.parent
+        return element
+
     def holds(self, block: int) -> bool:
         return self.first <= block < self.after
 
