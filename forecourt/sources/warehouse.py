@@ -45,7 +45,7 @@ class Batch(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 is a table that does not exist.
+    """One state of a table. Without a schema, the table does not exist.
 
     `folders` may name single files too. A version that `awaits` a file counts once that exists.
     """
@@ -157,10 +157,10 @@ class Table:
         """Put rows in the place of some files, leave the others, and return the new folders."""
         dropped, opened, kept = set(old), set(map(posixpath.dirname, old)), []
         for folder in self.version.folders:
-            listed = folder in opened and files.list_folder(
-                self.spark, f"{self.path}/{folder}", "part-*"
-            )
-            names = [f"{folder}/{file.name}" for file in listed] if listed else [folder]
+            names = [folder]
+            if folder in opened:
+                parts = files.list_folder(self.spark, f"{self.path}/{folder}", "part-*")
+                names = [f"{folder}/{part.name}" for part in parts]
             kept += [name for name in names if name not in dropped]
         typed = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in self.schema})
         written = self.stage(typed, self.version.partition_by).folders
