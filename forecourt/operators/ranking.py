@@ -27,10 +27,11 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
         .withColumn("_range", F.spark_partition_id())
         .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION))
     )
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.lit(list(starts)), F.col("_range"))
-    return ranged.withColumn(name, F.col(name) + start).drop("_range")
+    sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
+    firsts = zip(sizes, accumulate(sizes.values(), initial=1))
+    starts = small_frame(frame.sparkSession, firsts, "_range int, _start bigint")
+    numbered = ranged.join(F.broadcast(starts), "_range")
+    return numbered.withColumn(name, F.col(name) + F.col("_start")).drop("_range", "_start")
 
 
 def _carry(ranged: DataFrame, by: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:

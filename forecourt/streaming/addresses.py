@@ -35,9 +35,8 @@ def watch_inbox(
     file_log = runner.warehouse.table(FILE_LOG).ensure(FILE_LOG_DDL)
 
     def load_until(horizon: int) -> None:
-        # The source announces neither empty nor corrected files, and orders those of one instant at
-        # will. So a batch only says up to when files have landed, and the folder says which these
-        # are.
+        # The source announces neither empty nor corrected files, and orders those of one instant
+        # at will. So a batch only says up to when files have landed; the folder says which.
         waiting = inbox.waiting()
         seen = {batch.rsplit(":", 2)[0] for batch in file_log.version.batches}
         corrected = [
@@ -66,13 +65,11 @@ def watch_inbox(
         .load(inbox.incoming)
         .select("modificationTime")
     )
+    if not runner.every:
+        return runner.start("address_files", arrivals, load)
     # Spark skips a trigger without new rows, so a job that keeps running is fed one each second.
     ticks = inbox.spark.readStream.format("rate").option("numPartitions", 1).load()
-    if runner.every:
-        return runner.start(
-            "address_files_and_ticks", arrivals.union(ticks.select(F.lit(None))), load
-        )
-    return runner.start("address_files", arrivals, load)
+    return runner.start("address_files_and_ticks", arrivals.union(ticks.select(F.lit(None))), load)
 
 
 def follow_address_updates(
