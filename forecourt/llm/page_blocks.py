@@ -60,8 +60,7 @@ _SMALL_PRINT = re.compile(
 class _Element:
     """An element with what it inherits. Its blocks are those from `first` to before `after`.
 
-    `parts` are the parts of a page that it and its ancestors are named as, and `part` is the
-    nearest.
+    `parts` are the parts of a page that it and its ancestors are named as; `part` is the nearest.
     """
 
     tag: str = "body"
@@ -128,9 +127,8 @@ class _BlockParser(HTMLParser):
         if attributes:
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             parts.update(_PART_OF.get(name.lower()) for name in _NAME.findall(names))
-            hidden |= "hidden" in attributes or bool(
-                _HIDING_STYLE.search(attributes.get("style") or "")
-            )
+            style = attributes.get("style") or ""
+            hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(style))
         self.element = _Element(tag, outer, outer.tags | {tag}, parts - {None})
         self.elements.append(self.element)
         self.element.unseen = outer.unseen or hidden

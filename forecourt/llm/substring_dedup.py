@@ -5,11 +5,11 @@ the minimum length has an anchor, the least hash among its shorter substrings, a
 have equal anchors. Neighbouring windows with one anchor form a stretch.
 
 1. Anchors are counted over the corpus. A stretch whose anchor occurs once repeats nothing.
-2. The other stretches go to the shard of their anchor. Identical stretches are collapsed on the
-way,    and those of a crowded anchor are cut into single windows and dealt by their whole content.
+2. The other stretches go to the shard of their anchor. Identical ones are collapsed on the way,
+   and those of a crowded anchor are cut into single windows and dealt by their whole content.
 3. There, the stretches that share an anchor get a Burrows-Wheeler transform, whose common prefixes
-tell the earliest document of each window. 4. The windows found in an earlier document go back to
-their own, which cuts them out.
+   tell the earliest document of each window.
+4. The windows found in an earlier document go back to their own, which cuts them out.
 """
 
 from collections.abc import Iterator
