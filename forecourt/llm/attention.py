@@ -10,8 +10,9 @@ costs a few dozen logits per token and still sums to one.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 
@@ -22,8 +23,6 @@ WIDTH = 16
 
 _CLASSES = 16
 _TOKENS_PER_BATCH = 8192
-# Training starts with small batches, so that even a small corpus gives many steps.
-_BATCH_GROWTH = 64
 # Weights and attention scores stay within these, so exponentials need no shift to stay finite.
 _LARGEST_WEIGHT = 4.0
 _LARGEST_SCORE = 57.0
@@ -49,7 +48,8 @@ class Windows:
         """Lay out texts of `lengths` symbols. `end` closes each text, and is its first input."""
         offsets = offsets_of(lengths // STRIDE + 1)
         targets = np.full(offsets[-1] * STRIDE, -1, np.int32)
-        targets[ranges(offsets[:-1] * STRIDE, lengths)] = symbols
+        stretches = np.column_stack([lengths, STRIDE - lengths % STRIDE]).ravel()
+        targets[np.tile([True, False], len(lengths)).repeat(stretches)] = symbols
         targets[offsets[:-1] * STRIDE + lengths] = end
         current = np.roll(targets, 1).reshape(-1, STRIDE)
         current[offsets[:-1], 0] = end
@@ -64,29 +64,71 @@ class Windows:
         return tuple(np.vstack([rows, filler]).reshape(-1, 2 * STRIDE) for rows in halves)
 
 
-def _softmax_choice(
-    hidden: np.ndarray,
-    columns: np.ndarray,
-    weights: np.ndarray,
-    priors: np.ndarray,
-    chosen: np.ndarray,
-    slope: np.ndarray | None,
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The probability of each token's choice, where the odds are `priors * exp(weights @ hidden)`.
+class _Softmax:
+    """The probabilities of targets, each as that of its class times that within the class.
 
-    `hidden` has a row per token, and `columns` is its transpose in bits. Given a `slope`, adds to
-    it the gradient of the log-likelihood by `weights`, and also returns that by `hidden`.
+    The tokens of a class are handled together. Their `options` are all classes, followed by the
+    symbols of this class, and the odds of an option are `prior * exp(weights @ hidden)`.
     """
-    odds = weights @ columns
-    np.exp2(odds, out=odds)
-    totals, picked = priors.dot(odds), chosen * len(chosen) + np.arange(len(chosen))
-    own, whole = odds.take(picked), totals / priors.take(chosen)
-    if slope is None:
-        return own / whole, None
-    odds.ravel()[picked] = own - whole
-    odds *= -1 / totals
-    slope += odds.dot(hidden) * priors[:, None]
-    return own / whole, odds.T.dot(weights * priors[:, None])
+
+    def __init__(
+        self, network: "Attention", weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray
+    ):
+        self.network, self.runs, count = network, [], len(network.class_priors)
+        classes = network.class_of.take(targets)
+        self.order = np.argsort(classes, kind="stable")
+        bounds = np.searchsorted(classes.take(self.order), np.arange(count + 1, dtype=np.uint8))
+        real = self.order[: bounds[-1]]
+        targets = targets.take(real).astype(np.intp)
+        rows, columns = network.row_of.take(targets), np.arange(len(real))
+        self.weights = weights.take(network.options, axis=0)
+        in_bits = self.weights * _BITS_PER_NAT
+        self.own, self.totals = np.empty((2, 2, len(real)), hidden.dtype)
+        for number, (tokens, options) in enumerate(zip(_slices(bounds), network.option_runs)):
+            states = hidden.take(real[tokens], axis=0)
+            odds = in_bits[options] @ states.T.copy()
+            np.exp2(odds, out=odds)
+            picked = rows[tokens] * len(states) + columns[: len(states)]
+            self.totals[:, tokens] = network.priors[:, options] @ odds
+            self.own[0, tokens], self.own[1, tokens] = odds[number], odds.take(picked)
+            self.runs.append((tokens, options, states, odds, picked))
+        self.whole = self.totals / network.own_priors.take(targets, axis=1)
+        self.probabilities = np.ones(len(hidden), hidden.dtype)
+        self.probabilities[real] = np.multiply(*self.own / self.whole)
+
+    def add_slope(self, slope: np.ndarray) -> np.ndarray:
+        """Add to `slope` the log-likelihood's gradient by the weights; return that by `hidden`."""
+        network, count = self.network, len(self.runs)
+        gaps, factors = self.own - self.whole, -1 / self.totals
+        tilted, by_option = self.weights * network.prior_rows, np.empty_like(self.weights)
+        by_hidden = np.zeros((len(self.order), WIDTH), slope.dtype)
+        for number, (tokens, options, states, odds, picked) in enumerate(self.runs):
+            odds[number], odds.ravel()[picked] = gaps[0, tokens], gaps[1, tokens]
+            odds[:count] *= factors[0, tokens]
+            odds[count:] *= factors[1, tokens]
+            np.matmul(odds, states, out=by_option[options])
+            np.matmul(odds.T, tilted[options], out=by_hidden[tokens])
+        _add_rows(slope, network.options, by_option * network.prior_rows)
+        places = np.empty_like(self.order)
+        places[self.order] = np.arange(len(places))
+        return by_hidden.take(places, axis=0)
+
+
+def _slabs(rows: np.ndarray) -> np.ndarray:
+    """A tall matrix as a stack of short ones, which are multiplied without being repacked."""
+    return rows.reshape(-1, math.gcd(len(rows), 1024), WIDTH)
+
+
+def _times(rows: np.ndarray, square: np.ndarray) -> np.ndarray:
+    return (_slabs(rows) @ np.ascontiguousarray(square)).reshape(rows.shape)
+
+
+def _outer_sum(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (_slabs(rows).mT @ _slabs(others)).sum(axis=0)
+
+
+def _slices(offsets: np.ndarray) -> Iterator[slice]:
+    return starmap(slice, pairwise(offsets.tolist()))
 
 
 def _add_rows(table: np.ndarray, indexes: np.ndarray, rows: np.ndarray) -> None:
@@ -103,9 +145,11 @@ class _Layer:
         self.weights, distances = weights, _DISTANCES[:, -predicted:]
         self.context = weights["embedding"].take(inputs, axis=0)
         self.current = self.context[:, -predicted:].reshape(-1, WIDTH)
-        self.queries = self.current.dot(weights["query_key"]).reshape(-1, predicted, WIDTH)
+        self.queries = _times(self.current, weights["query_key"]).reshape(-1, predicted, WIDTH)
         # Attention has a row per key and a column per query, and is normalized only in its effect.
-        scores = self.context @ np.multiply(self.queries.mT, _BITS_PER_NAT, order="C")
+        in_bits = self.queries.mT.copy()
+        in_bits *= _BITS_PER_NAT
+        scores = self.context @ in_bits
         scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
         self.attention = np.exp2(scores, out=scores)
         self.attention *= np.exp(weights["by_distance"])[distances] * (distances >= 0)
@@ -114,7 +158,7 @@ class _Layer:
         self.scale = (1 / totals).repeat(WIDTH).reshape(-1, WIDTH)
         self.attended = (self.attention.mT @ self.context).reshape(-1, WIDTH)
         self.attended *= self.scale
-        self.hidden = self.attended.dot(weights["value"])
+        self.hidden = _times(self.attended, weights["value"])
         self.hidden += self.current
         np.tanh(self.hidden, out=self.hidden)
 
@@ -123,9 +167,11 @@ class _Layer:
 
         On the way, adds to `slopes` the gradients by the layer's own weights.
         """
-        by_sum = by_hidden - by_hidden * self.hidden * self.hidden
-        slopes["value"] += self.attended.T.dot(by_sum)
-        by_mix = by_sum.dot(self.weights["value"].T.copy())
+        by_sum = np.square(self.hidden)
+        np.subtract(1, by_sum, out=by_sum)
+        by_sum *= by_hidden
+        slopes["value"] += _outer_sum(self.attended, by_sum)
+        by_mix = _times(by_sum, self.weights["value"].T)
         by_mix *= self.scale
         mean = np.einsum("ij,ij->i", by_mix, self.attended).reshape(-1, 1, 2 * STRIDE)
         by_mix = by_mix.reshape(self.queries.shape)
@@ -136,8 +182,8 @@ class _Layer:
             _DISTANCES.clip(0).ravel(), by_score.sum(axis=0).ravel()
         )
         by_query = (by_score.mT @ self.context).reshape(-1, WIDTH)
-        slopes["query_key"] += self.current.T.dot(by_query)
-        by_sum += by_query.dot(self.weights["query_key"].T.copy())
+        slopes["query_key"] += _outer_sum(self.current, by_query)
+        by_sum += _times(by_query, self.weights["query_key"].T)
         by_context = self.attention @ by_mix
         by_context += by_score @ self.queries
         by_sum += by_context.reshape(-1, WIDTH)
@@ -154,17 +200,25 @@ class Attention:
     def __init__(self, frequencies: np.ndarray):
         shares = frequencies / frequencies.sum()
         roots = np.sqrt(shares)
-        self.cuts = run_offsets((_CLASSES * (np.cumsum(roots) - roots) / roots.sum()).astype(int))
-        self.class_of = owners_of(np.diff(self.cuts)).astype(np.uint8)
-        self.class_priors = list_sums(shares, self.cuts).astype(np.float32)
-        self.symbol_priors = (shares / self.class_priors[self.class_of]).astype(np.float32)
+        cuts = run_offsets((_CLASSES * (np.cumsum(roots) - roots) / roots.sum()).astype(int))
+        sizes, self.class_priors = np.diff(cuts), list_sums(shares, cuts)
+        count, classes = len(sizes), owners_of(sizes)
+        # The last entry is for padding, which sorts after all classes.
+        self.class_of = np.append(classes, count).astype(np.uint8)
+        self.row_of = ranges(count, sizes)
+        of_class = self.class_priors[classes]
+        self.own_priors = np.array([of_class, shares / of_class], np.float32)
+        self.options = np.concatenate([np.r_[:count, run] for run in _slices(count + cuts)])
+        self.option_runs = list(_slices(offsets_of(count + sizes)))
+        priors = np.append(self.class_priors, shares / of_class)[self.options].astype(np.float32)
+        self.priors = priors * [self.options < count, self.options >= count]
+        self.prior_rows = priors.repeat(WIDTH).reshape(-1, WIDTH)
         self.shapes = {
             "embedding": (len(shares) + 1, WIDTH),
             "query_key": (WIDTH, WIDTH),
             "by_distance": (2 * STRIDE,),
             "value": (WIDTH, WIDTH),
-            "classes": (len(self.class_priors), WIDTH),
-            "symbols": (len(shares), WIDTH),
+            "output": (count + len(shares), WIDTH),
         }
 
     def _parts(self, vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -179,47 +233,6 @@ class Attention:
         self._parts(vector)["by_distance"][:] = -np.log(np.maximum(np.arange(2 * STRIDE), 1))
         return vector
 
-    def _predict(
-        self, weights: dict, hidden: np.ndarray, targets: np.ndarray, slopes: dict | None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each target's probability, 1 for padding; with `slopes`, the gradient by `hidden` too."""
-        classes = np.where(targets < 0, np.uint8(_CLASSES), self.class_of.take(targets))
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(len(self.cuts)))
-        real = order[: bounds[-1]]
-        hidden, targets = hidden.take(real, axis=0), targets.take(real).astype(np.intp)
-        columns = (np.eye(WIDTH, dtype=hidden.dtype) * _BITS_PER_NAT).dot(hidden.T)
-        found, pull = _softmax_choice(
-            hidden,
-            columns,
-            weights["classes"],
-            self.class_priors,
-            owners_of(np.diff(bounds)),
-            slopes and slopes["classes"],
-        )
-        for (start, stop), (first, after) in zip(
-            pairwise(bounds.tolist()), pairwise(self.cuts.tolist())
-        ):
-            within, more = _softmax_choice(
-                hidden[start:stop],
-                columns[:, start:stop],
-                weights["symbols"][first:after],
-                self.symbol_priors[first:after],
-                targets[start:stop] - first,
-                slopes and slopes["symbols"][first:after],
-            )
-            found[start:stop] *= within
-            if slopes:
-                pull[start:stop] += more
-        back, padding = np.zeros_like(order), order[len(real) :]
-        back[real] = np.arange(len(real))
-        found = found.take(back)
-        found[padding] = 1
-        if slopes:
-            pull = pull.take(back, axis=0)
-            pull[padding] = 0
-        return found, pull
-
     def log_likelihoods(
         self,
         parameters: np.ndarray,
@@ -234,10 +247,11 @@ class Attention:
         weights = self._parts(parameters)
         slopes = None if gradient is None else self._parts(gradient)
         layer = _Layer(weights, inputs, predicted=targets.shape[1])
-        probabilities, by_hidden = self._predict(weights, layer.hidden, targets.ravel(), slopes)
+        softmax = _Softmax(self, weights["output"], layer.hidden, targets.ravel())
         if slopes:
+            by_hidden = softmax.add_slope(slopes["output"])
             _add_rows(slopes["embedding"], inputs, layer.add_slopes(by_hidden, slopes))
-        return np.log(probabilities.clip(1e-38)).reshape(targets.shape)
+        return np.log(softmax.probabilities.clip(1e-38)).reshape(targets.shape)
 
     def score(self, parameters: np.ndarray, windows: Windows) -> np.ndarray:
         """The natural log-probability of each text."""
@@ -250,11 +264,14 @@ class Attention:
 
 
 class Trainer:
-    """Raises the likelihood of the windows that it is shown, with Adam."""
+    """Raises the likelihood of the windows that it is shown, with Adam.
+
+    `seen` is the number of windows that the parameters have learned from already.
+    """
 
-    def __init__(self, network: Attention, parameters: np.ndarray, rate: float):
+    def __init__(self, network: Attention, parameters: np.ndarray, rate: float, seen: int = 0):
         self.network, self.parameters, self.rate = network, parameters.copy(), rate
-        self.steps = self.rows = 0
+        self.seen, self.steps, self.rows = seen, 0, 0
         self._gradient, self._mean, self._square = np.zeros((3, len(parameters)), np.float32)
 
     def learn(self, windows: Windows) -> None:
@@ -262,15 +279,26 @@ class Trainer:
         inputs, targets = windows.end_to_end()
         waiting = np.random.default_rng(self.steps).permutation(len(targets))
         while len(waiting):
-            tokens = min(_BATCH_GROWTH * (self.steps + 4), _TOKENS_PER_BATCH)
-            rows, waiting = np.split(waiting, [tokens // (2 * STRIDE)])
+            # Batches start small and grow, so that even a small corpus gives many steps.
+            size = min(8 + 2 * math.isqrt(self.seen + self.rows), _TOKENS_PER_BATCH // (2 * STRIDE))
+            rows, waiting = waiting[:size], waiting[size:]
             self._gradient.fill(0)
             self.network.log_likelihoods(
                 self.parameters, inputs[rows], targets[rows], self._gradient
             )
             self.steps, self.rows = self.steps + 1, self.rows + len(rows)
-            self._mean += 0.1 * (self._gradient - self._mean + 1e-20)
-            self._square += 0.01 * (self._gradient**2 - self._square + 1e-4)
-            rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-            self.parameters += rate * self._mean / np.sqrt(self._square)
-            self.parameters.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=self.parameters)
+            self._step(self._gradient)
+
+    def _step(self, gradient: np.ndarray) -> None:
+        """Move the parameters. The gradient is overwritten, and tiny terms ward off underflow."""
+        gradient += 1e-15
+        self._mean *= 0.9
+        self._mean += gradient
+        gradient *= gradient
+        gradient += 1e-4
+        self._square *= 0.99
+        self._square += gradient
+        move = np.divide(self._mean, np.sqrt(self._square, out=gradient), out=gradient)
+        move *= self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        self.parameters += move
+        self.parameters.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=self.parameters)

@@ -41,6 +41,7 @@ class TextModel:
     log_shares: np.ndarray
     network: Attention
     parameters: np.ndarray
+    seen_windows: int = 0
 
     def windows(self, texts: pa.Array) -> Windows:
         """Encoded texts as the network takes them."""
@@ -107,18 +108,18 @@ def _train_phase(texts: DataFrame, model: TextModel, rate: float) -> TextModel:
     """The mean of what the partitions make of the model, weighted by what each has read."""
 
     def descend(blocks: Iterator[pa.Array]) -> np.ndarray:
-        trainer = Trainer(model.network, model.parameters, rate)
+        trainer = Trainer(model.network, model.parameters, rate, model.seen_windows)
         for block in blocks:
             trainer.learn(model.windows(block))
         # Integers add up to the same sum in any order, so reruns give the same model.
-        return np.append(
-            np.rint(trainer.parameters * _FIXED_POINT), 1
-        ).astype(np.int64) * trainer.rows
+        fixed = np.rint(trainer.parameters * _FIXED_POINT).astype(np.int64)
+        return np.append(fixed, 1) * trainer.rows
 
     sums = _sum_over_partitions(texts, descend, len(model.parameters) + 1)
     if not sums[-1]:
         return model
-    return replace(model, parameters=(sums[:-1] / sums[-1] / _FIXED_POINT).astype(np.float32))
+    mean = (sums[:-1] / sums[-1] / _FIXED_POINT).astype(np.float32)
+    return replace(model, parameters=mean, seen_windows=model.seen_windows + int(sums[-1]))
 
 
 def train_text_model(

@@ -82,7 +82,7 @@ class Outbox(NamedTuple):
 
         def by_columns(records: np.ndarray) -> list[bytes]:
             planes = records.take(order).view(np.uint8).reshape(len(order), records.itemsize).T
-            return [compress(planes[:, a:b].tobytes()) for a, b in pairwise(cuts.tolist())]
+            return [compress(planes[:, a:b].copy()) for a, b in pairwise(cuts.tolist())]
 
         addresses = texts = [None] * (len(cuts) - 1)
         if self.texts is not None:
