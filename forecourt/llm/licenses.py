@@ -162,6 +162,20 @@ def _paragraphs(docs: DataFrame, separator: str) -> DataFrame:
     )
 
 
+def _plain_prose(docs: DataFrame, size: int) -> list[str]:
+    """A repeatable sample of paragraphs without legal words.
+
+    Documents are thinned out first, or every partition would send in a whole sample of its own.
+    """
+    lots = id_and_text(docs).withColumn("lot", F.xxhash64("doc_id", "text"))
+    few = lots.where(F.pmod(F.xxhash64("lot"), docs.count() // (4 * size) or 1) == 0)
+    lines = F.split("text", _LINE_BREAK)
+    picked = _once(few, prose=F.get(lines, F.pmod("lot", F.size(lines)).cast("int")))
+    plain = (F.length("prose") <= _LONGEST_EXAMPLE) & ~F.col("prose").rlike(_LEGAL_WORDS)
+    drawn = picked.where(plain).select("lot", "prose").orderBy("lot", "prose").limit(size)
+    return [row.prose for row in drawn.collect()]
+
+
 def learn_licenses(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
@@ -179,15 +193,7 @@ def learn_licenses(
     labelled = [(label, notice) for label, some in enumerate(texts) for notice in some]
     notices = materialize(literal_table(spark, labelled, "label int, notice string"))
 
-    lines = id_and_text(docs).select(
-        F.split("text", _LINE_BREAK).alias("lines"), F.xxhash64("text").alias("lot")
-    )
-    picked = F.get("lines", F.pmod("lot", F.size("lines")).cast("int"))
-    plain = _once(lines, prose=picked).where(
-        (F.length("prose") <= _LONGEST_EXAMPLE) & ~F.col("prose").rlike(_LEGAL_WORDS)
-    )
-    drawn = plain.select("lot", "prose").orderBy("lot", "prose").limit(sample_paragraphs)
-    examples = materialize(_with_grams(_examples(notices, [row.prose for row in drawn.collect()])))
+    examples = materialize(_with_grams(_examples(notices, _plain_prose(docs, sample_paragraphs))))
 
     worded = materialize(_with_grams(notices.withColumnRenamed("notice", "paragraph")))
     vocabulary = sorted({gram for row in worded.select("grams").collect() for gram in row.grams})
