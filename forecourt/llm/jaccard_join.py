@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import owners_of
+from forecourt.llm.bitmaps import bitmap_of, screen
 from forecourt.llm.partenum import Signatures, shingle_sets
 from forecourt.llm.shards import Shard, ShardedCorpus, look_up_tallies
 from forecourt.llm.tables import hot_keys, salted_join, store
@@ -33,7 +34,7 @@ def _signed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def signature_keys(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
         signatures = Signatures.of(*shingle_sets(shard.texts, width), shard.has_id, percent)
-        return shard.routing.keys(signatures.hashes), shard.doc_ids[signatures.owners()]
+        return shard.routing.keys(signatures.hashes), shard.rows()[signatures.owners()]
 
     def choose_leaders(shard: Shard, replies: pa.Table) -> list:
         shingles, offsets = shingle_sets(shard.texts, width)
@@ -50,12 +51,11 @@ def _signed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             shingles[start:stop].tobytes() if some else None
             for some, (start, stop) in zip(leaders, pairwise(offsets))
         ]
-        return [shard.id_column(), np.diff(offsets), leaders, sets]
+        return [shard.rows(), shard.id_column(), np.diff(offsets), leaders, sets]
 
     corpus = ShardedCorpus(docs)
-    ddl = "doc_id bigint, n_shingles bigint, leaders array<bigint>, shingles binary"
-    signed = corpus.receive(corpus.tally(signature_keys), choose_leaders, ddl)
-    return store(signed.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    ddl = "row bigint, doc_id bigint, n_shingles bigint, leaders array<bigint>, shingles binary"
+    return store(corpus.receive(corpus.tally(signature_keys), choose_leaders, ddl), "shingle-sets")
 
 
 def _join_by(key: str, rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def _cluster_members(sets: DataFrame, tile_shingles: int) -> DataFrame:
     claims = led.select("row", "doc_id", weight, F.explode("leaders").alias("leader"))
     followed = claims.select("leader", F.col("leader").alias("cluster"), F.lit(1).alias("rows"))
     hubs = (
-        followed.union(led.select("doc_id", F.array_min("leaders"), F.lit(0)))
+        followed.union(led.select("row", F.array_min("leaders"), F.lit(0)))
         .groupBy("leader")
         .agg(F.min("cluster").alias("cluster"), F.sum("rows").alias("rows"))
     )
@@ -128,8 +128,9 @@ def _verify(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for pairs in batched(links(batches), 10_000):
             yield pa.record_batch(list(np.array(pairs).T), ["a", "b"])
 
+    wanted = screen(sets, F.xxhash64("row"), bitmap_of(meetings, F.xxhash64("row")))
     return materialize(
-        meetings.join(sets.where(F.isnotnull("shingles")).select("row", "shingles"), "row")
+        meetings.join(wanted.select("row", "shingles"), "row")
         .select("cluster", F.inline("places").alias("x", "y"), "doc_id", "shingles")
         .repartition("cluster", "x", "y")
         .sortWithinPartitions("cluster", "x", "y")

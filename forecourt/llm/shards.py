@@ -48,6 +48,10 @@ class Shard:
         columns = [records[name][order.to_numpy()] for name in _DOCUMENT.names]
         return cls(parcels["shard"][0].as_py(), routing, *columns, texts.take(order))
 
+    def rows(self) -> np.ndarray:
+        """A number for each document that no other row of the corpus has."""
+        return (self.number << 32) + np.arange(len(self.doc_ids))
+
     def id_column(self) -> pa.Array:
         """The ids as they came, nulls included."""
         return pa.array(self.doc_ids, mask=~self.has_id)
@@ -134,8 +138,9 @@ class ShardedCorpus:
     def tally(self, keys_of: Callable[[Shard], tuple[np.ndarray, np.ndarray | None]]) -> DataFrame:
         """Count keys over the corpus. Each shard gets parcels to read with `look_up_tallies`.
 
-        `keys_of` gives a shard's keys and, if the first holder matters, the id behind each. A shard
-        sends each key once with its count, so a key that every document holds is sent once by each.
+        `keys_of` gives a shard's keys and, if the first holder matters, the row behind each. A
+        shard sends each key once with its count, so a key that every document holds is sent once by
+        each.
         """
 
         def ask(shard: Shard) -> Outbox:
