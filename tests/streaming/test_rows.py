@@ -99,6 +99,28 @@ def test_the_live_service_mart_equals_the_rebuilt_one(spark, warehouse, visits,
     assert_matches_sql(mart, sql.AFTERSALES_ROWS, messy_dir)
 
 
+def test_stored_tables_are_read_only_when_a_job_starts(spark, warehouse, tmp_path):
+    class Deferring(Runner):
+        def start(self, name, stream, write, output_mode="append"):
+            return lambda: write(stream, Batch(name))
+
+    stored = {"sales_raw": [("V", *[None] * 5)], "customers_raw": [(1, "Ana", None, None)]}
+    folder = made_up.write_extract(tmp_path / "stored", stored)
+    visit = {"service_ticket": "T", "vin": "V", "customer_id": 1, "service_date": NOON.date()}
+    rows = table_of(spark, AFTER_SALES_RAW, *[visit | {"created_at": NOON}] * 5)
+    tables = ServiceTables.of(Extract(spark, folder))._replace(visits=rows)
+    batches = [
+        marts.follow_service(Deferring(warehouse), tables),
+        workshop.follow_priority_alerts(Deferring(warehouse), rows, tables.sales),
+    ]
+    for file in Path(folder).glob("*/*.parquet"):
+        file.write_text("made unreadable for the test")
+    for run_batch in batches:
+        run_batch()
+    for name in (marts.LIVE_SERVICE, workshop.PRIORITY_ALERTS):
+        assert_rows(warehouse.read(name).select("vin", "priority"), [("V", "MED")])
+
+
 def test_an_old_drop_never_overwrites_a_newer_address(spark, warehouse, drain, tmp_path):
     updates = Feed(spark, tmp_path, ADDRESS_UPDATES)
 
