@@ -1,8 +1,12 @@
 """Licence notices in documents, found with DataFrame functions alone.
 
-Every paragraph is classified by a sparse logistic regression on its words and word pairs. One class
+Every passage is classified by a sparse logistic regression on its words and word pairs. One class
 is `unknown`, and its probability is calibrated on examples that the regression has not seen. A
-predicted family counts only if the paragraph also holds most of one of that family's templates.
+predicted family counts only if the passage also holds most of one of that family's templates.
+
+Notices are often wrapped, so each paragraph between blank lines is a passage. A passage gets only
+one family, and a paragraph may hold several notices. So each of its lines is a passage too, and so
+is each run of lines up to one that ends a sentence.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -21,6 +25,10 @@ from forecourt.session import materialize
 UNKNOWN = "unknown"
 
 _LINE_BREAK = r"[\r\n]+"
+_BLANK_LINE = r"\n\s*\n|\r\r(?!\n)"
+_FULL_STOP = r"[.!?][^\p{L}\p{N}.!?]*$"
+# The most that can end with a line.
+_LINE, _SENTENCE, _PARAGRAPH = range(3)
 _BUCKETS = 1024
 _VARIANTS = 24
 _CALIBRATION_FOLDS = 4
@@ -51,12 +59,15 @@ def _once(frame: DataFrame, **values: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(row)))
 
 
+def _grams(words: Column, pairs: Column) -> Column:
+    return F.concat(F.transform(words, lambda word: F.xxhash64(word)), pairs)
+
+
 def _with_grams(paragraphs: DataFrame) -> DataFrame:
     """Add the hashed word `pairs` of each `paragraph`, and its `grams`: those and the words."""
     split = _once(paragraphs, words=_words(F.col("paragraph")))
     split = _once(split, pairs=_pairs(F.col("words")))
-    singles = F.transform("words", lambda word: F.xxhash64(word))
-    return split.withColumn("grams", F.concat(singles, "pairs")).drop("words")
+    return split.withColumn("grams", _grams(F.col("words"), F.col("pairs"))).drop("words")
 
 
 @dataclass(frozen=True)
@@ -75,17 +86,21 @@ class LicenseModel:
     unknown_offset: float = 0.0
 
 
-def _with_logits(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Add `logits`: the intercepts plus the weights of each distinct gram that has any."""
+def _weights_of(gram: Column) -> Column:
+    return F.get("buckets", gram.bitwiseAND(_BUCKETS - 1).cast("int"))[gram]
+
 
-    def weights_of(gram: Column) -> Column:
-        return F.get("buckets", gram.bitwiseAND(_BUCKETS - 1).cast("int"))[gram]
+def _weighted(grams: Column) -> Column:
+    """The distinct grams that have weights in `buckets`."""
+    return F.array_distinct(F.filter(grams, lambda gram: F.isnotnull(_weights_of(gram))))
 
-    weighted = F.array_distinct(F.filter("grams", lambda gram: F.isnotnull(weights_of(gram))))
+
+def _with_logits(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
+    """Add `logits`: the intercepts plus the weights of each distinct gram that has any."""
     logits = F.aggregate(
-        weighted,
+        _weighted(F.col("grams")),
         F.lit(model.intercepts),
-        lambda sums, gram: F.zip_with(sums, weights_of(gram), lambda a, b: a + b),
+        lambda sums, gram: F.zip_with(sums, _weights_of(gram), lambda a, b: a + b),
     )
     with_model = paragraphs.withColumn("buckets", model.weights.scalar())
     return _once(with_model, logits=logits).drop("buckets")
@@ -156,10 +171,67 @@ def _calibrate(model: LicenseModel, examples: DataFrame) -> LicenseModel:
     return replace(model, temperature=best.temperature, unknown_offset=best.offset)
 
 
-def _paragraphs(docs: DataFrame, separator: str) -> DataFrame:
-    return id_and_text(docs).select(
-        "doc_id", F.posexplode(F.split("text", separator)).alias("position", "paragraph")
+def _lines(docs: DataFrame, model: LicenseModel, separator: str) -> DataFrame:
+    """For each document, arrays with an entry per line.
+
+    They hold its word `pairs`, its weighted `grams`, what `ends` with it, and in `seams` the pair
+    of its last word and the first of the next line.
+    """
+
+    def end(line: Column, at: Column) -> Column:
+        blank = (F.size(F.get("words", at)) == 0) | (F.size(F.get("words", at + 1)) == 0)
+        last = blank | (at == F.size("lines") - 1) | F.get("breaks", at).rlike(_BLANK_LINE)
+        return F.when(last, _PARAGRAPH).when(line.rlike(_FULL_STOP), _SENTENCE).otherwise(_LINE)
+
+    def seam(words: Column, at: Column) -> Column:
+        return F.xxhash64(F.try_element_at(words, F.lit(-1)), F.get(F.get("words", at + 1), 0))
+
+    split = _once(
+        id_and_text(docs),
+        lines=F.split("text", separator),
+        breaks=F.regexp_extract_all("text", F.lit(separator), 0),
+    )
+    split = _once(split, words=F.transform("lines", _words))
+    split = _once(
+        split,
+        pairs=F.transform("words", _pairs),
+        ends=F.transform("lines", end),
+        seams=F.transform("words", seam),
     )
+    grams = F.zip_with("words", "pairs", lambda words, pairs: _weighted(_grams(words, pairs)))
+    split = _once(split.withColumn("buckets", model.weights.scalar()), grams=grams)
+    return split.select("doc_id", "pairs", "grams", "ends", "seams")
+
+
+def _runs(unit: int) -> Column:
+    """The `position` and number of `lines` of each such unit, unless it is a smaller one too."""
+    numbers = F.sequence(F.lit(0), F.size("ends") - 1)
+    runs = F.zip_with(
+        F.filter(numbers, lambda at: (at == 0) | (F.get("ends", at - 1) >= unit)),
+        F.filter(numbers, lambda at: F.get("ends", at) >= unit),
+        lambda first, last: F.struct(first.alias("position"), (last - first + 1).alias("lines")),
+    )
+
+    def is_compound(run: Column) -> Column:
+        return F.array_contains(F.slice("ends", run["position"] + 1, run["lines"]), unit - 1)
+
+    return runs if unit == _LINE else F.filter(runs, is_compound)
+
+
+def _passages(docs: DataFrame, model: LicenseModel, separator: str) -> DataFrame:
+    """The `pairs` and `grams` of each passage, joined from its lines so that text is read once."""
+
+    def passage(run: Column) -> Column:
+        start, count = run["position"] + 1, run["lines"]
+        seams = F.slice("seams", start, count - 1)
+        joined = (
+            F.concat(F.flatten(F.slice(name, start, count)), seams).alias(name)
+            for name in ("pairs", "grams")
+        )
+        return F.struct(run["position"].alias("position"), count.alias("lines"), *joined)
+
+    runs = F.concat(*map(_runs, (_LINE, _SENTENCE, _PARAGRAPH)))
+    return _lines(docs, model, separator).select("doc_id", F.inline(F.transform(runs, passage)))
 
 
 def _plain_prose(docs: DataFrame, size: int) -> list[str]:
@@ -207,12 +279,15 @@ def learn_licenses(
 def classify_paragraphs(
     docs: DataFrame, model: LicenseModel, separator: str = _LINE_BREAK
 ) -> DataFrame:
-    """Every paragraph's `doc_id`, `position`, likeliest `family` and its `probability`.
+    """Every passage's `doc_id`, `position`, `lines`, likeliest `family` and its `probability`.
+
+    A passage is so many `lines`, starting with line number `position`. Lines end at the pattern
+    `separator`, and one without words, such as a bare comment mark, counts as blank.
 
-    `similarity` is the largest share of a template of that family that the paragraph holds, in word
+    `similarity` is the largest share of a template of that family that the passage holds, in word
     pairs; 0 for `unknown`. Of equally likely classes the first wins, `unknown` before all.
     """
-    scored = _with_logits(_with_grams(_paragraphs(docs, separator)), model)
+    scored = _with_logits(_passages(docs, model, separator), model)
     scored = _once(scored, odds=_odds(model.temperature, model.unknown_offset))
     label = (F.array_position("odds", F.array_max("odds")) - 1).cast("int")
     templates = model.templates.scalar()[F.col("label")]
@@ -227,7 +302,7 @@ def classify_paragraphs(
         family=F.lit(model.classes)[F.col("label")],
         probability=F.array_max("odds") / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b),
         similarity=F.zeroifnull(F.when(F.col("label") > 0, F.array_max(shares))),
-    ).select("doc_id", "position", "family", "probability", "similarity")
+    ).select("doc_id", "position", "lines", "family", "probability", "similarity")
 
 
 def scan_licenses(
@@ -240,9 +315,9 @@ def scan_licenses(
 ) -> DataFrame:
     """For each `doc_id`: its surest `license`, and all its confirmed `notices`, surest first.
 
-    A notice is (similarity, probability, family, position), the best of each family. A paragraph
-    is one if it reaches both `probability` and `similarity`. Paragraphs end at the pattern
-    `separator`.
+    A notice is (similarity, probability, family, position), the best of each family. A passage
+    is one if it reaches both `probability` and `similarity`, and its position is the number of its
+    first line. Lines end at the pattern `separator`.
 
     A document without a notice, even a null or empty one, has the licence `unknown`. Rows with the
     same id, null included, are taken as one document.

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -30,6 +31,37 @@ NOTICES = {
     "The software was released under pressure.": "unknown",
 }
 
+# The opening paragraphs of the public licence texts. The copyright holder is made up for the test.
+HEADERS = {
+    "GPL": [
+        "Copyright (C) 2031 Example Ltd.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of"
+        " the GNU General Public License as published by the Free Software Foundation, either"
+        " version 3 of the License, or (at your option) any later version.",
+    ],
+    "BSD": [
+        "Copyright (c) 2031 Example Ltd. All rights reserved.",
+        "Redistribution and use in source and binary forms, with or without modification, are"
+        " permitted provided that the following conditions are met:",
+        "1. Redistributions of source code must retain the above copyright notice, this list of"
+        " conditions and the following disclaimer.",
+    ],
+    "MIT": [
+        "Copyright (c) 2031 Example Ltd.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+        ' software and associated documentation files (the "Software"), to deal in the Software'
+        " without restriction, including without limitation the rights to use, copy, modify, merge,"
+        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
+        " persons to whom the Software is furnished to do so, subject to the following conditions:",
+    ],
+}
+
+
+def wrapped(paragraphs, width=72, mark="", newline="\n"):
+    """The paragraphs in lines of `width` behind a comment mark, with a blank line after each."""
+    lines = [line for text in paragraphs for line in [*textwrap.wrap(text, width), ""]]
+    return newline.join(mark + line for line in lines)
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -48,6 +80,39 @@ def test_reworded_notices_get_their_family_and_mere_talk_gets_none(spark, model)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(found))
 
 
+@pytest.mark.parametrize("family", HEADERS)
+def test_wrapped_headers_match_their_templates_in_full(spark, model, family):
+    texts = [
+        wrapped(HEADERS[family], width, mark, newline)
+        for width in (72, 30)
+        for mark in ("", "  ", "# ", " * ")
+        for newline in ("\n", "\r\n", "\r")
+    ]
+    expected = {family: 1.0} | ({"proprietary": 1.0} if family == "BSD" else {})
+    found = scan_licenses(documents(spark, texts), model).collect()
+    assert [{n.family: n.similarity for n in r.notices} for r in found] == [expected] * len(texts)
+    assert {r.license for r in found} == {family}
+
+
+def test_wrapped_notices_without_blank_lines_between_them_are_all_found(spark, model):
+    rng = random.Random(21)
+    notices = [text for header in HEADERS.values() for text in header]
+    text = wrapped([prose(rng, 500), *notices, prose(rng, 500)]).replace("\n\n", "\n")
+    found = scan_licenses(documents(spark, [text]), model).first()
+    assert {n.family for n in found.notices} == {*HEADERS, "proprietary"}
+
+
+def test_a_passage_scores_like_its_lines_joined_by_spaces(spark, model):
+    text = "Released under\nthe MIT License.\nSee the file\n\nAll rights\n#\nreserved."
+    lines = re.split("\n+", text)
+    runs = [(at, 1) for at in range(len(lines))] + [(0, 2), (0, 3)]
+    joined = documents(spark, [" ".join(lines[at : at + count]) for at, count in runs])
+    assert_rows(
+        classify_paragraphs(documents(spark, [text]), model).drop("doc_id"),
+        [(*runs[r.doc_id], *r[3:]) for r in classify_paragraphs(joined, model).collect()],
+    )
+
+
 def test_prose_is_confidently_unknown(spark, model):
     docs = documents(spark, [prose(random.Random(n), 30, "bb") for n in range(20)])
     assert all(
