@@ -31,9 +31,10 @@ _VECTOR_SLICES = 32
 
 @dataclass(frozen=True)
 class TextModel:
-    """The network and how it sees subwords; its size does not depend on the corpus.
+    """The network and how it sees subwords; the vocabulary bounds its size, whatever the corpus.
 
-    The rarest subwords share a symbol, and `log_shares` holds each subword's part of its symbol.
+    Only subwords unseen in training share a symbol. `log_shares` holds each subword's part of its
+    symbol.
     """
 
     id_type: np.dtype
@@ -84,7 +85,7 @@ def _sum_over_partitions(
     return vector
 
 
-def _unigram_model(texts: DataFrame, corpus: EncodedCorpus, symbols: int, seed: int) -> TextModel:
+def _unigram_model(texts: DataFrame, corpus: EncodedCorpus, seed: int) -> TextModel:
     id_type, size = corpus.id_type, corpus.end + 1
 
     def count(blocks: Iterator[pa.Array]) -> np.ndarray:
@@ -96,7 +97,7 @@ def _unigram_model(texts: DataFrame, corpus: EncodedCorpus, symbols: int, seed:
 
     counts = _sum_over_partitions(texts, count, size)
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    symbol_of = np.minimum(ranks, min(symbols - 1, np.count_nonzero(counts))).astype(np.int32)
+    symbol_of = np.minimum(ranks, np.count_nonzero(counts)).astype(np.int32)
     by_symbol = np.bincount(symbol_of, counts + ADDED_COUNT)
     log_shares, network = np.log(
         (counts + ADDED_COUNT) / by_symbol[symbol_of]
@@ -122,16 +123,14 @@ def _train_phase(texts: DataFrame, model: TextModel, rate: float) -> TextModel:
     return replace(model, parameters=mean, seen_windows=model.seen_windows + int(sums[-1]))
 
 
-def train_text_model(
-    corpus: EncodedCorpus, *, symbols: int = 2048, epochs: int = 1, seed: int = 0
-) -> TextModel:
+def train_text_model(corpus: EncodedCorpus, *, epochs: int = 1, seed: int = 0) -> TextModel:
     """Train the network on all tokens of the corpus's learned documents, `epochs` times.
 
-    The commonest `symbols` subwords get their own weights, and the others are told apart by their
-    frequencies. A model trained on nothing finds all subwords equally likely.
+    Every subword that they hold gets its own weights. A model trained on nothing finds all subwords
+    equally likely.
     """
     texts = corpus.texts.where("learned")
-    model = _unigram_model(texts, corpus, symbols, seed)
+    model = _unigram_model(texts, corpus, seed)
     (words,) = texts.agg(F.zeroifnull(F.sum("n_words"))).first()
     texts = texts.coalesce(words // _LEAST_WORDS_PER_COPY or 1)
     for epoch in range(epochs):

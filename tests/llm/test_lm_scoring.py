@@ -142,6 +142,18 @@ def test_training_again_gives_the_same_model(spark, model, training):
     assert np.array_equal(again.parameters, model.parameters)
 
 
+def test_every_subword_of_a_wide_vocabulary_gets_its_own_weights(spark):
+    ranks = Subwords().ranks
+    words = sorted(w for w in ranks if w[:1] == b" " and w[1:].isalpha() and w.islower())[:6000]
+    texts = [b"".join(words[at : at + 100]).decode() for at in range(0, len(words), 100)]
+    model = train_text_model(encode_corpus(documents(spark, texts)))
+    ids = np.sort([ranks[word] for word in words]).astype(model.id_type)
+    assert np.bincount(model.symbol_of)[model.symbol_of[ids]].tolist() == [1] * 6000
+    # These two are equally rare, so only the network can tell them apart.
+    one, other = model.score(pa.array([ids[[at, 0]].tobytes() for at in (-1, -2)]))
+    assert abs(one - other) > 1e-4
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     rows = [(1, "ka to"), (2, None)]
     corpus = encode_corpus(documents(spark, rows), learned=False)
