@@ -12,6 +12,9 @@ from forecourt.functions.nulls import present
 from forecourt.operators.joins import lookup
 from forecourt.session import materialize
 
+# Two halves would tell too little: in a large table, most halves of a short code are taken.
+_PARTS = 3
+
 
 def _with_gaps(frame: DataFrame, text: str) -> DataFrame:
     """Repeat each row for each `gap` from 1 to one past its text's end."""
@@ -78,6 +81,51 @@ def promising_keys(frame: DataFrame, text: str, block: str) -> DataFrame:
     return keyed.where(present("rest")).drop("_cut", "_whole")
 
 
+def _swap(text: str, position: Column) -> Column:
+    """The text with the character at `position` and the next one in each other's place."""
+    return F.overlay(text, F.reverse(F.substr(text, position, F.lit(2))), position, 2)
+
+
+def _with_parts(frame: DataFrame, *lengths: Column) -> DataFrame:
+    """Repeat each row for each `_length`, and each part `_first` to `_last` of a text that long."""
+
+    def end_of(part: Column) -> Column:
+        return ((F.col("_length") * part + 1) / _PARTS).cast("int")
+
+    part = F.col("_part")
+    return (
+        frame.withColumn("_length", F.explode(F.array(*lengths)))
+        .withColumn("_part", F.explode(F.sequence(F.lit(1), F.lit(_PARTS))))
+        .withColumns({"_first": end_of(part - 1) + 1, "_last": end_of(part)})
+        .drop("_part")
+    )
+
+
+def _surroundings(text: Column | str) -> Column:
+    """A hash of what stands before and after the part."""
+    before, after = F.col("_first") - 1, F.col("_length") - F.col("_last")
+    return F.xxhash64("_length", before, after, F.left(text, before), F.right(text, after))
+
+
+def _suspect_gaps(typed: DataFrame, known: DataFrame, text: str) -> list[DataFrame]:
+    """The typed and the known texts, each with every `gap` in or just after a suspect part.
+
+    An edit changes one part of the known text, or swaps that part's last character with the next.
+    So a part is suspect only if the other table has a text with the same surroundings. Those are
+    only looked up and never paired, so any number of texts may share them.
+    """
+    length, on = F.length(text), "_surroundings"
+    guesses = F.array(_surroundings(text), _surroundings(_swap(text, F.col("_last"))))
+    guesses = F.when(F.col("_length") == length, guesses).otherwise(F.array(_surroundings(text)))
+    typed = _with_parts(typed.select(text), length - 1, length, length + 1)
+    typed = typed.withColumn(on, F.explode(F.array_distinct(guesses)))
+    known = _with_parts(known.select(text), length).withColumn(on, _surroundings(text))
+    known = materialize(lookup(known, typed.select(on).distinct(), [on], "left_semi"))
+    typed = lookup(typed, known.select(on).distinct(), [on], "left_semi")
+    gaps = F.sequence("_first", F.col("_last") + 1)
+    return [side.withColumn("gap", F.explode(gaps)) for side in (typed, known)]
+
+
 def one_edit_pairs(typed: DataFrame, known: DataFrame, text: str, match: str) -> DataFrame:
     """Pair each `typed` text with the `known` ones, as `match`, that are one edit away.
 
@@ -89,10 +137,14 @@ def one_edit_pairs(typed: DataFrame, known: DataFrame, text: str, match: str) ->
     def key(position: Column, rest: Column) -> Column:
         return F.struct(position.alias("position"), rest.alias("rest"))
 
-    swapped = F.overlay(whole, F.reverse(F.substr(whole, gap, F.lit(2))), gap, 2)
-    guesses = F.array(key(gap, cut), key(gap, whole), key(no_gap, cut), key(no_gap, swapped))
-    entry = F.when(gap <= F.length(whole), key(gap, cut)).otherwise(key(no_gap, whole))
-    probes = _with_gaps(typed, text).select(text, F.inline(guesses))
-    index = _with_gaps(known, text).select(whole.alias(match), entry.alias("key"))
+    guesses = (
+        F.when(F.col("_length") > F.length(whole), F.array(key(gap, whole)))
+        .when(F.col("_length") < F.length(whole), F.array(key(no_gap, cut)))
+        .otherwise(F.array(key(gap, cut), key(no_gap, _swap(text, gap))))
+    )
+    entry = F.when(gap <= F.col("_last"), key(gap, cut)).otherwise(key(no_gap, whole))
+    typed, known = _suspect_gaps(typed, known, text)
+    probes = typed.select(text, F.inline(guesses))
+    index = known.select(whole.alias(match), entry.alias("key"))
     pairs = lookup(probes, index.select(match, "key.*"), ["position", "rest"], "inner")
     return pairs.where(whole != F.col(match)).select(text, match).distinct()

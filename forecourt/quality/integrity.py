@@ -43,9 +43,8 @@ def suggest_vins(visits: DataFrame, sales: DataFrame) -> DataFrame:
         return rows.select(upper_trim("vin").alias("vin"), "customer_id").where(F.col("vin") != "")
 
     sold = tidied(sales).select("vin").distinct()
-    unsold = materialize(
-        lookup(tidied(visits), sold, ["vin"], "left_anti").groupBy("vin", "customer_id").count()
-    )
+    brought_in = tidied(visits).groupBy("vin", "customer_id").count()
+    unsold = materialize(lookup(brought_in, sold, ["vin"], "left_anti"))
     orphans = unsold.groupBy("vin").agg(F.sum("count").alias("visits"))
     buyers = tidied(sales).dropna().withColumnRenamed("vin", "candidate")
     leads = lookup(unsold, one_edit_pairs(orphans, sold, "vin", "candidate"), ["vin"], "inner")

@@ -1,13 +1,15 @@
 """Components, near matches, samples and the Bloom filter against brute force."""
 
 import random
+import string
 from collections import Counter
 from itertools import pairwise, product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import bloom
+from forecourt.operators import bloom, edits
 from forecourt.operators.components import connected_components
 from forecourt.operators.edits import one_edit_pairs
 from forecourt.operators.sampling import sample_strata
@@ -44,6 +46,31 @@ def test_every_text_one_edit_away_is_found_and_no_other(spark):
     assert_rows(one_edit_pairs(rows, rows, "text", "match"), expected)
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_a_lone_edit_is_found_at_every_place_in_texts_of_any_length(spark):
+    letters = map(chr, range(0x20000, 0x2A000))
+    expected = []
+    for size in range(2, 19):
+        pattern = string.ascii_lowercase[:size]
+        for mistake in sorted(set(one_edit_away(pattern, "?")) - {pattern}):
+            own_letters = {ord(letter): next(letters) for letter in f"{pattern}?"}
+            expected.append((mistake.translate(own_letters), pattern.translate(own_letters)))
+    typed, known = (small_frame(spark, zip(side), "text string") for side in zip(*expected))
+    assert_rows(one_edit_pairs(typed, known, "text", "match"), expected)
+
+
+def test_texts_far_from_any_typed_one_get_no_key_per_character(spark):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(string.ascii_uppercase, k=17)) for _ in range(1000)]
+    known = small_frame(spark, zip(texts), "text string")
+    typed = small_frame(spark, [[text[1:]] for text in texts[:10]], "text string")
+    with patch.object(edits, "lookup", wraps=edits.lookup) as joins:
+        pairs = one_edit_pairs(typed, known, "text", "match")
+    assert_rows(pairs, [(text[1:], text) for text in texts[:10]])
+    joined_rows = sum(side.count() for call in joins.call_args_list for side in call.args[:2])
+    assert joined_rows < 4 * len(texts)
+
+
 def test_each_copy_of_a_row_has_the_same_chance(spark):
     copies, strata, size = {"single": 1, None: 3, "many": 16}, 3000, 4
     rows = [(stratum, *entry) for stratum in range(strata) for entry in copies.items()]
