@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import Fold
 
 
+def arrange_groups(frame: DataFrame, keys: Sequence[str], texts: Mapping[str, Fold]) -> DataFrame:
+    """Shuffle rows into consecutive ranges of their groups, in place of `group_spellings`' shuffle.
+
+    That one moves every text twice, as spelled and as folded, which is wasted where groups have
+    few rows. Here only the spellings move, and each task gets few values of the first key. `texts`
+    may be just the most varied ones of those that are grouped by.
+    """
+    return frame.repartitionByRange(*keys, *[fold(F.col(name)) for name, fold in texts.items()])
+
+
 def group_spellings(
     frame: DataFrame, keys: Sequence[str], texts: Mapping[str, Fold], aggregates: Sequence[Column]
 ) -> DataFrame:

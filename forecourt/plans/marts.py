@@ -17,7 +17,7 @@ from forecourt.functions.dates import month_period, year_period
 from forecourt.functions.labels import price_class, service_priority
 from forecourt.functions.text import Fold, collated, fold_spelling, join_nonblank, unpadded
 from forecourt.operators.columns import stamp
-from forecourt.operators.grouping import group_spellings
+from forecourt.operators.grouping import arrange_groups, group_spellings
 from forecourt.operators.joins import lookup
 from forecourt.plans.cleaning import countable, counted_sales
 from forecourt.schemas import ADDRESS_PARTS
@@ -90,10 +90,15 @@ def with_contacts(tallies: DataFrame, contacts: DataFrame) -> DataFrame:
 def add_up_visits(
     parts: DataFrame, fold: Fold = fold_spelling, vin_fold: Fold | None = None
 ) -> DataFrame:
-    """Add partial visit counts up to one row per year, VIN, name and untrimmed address."""
+    """Add partial visit counts up to one row per year, VIN, name and untrimmed address.
+
+    The parts should be tallies, few to a group. The rows come out arranged by year.
+    """
     folds = {"vin": vin_fold or fold} | dict.fromkeys(["customer_name", *ADDRESS_PARTS], fold)
     visits = F.sum("count_service").alias("count_service")
-    return group_spellings(parts, ["periode"], folds, [visits])
+    # The name spreads the many customers of a placeholder VIN over several tasks.
+    arranged = arrange_groups(parts, ["periode"], {"vin": folds["vin"], "customer_name": fold})
+    return group_spellings(arranged, ["periode"], folds, [visits])
 
 
 def prioritize(groups: DataFrame, *extras: Column) -> DataFrame:

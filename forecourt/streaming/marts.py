@@ -77,8 +77,16 @@ def follow_service(runner: Runner, tables: ServiceTables) -> StreamingQuery:
         return as_mart_rows(add_up_visits(rows.drop("address").select("*", "grouped_by.*")))
 
     def add(visits: DataFrame, batch: Batch) -> None:
-        fresh = as_mart_rows(with_contacts(among(tally_visits(visits), vins), contacts))
-        merge_into(mart, fresh, batch, keys=["periode", "vin"], combine=combine, fold=fold_spelling)
+        merge_into(
+            mart,
+            among(tally_visits(visits), vins),
+            batch,
+            keys=["periode", "vin"],
+            combine=combine,
+            fold=fold_spelling,
+            complete=lambda tallies: as_mart_rows(with_contacts(tallies, contacts)),
+            rebalance=False,
+        )
 
     mart.partitioned_by("periode")
     return runner.start(LIVE_SERVICE, tables.visits, add)

@@ -85,6 +85,8 @@ def merge_into(
     fold: Fold | None = None,
     reach: Callable[[DataFrame], Collection[str | None]] | None = None,
     provided: Sequence[Column] = (),
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    rebalance: bool = True,
 ) -> None:
     """Combine a batch's partial results with the stored rows of the same keys.
 
@@ -92,6 +94,9 @@ def merge_into(
     for it, and only the files that hold one are rewritten. `provided` may narrow down which stored
     rows are affected by a new one, which it knows as the struct `fresh`. If the batch's keys can be
     broadcast, the other rows of those files are not shuffled by key.
+
+    `fresh` is stored for the search, so wide columns are best left for `complete` to add after it.
+    Turn `rebalance` off if `combine` leaves the rows arranged by partition.
     """
     if table.has_applied(batch):
         return
@@ -109,4 +114,5 @@ def merge_into(
     kept, revisited = stored.limit(0), stored
     if touched and small:
         kept, revisited = affected(stored, "left_anti"), affected(stored)
-    table.rewrite(touched, kept.unionByName(combine(revisited.unionByName(fresh))), [batch])
+    combined = combine(revisited.unionByName(complete(fresh)))
+    table.rewrite(touched, kept.unionByName(combined), [batch], rebalance=rebalance)

@@ -1,5 +1,6 @@
 """Streams of rows: late rows revise results, and no stop loses or repeats a row."""
 
+import re
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -19,7 +20,7 @@ from forecourt.sources.warehouse import Batch, Table
 from forecourt.streaming import addresses, marts, runner, workshop
 from forecourt.streaming.runner import Runner, parquet_feed
 from tests import made_up
-from tests.support import Crash, assert_matches_sql, assert_rows, crash_in, table_of
+from tests.support import Crash, assert_matches_sql, assert_rows, crash_in, table_of, written_plans
 
 NOON = datetime(2025, 12, 20, 12)
 
@@ -99,6 +100,21 @@ def test_the_live_service_mart_equals_the_rebuilt_one(spark, warehouse, visits,
     assert_matches_sql(mart, sql.AFTERSALES_ROWS, messy_dir)
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_a_large_batch_shuffles_the_service_mart_once(spark, warehouse, visits, drain, messy_dir):
+    rows = made_up.messy_tables(seed=7)["after_sales_raw"]
+    tables = ServiceTables.of(Extract(spark, messy_dir))._replace(visits=visits.stream)
+    for part in range(2):
+        visits.send(*rows[part::2])
+        with written_plans() as plans:
+            drain(marts.follow_service, tables)
+        shuffles = re.findall(r"Exchange (\w+)(.*)", *plans)
+        after_the_join = [kind for kind, keys in shuffles if "customer_id" not in keys]
+        assert after_the_join == ["rangepartitioning"]
+    mart = warehouse.table(marts.LIVE_SERVICE)
+    assert_matches_sql(mart.read().drop("grouped_by"), sql.AFTERSALES_ROWS, messy_dir)
+
+
 def test_stored_tables_are_read_only_when_a_job_starts(spark, warehouse, tmp_path):
     class Deferring(Runner):
         def start(self, name, stream, write, output_mode="append"):

@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import duckdb
 import pandas as pd
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,19 @@ def plan_of(frame):
     return text.getvalue()
 
 
+@contextmanager
+def written_plans():
+    """Gathers the physical plan of every frame that is written as Parquet."""
+    plans, original = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        return original(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 def bag(rows):
     """Rows as a multiset, with fractions cut to the digits that any summing order agrees on."""
     return Counter(
