@@ -112,9 +112,8 @@ def incremental_aftersales_summary(
     if not mart.exists:
         contacts = marts.contacts_of(extract.customers, extract.addresses)
         named = marts.with_contacts(marts.sold_here(tallies.read(), old_sales), contacts)
-        mart.replace(
-            marts.service_mart(marts.add_up_visits(named), cutover), partition_by="periode"
-        )
+        rows = marts.service_mart(marts.add_up_visits(named), cutover)
+        mart.replace(rows, partition_by="periode", rebalance=False)
     addresses = open_addresses(warehouse, extract.addresses)
     if not addresses.has_applied(_batch(cutover)):
         merge_updates(addresses, extract.address_updates, run_time, [_batch(cutover)])

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import fold_spelling
 from forecourt.operators.columns import stamp, union_all
 from forecourt.operators.duplicates import row_changes
-from forecourt.operators.joins import batch_keys, lookup
+from forecourt.operators.joins import batch_keys, fits_broadcast, lookup
 from forecourt.plans import marts
 from forecourt.plans.cleaning import flag_visits
 from forecourt.session import materialize
 from forecourt.sources.warehouse import Batch, Table
 
-_MART_KEY = ("vin", "periode")
+_MART_KEY = ("vehicle", "periode")
 
 
 def update_visits(
@@ -43,14 +43,20 @@ def update_visits(
     return settled.unionByName(checked)
 
 
+def _with_vehicle(rows: DataFrame) -> DataFrame:
+    """Add `vehicle`, the VIN in the form in which the mart compares it."""
+    return rows.withColumn("vehicle", fold_spelling(F.col("vin")))
+
+
 def _affected_vehicle_years(
     tallies: DataFrame, new_tallies: DataFrame, new_sales: DataFrame, changed_customers: DataFrame
 ) -> DataFrame:
     """The mart keys that a new visit, a newly sold VIN or a changed customer can alter."""
     sold = batch_keys(new_sales, ["vin"]).withColumn("sold", F.lit(True))
     changed = batch_keys(changed_customers, ["customer_id"]).withColumn("changed", F.lit(True))
-    marked = lookup(lookup(tallies, sold, ["vin"], match_nulls=True), changed, ["customer_id"])
-    return batch_keys(union_all([new_tallies, marked.where("sold OR changed")]), _MART_KEY)
+    marked = lookup(lookup(tallies, changed, ["customer_id"]), sold, ["vin"], match_nulls=True)
+    altered = union_all([new_tallies, marked.where("sold OR changed")])
+    return batch_keys(_with_vehicle(altered), _MART_KEY)
 
 
 def update_service_mart(
@@ -78,14 +84,25 @@ def update_service_mart(
     new_tallies = materialize(marts.tally_visits(tables.visits))
     tallies.append(new_tallies, [batch])
     keys = _affected_vehicle_years(tallies.read(), new_tallies, new_sales, changed_customers)
+    flag = {"affected": F.lit(True)}
+    flagged = keys.withColumns(flag)
 
     def affected(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup(rows, keys, _MART_KEY, how, match_nulls=True, fold=fold_spelling)
+        matched = lookup(_with_vehicle(rows), flagged, _MART_KEY, how, match_nulls=True)
+        return matched.drop("vehicle")
 
     counted = marts.sold_here(affected(tallies.read()), tables.sales)
     named = marts.with_contacts(counted, marts.contacts_of(tables.customers, tables.addresses))
-    rebuilt = materialize(marts.service_mart(marts.add_up_visits(named), run_time))
+    rebuilt = marts.service_mart(marts.add_up_visits(named), run_time).withColumns(flag)
     touched = mart.due_for_rewrite(mart.per_file(affected))
-    stored = mart.read_files(touched)
-    mart.rewrite(touched, affected(stored, "left_anti").unionByName(rebuilt), [batch])
-    return row_changes(affected(stored).drop("updated_at"), rebuilt.drop("updated_at"))
+    stored = affected(mart.read_files(touched), "left")
+    if not fits_broadcast(keys):
+        # The rows that stay and the rows that go are then told apart in one shuffle.
+        stored = materialize(stored)
+    rows = stored.where(F.isnull("affected")).unionByName(rebuilt)
+    written = mart.rewrite(touched, rows, [batch], rebalance=False)
+    before, after = (
+        state.where("affected").drop("affected", "updated_at")
+        for state in (stored, mart.read_files(written, "affected boolean"))
+    )
+    return row_changes(before, after)

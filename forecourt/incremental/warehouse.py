@@ -40,7 +40,8 @@ def _rebuild_stale_summaries(warehouse: Warehouse, run_time: datetime) -> None:
     for name, rows in rebuilt.items():
         summary = warehouse.table(name)
         if not all(map(summary.has_applied, versions)):
-            summary.replace(rows, versions, partition_by="periode")
+            arranged_by_year = name == schemas.SERVICE_SUMMARY
+            summary.replace(rows, versions, partition_by="periode", rebalance=not arranged_by_year)
 
 
 def _append_registrations(table: Table, customers: DataFrame, batch: Batch) -> None:

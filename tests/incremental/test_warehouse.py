@@ -8,12 +8,27 @@ from forecourt.addresses.sql import MERGED_ADDRESSES
 from forecourt.defaults import CUTOVER, RUN_TIME
 from forecourt.incremental import warehouse as updating
 from forecourt.incremental.sales import same_months, update_sales_mart
+from forecourt.incremental.service import update_service_mart
 from forecourt.plans import cleaning, marts, sql
-from forecourt.schemas import SALES_RAW, SOURCE_TABLES
+from forecourt.schemas import (
+    AFTER_SALES_RAW,
+    CUSTOMER_ADDRESSES,
+    CUSTOMERS_RAW,
+    SALES_RAW,
+    SOURCE_TABLES,
+)
 from forecourt.sources.extract import Extract
 from forecourt.sources.warehouse import Batch
 from tests import made_up
-from tests.support import Crash, assert_matches_sql, assert_rows, crash_in, table_of
+from tests.support import (
+    Crash,
+    assert_matches_sql,
+    assert_rows,
+    crash_in,
+    plan_of,
+    table_of,
+    written_plans,
+)
 
 REBUILT_SERVICE_SUMMARY = f"""
 WITH merged AS ({MERGED_ADDRESSES})
@@ -87,6 +102,38 @@ def test_only_the_months_that_gain_a_sale_are_rewritten(spark, warehouse):
     assert mart.read(["2025-01"]).inputFiles() == january
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_a_large_batch_shuffles_the_stored_service_mart_once(spark, warehouse):
+    def visits(*vins):
+        visit = {"service_ticket": "T", "customer_id": 1, "service_date": date(2025, 5, 1)}
+        return table_of(spark, AFTER_SALES_RAW, *[visit | {"vin": vin} for vin in vins])
+
+    old = marts.ServiceTables(
+        visits("A", "B"),
+        table_of(spark, SALES_RAW, *[{"vin": vin} for vin in "AaBC"]),
+        table_of(spark, CUSTOMERS_RAW, {"id": 1}),
+        table_of(spark, CUSTOMER_ADDRESSES),
+    )
+    mart, tallies = warehouse.table("mart"), warehouse.table("tallies")
+    mart.replace(marts.service_mart(marts.service_groups(old), CUTOVER), partition_by="periode")
+    tallies.replace(marts.tally_visits(old.visits))
+    new = old._replace(visits=visits("A", "a", "C"))
+    nothing = {"new_sales": old.sales.limit(0), "changed_customers": old.addresses}
+    with written_plans() as plans:
+        changes = update_service_mart(mart, tallies, new, Batch("may"), RUN_TIME, **nothing)
+
+    assert "REBALANCE" not in plans[-1]
+    assert plan_of(changes).count("Exchange") == 1
+    assert_rows(
+        changes.select("change", "vin", "count_service"),
+        [("REMOVED", "A", 1), ("ADDED", "A", 3), ("ADDED", "C", 1)],
+    )
+    assert_rows(
+        mart.read().select("vin", "count_service", "updated_at"),
+        [("A", 3, RUN_TIME), ("B", 1, CUTOVER), ("C", 1, RUN_TIME)],
+    )
+
+
 def test_new_sales_are_held_only_against_the_files_of_their_months(spark, warehouse):
     days = [date(2025, 1, 5), date(2025, 2, 5), None]
     table = warehouse.table("sales")
